@@ -3,12 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tidemark import queries
 from tidemark.commands import COMMANDS, Command
+from tidemark.functions.times import parse_duration
 from tidemark.session import build_session
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import skip_backlog
@@ -53,7 +55,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> Non
     for name, source in command.inputs.items():
         parser.add_argument(f"--{name}", required=True, help=source.help)
     for option in command.options:
-        parser.add_argument(f"--{option.name}", type=option.parse, help=option.help)
+        default = inspect.signature(command.function).parameters[option.name].default
+        hint = f" (default: {default})" if isinstance(default, timedelta) else ""
+        parser.add_argument(f"--{option.name}", type=option.parse, help=option.help + hint)
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.set_defaults(run=partial(_run_job, command))
     if command.trigger is None:
@@ -61,6 +65,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> Non
     parser.add_argument("--checkpoint", required=True, help="keep the same folder across restarts")
     parser.add_argument("--trigger", default=command.trigger, help="default: %(default)s")
     parser.add_argument("--broker", help="publish to Kafka at host:port instead of to tables")
+    parser.add_argument("--stop-after", type=parse_duration, help="such as '8 hours'")
     for flag, purpose in {
         "--once": "process what is there and stop",
         "--from-latest": "on the first start, skip the files that source folders already hold",
@@ -97,4 +102,4 @@ def _run_job(command: Command, spark: SparkSession, arguments: argparse.Namespac
     if arguments.once:
         job.catch_up()
     else:
-        job.run(arguments.trigger)
+        job.run(arguments.trigger, arguments.stop_after)

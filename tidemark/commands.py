@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.times import parse_duration
 from tidemark.operators.interval_join import Spread
 from tidemark.plans.ads import attribution, pairs
 from tidemark.plans.clicklog import jobs as clicklog
@@ -67,7 +68,8 @@ TICKS = Input(live.tick_stream, "rate://rows-per-second, or a folder of Parquet
 FILES = Input(live.file_lines, "a folder of text or JSON-lines files")
 NEW_FILES = FILES._replace(open=partial(live.file_lines, streaming=True))
 NEW_USERS = Input(
-    partial(live.user_exports, streaming=True), "a folder of user exports; add ?format=json for JSON"
+    partial(live.user_exports, streaming=True),
+    "a folder of user exports; add ?format=json for JSON",
 )
 USERS = NEW_USERS._replace(open=lambda spark, folder: partial(live.user_exports, spark, folder))
 MESSAGES = Input(_stored_messages, "a Parquet table of messages")
@@ -75,6 +77,11 @@ MODEL = Input(lambda spark, path: spark.read.parquet(path), "the table of a save
 
 SPREAD = Option("spread", Spread.parse, "busy ads to split, as lanes=16&left=AD&right=AD&right=AD")
 DAYS = Option("days", _days, "the impression dates to replace, comma-separated (default: all)")
+WINDOW = Option("window", parse_duration, "the length of a window, such as '10 minutes'")
+SLIDE = Option("slide", parse_duration, "the time from the start of one window to the next")
+DELAY = Option("delay", parse_duration, "how far the watermark trails the greatest event time")
+GAP = Option("gap", parse_duration, "the longest pause within a session, such as '5 minutes'")
+WITHIN = Option("within", parse_duration, "how long after an impression a click still matches")
 
 _ONE_TOPIC = {"source": TOPIC}
 _WITH_USERS = {"source": TOPIC, "users": USERS}
@@ -93,13 +100,21 @@ COMMANDS = {
     "hero_current_roster": Command(heroes.keep_roster, {"source": BINARY_TOPIC}, "3 seconds"),
     "tick_derived_columns": Command(ticks.append_multiples, {"source": TICKS}, "5 seconds"),
     "tick_fanout": Command(ticks.fan_out_multiples, {"source": TICKS}, "3 seconds"),
-    "word_tumbling_counts": Command(word_counts.keep_tumbling_counts, _ONE_TOPIC, "5 seconds"),
-    "word_sliding_counts": Command(word_counts.keep_sliding_counts, _ONE_TOPIC, "5 seconds"),
+    "word_tumbling_counts": Command(
+        word_counts.keep_tumbling_counts, _ONE_TOPIC, "5 seconds", (WINDOW,)
+    ),
+    "word_sliding_counts": Command(
+        word_counts.keep_sliding_counts, _ONE_TOPIC, "5 seconds", (WINDOW, SLIDE)
+    ),
     "word_watermarked_counts": Command(
-        word_counts.keep_watermarked_counts, _ONE_TOPIC, "5 seconds"
+        word_counts.keep_watermarked_counts, _ONE_TOPIC, "5 seconds", (WINDOW, DELAY)
+    ),
+    "word_update_changelog": Command(
+        word_counts.keep_changelog, _ONE_TOPIC, "5 seconds", (WINDOW,)
+    ),
+    "word_closed_windows": Command(
+        word_counts.append_closed_windows, _ONE_TOPIC, "5 seconds", (WINDOW, DELAY)
     ),
-    "word_update_changelog": Command(word_counts.keep_changelog, _ONE_TOPIC, "5 seconds"),
-    "word_closed_windows": Command(word_counts.append_closed_windows, _ONE_TOPIC, "5 seconds"),
     "word_hourly_rollup": Command(word_counts.append_closed_hours, _ONE_TOPIC, "5 seconds"),
     "word_late_records": Command(lateness.keep_late_records, _ONE_TOPIC, "5 seconds"),
     "word_watermark_progress": Command(lateness.keep_watermark_metrics, _ONE_TOPIC, "5 seconds"),
@@ -108,10 +123,12 @@ COMMANDS = {
     "word_count_snapshots": Command(text.keep_snapshots, {"source": TEXT}, "1 hour"),
     "frequent_words_estimate": Command(text.keep_frequent_words, {"source": TEXT}, "5 seconds"),
     "device_counts_and_iphone_route": Command(
-        device_counts.count_and_route, _ONE_TOPIC, "3 seconds"
+        device_counts.count_and_route, _ONE_TOPIC, "3 seconds", (WINDOW, DELAY)
     ),
     "device_counts_restart": Command(device_counts.keep_event_counts, _ONE_TOPIC, "3 seconds"),
-    "device_late_correction": Command(device_counts.repair_stored_counts, {"source": MESSAGES}),
+    "device_late_correction": Command(
+        device_counts.repair_stored_counts, {"source": MESSAGES}, options=(WINDOW,)
+    ),
     "active_users_estimate": Command(device_counts.keep_active_users, _ONE_TOPIC, "3 seconds"),
     "device_message_quarantine": Command(delivery.quarantine_messages, _ONE_TOPIC, "3 seconds"),
     "device_event_archive": Command(delivery.archive_events, _ONE_TOPIC, "1 minute"),
@@ -125,14 +142,18 @@ COMMANDS = {
     "location_window_counts": Command(enrichment.keep_location_counts, _WITH_USERS, "5 minutes"),
     "user_profile_upsert": Command(profiles.keep_profiles, {"source": NEW_USERS}, "1 minute"),
     "user_latest_activity": Command(user_activity.keep_latest_activity, _ONE_TOPIC, "3 seconds"),
-    "session_counts": Command(activity.write_sessions, {"source": FILES}),
-    "session_incremental_merge": Command(activity.keep_sessions, {"source": NEW_FILES}, "1 minute"),
+    "session_counts": Command(activity.write_sessions, {"source": FILES}, options=(GAP,)),
+    "session_incremental_merge": Command(
+        activity.keep_sessions, {"source": NEW_FILES}, "1 minute", (GAP,)
+    ),
     "device_closed_sessions": Command(
         device_sessions.append_closed_sessions, _ONE_TOPIC, "1 minute"
     ),
     "visit_summaries": Command(summaries.write_visits, {"source": MESSAGES}),
     "cart_abandonment_alerts": Command(abandonment.keep_abandoned_carts, _ONE_TOPIC, "1 minute"),
-    "ad_click_interval_join": Command(pairs.append_pairs, _AD_TOPICS, "3 seconds", (SPREAD,)),
+    "ad_click_interval_join": Command(
+        pairs.append_pairs, _AD_TOPICS, "3 seconds", (SPREAD, WITHIN)
+    ),
     "impression_outcomes": Command(pairs.append_outcomes, _AD_TOPICS, "3 seconds", (SPREAD,)),
     "ad_join_backfill": Command(pairs.rebuild_pairs, _AD_MESSAGES, options=(DAYS,)),
     "campaign_hourly_click_rate": Command(attribution.keep_click_rates, _AD_TOPICS, "5 minutes"),

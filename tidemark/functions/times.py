@@ -1,5 +1,6 @@
 """Time arithmetic on UTC instants. No result depends on the session's time zone."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_UNITS = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY}
+
 _DATE_AND_TIME = r"^\s*(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _WITHOUT_OFFSET = _DATE_AND_TIME + r"\s*\z"
 _WITH_OFFSET = _DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\s*\z"
@@ -27,6 +30,14 @@ def parse_time(text: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(zoned.try_cast("timestamp")))
 
 
+def parse_duration(text: str) -> timedelta:
+    """Read a duration such as `10 minutes` or `1 hour`."""
+    match = re.fullmatch(rf"(\d+) *({'|'.join(_UNITS)})s?", text.strip())
+    if match is None:
+        raise ValueError(f"expected a whole number of seconds, minutes, hours or days: {text}")
+    return int(match[1]) * _UNITS[match[2]]
+
+
 def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 

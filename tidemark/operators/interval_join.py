@@ -1,6 +1,6 @@
-"""Pairing the events of two inputs that share a key and lie close in time, in batch or streaming."""
+"""Pairing events of two batches or two streams that share a key and lie close in time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import parse_qs
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import interval, micros, period_start
 
+# One period of a key is too much for a task beyond this many rows and this share of its input.
+_TASK_ROWS, _TASK_SHARE = 100_000, 0.001
+
+# Busy keys are found in a sample in which a task's worth of rows leaves about this many.
+_SAMPLED_PER_TASK = 200
+
 
 class Side(NamedTuple):
     """One input of the join. A stream needs a watermark `delay`, which bounds its state."""
@@ -42,6 +48,34 @@ class Spread(NamedTuple):
 NO_SPREAD = Spread()
 
 
+def lanes_needed(
+    raw: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    key: str,
+    time: str,
+    within: timedelta,
+    task_rows: int = _TASK_ROWS,
+) -> dict[str, int]:
+    """The keys of one side that are too busy in some period, with the lanes that each would fill.
+
+    Only a sample of `raw` is decoded. It decides where rows are joined, never which pairs result.
+    A busy key holds over a thousandth of the rows, so there are a thousand at most.
+    """
+    total = raw.count()
+    if total <= task_rows:
+        return {}
+    task_rows = max(task_rows, total * _TASK_SHARE)
+    fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
+    lanes = (
+        decode(raw.sample(fraction=fraction, seed=0))
+        .groupBy(key, period_start(time, within))
+        .count()
+        .groupBy(key)
+        .agg(F.ceil(F.max("count") / (task_rows * fraction)).alias("lanes"))
+    )
+    return dict(lanes.where(F.col("lanes") > 1).collect())
+
+
 def interval_join(
     left: Side,
     right: Side,

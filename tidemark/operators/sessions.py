@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import period_start, shift
 from tidemark.operators.skew import join_summary
 
+CELL = "_cell"
+
 
 def sessions(
     events: DataFrame,
@@ -30,14 +32,25 @@ def sessions(
     return merge_spans(_cells(events, keys, time, gap, expiry), keys, F.sum("n").alias("n"))
 
 
+def numbered_cells(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *totals: Column
+) -> DataFrame:
+    """A row per key and cell with the `totals` of its events and the `session_no` that it is in."""
+    return number_spans(_cells(events, keys, time, gap, None, *totals), keys)
+
+
+def join_cells(
+    events: DataFrame, cells: DataFrame, keys: Sequence[str], time: str, gap: timedelta
+) -> DataFrame:
+    """Add to each event the columns of its row among the `numbered_cells`."""
+    located = events.withColumn(CELL, period_start(time, gap))
+    return join_summary(located, cells, [*keys, CELL]).drop(CELL)
+
+
 def with_session_no(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """Add `session_no`, which counts each key's sessions from 1. Reads `events` twice."""
-    cells = number_spans(_cells(events, keys, time, gap, None), keys)
-    return join_summary(
-        events.withColumn("_cell", period_start(time, gap)),
-        cells.select(*keys, "_cell", "session_no"),
-        [*keys, "_cell"],
-    ).drop("_cell")
+    cells = numbered_cells(events, keys, time, gap).select(*keys, CELL, "session_no")
+    return join_cells(events, cells, keys, time, gap)
 
 
 def number_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +116,7 @@ def advance_sessions(
     Together with `is_closed` this gives the results of a watermarked `session_window`.
     """
     timely = events.where(~is_closed(shift(time, gap), still_open, gap, delay))
-    spans = _cells(timely, keys, time, gap, None).drop("_cell").unionByName(still_open)
+    spans = _cells(timely, keys, time, gap, None).drop(CELL).unionByName(still_open)
     return merge_spans(spans, keys, F.sum("n").alias("n"))
 
 
@@ -117,10 +130,16 @@ def is_closed(end: Column, known: DataFrame, gap: timedelta, delay: timedelta) -
 
 
 def _cells(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, expiry: Column | None
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    expiry: Column | None,
+    *totals: Column,
 ) -> DataFrame:
-    return events.groupBy(*keys, period_start(time, gap).alias("_cell")).agg(
+    return events.groupBy(*keys, period_start(time, gap).alias(CELL)).agg(
         F.min(time).alias("session_start"),
         F.max(shift(time, gap) if expiry is None else expiry).alias("session_end"),
         F.count("*").alias("n"),
+        *totals,
     )

@@ -1,10 +1,8 @@
 """Help for keys that hold a large share of all rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
 
@@ -15,15 +13,12 @@ def join_summary(
     """Join rows to an aggregate of their key, in a way that lets Spark split a hot key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle, and an aggregate is already partitioned by its key. The `coalesce` merges nothing; it
-    makes the planner forget that partitioning, at the price of shuffling the smaller side again.
+    shuffle, and an aggregate is already partitioned by its key. So the smaller side is shuffled
+    again. Pass the result through `forget_partitioning` before grouping it by the same key.
     """
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(forget_partitioning(summary), on, how)
 
 
-def hot_keys(rows: DataFrame, key: str, share: float) -> list[str]:
-    """The keys that hold at least `share` of the rows. There are at most 1 / `share` of them."""
-    counts = rows.groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col(key).isNotNull() & (F.col("count") >= share * total))
-    return sorted(row[key] for row in hot.take(math.ceil(1 / share)))
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Keep the planner from relying on each key being in one partition. No row is moved."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

@@ -50,8 +50,12 @@ def _seed(views: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
 
 
 def _profiles(views: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
-    liking = views.join(members, "user").groupBy("taste", "item").agg(F.sum("weight").alias("liking"))
-    return liking.join(popularity, "item")
+    return (
+        views.join(members, "user")
+        .groupBy("taste", "item")
+        .agg(F.sum("weight").alias("liking"))
+        .join(popularity, "item")
+    )
 
 
 def _reassign(views: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -91,9 +95,9 @@ def _best_unseen(
         F.struct(stretch.alias("stretch"), "item").alias("order"),
         F.lit(1).alias("one"),
     )
-    ranked = running(
-        entries, F.sum, "one", keys=["list"], order="order", block=F.col("order.stretch"), name="rank"
-    ).select("list", "rank", "order.item")
+    block = F.col("order.stretch")
+    ranked = running(entries, F.sum, "one", keys=["list"], order="order", block=block, name="rank")
+    ranked = ranked.select("list", "rank", "order.item")
 
     depths = views.groupBy("user").agg((F.count("*") + places).alias("depth"))
     run_end = F.least(F.col("run_start") + _RUN_LENGTH - 1, F.col("depth"))

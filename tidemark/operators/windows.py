@@ -16,13 +16,15 @@ def window_counts(
     length: timedelta,
     slide: timedelta | None = None,
     delay: timedelta | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Count per key and epoch-aligned window: `window_start`, `window_end`, the keys and `n`.
 
     With a `delay`, a stream drops events for windows behind the watermark and forgets those
-    windows. Without one it accepts everything and its state only grows.
+    windows. Without one it accepts everything and its state only grows. `totals` names further
+    aggregates of the time.
     """
-    return flatten_window(_count(events, keys, time, length, slide, delay))
+    return flatten_window(_count(events, keys, time, length, slide, delay, **totals))
 
 
 def closed_window_counts(
@@ -70,9 +72,11 @@ def _count(
     length: timedelta,
     slide: timedelta | None,
     delay: timedelta | None,
+    **totals: Column,
 ) -> DataFrame:
     events = events.select(*keys, time)
     if delay is not None:
         events = events.withWatermark(time, interval(delay))
     window = F.window(time, interval(length), interval(slide or length))
-    return events.groupBy(window, *keys).agg(F.count("*").alias("n"))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    return events.groupBy(window, *keys).agg(F.count("*").alias("n"), *aggregates)

@@ -36,7 +36,7 @@ def _identified_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_click_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The billable clicks, at most one per user and ad in any 10 seconds, and what each absorbed."""
+    """The billable clicks, at most one per user and ad in any 10 seconds."""
     clicks = _identified_clicks(spark, data_dir).withColumnRenamed("click_msg_id", "msg_id")
     kept = debounce(clicks, ["user_id", "ad_id"], "click_time", "msg_id", BILLING_WAIT)
     return kept.select("msg_id", "user_id", "ad_id", "click_time", "n_suppressed")

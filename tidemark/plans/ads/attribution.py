@@ -39,8 +39,8 @@ def credited_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 def flag_clicked(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Add `clicked`: whether the ad was clicked within the hour after the impression."""
     times = clicks.select("ad_id", "click_time")
-    shown_at = F.col("impression_time")
-    return flag_followed(impressions, times, "ad_id", shown_at, "click_time", CLICK_WINDOW, "clicked")
+    start = F.col("impression_time")
+    return flag_followed(impressions, times, "ad_id", start, "click_time", CLICK_WINDOW, "clicked")
 
 
 def flag_matched(clicks: DataFrame, impressions: DataFrame, *labels: str) -> DataFrame:
@@ -50,43 +50,47 @@ def flag_matched(clicks: DataFrame, impressions: DataFrame, *labels: str) -> Dat
     return flag_followed(clicks, times, "ad_id", start, "impression_time", CLICK_WINDOW, "matched")
 
 
-def keep_click_rates(job: Job, impressions: DataFrame, clicks: DataFrame) -> UpsertTable:
-    """Upsert each campaign's hourly click-through rate into `click_rates`. Nothing is too late."""
-    is_impression = F.col("impression_time").isNotNull()
+def _hourly_ad_facts(batch: DataFrame) -> DataFrame:
+    """A batch's impressions, and per ad and hour the two clicks that decide their outcomes."""
+    shown = (
+        batch.where(F.col("impression_time").isNotNull())
+        .drop("click_time")
+        .withColumn("period", period_start("impression_time", CLICK_WINDOW))
+    )
+    clicked = batch.where(F.col("click_time").isNotNull()).select("ad_id", "click_time")
+    nearby = nearby_events(clicked, "ad_id", "click_time", CLICK_WINDOW)
+    return shown.unionByName(nearby, allowMissingColumns=True)
 
-    def by_hour(batch: DataFrame) -> DataFrame:
-        shown = batch.where(F.col("source") == "impressions").select(
-            "ad_id", "campaign", "impression_time", period_start("impression_time", HOUR).alias("period")
-        )
-        clicked = batch.where(F.col("source") == "clicks").select("ad_id", "click_time")
-        nearby = nearby_events(clicked, "ad_id", "click_time", CLICK_WINDOW)
-        return shown.unionByName(nearby, allowMissingColumns=True)
-
-    def rates(facts: DataFrame) -> DataFrame:
-        shown = facts.where(is_impression).select("ad_id", "campaign", "impression_time")
-        nearby = (
-            facts.where(~is_impression)
-            .groupBy("ad_id", "period")
-            .agg(F.max("last_event").alias("last_event"), F.min("next_event").alias("next_event"))
-        )
-        shown_at = F.col("impression_time")
-        return (
-            flag_from_nearby(shown, nearby, "ad_id", shown_at, CLICK_WINDOW, "clicked")
-            .groupBy("campaign", period_start(shown_at, HOUR).alias("hour_start"))
-            .agg(F.count("*").alias("n_impressions"), F.count_if("clicked").alias("n_clicked"))
-            .withColumn("click_rate", F.col("n_clicked") / F.col("n_impressions"))
-        )
 
-    shown = impression_records(impressions).withColumn("source", F.lit("impressions"))
-    clicked = ad_click_records(clicks).withColumn("source", F.lit("clicks"))
+def _click_rates(facts: DataFrame) -> DataFrame:
+    shown_at = F.col("impression_time")
+    shown = facts.where(shown_at.isNotNull()).select("ad_id", "campaign", "impression_time")
+    nearby = (
+        facts.where(shown_at.isNull())
+        .groupBy("ad_id", "period")
+        .agg(F.max("last_event").alias("last_event"), F.min("next_event").alias("next_event"))
+    )
+    return (
+        flag_from_nearby(shown, nearby, "ad_id", shown_at, CLICK_WINDOW, "clicked")
+        .groupBy("campaign", period_start(shown_at, HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("n_impressions"), F.count_if("clicked").alias("n_clicked"))
+        .withColumn("click_rate", F.col("n_clicked") / F.col("n_impressions"))
+    )
+
+
+def keep_click_rates(job: Job, impressions: DataFrame, clicks: DataFrame) -> UpsertTable:
+    """Upsert each campaign's hourly click-through rate into `click_rates`. Nothing is too late."""
+    shown = impression_records(impressions).select("ad_id", "campaign", "impression_time")
+    clicked = ad_click_records(clicks).select("ad_id", "click_time")
     return keep_summary(
         job,
         "click_rates",
         shown.unionByName(clicked, allowMissingColumns=True),
-        to_facts=by_hour,
-        summarise=rates,
+        to_facts=_hourly_ad_facts,
+        summarise=_click_rates,
         period="period",
         keys=["campaign", "hour_start"],
+        reads_twice=True,
     )
 
 

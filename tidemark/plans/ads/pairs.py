@@ -1,8 +1,12 @@
-"""Pairing each click with the impressions of its ad in the hour before, live and in batch."""
+"""Pairing each click with the impressions of its ad in the hour before, live and in batch.
+
+Both ends of the hour count. The live joins share one watermark: the lesser of the two streams'
+greatest times, each minus its delay. They drop new messages timed at or before it, and forget
+stored ones that can no longer match. The batch rebuild drops nothing.
+"""
 
-import math
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +18,9 @@ from tidemark.operators.interval_join import (
     Side,
     Spread,
     interval_join,
+    lanes_needed,
     settle_unmatched,
 )
-from tidemark.operators.skew import hot_keys
 from tidemark.plans.calendar import RESTART_AT
 from tidemark.sources.decoding import rejected_messages
 from tidemark.sources.recordings import read_recording
@@ -25,13 +29,11 @@ from tidemark.sources.records import (
     decode_ad_clicks,
     decode_impressions,
     impression_records,
-    read_ad_clicks,
-    read_impressions,
 )
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries, replay_by_day
-from tidemark.streaming.settings import EMIT_ON_WATERMARK
-from tidemark.streaming.tables import AppendTable, BatchTable, DayTable
+from tidemark.streaming.settings import EMIT_ON_WATERMARK, JOINED
+from tidemark.streaming.tables import BatchTable, DayTable
 from tidemark.workspace import cached, scratch_path
 
 CLICK_WINDOW = HOUR
@@ -41,23 +43,23 @@ CLICK_DELAY = 120 * MINUTE
 AD_RECORDINGS = ("impression_messages", "ad_click_messages")
 
 
-def _pairs(impressions: DataFrame, clicks: DataFrame, how: str, spread: Spread) -> DataFrame:
+def _pairs(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    how: str,
+    spread: Spread,
+    within: timedelta = CLICK_WINDOW,
+) -> DataFrame:
     shown = Side(impressions, "impression_time", IMPRESSION_DELAY)
     clicked = Side(clicks, "click_time", CLICK_DELAY)
-    return interval_join(shown, clicked, "ad_id", CLICK_WINDOW, how, spread)
-
+    return interval_join(shown, clicked, "ad_id", within, how, spread)
 
-def measure_spread(impressions: DataFrame, clicks: DataFrame, cores: int | None = None) -> Spread:
-    """Find the ads that would hold up a join of a day or more on this many cores.
 
-    A day of one ad already falls into 24 periods, so only a wider cluster needs to look.
-    """
-    cores = cores or impressions.sparkSession.sparkContext.defaultParallelism
-    lanes = math.ceil(cores / (DAY / CLICK_WINDOW))
-    if lanes == 1:
-        return NO_SPREAD
-    busy_shown, busy_clicked = (hot_keys(rows, "ad_id", 1 / lanes) for rows in (impressions, clicks))
-    return Spread(busy_shown, busy_clicked, lanes)
+def measure_spread(impressions: DataFrame, clicks: DataFrame) -> Spread:
+    """Find, in stored messages, the ads of which a single hour would hold up the join."""
+    shown = lanes_needed(impressions, impression_records, "ad_id", "impression_time", CLICK_WINDOW)
+    clicked = lanes_needed(clicks, ad_click_records, "ad_id", "click_time", CLICK_WINDOW)
+    return Spread(sorted(shown), sorted(clicked), max([1, *shown.values(), *clicked.values()]))
 
 
 def _readable_streams(
@@ -74,10 +76,16 @@ def _readable_streams(
 
 
 def append_pairs(
-    job: Job, impressions: DataFrame, clicks: DataFrame, spread: Spread = NO_SPREAD
-) -> AppendTable:
+    job: Job,
+    impressions: DataFrame,
+    clicks: DataFrame,
+    spread: Spread = NO_SPREAD,
+    within: timedelta = CLICK_WINDOW,
+) -> BatchTable:
     """Append each matching impression and click to `pairs`, with the run that found them."""
-    pairs = _pairs(*_readable_streams(job, impressions, clicks, spread), "inner", spread).select(
+    job.pin("within", within)
+    shown, clicked = _readable_streams(job, impressions, clicks, spread)
+    pairs = _pairs(shown, clicked, "inner", spread, within).select(
         "impression_msg_id",
         "click_msg_id",
         "ad_id",
@@ -87,26 +95,27 @@ def append_pairs(
         "click_time",
         F.lit(job.run_no).alias("run_no"),
     )
-    return job.append("pairs", pairs)
+    return job.append_watermarked("pairs", pairs, JOINED)
 
 
 def append_outcomes(
     job: Job, impressions: DataFrame, clicks: DataFrame, spread: Spread = NO_SPREAD
-) -> AppendTable | BatchTable:
+) -> BatchTable:
     """Append pairs to `outcomes`, and each unclicked impression once no click can come any more."""
     shown, clicked = _readable_streams(job, impressions, clicks, spread)
     outcomes = _pairs(shown.drop("campaign"), clicked.drop("user_id"), "left_outer", spread).select(
         "impression_msg_id", "click_msg_id", "ad_id", "impression_time"
     )
+    settings = {**JOINED, **EMIT_ON_WATERMARK}
     if not spread.busy_right:
-        return job.append("outcomes", outcomes, settings=EMIT_ON_WATERMARK)
+        return job.append_watermarked("outcomes", outcomes, settings)
     table = BatchTable(job.spark, job.path("outcomes"), outcomes.schema, keep_history=True)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             table.write(settle_unmatched(batch, "ad_id", "click_msg_id", spread), batch_id)
 
-    job.each_batch("outcomes", outcomes, settle, [table], settings=EMIT_ON_WATERMARK)
+    job.each_batch("outcomes", outcomes, settle, [table], settings=settings)
     return table
 
 
@@ -119,7 +128,7 @@ def rebuild_pairs(
     if days is not None:
         shown = shown.where(utc_date("impression_time").isin(list(days)))
         clicked = clicked.where(utc_date("click_time").isin([*days, *(day + DAY for day in days)]))
-    pairs = _pairs(shown, clicked, "inner", measure_spread(shown, clicked)).select(
+    pairs = _pairs(shown, clicked, "inner", measure_spread(impressions, clicks)).select(
         "impression_msg_id",
         "click_msg_id",
         "ad_id",
@@ -133,8 +142,8 @@ def rebuild_pairs(
 
 
 def _with_measured_spread(spark: SparkSession, data_dir: str, plan: Callable) -> Callable:
-    spread = measure_spread(read_impressions(spark, data_dir), read_ad_clicks(spark, data_dir))
-    return partial(plan, spread=spread)
+    impressions, clicks = (read_recording(spark, data_dir, name) for name in AD_RECORDINGS)
+    return partial(plan, spread=measure_spread(impressions, clicks))
 
 
 def ad_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:

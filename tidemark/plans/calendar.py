@@ -1,4 +1,4 @@
-"""The default dates of queries that cut a recording in time. Each query takes others as arguments."""
+"""The default dates of queries that cut a recording in time. Arguments override them."""
 
 from datetime import UTC, datetime
 

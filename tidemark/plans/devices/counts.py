@@ -27,14 +27,17 @@ IPHONE = "iPhone"
 IPHONE_TOPIC = "iPhone_devices"
 
 
-def _user_counts(messages: DataFrame, delay: timedelta | None) -> DataFrame:
+def _user_counts(messages: DataFrame, window: timedelta, delay: timedelta | None) -> DataFrame:
     timed = decode_devices(messages).where(F.col("event_time").isNotNull())
-    return window_counts(timed, ["user_id"], "event_time", WINDOW, delay=delay).drop("window_end")
+    return window_counts(timed, ["user_id"], "event_time", window, delay=delay).drop("window_end")
 
 
-def keep_user_counts(job: Job, messages: DataFrame) -> UpsertTable:
-    """Upsert watermarked 15-minute counts per user; messages without an id count as one user."""
-    return job.upsert("counts", _user_counts(messages, DELAY), COUNT_KEYS)
+def keep_user_counts(
+    job: Job, messages: DataFrame, window: timedelta = WINDOW, delay: timedelta = DELAY
+) -> UpsertTable:
+    """Upsert watermarked counts per user and window; messages without an id count as one user."""
+    job.pin("window", window)
+    return job.upsert("counts", _user_counts(messages, window, delay), COUNT_KEYS)
 
 
 def keep_event_counts(job: Job, messages: DataFrame) -> UpsertTable:
@@ -55,19 +58,23 @@ def route_iphones(job: Job, messages: DataFrame) -> AppendTable | None:
     return job.publish("iphone_topic", published)
 
 
-def count_and_route(job: Job, messages: DataFrame) -> tuple[UpsertTable, AppendTable | None]:
-    """Keep watermarked 15-minute counts per user, and forward iPhone messages beside them."""
-    return keep_user_counts(job, messages), route_iphones(job, messages)
+def count_and_route(
+    job: Job, messages: DataFrame, window: timedelta = WINDOW, delay: timedelta = DELAY
+) -> tuple[UpsertTable, AppendTable | None]:
+    """Keep watermarked counts per user and window, and forward iPhone messages beside them."""
+    return keep_user_counts(job, messages, window, delay), route_iphones(job, messages)
 
 
-def repair_counts(counts: UpsertTable, messages: DataFrame) -> DataFrame:
+def repair_counts(
+    counts: UpsertTable, messages: DataFrame, window: timedelta = WINDOW
+) -> DataFrame:
     """Recount the raw messages in batch, raise the stored counts that fall short, and list them.
 
     No count is lowered, so `messages` may be just a stretch of the topic.
     """
     stored = counts.read().withColumnRenamed("n", "n_streamed")
     corrections = materialize(
-        _user_counts(messages, delay=None)
+        _user_counts(messages, window, delay=None)
         .unionByName(stored, allowMissingColumns=True)
         .groupBy(*COUNT_KEYS)
         .agg(F.zeroifnull(F.max("n_streamed")).alias("n_streamed"), F.max("n").alias("n_corrected"))
@@ -78,10 +85,13 @@ def repair_counts(counts: UpsertTable, messages: DataFrame) -> DataFrame:
     return corrections
 
 
-def repair_stored_counts(messages: DataFrame, output: str) -> DataFrame:
-    """Add the events that the watermark dropped to the `counts` in a stopped job's output."""
+def repair_stored_counts(messages: DataFrame, output: str, window: timedelta = WINDOW) -> DataFrame:
+    """Add the events that the watermark dropped to the `counts` in a stopped job's output.
+
+    `window` must be the one with which that job ran.
+    """
     counts = UpsertTable(messages.sparkSession, f"{output}/counts", keys=COUNT_KEYS)
-    return repair_counts(counts, messages)
+    return repair_counts(counts, messages, window)
 
 
 def keep_active_users(job: Job, messages: DataFrame) -> UpsertTable:

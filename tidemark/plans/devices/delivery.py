@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import folder_name
 from tidemark.functions.times import utc_date
 from tidemark.operators.deduplication import first_copies
-from tidemark.sources.recordings import stream_recording
 from tidemark.sources.records import (
     DEVICE_EVENT_COLUMNS,
     decode_devices,
@@ -18,19 +17,19 @@ from tidemark.sources.records import (
 )
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import Destination, SortedMessages, fan_out, sort_messages
-from tidemark.streaming.replay import replay, scratch_job
+from tidemark.streaming.replay import replay, scratch_job, sliced_stream
 from tidemark.streaming.tables import AppendTable, BatchTable
 
 _DRILL = "failure drill: the dead-letter destination is unreachable"
 
 
 def quarantine_messages(job: Job, messages: DataFrame) -> SortedMessages:
-    """Append usable events to `devices/accepted` and the rest, with a reason, to `devices/rejected`."""
+    """Append usable events to `devices/accepted` and the rest to `devices/rejected`."""
     return sort_messages(job, "devices", decode_devices(messages), DEVICE_EVENT_COLUMNS)
 
 
 def archive_events(job: Job, messages: DataFrame) -> AppendTable:
-    """Append typed events to `archive`, each in the partition of its own date however late it is."""
+    """Append typed events to `archive`, each in the partition of its date, however late."""
     events = device_events(messages).select(
         "msg_id",
         "user_id",
@@ -94,7 +93,8 @@ def _fail_between_writes(job: Job, messages: DataFrame) -> None:
 
 def device_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device messages that cannot be used, each with its reason."""
-    return replay(spark, data_dir, quarantine_messages, "device_messages").rejected.read()
+    tables = replay(spark, data_dir, quarantine_messages, "device_messages", sliced=True)
+    return tables.rejected.read()
 
 
 def device_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def device_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_type_fanout_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failure drill: what each destination holds after a micro-batch failed and was repeated."""
-    messages = stream_recording(spark, data_dir, "device_messages")
+    messages = sliced_stream(spark, data_dir, "device_messages")
     job = scratch_job(spark, data_dir, "device_messages")
     _fail_between_writes(job.again(), messages)
     by_type, dead_letters = route_by_type(job, messages)

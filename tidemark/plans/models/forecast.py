@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY, HOUR, micros
+from tidemark.functions.times import DAY, HOUR, seconds_between
 from tidemark.plans.calendar import FORECAST_FROM
 from tidemark.sources.records import read_device_events
 from tidemark.workspace import materialize
@@ -28,7 +28,7 @@ def forecast_day(events: DataFrame, day_start: datetime, training_days: int) ->
     A type's forecast is its mean daily volume, adjusted for the recent level of all traffic, and
     spread over the hours by its own rhythm, which for a rare type leans on that of all traffic.
     """
-    hour_no = F.floor((F.unix_micros("event_time") - F.unix_micros(F.lit(day_start))) / micros(HOUR))
+    hour_no = F.floor(seconds_between(F.lit(day_start), "event_time") / HOUR.total_seconds())
     counts = materialize(
         events.where(F.col("device_type").isNotNull())
         .withColumn("hour_no", hour_no)
@@ -75,8 +75,8 @@ def forecast_day(events: DataFrame, day_start: datetime, training_days: int) ->
 
 def _by_hour(condition: Column) -> Column:
     """An aggregate: the array of the 24 hourly totals of the rows that meet the condition."""
-    counted = (F.when(condition & (F.col("hour") == hour), F.col("count")) for hour in range(_HOURS))
-    return F.array(*[F.zeroifnull(F.sum(n)) for n in counted])
+    in_hours = [condition & (F.col("hour") == hour) for hour in range(_HOURS)]
+    return F.array(*[F.zeroifnull(F.sum(F.when(in_hour, F.col("count")))) for in_hour in in_hours])
 
 
 def traffic_forecast(

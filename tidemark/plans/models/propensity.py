@@ -94,17 +94,16 @@ def _save_order_model(openings: DataFrame, output: str) -> DataFrame:
 
 
 def train_order_model(messages: DataFrame, output: str) -> DataFrame:
-    """Learn order odds by a visit's first three pages from raw messages, and save them as a table."""
+    """Learn order odds by a visit's first three pages from raw messages, and save them."""
     return _save_order_model(visit_openings(device_events(messages)), output)
 
 
 def ad_click_model(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """Later impressions, scored as a stream by a model of the earlier ones, beside their outcome."""
-    outcomes = materialize(
-        flag_clicked(read_impressions(spark, data_dir), read_ad_clicks(spark, data_dir)).drop("ad_id")
-    )
+    """Later impressions, scored as a stream by a model of earlier ones, beside their outcome."""
+    impressions, clicks = read_impressions(spark, data_dir), read_ad_clicks(spark, data_dir)
+    outcomes = materialize(flag_clicked(impressions, clicks).drop("ad_id"))
     is_training = F.col("impression_time") < train_until
     model = _save_click_model(outcomes.where(is_training), scratch_path(spark))
     plan = partial(score_impressions, model=model, since=train_until)

@@ -25,12 +25,13 @@ def usage_shares(events: DataFrame) -> DataFrame:
         resource.startswith(PRODUCT_PREFIX),
         resource == ADD_TO_CART,
     )
-    return events.groupBy("user_id").agg(
-        *[(F.count_if(kind) / F.count("*")).alias(name) for name, kind in zip(SHARES, kinds, strict=True)]
-    )
+    shares = [F.count_if(kind) / F.count("*") for kind in kinds]
+    return events.groupBy("user_id").agg(*shares).toDF("user_id", *SHARES)
 
 
-def user_segments(spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 1) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 1
+) -> DataFrame:
     """Each user's shares of searches, categories, products and cart adds, and k-means segment."""
     shares = materialize(usage_shares(read_device_events(spark, data_dir)))
     if shares.isEmpty():

@@ -1,6 +1,10 @@
-"""Sessions of the sources in files of `event_id,time` lines."""
+"""Sessions of the sources in files of `event_id,time` lines.
 
-from datetime import datetime
+A session is a maximal run of one id's records with gaps of at most five minutes. It starts with
+its first record and ends one gap after its last. Ids are text, and repeated lines count.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from tidemark.functions.times import (
 )
 from tidemark.operators.ordering import running
 from tidemark.operators.sessions import merge_spans, session_changes, sessions
-from tidemark.operators.skew import join_summary
+from tidemark.operators.skew import forget_partitioning, join_summary
 from tidemark.plans.calendar import RESTART_AT
 from tidemark.sources.decoding import rejected
 from tidemark.sources.recordings import read_recording
@@ -33,30 +37,31 @@ _STORED_SESSION = f"""
 """
 
 
-def activity_sessions(lines: DataFrame) -> DataFrame:
-    return sessions(activity_records(lines), ["event_id"], "event_time", GAP)
+def activity_sessions(lines: DataFrame, gap: timedelta = GAP) -> DataFrame:
+    return sessions(activity_records(lines), ["event_id"], "event_time", gap)
 
 
 def _unreadable(lines: DataFrame) -> DataFrame:
     return rejected(decode_activity(lines), "file_name", "line_text")
 
 
-def write_sessions(lines: DataFrame, output: str) -> DataFrame:
+def write_sessions(lines: DataFrame, output: str, gap: timedelta = GAP) -> DataFrame:
     """Write each source's sessions to `sessions`, and the unreadable lines to `rejects`."""
     write_table(_unreadable(lines), f"{output}/rejects")
-    return write_table(activity_sessions(lines), f"{output}/sessions")
+    return write_table(activity_sessions(lines, gap), f"{output}/sessions")
 
 
-def keep_sessions(job: Job, lines: DataFrame) -> UpsertTable:
+def keep_sessions(job: Job, lines: DataFrame, gap: timedelta = GAP) -> UpsertTable:
     """Merge newly landed files into `sessions`, extending and joining the stored ones.
 
     A stored session stands in for its lines, so no file is read twice and no line is too late.
     """
+    job.pin("gap", gap)
     keys = ["event_id", "session_start"]
     table = UpsertTable(job.spark, job.path("sessions"), _STORED_SESSION, keys=keys)
 
     def merge(records: DataFrame, batch_id: int) -> None:
-        with cached(sessions(records, ["event_id"], "event_time", GAP)) as new:
+        with cached(sessions(records, ["event_id"], "event_time", gap)) as new:
             stored = table.read(before=batch_id, matching=new.select("event_id"))
             table.write(session_changes(stored, new, ["event_id"], DELETED), batch_id)
 
@@ -96,13 +101,14 @@ def daily_stats(spans: DataFrame) -> DataFrame:
 
     return (
         join_summary(ranked, days, "start_date")
+        .transform(forget_partitioning)
         .groupBy(*days.columns)
         .agg(quantile(50).alias("median_seconds"), quantile(95).alias("p95_seconds"))
     )
 
 
 def open_per_minute(spans: DataFrame) -> DataFrame:
-    """The sessions open at each whole minute. Those that cover the same minutes are counted first."""
+    """The sessions open at each whole minute. Those with the same minutes are counted first."""
     first, end = (
         period_end(shift(bound, -MICROSECOND), MINUTE) for bound in ("session_start", "session_end")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import MINUTE, SECOND, period_start, shift
 from tidemark.operators.ordering import running
 from tidemark.plans.devices.counts import keep_user_counts
-from tidemark.plans.topics.ingest import EVENT_TOPICS
+from tidemark.plans.topics.audits import recorded_messages
 from tidemark.plans.words.counts import keep_watermarked_counts
 from tidemark.sources.recordings import read_recording
 from tidemark.streaming.job import Job
@@ -65,7 +64,7 @@ def _counts_through(arrivals: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def progress_report(progress: DataFrame, trigger: timedelta, available_rows: int) -> DataFrame:
-    """Add each micro-batch's backlog out of `available_rows`, and whether it overran the trigger."""
+    """Add each batch's backlog out of `available_rows`, and whether it overran the trigger."""
     trigger_ms = trigger // timedelta(milliseconds=1)
     read_so_far = F.sum("input_rows").over(Window.partitionBy("stream_name").orderBy("batch_no"))
     return progress.withColumns(
@@ -90,12 +89,12 @@ def _monitor(
 
 
 def topic_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a partition delivered nothing for over 15 minutes, which explains bursts of late data."""
-    arrivals = [
-        read_recording(spark, data_dir, topic).withColumn("topic", F.lit(topic))
-        for topic in EVENT_TOPICS
-    ]
-    return silence_gaps(reduce(DataFrame.union, arrivals))
+    """When a partition delivered nothing for over 15 minutes, which explains late bursts.
+
+    `n_elsewhere` counts what the topic's other partitions delivered meanwhile: many messages point
+    to a stalled partition, none to a quiet topic.
+    """
+    return silence_gaps(recorded_messages(spark, data_dir))
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

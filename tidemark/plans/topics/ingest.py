@@ -25,7 +25,7 @@ EVENT_TOPICS = {
 def ingest_topics(
     job: Job, devices: DataFrame, impressions: DataFrame, clicks: DataFrame, words: DataFrame
 ) -> dict[str, SortedMessages]:
-    """Sort each of the four topics into an accepted and a rejected table, in a stream of its own."""
+    """Sort each of the four topics into an accepted and a rejected table, in its own stream."""
     streams = devices, impressions, clicks, words
     return {
         topic: sort_messages(job, topic, decode(messages), columns)
@@ -77,12 +77,13 @@ def sort_delimited_lines(words: DataFrame, activity: DataFrame, output: str) ->
         sorted_lines("session_lines", records.decode_activity(activity), "event_id", "line_text")
     )
     stored = write_table(lines, output, partition_by=["table"])
-    return stored.where(F.col("table") == "quarantine").select("source_table", "line_text", "reason")
+    quarantine = stored.where(F.col("table") == "quarantine")
+    return quarantine.select("source_table", "line_text", "reason")
 
 
 def topic_ingest_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the four ingests read, accepted and rejected per day."""
-    return reconcile(replay(spark, data_dir, ingest_topics, *EVENT_TOPICS))
+    return reconcile(replay(spark, data_dir, ingest_topics, *EVENT_TOPICS, sliced=True))
 
 
 def delimited_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tidemark.plans.topics.ingest import EVENT_TOPICS
 from tidemark.sources.sql import ACTIVITY, AD_CLICKS, DEVICES, IMPRESSIONS, WORDS, is_blank, utc
 
 _ARRIVALS = " UNION ALL ".join(
-    f"SELECT '{topic}' AS topic, msg_id, partition_no, {utc('arrived_at')} AS arrival FROM {topic}"
+    f"""SELECT '{topic}' AS topic, msg_id, partition_no, offset_no, msg_key,
+               {utc("arrived_at")} AS arrival FROM {topic}"""
     for topic in EVENT_TOPICS
 )
 
@@ -47,3 +48,16 @@ SELECT *, (SELECT count(*) FROM arrivals
            WHERE topic = gaps.topic AND arrival > silent_from AND arrival < silent_until)
           AS n_elsewhere
 FROM gaps"""
+
+TOPIC_OFFSET_AUDIT = f"""
+SELECT topic, partition_no, count(*) AS n_messages,
+       min(offset_no) AS first_offset, max(offset_no) AS last_offset,
+       last_offset - first_offset + 1 - count(DISTINCT offset_no) AS n_missing,
+       n_messages - count(DISTINCT offset_no) AS n_repeated
+FROM ({_ARRIVALS}) GROUP BY topic, partition_no"""
+
+TOPIC_KEY_SKEW = f"""
+SELECT *, n / sum(n) OVER (PARTITION BY topic) AS key_share FROM (
+    SELECT topic, msg_key, count(*) AS n, count(DISTINCT partition_no) AS n_partitions
+    FROM ({_ARRIVALS}) GROUP BY ALL)
+QUALIFY n * 100 >= sum(n) OVER (PARTITION BY topic)"""

@@ -22,7 +22,7 @@ _CART = "msg_id bigint, user_id string, cart_time timestamp, deadline timestamp,
 
 
 def _last_cart_events(events: DataFrame) -> DataFrame:
-    """A row per user and period, and one without a user whose `latest` is the time of all events."""
+    """A row per user and period, and one without a user that has the `latest` time of all."""
     period = period_start("event_time", WAIT)
     no_period = F.lit(None).cast("timestamp")
     places = F.when(
@@ -48,7 +48,7 @@ def _last_cart_events(events: DataFrame) -> DataFrame:
 
 
 def keep_abandoned_carts(job: Job, messages: DataFrame) -> UpsertTable:
-    """Keep the standing alerts in `alerts`; carts whose deadline is still ahead wait in `pending`."""
+    """Keep the standing alerts in `alerts`; carts before their deadline wait in `pending`."""
     alerts = UpsertTable(job.spark, job.path("alerts"), f"{_CART}, {DELETED} boolean", keys=_KEYS)
     pending = SnapshotTable(job.spark, job.path("pending"), f"{_CART}, is_unanswered boolean")
 

@@ -4,12 +4,11 @@ Everything here is an aggregate over the visit, so even a shared account's endle
 where its events lie instead of being gathered in one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
-from tidemark.operators.sessions import with_session_no
-from tidemark.operators.skew import join_summary
+from tidemark.operators.sessions import CELL, join_cells, numbered_cells, with_session_no
 from tidemark.plans.sessions.devices import GAP
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import (
@@ -29,10 +28,14 @@ def position(*carried: str) -> Column:
     return F.struct("event_time", "msg_id", *carried)
 
 
-def visit_events(events: DataFrame, *columns: str) -> DataFrame:
-    """The events with their `visit_no`, position, resource and any further `columns`."""
-    narrow = materialize(events.select("user_id", "event_time", "msg_id", "resource", *columns))
-    numbered = with_session_no(narrow, ["user_id"], "event_time", GAP)
+def _stored_steps(events: DataFrame, *columns: str) -> DataFrame:
+    """What visits need of the events, decoded once for the two passes over them."""
+    return materialize(events.select("user_id", "event_time", "msg_id", "resource", *columns))
+
+
+def visit_events(events: DataFrame) -> DataFrame:
+    """The events with their `visit_no`, position and resource."""
+    numbered = with_session_no(_stored_steps(events), ["user_id"], "event_time", GAP)
     return numbered.withColumnRenamed("session_no", "visit_no")
 
 
@@ -62,30 +65,37 @@ def funnel(events: DataFrame) -> DataFrame:
     """Visits that reach a product, then the cart, then an order, by first day and device.
 
     A visit gets all the way exactly if some add to cart lies between its first product view and its
-    last order.
+    last order. Those two are aggregates, so only the adds have to be joined back to their visit.
     """
-    resource = F.col("resource")
-    steps = materialize(visit_events(events, "device_type"))
-    visits = steps.groupBy(*VISIT).agg(
+    resource, steps = F.col("resource"), _stored_steps(events, "device_type")
+    cells = numbered_cells(
+        steps,
+        ["user_id"],
+        "event_time",
+        GAP,
         F.min(position("device_type")).alias("entry"),
         F.min(F.when(resource.startswith(PRODUCT_PREFIX), position())).alias("first_product"),
         F.max(F.when(resource == PLACE_ORDER, position())).alias("last_order"),
-    )
-    visits = materialize(visits)
-    carts = (
-        join_summary(steps.where(resource == ADD_TO_CART), visits, VISIT)
+    ).withColumnRenamed("session_no", "visit_no")
+    first_product = F.min("first_product").over(Window.partitionBy(*VISIT)).alias("first_product")
+    cells = materialize(cells.select(*VISIT, CELL, "entry", first_product, "last_order"))
+    adds = steps.where(resource == ADD_TO_CART)
+    adds_after_product = (
+        join_cells(adds, cells, ["user_id"], "event_time", GAP)
         .where(position() > F.col("first_product"))
-        .groupBy(*VISIT)
-        .agg(F.count_if(position() < F.col("last_order")).alias("ordered_adds"))
+        .select(*VISIT, position().alias("first_add"))
     )
+    firsts = [F.min(name).alias(name) for name in ("entry", "first_product", "first_add")]
     return (
-        visits.join(carts, VISIT, "left")
+        cells.unionByName(adds_after_product, allowMissingColumns=True)
+        .groupBy(*VISIT)
+        .agg(*firsts, F.max("last_order").alias("last_order"))
         .groupBy(utc_date("entry.event_time").alias("start_date"), "entry.device_type")
         .agg(
             F.count("*").alias("n_visits"),
             F.count("first_product").alias("n_product"),
-            F.count("ordered_adds").alias("n_cart"),
-            F.count_if(F.col("ordered_adds") > 0).alias("n_order"),
+            F.count("first_add").alias("n_cart"),
+            F.count_if(F.col("first_add") < F.col("last_order")).alias("n_order"),
         )
     )
 

@@ -1,4 +1,11 @@
-"""Counts per word and 10-minute event-time window. Unreadable lines go to the table `rejects`."""
+"""Counts per word and event-time window over messages of the form `time,word`.
+
+Windows are aligned to the epoch and exclude their end. Words compare exactly, repeated messages
+count, and unreadable ones go to the table `rejects`. Where there is a watermark, it trails the
+greatest time of earlier micro-batches, and a record is late if its window ends at or before it.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +17,7 @@ from tidemark.sources.records import decode_words
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries, replay, replay_by_day
 from tidemark.streaming.settings import CHAINED, EMIT_ON_WATERMARK
-from tidemark.streaming.tables import AppendTable, UpsertTable
+from tidemark.streaming.tables import BatchTable, UpsertTable
 
 WINDOW = 10 * MINUTE
 SLIDE = 5 * MINUTE
@@ -18,6 +25,8 @@ DELAY = 10 * MINUTE
 
 COUNT_KEYS = ("window_start", "word")
 
+_STATE = "key struct<window: struct<start: timestamp>>, value struct<count: bigint>"
+
 
 def readable_records(job: Job, messages: DataFrame) -> DataFrame:
     lines = decode_words(messages)
@@ -25,43 +34,61 @@ def readable_records(job: Job, messages: DataFrame) -> DataFrame:
     return accepted(lines)
 
 
-def keep_tumbling_counts(job: Job, messages: DataFrame, keep_history: bool = False) -> UpsertTable:
-    """Upsert 10-minute counts into `counts`. No record is too late, so the state only grows."""
-    counts = window_counts(readable_records(job, messages), ["word"], "event_time", WINDOW)
-    return job.upsert("counts", counts, COUNT_KEYS, keep_history)
+def _word_counts(
+    job: Job,
+    messages: DataFrame,
+    window: timedelta,
+    slide: timedelta | None = None,
+    delay: timedelta | None = None,
+) -> DataFrame:
+    job.pin("window", (window, slide))
+    records = readable_records(job, messages)
+    return window_counts(records, ["word"], "event_time", window, slide, delay)
 
 
-def keep_changelog(job: Job, messages: DataFrame) -> UpsertTable:
-    """Store every change to the 10-minute counts in `counts`, so that any past state can be read."""
-    return keep_tumbling_counts(job, messages, keep_history=True)
+def keep_tumbling_counts(job: Job, messages: DataFrame, window: timedelta = WINDOW) -> UpsertTable:
+    """Upsert counts per word and window into `counts`. No record is too late, so state grows."""
+    return job.upsert("counts", _word_counts(job, messages, window), COUNT_KEYS)
 
 
-def keep_sliding_counts(job: Job, messages: DataFrame) -> UpsertTable:
-    """Upsert counts for 10-minute windows that start every 5 minutes. No record is too late."""
-    counts = window_counts(readable_records(job, messages), ["word"], "event_time", WINDOW, SLIDE)
-    return job.upsert("counts", counts, COUNT_KEYS)
+def keep_changelog(job: Job, messages: DataFrame, window: timedelta = WINDOW) -> UpsertTable:
+    """Store every change to the tumbling counts in `counts`, so any past state can be read."""
+    return job.upsert("counts", _word_counts(job, messages, window), COUNT_KEYS, keep_history=True)
 
 
-def keep_watermarked_counts(job: Job, messages: DataFrame) -> UpsertTable:
-    """Upsert 10-minute counts with bounded state, dropping records behind the watermark."""
-    records = readable_records(job, messages)
-    counts = window_counts(records, ["word"], "event_time", WINDOW, delay=DELAY)
-    return job.upsert("counts", counts, COUNT_KEYS)
+def keep_sliding_counts(
+    job: Job, messages: DataFrame, window: timedelta = WINDOW, slide: timedelta = SLIDE
+) -> UpsertTable:
+    """Upsert counts per word and overlapping window into `counts`. No record is too late."""
+    return job.upsert("counts", _word_counts(job, messages, window, slide), COUNT_KEYS)
+
+
+def keep_watermarked_counts(
+    job: Job, messages: DataFrame, window: timedelta = WINDOW, delay: timedelta = DELAY
+) -> UpsertTable:
+    """Upsert counts into `counts` with bounded state, dropping records behind the watermark."""
+    return job.upsert("counts", _word_counts(job, messages, window, delay=delay), COUNT_KEYS)
 
 
-def append_closed_windows(job: Job, messages: DataFrame) -> AppendTable:
-    """Append each 10-minute count to `closed_windows` once, when the watermark makes it final."""
+def append_closed_windows(
+    job: Job, messages: DataFrame, window: timedelta = WINDOW, delay: timedelta | None = DELAY
+) -> BatchTable:
+    """Append each count to `closed_windows` once, when the watermark makes it final.
+
+    Without a `delay` no count would ever be final, so that is refused.
+    """
+    job.pin("window", window)
     records = readable_records(job, messages)
-    counts = closed_window_counts(records, ["word"], "event_time", WINDOW, DELAY)
-    return job.append("closed_windows", counts, settings=EMIT_ON_WATERMARK)
+    counts = closed_window_counts(records, ["word"], "event_time", window, delay)
+    return job.append_watermarked("closed_windows", counts, settings=EMIT_ON_WATERMARK)
 
 
-def append_closed_hours(job: Job, messages: DataFrame) -> AppendTable:
+def append_closed_hours(job: Job, messages: DataFrame) -> BatchTable:
     """Roll closed 10-minute counts up within the stream and append each hour to `closed_hours`."""
     records = readable_records(job, messages)
     hours = window_rollup(records, ["word"], "event_time", WINDOW, HOUR, DELAY)
     hours = hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
-    return job.append("closed_hours", hours, settings=CHAINED)
+    return job.append_watermarked("closed_hours", hours, settings=CHAINED)
 
 
 def word_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +106,23 @@ def word_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_by_day(spark, data_dir, keep_watermarked_counts, "word_messages").read()
 
 
+def word_state_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the watermarked count still holds in its checkpoint, when each day is one micro-batch.
+
+    A row per window gives its `n_state_rows`, one per word, and the `n_records` counted in them.
+    Windows behind the last batch's watermark are gone, so the sum is the state to plan memory for.
+    """
+
+    def counting(job: Job, messages: DataFrame) -> Job:
+        keep_watermarked_counts(job, messages)
+        return job
+
+    state = replay_by_day(spark, data_dir, counting, "word_messages").state_of("counts", _STATE)
+    return state.groupBy(F.col("key.window.start").alias("window_start")).agg(
+        F.count("*").alias("n_state_rows"), F.sum("value.count").alias("n_records")
+    )
+
+
 def word_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-minute counts that the watermark has closed, when each day is one micro-batch."""
     return replay_by_day(spark, data_dir, append_closed_windows, "word_messages").read()

@@ -26,7 +26,6 @@ CANDIDATE_DELAY_MINUTES = (0, 5, 10, 15, 60, 120, 1440)
 
 _COUNT = "window_start timestamp, window_end timestamp, word string, n bigint"
 _LATE_RECORD = "msg_id bigint, word string, event_time timestamp, watermark_time timestamp"
-_OPEN_WINDOW = "window_end timestamp, word string"
 _METRICS = """
     batch_day date, n_messages bigint, n_rejected bigint, n_late bigint,
     watermark_after timestamp, n_open bigint
@@ -34,27 +33,30 @@ _METRICS = """
 
 
 def _counts_and_lines(messages: DataFrame) -> DataFrame:
-    """Counts have `n`; lines have `msg_id`, and `event_time` if they are records."""
+    """Counts have `n` and their `latest` time; lines have `msg_id`, and records `event_time`."""
     lines = decode_words(messages)
-    counts = window_counts(accepted(lines), ["word"], "event_time", WINDOW, delay=DELAY)
+    counts = window_counts(
+        accepted(lines), ["word"], "event_time", WINDOW, delay=DELAY, latest=F.max("event_time")
+    )
     record_time = F.when(F.col("reason").isNull(), F.col("event_time")).alias("event_time")
     return counts.unionByName(
         lines.select("msg_id", "arrived_at", "word", record_time), allowMissingColumns=True
     )
 
 
-def _instant(position: int | None) -> Column:
-    return F.timestamp_micros(F.lit(position).cast("bigint"))
+def _greatest_instant(rows: DataFrame, instant: Column) -> Column:
+    """The greatest `instant` of the rows as a literal, which scans can use to skip files."""
+    positions = rows.select(F.unix_micros(instant).alias("position"))
+    greatest = positions.orderBy(F.desc("position")).first()
+    return F.timestamp_micros(F.lit(greatest.position if greatest else None).cast("bigint"))
 
 
 def _watermark_in_force(table: BatchTable, batch_id: int) -> Column:
-    stored = table.last_write(before=batch_id).select(F.unix_micros("watermark_after").alias("at"))
-    latest = stored.orderBy(F.desc("at")).first()
-    return _instant(latest.at if latest else None)
+    return _greatest_instant(table.read(before=batch_id), F.col("watermark_after"))
 
 
-def _advanced(watermark: Column) -> Column:
-    return F.greatest(watermark, shift(F.max("event_time"), -DELAY))
+def _advanced(watermark: Column, latest: Column) -> Column:
+    return F.greatest(watermark, shift(latest, -DELAY))
 
 
 def keep_late_records(job: Job, messages: DataFrame) -> BatchTable:
@@ -65,43 +67,46 @@ def keep_late_records(job: Job, messages: DataFrame) -> BatchTable:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         watermark = _watermark_in_force(watermarks, batch_id)
-        with cached(batch):
-            counts.write(batch.where(F.col("n").isNotNull()), batch_id)
-            late = batch.where(is_late("event_time", WINDOW, watermark))
-            late_records.write(late.withColumn("watermark_time", watermark), batch_id)
-            watermarks.write(batch.agg(_advanced(watermark).alias("watermark_after")), batch_id)
+        is_count = F.col("n").isNotNull()
+        with cached(batch.where(is_count | is_late("event_time", WINDOW, watermark))) as rows:
+            counts.write(rows.where(is_count), batch_id)
+            late = rows.where(~is_count).withColumn("watermark_time", watermark)
+            late_records.write(late, batch_id)
+            advanced = _advanced(watermark, F.max("latest")).alias("watermark_after")
+            watermarks.write(rows.agg(advanced), batch_id)
 
     tables = [counts, late_records, watermarks]
     job.each_batch("counts", _counts_and_lines(messages), store, tables, mode="update")
     return late_records
 
 
+def _counts_and_tally(batch: DataFrame, watermark: Column) -> DataFrame:
+    """Keep the counts as they are, and reduce all lines to one row without `n`."""
+    word = F.when(F.col("n").isNotNull(), F.col("word")).alias("word")
+    return batch.groupBy("window_start", "window_end", word, "n", "latest").agg(
+        utc_date(F.max("arrived_at")).alias("batch_day"),
+        F.count("msg_id").alias("n_messages"),
+        (F.count("msg_id") - F.count("event_time")).alias("n_rejected"),
+        F.count_if(is_late("event_time", WINDOW, watermark)).alias("n_late"),
+    )
+
+
 def keep_watermark_metrics(job: Job, messages: DataFrame) -> BatchTable:
-    """Keep the watermarked `counts`, and append a row per micro-batch to `metrics`."""
+    """Keep the watermarked `counts`, and append a row per micro-batch with input to `metrics`."""
     counts = UpsertTable(job.spark, job.path("counts"), _COUNT, keys=COUNT_KEYS)
-    open_windows = SnapshotTable(job.spark, job.path("open_windows"), _OPEN_WINDOW)
     metrics = BatchTable(job.spark, job.path("metrics"), _METRICS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         watermark = _watermark_in_force(metrics, batch_id)
-        with cached(batch):
-            changed = batch.where(F.col("n").isNotNull())
-            counts.write(changed, batch_id)
-            totals = batch.agg(
-                utc_date(F.max("arrived_at")).alias("batch_day"),
-                F.count("msg_id").alias("n_messages"),
-                (F.count("msg_id") - F.count("event_time")).alias("n_rejected"),
-                F.count_if(is_late("event_time", WINDOW, watermark)).alias("n_late"),
-                _advanced(watermark).alias("watermark_after"),
-            )
-            known = changed.select("window_end", "word").union(open_windows.read(before=batch_id))
-            is_open = F.col("window_end") > totals.select("watermark_after").scalar()
-            open_windows.write(known.where(is_open).distinct(), batch_id)
-            n_open = open_windows.read().agg(F.count("*")).scalar()
-            metrics.write(totals.withColumn("n_open", n_open), batch_id)
-
-    tables = [counts, open_windows, metrics]
-    job.each_batch("counts", _counts_and_lines(messages), store, tables, mode="update")
+        is_count = F.col("n").isNotNull()
+        with cached(_counts_and_tally(batch, watermark)) as rows:
+            counts.write(rows.where(is_count), batch_id)
+            advanced = _greatest_instant(rows, _advanced(watermark, F.col("latest")))
+            still_open = counts.read().where(F.col("window_start") > shift(advanced, -WINDOW))
+            state = {"watermark_after": advanced, "n_open": still_open.agg(F.count("*")).scalar()}
+            metrics.write(rows.where(~is_count).withColumns(state), batch_id)
+
+    job.each_batch("counts", _counts_and_lines(messages), store, [counts, metrics], mode="update")
     return metrics
 
 

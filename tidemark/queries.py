@@ -65,6 +65,7 @@ from tidemark.plans.text.jobs import (
     word_count_snapshots,
 )
 from tidemark.plans.ticks.jobs import tick_derived_columns, tick_fanout
+from tidemark.plans.topics.audits import topic_key_skew, topic_offset_audit
 from tidemark.plans.topics.health import stream_progress_monitor, topic_silence_gaps
 from tidemark.plans.topics.ingest import delimited_line_quarantine, topic_ingest_group
 from tidemark.plans.topics.subscriptions import broker_topic_relay, latest_offset_resume
@@ -87,6 +88,7 @@ from tidemark.plans.words.counts import (
     word_closed_windows,
     word_hourly_rollup,
     word_sliding_counts,
+    word_state_inventory,
     word_tumbling_counts,
     word_update_changelog,
     word_watermarked_counts,
@@ -160,6 +162,8 @@ __all__ = [
     "tick_derived_columns",
     "tick_fanout",
     "topic_ingest_group",
+    "topic_key_skew",
+    "topic_offset_audit",
     "topic_silence_gaps",
     "traffic_forecast",
     "unmatched_ad_clicks",
@@ -177,6 +181,7 @@ __all__ = [
     "word_late_records",
     "word_sliding_counts",
     "word_spike_alerts",
+    "word_state_inventory",
     "word_top_per_window",
     "word_tumbling_counts",
     "word_update_changelog",

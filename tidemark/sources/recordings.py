@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.folders import Folder
 from tidemark.sources import schemas
 
 
@@ -34,8 +35,12 @@ def read_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RECORDINGS[name].schema).parquet(recording_path(data_dir, name))
 
 
-def stream_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a recording in place."""
+def recorded_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
+    return sum(Folder(spark, recording_path(data_dir, name)).size_in_bytes() for name in names)
+
+
+def stream_recording(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """Stream a recording in place; `options` go to Spark's file source."""
     # A file stream wants a folder or a pattern; the pattern lets the table be a single file too.
     pattern = recording_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(RECORDINGS[name].schema).parquet(pattern)
+    return spark.readStream.schema(RECORDINGS[name].schema).options(**options).parquet(pattern)

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder
 from tidemark.session import temporary_settings
 from tidemark.streaming.settings import EVERY_STREAM, MOUNTED_CHECKPOINT
-from tidemark.streaming.tables import AppendTable, SnapshotTable, Table, UpsertTable
+from tidemark.streaming.tables import (
+    AppendTable,
+    BatchTable,
+    SnapshotTable,
+    Table,
+    UpsertTable,
+    no_rows,
+)
 from tidemark.workspace import scratch_scope
 
 AS_FAST_AS_POSSIBLE = "0 seconds"
@@ -60,6 +71,13 @@ class Job:
     def checkpoint_of(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.checkpoint}/{'console/' if self.console else ''}{name}")
 
+    def state_of(self, name: str, schema_if_empty: str) -> DataFrame:
+        """The `key` and `value` of each row that a stream's aggregate has saved so far."""
+        checkpoint = self.checkpoint_of(name)
+        if not checkpoint.find("commits/[0-9]*"):
+            return no_rows(self.spark, StructType.fromDDL(schema_if_empty))
+        return self.spark.read.format("statestore").load(checkpoint.path)
+
     def again(self) -> Job:
         """A job without streams on the same folders, for another run."""
         return replace(self, watchers=[])
@@ -80,19 +98,26 @@ class Job:
             raise ValueError(f"{name} differs from the one with which {self.checkpoint} was begun")
         (pinned / digest).create()
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        settings: Mapping[str, str] | None = None,
-    ) -> AppendTable:
-        """Add each row to a table exactly once."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> AppendTable:
+        """Add each row of a stream without a watermark to a table exactly once."""
         table = AppendTable(self.spark, self.path(name), rows.schema)
         writer = rows.writeStream.format("parquet").option("path", table.folder.path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        self._declare(name, rows, "append", writer, [table], settings)
+        self._declare(name, rows, "append", writer, [table])
+        return table
+
+    def append_watermarked(
+        self, name: str, rows: DataFrame, settings: Mapping[str, str] | None = None
+    ) -> BatchTable:
+        """Add each row of a stream with a watermark to a table exactly once.
+
+        Spark's file sink skips a repeated micro-batch that it has already written, and with it the
+        event times that would advance the watermark. Here the batch runs again, so the stream drops
+        the same records as one that never failed.
+        """
+        table = BatchTable(self.spark, self.path(name), rows.schema, keep_history=True)
+        self.each_batch(name, rows, table.write, [table], settings=settings)
         return table
 
     def upsert(
@@ -150,10 +175,11 @@ class Job:
 
         self._declare(name, rows, mode, rows.writeStream.foreachBatch(handle), tables, settings)
 
-    def run(self, interval: str = AS_FAST_AS_POSSIBLE) -> None:
-        """Run until one stream ends; then stop the others and raise its error, if any."""
+    def run(self, interval: str = AS_FAST_AS_POSSIBLE, stop_after: timedelta | None = None) -> None:
+        """Run until one stream ends or the time is up; then stop all and raise any error."""
+        deadline = math.inf if stop_after is None else time.monotonic() + stop_after.total_seconds()
         with self.started(processingTime=interval) as queries:
-            self._supervise(queries, until=any)
+            self._supervise(queries, until=lambda ended: any(ended) or time.monotonic() > deadline)
 
     def catch_up(self) -> None:
         """Process what the sources hold now, then stop. A failure stops every stream."""

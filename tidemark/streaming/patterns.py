@@ -11,7 +11,7 @@ from tidemark.functions.times import DAY, micros, utc_date
 from tidemark.sources.decoding import accepted, rejected_messages
 from tidemark.streaming.job import Job
 from tidemark.streaming.tables import BatchTable, UpsertTable
-from tidemark.workspace import cached
+from tidemark.workspace import cached, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +60,7 @@ class SortedMessages(NamedTuple):
 def sort_messages(
     job: Job, name: str, decoded: DataFrame, columns: Sequence[str]
 ) -> SortedMessages:
-    """Store each message once: its `columns` in `name/accepted` or its payload in `name/rejected`."""
+    """Store each message's `columns` in `name/accepted`, or else its payload in `name/rejected`."""
     kept = "msg_id", "arrived_at", *columns
     bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     destinations = {
@@ -80,12 +80,15 @@ def keep_summary(
     summarise: Transform,
     period: str,
     keys: Sequence[str],
+    reads_twice: bool = False,
 ) -> UpsertTable:
-    """Keep a per-period summary that cannot be added up batch by batch, accepting data however late.
+    """Keep a per-period summary that cannot be added up batch by batch. No data is too late.
 
     Distinct counts and matches without a watermark would hold every row in state for ever. Here
     each micro-batch is reduced `to_facts`, which are stored by the date of their `period`, and only
     the periods it touched are summarised again and upserted. That suits triggers of minutes.
+
+    If `to_facts` `reads_twice`, the micro-batch is stored first, so that it is decoded only once.
     """
 
     def dated_facts(batch: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def keep_summary(
     summary = UpsertTable(job.spark, job.path(name), summarise(facts.read()).schema, keys=keys)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with cached(dated_facts(batch)) as new_facts:
+        with cached(dated_facts(materialize(batch) if reads_twice else batch)) as new_facts:
             facts.write(new_facts.sortWithinPartitions("period_date", period), batch_id)
             touched = _same_periods(facts.read(), new_facts, period)
         summary.write(summarise(touched), batch_id)

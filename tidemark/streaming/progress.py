@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tidemark.streaming.job import Job
+from tidemark.streaming.settings import MONITORED
 from tidemark.streaming.tables import BatchTable
 
 PROGRESS = """
@@ -27,6 +28,7 @@ class ProgressLog:
         self._flush_seconds = flush_seconds
         self._flushed_at = time.monotonic()
         self._last_recorded: dict[str, int] = {}
+        job.settings = {**job.settings, **MONITORED}
         job.watchers.append(self._watch)
 
     def _watch(self, queries: Mapping[str, StreamingQuery]) -> None:

@@ -14,12 +14,11 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.folders import Folder
 from tidemark.functions.times import utc_date
 from tidemark.sources.recordings import (
     RECORDINGS,
     read_recording,
-    recording_path,
+    recorded_bytes,
     stream_recording,
 )
 from tidemark.streaming.job import AS_FAST_AS_POSSIBLE, Job
@@ -29,23 +28,43 @@ from tidemark.workspace import scratch_folder
 Result = TypeVar("Result")
 
 _BYTES_PER_STATE_PARTITION = 1 << 30
+_SLICE_BYTES_PER_CORE = 32 << 20
+
+# A row group is the least that a task can read, so each delivery needs some for every core.
+_ROW_GROUPS_PER_CORE = 16
+_LEAST_ROW_GROUP_BYTES, _GREATEST_ROW_GROUP_BYTES = 1 << 20, 32 << 20
 
 
 def scratch_job(spark: SparkSession, data_dir: str, *recordings: str) -> Job:
     """A job in a scratch folder. Spark cannot adapt state partitions, so they fit the input."""
-    size = sum(Folder(spark, recording_path(data_dir, name)).size_in_bytes() for name in recordings)
+    size = recorded_bytes(spark, data_dir, *recordings)
     partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     folder = scratch_folder(spark).path
     settings = {"spark.sql.shuffle.partitions": str(partitions)}
     return Job(spark, f"{folder}/output", f"{folder}/checkpoint", settings=settings)
 
 
+def sliced_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a recording's files in micro-batches that the cluster can hold in memory."""
+    limit = spark.sparkContext.defaultParallelism * _SLICE_BYTES_PER_CORE
+    return stream_recording(spark, data_dir, name, maxBytesPerTrigger=limit)
+
+
 def replay(
-    spark: SparkSession, data_dir: str, plan: Callable[..., Result], *recordings: str
+    spark: SparkSession,
+    data_dir: str,
+    plan: Callable[..., Result],
+    *recordings: str,
+    sliced: bool = False,
 ) -> Result:
-    """Run a plan whose result does not depend on batch boundaries over the recordings in place."""
+    """Run a plan whose result does not depend on batch boundaries over the recordings in place.
+
+    A single micro-batch writes each result and state row once. Plans that keep their micro-batch
+    in memory have to be `sliced` instead.
+    """
     job = scratch_job(spark, data_dir, *recordings)
-    result = plan(job, *[stream_recording(spark, data_dir, name) for name in recordings])
+    open_stream = sliced_stream if sliced else stream_recording
+    result = plan(job, *[open_stream(spark, data_dir, name) for name in recordings])
     job.catch_up()
     return result
 
@@ -85,7 +104,9 @@ class Deliveries:
             for name in recordings
         ]
         rows = reduce(DataFrame.unionByName, numbered)
-        rows.write.partitionBy("delivery").parquet(self._waiting.path)
+        row_group = _row_group_bytes(spark, recorded_bytes(spark, data_dir, *recordings))
+        writer = rows.write.option("parquet.block.size", row_group).partitionBy("delivery")
+        writer.parquet(self._waiting.path)
         self.numbers = sorted(int(name.split("=")[1]) for name in self._waiting.find("delivery=*"))
 
         inbox = spark.readStream.schema(rows.drop("delivery").schema).parquet(
@@ -161,3 +182,8 @@ class Deliveries:
         """The day that a batch held, for a stream played by day that runs no idle batches."""
         days = F.lit(self.numbers).cast("array<int>")
         return F.date_from_unix_date(F.get(days, batch_id))
+
+
+def _row_group_bytes(spark: SparkSession, total_bytes: int) -> int:
+    share = total_bytes // (spark.sparkContext.defaultParallelism * _ROW_GROUPS_PER_CORE)
+    return min(max(share, _LEAST_ROW_GROUP_BYTES), _GREATEST_ROW_GROUP_BYTES)

@@ -2,6 +2,7 @@
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
+_COUNTED_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 EVERY_STREAM = {
     # State lives off the heap, and a micro-batch uploads only its changes.
@@ -9,6 +10,10 @@ EVERY_STREAM = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a lookup before every write.
+    _COUNTED_STATE: "false",
+    # Compressed payloads are slow to decode for their size, so small files are split too.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default INT96, this type has statistics by which readers can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # To allow for chains of stateful steps, Spark judges lateness by the watermark of the batch
@@ -24,6 +29,12 @@ EMIT_ON_WATERMARK = {_IDLE_BATCHES: "true"}
 # For streams that feed one stateful step into another.
 CHAINED = {**EMIT_ON_WATERMARK, _CHAINED_STATE: "true"}
 
+# For joins of two streams, which otherwise open four state stores per partition instead of one.
+JOINED = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
+# For streams whose progress is recorded.
+MONITORED = {_COUNTED_STATE: "true"}
+
 # For aggregates of small sketches, which Spark would otherwise sort for beyond 128 groups a task.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 

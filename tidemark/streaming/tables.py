@@ -26,6 +26,12 @@ _GRACE_BATCHES = 16
 _MERGE_LEVELS = 3
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that, unlike one made from an empty list, the optimizer knows as such."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).where(F.lit(False)).select(*nulls)
+
+
 class _Write(NamedTuple):
     batch_id: int
     since: int
@@ -47,8 +53,7 @@ class Table:
     def _no_rows(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).where(F.lit(False)).select(*nulls)
+        return no_rows(self.spark, self.schema)
 
 
 class AppendTable(Table):
@@ -99,10 +104,6 @@ class BatchTable(Table):
         """The table as it stands, or as it stood before the given batch."""
         return self._load(self._in_force(before)).drop("batch_id")
 
-    def last_write(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch, and of any batches that were merged into it."""
-        return self._load(self._in_force(before)[:1]).drop("batch_id")
-
     def history(self) -> DataFrame:
         """What each batch wrote, with its `batch_id`. Complete only with `keep_history`."""
         return self._load(self._finished())

@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that endless jobs do not pile them up."""
+    """Remove the scratch folders made inside the block, lest an endless job pile them up."""
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
