@@ -132,6 +132,9 @@ def write_awkward_recordings(folder: Path, seed: int = 0) -> str:
     def web_click(time: str):
         return make.document(id=USERS, eventTime=[time, time, MISSING], clickedResource=RESOURCES)
 
+    def word_line(time: str):
+        return make.line(time, pick(WORDS)) or pick([None, ""])
+
     day_without_clicks = pick([6, 8])
     phrases = ["", " a b ", "a  b", "a\tb A a", "é é x", "owl " * 40]
     ticks = [0, 1, 5, -3, 2**62 - 1, 2**62, -(2**62), 2**63 - 1]
@@ -140,7 +143,7 @@ def write_awkward_recordings(folder: Path, seed: int = 0) -> str:
         device_messages=make.topic(900, device),
         impression_messages=make.topic(200, impression),
         ad_click_messages=[m for m in make.topic(500, click) if m[3].day != day_without_clicks],
-        word_messages=make.topic(600, lambda time: make.line(time, pick(WORDS)) or pick([None, ""])),
+        word_messages=make.topic(600, word_line),
         hero_messages=make.topic(200, make.hero, keys=[None, "", "k", "K", *"0123456789"]),
         click_log_lines=make.folder(200, web_click),
         session_lines=make.folder(400, lambda time: make.line(pick(["7", "07", " 7", ""]), time)),

@@ -12,7 +12,11 @@ from tidemark.streaming.job import Job
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tests run much generated code only once, so the JVM's optimising compiler does not pay.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -2,13 +2,17 @@
 
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.recordings import RECORDINGS
 from tidemark.streaming.job import Job
@@ -114,6 +118,21 @@ def run_once(job: Job, plan, *inboxes: Inbox, **options):
     return result
 
 
+def forget_last_commits(job: Job) -> None:
+    """Leave each stream as if it had crashed between writing its last batch and committing it."""
+    for log in Path(urlparse(job.checkpoint).path).rglob("commits"):
+        if batches := [int(entry.name) for entry in log.iterdir() if entry.name.isdigit()]:
+            for name in (f"{max(batches)}", f".{max(batches)}.crc"):
+                (log / name).unlink(missing_ok=True)
+
+
+def plan_of(rows: DataFrame | StreamingQuery) -> str:
+    """The physical plan, as adapted by its last run if it has had one."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     is_naive = isinstance(value, datetime) and value.tzinfo is None
     return value.replace(tzinfo=UTC) if is_naive else value
@@ -156,4 +175,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
     for found, wanted in zip(actual, expected, strict=False):
         assert all(map(agree, found, wanted)), f"{found} instead of {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -40,7 +40,7 @@ def _log_loss(predictions) -> float:
 
 
 def _group_rate_loss(training, held_out) -> float:
-    """The loss of predicting each group's smoothed training rate, for pairs of group and outcome."""
+    """The loss of predicting each group's smoothed training rate; rows are (group, outcome)."""
     seen = Counter(group for group, _ in training)
     hits = Counter(group for group, outcome in training if outcome)
     return _log_loss(((hits[g] + 1) / (seen[g] + 2), outcome) for g, outcome in held_out)

@@ -1,27 +1,12 @@
 """Every query that SQL can state returns what its statement returns."""
 
-import importlib
-import pkgutil
+from functools import partial
 
 import pytest
 
 from tests.awkward_recordings import write_awkward_recordings
-from tests.support import assert_same_rows, rows_of, run_sql, write_recordings
-from tidemark import plans, queries
-
-
-def _statements() -> dict[str, str]:
-    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    return {
-        name.lower(): statement
-        for module in modules
-        if module.name.endswith(".sql")
-        for name, statement in vars(importlib.import_module(module.name)).items()
-        if name.lower() in queries.__all__
-    }
-
-
-STATEMENTS = _statements()
+from tests.catalogue import STATEMENTS, assert_matches_statement, side_by_side
+from tests.support import write_recordings
 
 
 @pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
@@ -32,9 +17,13 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return write(tmp_path_factory.mktemp(request.param))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    compare = partial(assert_matches_statement, data_dir=data_dir)
+    with side_by_side(request, spark, compare) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = getattr(queries, name)(spark, data_dir)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
