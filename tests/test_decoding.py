@@ -114,6 +114,13 @@ def test_durations():
         parse_duration("soon")
 
 
+def test_socket_and_rate_sources_have_the_shapes_of_their_recordings(spark):
+    # The streams are never started, so this made-up host is not contacted.
+    lines = live.text_stream(spark, "socket://example.invalid:9")
+    assert schemas.conform(lines, schemas.TEXT_LINE).isStreaming
+    assert schemas.conform(live.tick_stream(spark, "rate://3"), schemas.TICK).isStreaming
+
+
 def test_kafka_addresses():
     assert live.kafka_options("kafka://a:9092,b:9092/words?minPartitions=64") == {
         "kafka.bootstrap.servers": "a:9092,b:9092",

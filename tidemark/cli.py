@@ -97,7 +97,7 @@ def _run_job(command: Command, spark: SparkSession, arguments: argparse.Namespac
     if arguments.from_latest:
         skip_backlog(job, function, *inputs)
     if arguments.progress:
-        ProgressLog(job)
+        ProgressLog(job, parse_duration(arguments.trigger))
     function(job, *inputs)
     if arguments.once:
         job.catch_up()

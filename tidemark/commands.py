@@ -132,7 +132,7 @@ COMMANDS = {
     "active_users_estimate": Command(device_counts.keep_active_users, _ONE_TOPIC, "3 seconds"),
     "device_message_quarantine": Command(delivery.quarantine_messages, _ONE_TOPIC, "3 seconds"),
     "device_event_archive": Command(delivery.archive_events, _ONE_TOPIC, "1 minute"),
-    "device_retry_dedup": Command(delivery.remove_retries, _ONE_TOPIC, "3 seconds"),
+    "device_retry_dedup": Command(delivery.remove_retries, _ONE_TOPIC, "3 seconds", (DELAY,)),
     "device_type_fanout_retry": Command(delivery.route_by_type, _ONE_TOPIC, "3 seconds"),
     "device_user_inner_join": Command(enrichment.enrich_known_users, _WITH_USERS, "3 seconds"),
     "device_user_left_join": Command(enrichment.enrich_all_messages, _WITH_USERS, "3 seconds"),

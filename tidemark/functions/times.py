@@ -7,12 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_UNITS = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY}
+_UNITS = {"millisecond": MILLISECOND, "second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY}
 
 _DATE_AND_TIME = r"^\s*(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _WITHOUT_OFFSET = _DATE_AND_TIME + r"\s*\z"
@@ -34,7 +35,7 @@ def parse_duration(text: str) -> timedelta:
     """Read a duration such as `10 minutes` or `1 hour`."""
     match = re.fullmatch(rf"(\d+) *({'|'.join(_UNITS)})s?", text.strip())
     if match is None:
-        raise ValueError(f"expected a whole number of seconds, minutes, hours or days: {text}")
+        raise ValueError(f"expected a whole number and one of {', '.join(_UNITS)}: {text}")
     return int(match[1]) * _UNITS[match[2]]
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import HOUR, period_start, shift
+from tidemark.functions.times import MINUTE, period_start, shift
 from tidemark.operators.ordering import look_back, running
 from tidemark.operators.skew import join_summary
 from tidemark.workspace import materialize
@@ -40,7 +40,7 @@ def as_of_join(
         .agg(F.max("_asked").alias("_asked"), F.max("_offer").alias("_offer"))
     )
     if within is None:
-        block = period_start(left_time, HOUR)
+        block = period_start(left_time, MINUTE)
         latest = running(
             instants, F.max, "_offer", keys=keys, order=left_time, block=block, name="_latest"
         )

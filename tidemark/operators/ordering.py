@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import micros, period_start, shift
 from tidemark.session import shuffle_partitions
-from tidemark.workspace import materialize, write_table
+from tidemark.workspace import materialize, scratch_scope, write_table
 
 # A block is this many look-back spans long, so about one row in eight is copied into the next.
 _SPANS_PER_BLOCK = 8
@@ -107,6 +107,7 @@ def trailing_sum(
     return look_back(rows, keys, time, span, name, difference_of_totals)
 
 
+@scratch_scope()
 def write_sorted(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     """Write files that hold the rows in ascending order when taken by name; add `row_no` from 1.
 

@@ -173,3 +173,17 @@ def ad_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, rebuilt in batch with the messages that came too late for the live join."""
     impressions, clicks = (read_recording(spark, data_dir, name) for name in AD_RECORDINGS)
     return rebuild_pairs(impressions, clicks, scratch_path(spark))
+
+
+def ad_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's pairs the live join missed, which tells the days worth a backfill."""
+    impression_date = utc_date("impression_time").alias("impression_date")
+    live = ad_click_interval_join(spark, data_dir).groupBy(impression_date).count()
+    rebuilt = ad_join_backfill(spark, data_dir).groupBy("impression_date")
+    return (
+        rebuilt.agg(F.count("*").alias("n_pairs"))
+        .join(live, "impression_date", "left")
+        .withColumn("n_missed", F.col("n_pairs") - F.zeroifnull("count"))
+        .withColumn("missed_share", F.col("n_missed") / F.col("n_pairs"))
+        .drop("count")
+    )

@@ -55,6 +55,13 @@ SELECT impression_msg_id, click_msg_id, ad_id, user_id, click_time,
        impression_time::DATE AS impression_date
 FROM pairs"""
 
+AD_JOIN_RECONCILIATION = f"""
+SELECT impression_date, count(*) AS n_pairs, count(*) - count(live.ad_id) AS n_missed,
+       n_missed / n_pairs AS missed_share
+FROM ({AD_JOIN_BACKFILL}) AS rebuilt
+LEFT JOIN ({AD_CLICK_INTERVAL_JOIN}) AS live USING (impression_msg_id, click_msg_id)
+GROUP BY impression_date"""
+
 CAMPAIGN_HOURLY_CLICK_RATE = f"""
 WITH {PAIRS}
 SELECT campaign, {floor_to("impression_time", "1 hour")} AS hour_start, count(*) AS n_impressions,

@@ -1,13 +1,14 @@
 """Delivering the device stream to tables: checked, archived, deduplicated or split by type."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import folder_name
-from tidemark.functions.times import utc_date
+from tidemark.functions.times import interval, utc_date
 from tidemark.operators.deduplication import first_copies
 from tidemark.sources.records import (
     DEVICE_EVENT_COLUMNS,
@@ -42,9 +43,16 @@ def archive_events(job: Job, messages: DataFrame) -> AppendTable:
     return job.append("archive", events, partition_by=["event_date"])
 
 
-def remove_retries(job: Job, messages: DataFrame) -> BatchTable:
-    """Append the first copy of each event to `events`. Copies are recognised for ever."""
-    firsts = first_copies(device_events(messages), DEVICE_EVENT_COLUMNS, ["arrived_at", "msg_id"])
+def remove_retries(job: Job, messages: DataFrame, delay: timedelta | None = None) -> BatchTable:
+    """Append the first copy of each event to `events`. Copies agree in all five decoded fields.
+
+    They are recognised for ever. A watermark `delay` bounds the state instead, and drops every
+    event behind it, copy or not.
+    """
+    copies = device_events(messages)
+    if delay is not None:
+        copies = copies.withWatermark("event_time", interval(delay))
+    firsts = first_copies(copies, DEVICE_EVENT_COLUMNS, ["arrived_at", "msg_id"])
     firsts = firsts.select("msg_id", *DEVICE_EVENT_COLUMNS)
     events = BatchTable(job.spark, job.path("events"), firsts.schema, keep_history=True)
     job.each_batch("events", firsts, events.write, [events], mode="update")

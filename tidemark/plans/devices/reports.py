@@ -20,7 +20,7 @@ from tidemark.functions.times import (
 )
 from tidemark.operators.ordering import trailing_sum
 from tidemark.operators.windows import window_counts
-from tidemark.plans.devices.counts import WINDOW
+from tidemark.plans.devices.counts import DELAY, WINDOW
 from tidemark.sources.decoding import json_objects
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import DEVICE_FIELDS, read_device_events
@@ -133,3 +133,23 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: F.col("quantiles")[n] for n, name in enumerate(_DELAY_QUANTILES)})
         .drop("quantiles")
     )
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and device types with events that are timed after their own arrival.
+
+    One fast clock moves the watermark for everybody. A lead beyond the watermark's delay, counted
+    in `n_beyond_delay`, can make the stream drop events that arrive on time.
+    """
+    lead = seconds_between("arrived_at", "event_time")
+    return (
+        read_device_events(spark, data_dir)
+        .groupBy(utc_date("arrived_at").alias("arrival_day"), "device_type")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(lead > 0).alias("n_ahead"),
+            F.count_if(lead > DELAY.total_seconds()).alias("n_beyond_delay"),
+            F.max(lead).alias("max_lead_seconds"),
+        )
+        .where(F.col("n_ahead") > 0)
+    )

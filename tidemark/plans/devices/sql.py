@@ -111,3 +111,11 @@ SELECT CASE grouping(device_type, os_version) WHEN 0 THEN 'version' WHEN 1 THEN
        event_time::DATE AS event_date, device_type, os_version,
        count(*) AS n, count(DISTINCT user_id) AS n_users
 FROM device_events GROUP BY event_date, ROLLUP (device_type, os_version)"""
+
+DEVICE_CLOCK_SKEW = f"""
+WITH {DEVICES}
+SELECT arrived_at::DATE AS arrival_day, device_type, count(*) AS n,
+       count(*) FILTER (event_time > arrived_at) AS n_ahead,
+       count(*) FILTER (event_time > arrived_at + INTERVAL 15 MINUTES) AS n_beyond_delay,
+       max(epoch_us(event_time) - epoch_us(arrived_at)) / 1e6 AS max_lead_seconds
+FROM device_events GROUP BY ALL HAVING n_ahead > 0"""

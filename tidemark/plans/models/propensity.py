@@ -24,7 +24,7 @@ from tidemark.sources.records import (
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import replay
 from tidemark.streaming.tables import AppendTable
-from tidemark.workspace import materialize, scratch_path, write_table
+from tidemark.workspace import materialize, scratch_path, scratch_scope, write_table
 
 CLICK_FEATURES = ("campaign", "time_of_day")
 ORDER_FEATURES = ("third_page", "second_page", "first_page")
@@ -89,6 +89,11 @@ def visit_openings(events: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
+def _write_openings(events: DataFrame, output: str) -> DataFrame:
+    return write_table(visit_openings(events), output)
+
+
 def _save_order_model(openings: DataFrame, output: str) -> DataFrame:
     return write_table(fit_odds(openings, ORDER_FEATURES, "has_order"), output)
 
@@ -118,7 +123,7 @@ def visit_order_model(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """Later visits, scored from their first three events by a model of the earlier ones."""
-    openings = materialize(visit_openings(read_device_events(spark, data_dir)))
+    openings = _write_openings(read_device_events(spark, data_dir), scratch_path(spark))
     is_training = F.col("first_time") < train_until
     model = _save_order_model(openings.where(is_training), scratch_path(spark))
     scored = predict(openings.where(~is_training), model, ORDER_FEATURES)

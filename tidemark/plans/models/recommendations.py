@@ -9,9 +9,10 @@ from tidemark.operators.tastes import recommend
 from tidemark.plans.calendar import TRAIN_UNTIL
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import PRODUCT_PREFIX, device_events
-from tidemark.workspace import scratch_path, write_table
+from tidemark.workspace import scratch_path, scratch_scope, write_table
 
 
+@scratch_scope()
 def write_recommendations(
     messages: DataFrame, output: str, train_until: datetime | None = None, places: int = 5
 ) -> DataFrame:

@@ -63,29 +63,21 @@ def _counts_through(arrivals: DataFrame, bounds: DataFrame) -> DataFrame:
     return through.join(bounds, ["topic", "at"], "left_semi")
 
 
-def progress_report(progress: DataFrame, trigger: timedelta, available_rows: int) -> DataFrame:
-    """Add each batch's backlog out of `available_rows`, and whether it overran the trigger."""
-    trigger_ms = trigger // timedelta(milliseconds=1)
-    read_so_far = F.sum("input_rows").over(Window.partitionBy("stream_name").orderBy("batch_no"))
-    return progress.withColumns(
-        {
-            "backlog_rows": available_rows - read_so_far,
-            "trigger_ms": F.lit(trigger_ms),
-            "is_behind": F.col("duration_ms") > trigger_ms,
-        }
-    )
-
-
 def _monitor(
     spark: SparkSession, data_dir: str, plan: Callable, recording: str, trigger: timedelta
 ) -> DataFrame:
+    """The progress of a replay. Without a broker to report it, the backlog is the unread rows."""
+
     def watched(job: Job, messages: DataFrame) -> ProgressLog:
         plan(job, messages)
-        return ProgressLog(job)
+        return ProgressLog(job, trigger)
 
     progress = replay_by_day(spark, data_dir, watched, recording).table.read()
-    report = progress_report(progress, trigger, read_recording(spark, data_dir, recording).count())
-    return report.select(F.lit(recording).alias("topic"), "*").drop("offsets_behind")
+    read_so_far = F.sum("input_rows").over(Window.partitionBy("stream_name").orderBy("batch_no"))
+    backlog = read_recording(spark, data_dir, recording).count() - read_so_far
+    return progress.drop("offsets_behind").select(
+        F.lit(recording).alias("topic"), "*", backlog.alias("backlog_rows")
+    )
 
 
 def topic_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

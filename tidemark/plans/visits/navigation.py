@@ -8,14 +8,14 @@ from tidemark.operators.skew import join_summary
 from tidemark.operators.transitions import count_transitions
 from tidemark.plans.sessions.devices import GAP
 from tidemark.sources.records import PLACE_ORDER, read_device_events
-from tidemark.workspace import materialize
+from tidemark.workspace import scratch_path, scratch_scope, write_table
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_device_events(spark, data_dir)
-    return materialize(
-        count_transitions(events, "user_id", "event_time", "msg_id", "resource", GAP)
-    )
+    events, path = read_device_events(spark, data_dir), scratch_path(spark)
+    with scratch_scope():
+        counted = count_transitions(events, "user_id", "event_time", "msg_id", "resource", GAP)
+        return write_table(counted, path)
 
 
 def _moves(transitions: DataFrame) -> DataFrame:

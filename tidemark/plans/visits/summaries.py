@@ -18,7 +18,7 @@ from tidemark.sources.records import (
     device_events,
     read_device_events,
 )
-from tidemark.workspace import materialize, scratch_path, write_table
+from tidemark.workspace import materialize, scratch_path, scratch_scope, write_table
 
 VISIT = ["user_id", "visit_no"]
 
@@ -56,6 +56,7 @@ def summarise_visits(events: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def write_visits(messages: DataFrame, output: str) -> DataFrame:
     """Write a row per visit with its entry and exit, its size and its cart activity."""
     return write_table(summarise_visits(device_events(messages)), output)

@@ -13,6 +13,7 @@ from tidemark.plans.ads.audiences import campaign_audience_overlap, campaign_rea
 from tidemark.plans.ads.pairs import (
     ad_click_interval_join,
     ad_join_backfill,
+    ad_join_reconciliation,
     ad_join_restart,
     impression_outcomes,
 )
@@ -38,6 +39,7 @@ from tidemark.plans.devices.delivery import (
 from tidemark.plans.devices.reports import (
     arrival_delay_quantiles,
     device_burst_alerts,
+    device_clock_skew,
     device_field_drift,
     device_local_day_counts,
     device_platform_rollup,
@@ -109,6 +111,7 @@ __all__ = [
     "ad_click_model",
     "ad_click_rings",
     "ad_join_backfill",
+    "ad_join_reconciliation",
     "ad_join_restart",
     "arrival_delay_quantiles",
     "broker_topic_relay",
@@ -126,6 +129,7 @@ __all__ = [
     "click_log_stream_ingest",
     "delimited_line_quarantine",
     "device_burst_alerts",
+    "device_clock_skew",
     "device_closed_sessions",
     "device_counts_and_iphone_route",
     "device_counts_restart",

@@ -2,13 +2,14 @@
 
 import time
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tidemark.functions.times import MILLISECOND
 from tidemark.streaming.job import Job
 from tidemark.streaming.settings import MONITORED
 from tidemark.streaming.tables import BatchTable
@@ -16,15 +17,20 @@ from tidemark.streaming.tables import BatchTable
 PROGRESS = """
     stream_name string, batch_no bigint, started_at timestamp, duration_ms bigint,
     input_rows bigint, input_rows_per_second double, processed_rows_per_second double,
-    state_rows bigint, state_bytes bigint, late_state_rows bigint, offsets_behind bigint
+    state_rows bigint, state_bytes bigint, late_state_rows bigint, offsets_behind bigint,
+    trigger_ms bigint, is_behind boolean
 """
 
 
 class ProgressLog:
-    """Watches a job and appends its streams' progress to the table `progress` in its output."""
+    """Watches a job and appends its streams' progress to the table `progress` in its output.
 
-    def __init__(self, job: Job, flush_seconds: float = 20):
+    A micro-batch `is_behind` if it took longer than the `trigger` interval at which the job runs.
+    """
+
+    def __init__(self, job: Job, trigger: timedelta | None = None, flush_seconds: float = 20):
         self.table = BatchTable(job.spark, job.path("progress"), PROGRESS)
+        self._trigger_ms = trigger // MILLISECOND if trigger else None
         self._flush_seconds = flush_seconds
         self._flushed_at = time.monotonic()
         self._last_recorded: dict[str, int] = {}
@@ -39,7 +45,7 @@ class ProgressLog:
     def _flush(self, queries: Mapping[str, StreamingQuery]) -> None:
         self._flushed_at = time.monotonic()
         records = [
-            _record(name, progress)
+            _record(name, progress, self._trigger_ms)
             for name, query in queries.items()
             for progress in query.recentProgress
             if "addBatch" in progress.durationMs
@@ -52,7 +58,7 @@ class ProgressLog:
             self._last_recorded.update((row["stream_name"], row["batch_no"]) for row in records)
 
 
-def _record(name: str, progress: StreamingQueryProgress) -> dict[str, object]:
+def _record(name: str, progress: StreamingQueryProgress, trigger_ms: int | None) -> dict:
     """`offsets_behind` is the lag of the slowest partition, which only a broker reports."""
     lags = [(source.metrics or {}).get("maxOffsetsBehindLatest") for source in progress.sources]
     state = progress.stateOperators
@@ -68,4 +74,6 @@ def _record(name: str, progress: StreamingQueryProgress) -> dict[str, object]:
         "state_bytes": sum(operator.memoryUsedBytes for operator in state),
         "late_state_rows": sum(operator.numRowsDroppedByWatermark for operator in state),
         "offsets_behind": max((int(lag) for lag in lags if lag is not None), default=None),
+        "trigger_ms": trigger_ms,
+        "is_behind": trigger_ms is not None and progress.batchDuration > trigger_ms,
     }

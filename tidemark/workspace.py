@@ -41,7 +41,10 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, lest an endless job pile them up."""
+    """Remove the scratch folders made inside the block or the decorated function, when it ends.
+
+    Whatever is still needed afterwards must have been written elsewhere.
+    """
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:
