@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tests.awkward_recordings import write_awkward_recordings
 from tests.catalogue import STATEMENTS, side_by_side
-from tests.support import at, device, rows_of, sql_rows, word
+from tests.support import at, device, frame, rows_of, sql_rows, word
 from tidemark.cli import build_parser
 from tidemark.commands import COMMANDS
 from tidemark.sources.recordings import RECORDINGS
@@ -127,6 +128,31 @@ def test_enrichment_from_a_json_user_list(spark, inbox, tmp_path):
     assert rows_of(enriched, "user_id", "user_location") == [("stranger", None), ("u1", "North")]
 
 
+def test_routing_between_kafka_topics_with_files_in_place_of_the_connector(
+    spark, tmp_path, monkeypatch
+):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    record = (b"h1", b'{"DeptName": "DC", "Id": "h1"}', 0, 7, at("12:00"))
+    frame(spark, [record], schema).write.parquet(f"{tmp_path}/received")
+    read_as, write_as = DataStreamReader.format, DataStreamWriter.format
+
+    def source(reader, name):
+        assert name == "kafka"
+        return read_as(reader, "parquet").schema(schema).option("path", f"{tmp_path}/received")
+
+    def sink(writer, name):
+        assert name == "kafka"
+        return write_as(writer, "parquet").option("path", f"{tmp_path}/sent")
+
+    monkeypatch.setattr(DataStreamReader, "format", source)
+    monkeypatch.setattr(DataStreamWriter, "format", sink)
+    flags = "--once", "--broker=example.invalid:9092"
+    run(spark, "hero_department_routing", tmp_path, *flags, source="kafka://example.invalid:9092/h")
+    sent = spark.read.parquet(f"{tmp_path}/sent")
+    assert sent.dtypes == [("topic", "string"), ("key", "string"), ("value", "binary")]
+    assert rows_of(sent) == [("DC_heroes", "h1", b'{"Id":"h1","DeptName":"DC"}')]
+
+
 def test_a_console_run_stores_nothing_and_leaves_the_position_alone(spark, inbox, tmp_path):
     source = inbox("counter_ticks")
     source.add_rows((4, at("12:00")))

@@ -10,6 +10,7 @@ from tidemark.functions.json_fields import encode_object
 from tidemark.functions.text import folder_name, split_words
 from tidemark.functions.times import parse_duration, parse_time
 from tidemark.sources import live, records, schemas
+from tidemark.sources.decoding import mentioning
 
 
 def _mapped(spark, texts, function) -> dict:
@@ -68,6 +69,15 @@ def test_a_device_message_gets_the_first_reason_that_applies(spark):
     assert _decoded(spark, records.decode_devices, expected, "reason") == expected
 
 
+def test_the_prefilter_keeps_text_that_is_written_with_escapes(spark):
+    def candidates(rows):
+        return records.device_fields(mentioning(rows, "payload", "iPhone"))
+
+    payloads = ['{"deviceType": "iPhone"}', r'{"deviceType": "i\u0050hone"}']
+    found = _decoded(spark, candidates, [*payloads, '{"deviceType": "TV"}', None], "device_type")
+    assert found == dict.fromkeys(payloads, ("iPhone",))
+
+
 def test_numbers_in_text_fields_stay_as_written(spark):
     versions = ["14", "6.10", "6.1", "1e3", "-0.50", "true", "123456789012345678901234567890"]
     expected = {f'{{"osVersion": {version}}}': (version,) for version in versions}

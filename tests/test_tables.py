@@ -32,9 +32,10 @@ def test_the_last_finished_attempt_at_a_batch_counts(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_merged_batches_keep_updates_and_deletes(spark, tmp_path):
+def test_merged_batches_keep_updates_and_deletes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
     schema = f"{COUNT}, is_deleted boolean"
-    table = UpsertTable(spark, tmp_path, schema, keys=["key"], merge_every=2)
+    table = UpsertTable(spark, tmp_path, schema, keys=["key"])
     expected = {}
     for batch_id, change in enumerate(["+a", "+b", "-a", "+c", "-b", "+a", "+c"]):
         sign, key = change

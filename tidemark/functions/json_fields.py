@@ -23,7 +23,7 @@ class JsonField(NamedTuple):
 
 
 def parse_object(document: Column, fields: Sequence[JsonField]) -> Column:
-    """Parse a document into a struct for `is_object` and `field_value`.
+    """Parse a document into a struct of the fields and, last, its text if it is no valid object.
 
     Integers are read as variants, so that a mistyped value spoils its own field and no more.
     """
@@ -31,14 +31,19 @@ def parse_object(document: Column, fields: Sequence[JsonField]) -> Column:
     return F.from_json(document, ", ".join([*members, f"{_UNPARSED} string"]), _PARSER_OPTIONS)
 
 
-def is_object(parsed: Column) -> Column:
+def is_object(document: Column, unparsed: Column) -> Column:
     """False for null, blank and cut-off documents, arrays and bare values."""
-    return parsed.isNotNull() & parsed[_UNPARSED].isNull()
+    return unparsed.isNull() & document.isNotNull() & document.rlike(r"^\s*\{")
+
+
+def may_hold(document: Column, text: str) -> Column:
+    """A cheap test that spares parsing: false only if no string in the document contains `text`."""
+    return document.contains(text) | document.contains("\\")
 
 
 def field_value(document: Column, parsed: Column, field: JsonField) -> Column:
-    value = parsed[field.name]
-    return as_integer(value) if field.is_integer else _as_written(document, field.name, value)
+    """The column of a field, from its member of what `parse_object` returns."""
+    return as_integer(parsed) if field.is_integer else _as_written(document, field.name, parsed)
 
 
 def _as_written(document: Column, name: str, value: Column) -> Column:

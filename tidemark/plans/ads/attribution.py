@@ -10,13 +10,14 @@ from tidemark.operators.lookups import as_of_join, flag_followed, flag_from_near
 from tidemark.operators.skew import join_summary
 from tidemark.plans.ads.pairs import AD_RECORDINGS, CLICK_WINDOW
 from tidemark.plans.users.profiles import current_locations
+from tidemark.sources.decoding import mentioning
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import (
     ADD_TO_CART,
     ad_click_records,
+    device_events,
     impression_records,
     read_ad_clicks,
-    read_device_events,
     read_impressions,
 )
 from tidemark.streaming.job import Job
@@ -141,7 +142,8 @@ def campaign_location_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_cart_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each campaign's credited clicks whose user adds to cart within the hour."""
-    events = read_device_events(spark, data_dir)
+    messages = read_recording(spark, data_dir, "device_messages")
+    events = device_events(mentioning(messages, "payload", ADD_TO_CART))
     carts = events.where(F.col("resource") == ADD_TO_CART).select("user_id", "event_time")
     credits, clicked_at = _recorded_credits(spark, data_dir), F.col("click_time")
     return (

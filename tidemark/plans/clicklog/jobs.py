@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import top_per_group, write_sorted
-from tidemark.sources.decoding import accepted
+from tidemark.sources.decoding import accepted, mentioning
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import ADD_TO_CART, decode_web_clicks
 from tidemark.sources.schemas import FILE_LINE, conform
@@ -59,7 +59,8 @@ def write_click_report(
 
 def write_cart_clicks(lines: DataFrame, output: str) -> DataFrame:
     """Write every add-to-cart click with its file, even if it lacks a user or a time."""
-    carts = _non_blank(lines).where(F.col("resource") == ADD_TO_CART)
+    candidates = mentioning(conform(lines, FILE_LINE), "line_text", ADD_TO_CART)
+    carts = decode_web_clicks(candidates).where(F.col("resource") == ADD_TO_CART)
     return write_table(carts.select("file_name", "user_id", "event_time"), output)
 
 

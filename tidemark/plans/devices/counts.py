@@ -10,6 +10,7 @@ from tidemark.functions.sketches import distinct_sketch
 from tidemark.functions.times import HOUR, MINUTE, interval
 from tidemark.operators.windows import flatten_window, window_counts
 from tidemark.plans.calendar import RESTART_AT
+from tidemark.sources.decoding import mentioning
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import DEVICE_FIELDS, decode_devices, device_events, device_fields
 from tidemark.streaming.job import Job
@@ -48,8 +49,8 @@ def keep_event_counts(job: Job, messages: DataFrame) -> UpsertTable:
 
 def route_iphones(job: Job, messages: DataFrame) -> AppendTable | None:
     """Publish the declared fields of every iPhone message, however late or incomplete."""
-    iphones = device_fields(messages).where(F.col("device_type") == IPHONE)
-    published = iphones.select(
+    candidates = device_fields(mentioning(messages, "payload", IPHONE))
+    published = candidates.where(F.col("device_type") == IPHONE).select(
         "msg_id",
         F.lit(IPHONE_TOPIC).alias("topic"),
         F.col("user_id").alias("key"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.tastes import recommend
 from tidemark.plans.calendar import TRAIN_UNTIL
+from tidemark.sources.decoding import mentioning
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import PRODUCT_PREFIX, device_events
 from tidemark.workspace import scratch_path, scratch_scope, write_table
@@ -17,7 +18,8 @@ def write_recommendations(
     messages: DataFrame, output: str, train_until: datetime | None = None, places: int = 5
 ) -> DataFrame:
     """Write, for each user who has viewed products, the unseen ones that their taste favours."""
-    views = device_events(messages).where(F.col("resource").startswith(PRODUCT_PREFIX))
+    events = device_events(mentioning(messages, "payload", PRODUCT_PREFIX))
+    views = events.where(F.col("resource").startswith(PRODUCT_PREFIX))
     if train_until is not None:
         views = views.where(F.col("event_time") < train_until)
     best = recommend(views.select("user_id", "resource").toDF("user", "item"), places)

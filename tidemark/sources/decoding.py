@@ -9,11 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import JsonField, field_value, is_object, members, parse_object
+from tidemark.functions.json_fields import (
+    JsonField,
+    field_value,
+    is_object,
+    may_hold,
+    members,
+    parse_object,
+)
 from tidemark.functions.text import is_blank
 from tidemark.functions.times import parse_time
 
 
+def mentioning(rows: DataFrame, column: str, text: str) -> DataFrame:
+    """Skip the JSON documents that a later filter for `text` would be sure to drop."""
+    return rows.where(may_hold(F.col(column), text))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
@@ -33,13 +45,17 @@ def reject_when(decoded: DataFrame, **faults: Column) -> DataFrame:
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+    return _expanded_once(rows, [name], F.struct(value))
+
+
+def _expanded_once(rows: DataFrame, names: Sequence[str], struct: Column) -> DataFrame:
+    """Add the members of a costly struct as columns, so that it is evaluated once per row.
 
     Catalyst copies a projected expression into every filter on it, which would parse a payload
     several times. It does not look through a generator, while filters on the input columns still
     reach the scan.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.select("*", F.inline(F.array(struct)).alias(*names))
 
 
 def with_time(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -60,12 +76,13 @@ def json_objects(rows: DataFrame, column: str) -> DataFrame:
 
 def decode_json(rows: DataFrame, column: str, fields: Sequence[JsonField]) -> DataFrame:
     """Decode JSON objects from text or UTF-8 bytes. Reasons: `empty`, `not_object`."""
-    text, parsed = F.col(column).cast("string"), F.col("_parsed")
+    text, document = F.col(column).cast("string"), _document(rows, column)
+    names = [*(field.column for field in fields), "_unparsed"]
     fault = F.when(is_blank(text), "empty").otherwise("not_object")
-    return _computed_once(rows, "_parsed", parse_object(_document(rows, column), fields)).select(
+    return _expanded_once(rows, names, parse_object(document, fields)).select(
         *rows.columns,
-        *[field_value(text, parsed, field).alias(field.column) for field in fields],
-        F.when(~is_object(parsed), fault).alias("reason"),
+        *[field_value(text, F.col(field.column), field).alias(field.column) for field in fields],
+        F.when(~is_object(document, F.col("_unparsed")), fault).alias("reason"),
     )
 
 

@@ -92,7 +92,8 @@ def keep_summary(
     """
 
     def dated_facts(batch: DataFrame) -> DataFrame:
-        return to_facts(batch).withColumn("period_date", utc_date(period))
+        place = {"period_micros": F.unix_micros(period), "period_date": utc_date(period)}
+        return to_facts(batch).withColumns(place)
 
     facts = BatchTable(
         job.spark, job.path(f"{name}_facts"), dated_facts(rows).schema, partition_by=["period_date"]
@@ -101,24 +102,24 @@ def keep_summary(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(dated_facts(materialize(batch) if reads_twice else batch)) as new_facts:
-            facts.write(new_facts.sortWithinPartitions("period_date", period), batch_id)
-            touched = _same_periods(facts.read(), new_facts, period)
+            facts.write(new_facts.sortWithinPartitions("period_date", "period_micros"), batch_id)
+            touched = _same_periods(facts.read(), new_facts)
         summary.write(summarise(touched), batch_id)
 
     job.each_batch(name, rows, refresh, [facts, summary])
     return summary
 
 
-def _same_periods(facts: DataFrame, new_facts: DataFrame, period: str) -> DataFrame:
+def _same_periods(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     """Filter by literals, which unlike a join lets the scan skip partitions and row groups."""
-    listed = new_facts.select(F.unix_micros(period)).distinct().take(_MAX_LISTED_PERIODS + 1)
+    listed = new_facts.select("period_micros").distinct().take(_MAX_LISTED_PERIODS + 1)
     if len(listed) > _MAX_LISTED_PERIODS:
         return facts
     if not listed:
         return facts.limit(0)
-    times = ", ".join(f"timestamp_micros({start})" for (start,) in listed)
-    dates = ", ".join({f"date_from_unix_date({start // micros(DAY)})" for (start,) in listed})
-    return facts.where(f"period_date IN ({dates}) AND {period} IN ({times})")
+    starts = ", ".join(str(start) for (start,) in listed)
+    days = ", ".join({str(start // micros(DAY)) for (start,) in listed})
+    return facts.where(f"unix_date(period_date) IN ({days}) AND period_micros IN ({starts})")
 
 
 def skip_backlog(job: Job, plan: Callable[..., object], *inputs: object) -> None:

@@ -22,8 +22,9 @@ DELETED = "is_deleted"
 # Merged folders outlive their replacement by this many batches, for readers that are under way.
 _GRACE_BATCHES = 16
 
-# No row is rewritten more often than this, which also bounds the pause that a merge causes.
-_MERGE_LEVELS = 3
+# This many folders are merged into one. No row is rewritten more often than there are levels,
+# which also bounds the pause that a merge causes.
+_MERGE_EVERY, _MERGE_LEVELS = 16, 3
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -69,9 +70,8 @@ class AppendTable(Table):
 class BatchTable(Table):
     """Holds the rows of all its batches.
 
-    To keep folders few, every `merge_every` batches are merged into one, every `merge_every` of
-    those into a larger one, and so on. With `keep_history` nothing is merged and every past state
-    stays readable.
+    To keep folders few, runs of batches are merged into one, and runs of those into a larger one.
+    With `keep_history` nothing is merged and every past state stays readable.
     """
 
     def __init__(
@@ -82,17 +82,14 @@ class BatchTable(Table):
         *,
         partition_by: Sequence[str] = (),
         keep_history: bool = False,
-        merge_every: int = 16,
     ):
         super().__init__(spark, path, schema)
-        if merge_every < 2:
-            raise ValueError("merge_every must be at least 2")
         self.partition_by = list(partition_by)
         self.keep_history = keep_history
-        self.merge_every = merge_every
         self._own_folders: dict[int, OwnFolder] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in place of any earlier attempt. Columns beyond the schema are ignored."""
         since = batch_id if self.keep_history else self._merge_start(batch_id)
         if since < batch_id:
             earlier = [write for write in self._in_force(batch_id) if write.batch_id >= since]
@@ -119,11 +116,14 @@ class BatchTable(Table):
         return rows
 
     def _merged(self, earlier: list[_Write], rows: DataFrame, batch_id: int) -> DataFrame:
-        together = rows.withColumn("batch_id", F.lit(batch_id)).unionByName(self._load(earlier))
-        return self._combine(together).drop("batch_id")
+        newest = self._own_columns(rows).withColumn("batch_id", F.lit(batch_id))
+        return self._combine(newest.unionByName(self._load(earlier))).drop("batch_id")
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names) if self.schema else rows
 
     def _merge_start(self, batch_id: int) -> int:
-        spans = (self.merge_every**level for level in range(_MERGE_LEVELS + 1))
+        spans = (_MERGE_EVERY**level for level in range(_MERGE_LEVELS + 1))
         return batch_id + 1 - max(span for span in spans if (batch_id + 1) % span == 0)
 
     def _finished(self) -> list[_Write]:
@@ -161,7 +161,7 @@ class BatchTable(Table):
             self._own_folders[batch_id] = OwnFolder(self.spark, batch.path)
         write = _Write(batch_id, since, attempt=len(batch.find("since=*/attempt=*")))
         (
-            (rows.select(*self.schema.names) if self.schema else rows)
+            self._own_columns(rows)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .parquet(f"{self.folder.path}/{write.name}")
