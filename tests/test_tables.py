@@ -47,6 +47,17 @@ def test_merged_batches_keep_updates_and_deletes(spark, tmp_path, monkeypatch):
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_only_small_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    table = BatchTable(spark, tmp_path, COUNT, partition_by=["key"])
+    for batch_id in range(4):
+        if batch_id == 2:
+            monkeypatch.setattr(tables, "_MERGE_BYTES_PER_CORE", 1)
+        _write(table, batch_id, ("007", batch_id))
+    assert table.folder.find("batch_id=[13]/*") == ["batch_id=1/since=0", "batch_id=3/since=3"]
+    assert rows_of(table.read()) == [("007", n) for n in range(4)]
+
+
 def test_an_amendment_leaves_the_next_batch_id_to_the_stream(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, COUNT, keys=["key"])
     _write(table, 0, ("a", 1), ("b", 1))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import parse_duration
 from tidemark.operators.interval_join import Spread
-from tidemark.plans.ads import attribution, pairs
+from tidemark.plans.ads import attribution, audiences, pairs
 from tidemark.plans.clicklog import jobs as clicklog
 from tidemark.plans.devices import counts as device_counts
 from tidemark.plans.devices import delivery
@@ -76,7 +76,7 @@ MESSAGES = Input(_stored_messages, "a Parquet table of messages")
 MODEL = Input(lambda spark, path: spark.read.parquet(path), "the table of a saved model")
 
 SPREAD = Option("spread", Spread.parse, "busy ads to split, as lanes=16&left=AD&right=AD&right=AD")
-DAYS = Option("days", _days, "the impression dates to replace, comma-separated (default: all)")
+DAYS = Option("days", _days, "the dates to replace, comma-separated (default: all)")
 WINDOW = Option("window", parse_duration, "the length of a window, such as '10 minutes'")
 SLIDE = Option("slide", parse_duration, "the time from the start of one window to the next")
 DELAY = Option("delay", parse_duration, "how far the watermark trails the greatest event time")
@@ -157,6 +157,9 @@ COMMANDS = {
     "impression_outcomes": Command(pairs.append_outcomes, _AD_TOPICS, "3 seconds", (SPREAD,)),
     "ad_join_backfill": Command(pairs.rebuild_pairs, _AD_MESSAGES, options=(DAYS,)),
     "campaign_hourly_click_rate": Command(attribution.keep_click_rates, _AD_TOPICS, "5 minutes"),
+    "store_daily_audiences": Command(
+        audiences.store_daily_audiences, _AD_MESSAGES, options=(DAYS,)
+    ),
     "topic_ingest_group": Command(
         ingest.ingest_topics, {"devices": TOPIC, **_AD_TOPICS, "words": TOPIC}, "3 seconds"
     ),

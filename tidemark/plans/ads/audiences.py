@@ -1,5 +1,8 @@
 """Estimated audiences. A campaign's audience is the users who clicked one of its impressions."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +10,15 @@ from tidemark.functions.sketches import PRECISION, distinct_sketch, set_sketch
 from tidemark.functions.times import utc_date
 from tidemark.operators.ordering import write_sorted
 from tidemark.plans.ads.attribution import flag_matched
-from tidemark.sources.records import read_ad_clicks, read_impressions
-from tidemark.workspace import materialize, scratch_path
+from tidemark.plans.ads.pairs import recorded_ad_messages
+from tidemark.sources.records import (
+    ad_click_records,
+    impression_records,
+    read_ad_clicks,
+    read_impressions,
+)
+from tidemark.streaming.tables import DayTable
+from tidemark.workspace import scratch_path
 
 
 def _audience(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -25,6 +35,20 @@ def daily_audiences(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def store_daily_audiences(
+    impressions: DataFrame, clicks: DataFrame, output: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Store each campaign's audience sketch for the given days, or for all, from raw messages.
+
+    Other days stay as they are, so a nightly run needs only that day's clicks and the impressions
+    from an hour before it. The whole table is returned, for `reach_to_date`.
+    """
+    daily = daily_audiences(impression_records(impressions), ad_click_records(clicks))
+    table = DayTable(daily.sparkSession, output, daily.schema, day="click_date")
+    table.rebuild(daily, days)
+    return table.read()
+
+
 def reach_to_date(daily: DataFrame) -> DataFrame:
     """Each day's audience, and its union with all earlier ones, from stored sketches alone."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("campaign").orderBy("click_date"))
@@ -62,8 +86,8 @@ def audience_overlap(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def campaign_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's estimated audience per day, and its reach up to that day."""
-    daily = daily_audiences(read_impressions(spark, data_dir), read_ad_clicks(spark, data_dir))
-    return reach_to_date(materialize(daily))
+    impressions, clicks = recorded_ad_messages(spark, data_dir)
+    return reach_to_date(store_daily_audiences(impressions, clicks, scratch_path(spark)))
 
 
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def append_outcomes(
     settings = {**JOINED, **EMIT_ON_WATERMARK}
     if not spread.busy_right:
         return job.append_watermarked("outcomes", outcomes, settings)
-    table = BatchTable(job.spark, job.path("outcomes"), outcomes.schema, keep_history=True)
+    table = BatchTable(job.spark, job.path("outcomes"), outcomes.schema)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -141,8 +141,13 @@ def rebuild_pairs(
     return table.read()
 
 
+def recorded_ad_messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The raw impressions and the raw clicks."""
+    return [read_recording(spark, data_dir, name) for name in AD_RECORDINGS]
+
+
 def _with_measured_spread(spark: SparkSession, data_dir: str, plan: Callable) -> Callable:
-    impressions, clicks = (read_recording(spark, data_dir, name) for name in AD_RECORDINGS)
+    impressions, clicks = recorded_ad_messages(spark, data_dir)
     return partial(plan, spread=measure_spread(impressions, clicks))
 
 
@@ -171,7 +176,7 @@ def ad_join_restart(
 
 def ad_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, rebuilt in batch with the messages that came too late for the live join."""
-    impressions, clicks = (read_recording(spark, data_dir, name) for name in AD_RECORDINGS)
+    impressions, clicks = recorded_ad_messages(spark, data_dir)
     return rebuild_pairs(impressions, clicks, scratch_path(spark))
 
 

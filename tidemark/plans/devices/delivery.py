@@ -54,7 +54,7 @@ def remove_retries(job: Job, messages: DataFrame, delay: timedelta | None = None
         copies = copies.withWatermark("event_time", interval(delay))
     firsts = first_copies(copies, DEVICE_EVENT_COLUMNS, ["arrived_at", "msg_id"])
     firsts = firsts.select("msg_id", *DEVICE_EVENT_COLUMNS)
-    events = BatchTable(job.spark, job.path("events"), firsts.schema, keep_history=True)
+    events = BatchTable(job.spark, job.path("events"), firsts.schema)
     job.each_batch("events", firsts, events.write, [events], mode="update")
     return events
 

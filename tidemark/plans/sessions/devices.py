@@ -23,7 +23,7 @@ def append_closed_sessions(job: Job, messages: DataFrame) -> BatchTable:
 
     The only state is the table `open_sessions`.
     """
-    closed = BatchTable(job.spark, job.path("sessions"), _SESSION, keep_history=True)
+    closed = BatchTable(job.spark, job.path("sessions"), _SESSION)
     still_open = SnapshotTable(job.spark, job.path("open_sessions"), _SESSION)
 
     def advance(events: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.sources import records
+from tidemark.sources.decoding import rejected
 from tidemark.sources.recordings import read_recording
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import SortedMessages, sort_messages
@@ -56,29 +57,21 @@ def reconcile(tables: dict[str, SortedMessages]) -> DataFrame:
 
 
 def sort_delimited_lines(words: DataFrame, activity: DataFrame, output: str) -> DataFrame:
-    """Parse word messages and activity lines into a table each, and quarantine the rest.
+    """Parse lines into the tables `words` and `activity`, and put the rest in `quarantine`.
 
-    One pass writes `table=word_messages`, `table=session_lines` and `table=quarantine`; the last is
-    returned.
+    The quarantine, which is returned, keeps each line unchanged with its source and first fault.
     """
 
-    def sorted_lines(source: str, decoded: DataFrame, key: str, text: str) -> DataFrame:
-        is_parsed = F.col("reason").isNull()
-        return decoded.select(
-            F.when(is_parsed, source).otherwise("quarantine").alias("table"),
-            F.col(key).alias("key"),
-            "event_time",
-            F.lit(source).alias("source_table"),
-            F.when(~is_parsed, F.col(text)).alias("line_text"),
-            "reason",
-        )
+    def unusable(source: str, decoded: DataFrame, line: str) -> DataFrame:
+        faulty = rejected(decoded, line).select(F.lit(source), "*")
+        return faulty.toDF("source_table", "line_text", "reason")
 
-    lines = sorted_lines("word_messages", records.decode_words(words), "word", "payload").union(
-        sorted_lines("session_lines", records.decode_activity(activity), "event_id", "line_text")
+    write_table(records.word_records(words), f"{output}/words")
+    write_table(records.activity_records(activity), f"{output}/activity")
+    quarantine = unusable("word_messages", records.decode_words(words), "payload").union(
+        unusable("session_lines", records.decode_activity(activity), "line_text")
     )
-    stored = write_table(lines, output, partition_by=["table"])
-    quarantine = stored.where(F.col("table") == "quarantine")
-    return quarantine.select("source_table", "line_text", "reason")
+    return write_table(quarantine, f"{output}/quarantine")
 
 
 def topic_ingest_group(spark: SparkSession, data_dir: str) -> DataFrame:

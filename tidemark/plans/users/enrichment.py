@@ -52,7 +52,7 @@ def enrich_as_of_arrival(job: Job, messages: DataFrame, load_users: UserLoader)
 
     The list is read anew for each micro-batch, so exports take effect without a restart.
     """
-    enriched = BatchTable(job.spark, job.path("enriched"), _ENRICHED_EVENT, keep_history=True)
+    enriched = BatchTable(job.spark, job.path("enriched"), _ENRICHED_EVENT)
 
     def enrich(events: DataFrame, batch_id: int) -> None:
         versions = load_users().select("user_id", *PRECEDENCE)

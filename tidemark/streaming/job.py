@@ -116,7 +116,7 @@ class Job:
         event times that would advance the watermark. Here the batch runs again, so the stream drops
         the same records as one that never failed.
         """
-        table = BatchTable(self.spark, self.path(name), rows.schema, keep_history=True)
+        table = BatchTable(self.spark, self.path(name), rows.schema)
         self.each_batch(name, rows, table.write, [table], settings=settings)
         return table
 

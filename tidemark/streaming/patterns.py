@@ -37,7 +37,6 @@ def fan_out(
             job.path(table_name),
             destination.select(rows).schema,
             partition_by=destination.partition_by,
-            keep_history=True,
         )
         for table_name, destination in destinations.items()
     ]

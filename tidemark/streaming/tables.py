@@ -9,6 +9,7 @@ changed in place, so a write costs as much as its rows and not as much as the ta
 import re
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +23,12 @@ DELETED = "is_deleted"
 # Merged folders outlive their replacement by this many batches, for readers that are under way.
 _GRACE_BATCHES = 16
 
-# This many folders are merged into one. No row is rewritten more often than there are levels,
-# which also bounds the pause that a merge causes.
+# This many folders are merged into one. No row is rewritten more often than there are levels.
 _MERGE_EVERY, _MERGE_LEVELS = 16, 3
 
+# A larger merge would hold up the stream, and folders of that size do not need it.
+_MERGE_BYTES_PER_CORE = 32 << 20
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that, unlike one made from an empty list, the optimizer knows as such."""
@@ -70,7 +73,7 @@ class AppendTable(Table):
 class BatchTable(Table):
     """Holds the rows of all its batches.
 
-    To keep folders few, runs of batches are merged into one, and runs of those into a larger one.
+    To keep folders few, runs of small batches are merged, and runs of those again.
     With `keep_history` nothing is merged and every past state stays readable.
     """
 
@@ -90,12 +93,10 @@ class BatchTable(Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of any earlier attempt. Columns beyond the schema are ignored."""
-        since = batch_id if self.keep_history else self._merge_start(batch_id)
-        if since < batch_id:
-            earlier = [write for write in self._in_force(batch_id) if write.batch_id >= since]
-            since = min([since, *(write.since for write in earlier)])
-            rows = self._merged(earlier, rows, batch_id)
-        self._store(rows, batch_id, since)
+        if earlier := self._due_for_merging(batch_id):
+            self._store(self._merged(earlier, rows, batch_id), batch_id, earlier[-1].since)
+        else:
+            self._store(rows, batch_id, since=batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch."""
@@ -122,9 +123,20 @@ class BatchTable(Table):
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names) if self.schema else rows
 
-    def _merge_start(self, batch_id: int) -> int:
-        spans = (_MERGE_EVERY**level for level in range(_MERGE_LEVELS + 1))
-        return batch_id + 1 - max(span for span in spans if (batch_id + 1) % span == 0)
+    def _due_for_merging(self, batch_id: int) -> list[_Write]:
+        """The earlier writes of the longest run that ends with this batch and is small enough."""
+        spans = [_MERGE_EVERY**level for level in range(_MERGE_LEVELS, 0, -1)]
+        starts = [batch_id + 1 - span for span in spans if (batch_id + 1) % span == 0]
+        if self.keep_history or not starts:
+            return []
+        limit = self.spark.sparkContext.defaultParallelism * _MERGE_BYTES_PER_CORE
+        in_force = self._in_force(batch_id)
+        for start in starts:
+            run = [write for write in in_force if write.batch_id >= start]
+            sizes = ((self.folder / write.name).size_in_bytes() for write in run)
+            if all(total <= limit for total in accumulate(sizes)):
+                return run
+        return []
 
     def _finished(self) -> list[_Write]:
         """The last finished attempt at each batch, oldest batch first."""
