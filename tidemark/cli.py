@@ -19,6 +19,7 @@ from tidemark.workspace import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, in a session with the library's defaults."""
     arguments = build_parser().parse_args(argv)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = build_session(f"tidemark {arguments.command}", arguments.master, settings)
@@ -26,6 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands; what it parses has a function `run(spark, arguments)`."""
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="the Spark master, unless spark-submit names it")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")

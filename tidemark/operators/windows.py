@@ -61,6 +61,7 @@ def is_late(time: Column | str, length: timedelta, watermark: Column) -> Column:
 
 
 def flatten_window(rows: DataFrame) -> DataFrame:
+    """Replace Spark's `window` struct with the columns `window_start` and `window_end`."""
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return rows.select(*bounds, *[name for name in rows.columns if name != "window"])
 

@@ -36,7 +36,11 @@ def _identified_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_click_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The billable clicks, at most one per user and ad in any 10 seconds."""
+    """The billable clicks, at most one per user and ad in any 10 seconds.
+
+    The wait runs from the last billable click; the `n_suppressed` clicks within it do not extend
+    it. Clicks without a user cannot be compared and are left out.
+    """
     clicks = _identified_clicks(spark, data_dir).withColumnRenamed("click_msg_id", "msg_id")
     kept = debounce(clicks, ["user_id", "ad_id"], "click_time", "msg_id", BILLING_WAIT)
     return kept.select("msg_id", "user_id", "ad_id", "click_time", "n_suppressed")

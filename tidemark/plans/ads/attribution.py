@@ -1,4 +1,9 @@
-"""Crediting clicks to impressions and campaigns. None of this builds impression-click pairs."""
+"""Crediting clicks to impressions and campaigns. None of this builds impression-click pairs.
+
+A click matches every impression of its ad from 0 to 1 hour earlier. It is credited to the latest of
+them, and among equally late ones to the greatest message id. Only event times matter here, so no
+message is too late.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,9 @@
-"""Loading, checking and exporting the click log. Every job takes the lines of the folder."""
+"""Loading, checking and exporting the click log. Every job takes the lines of the folder.
+
+A click needs `id`, `eventTime` and `clickedResource`. Spark's JSON reader would neither enforce
+that nor tell a stray file from an empty record, so files are read as lines and each line is parsed
+against the declared fields.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,9 @@
-"""Windowed counts on the device stream, their recovery after a stop and their repair."""
+"""Windowed counts on the device stream, their recovery after a stop and their repair.
+
+Devices that were offline upload whole visits hours late. The watermarked count therefore trades
+completeness for bounded state: it drops an event whose window ended 15 minutes or more before the
+greatest time of earlier micro-batches. A batch recount can add those events afterwards.
+"""
 
 from datetime import datetime, timedelta
 
@@ -110,7 +115,11 @@ def keep_active_users(job: Job, messages: DataFrame) -> UpsertTable:
 
 
 def device_counts_and_iphone_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the counts and the iPhone topic hold, when each day is one micro-batch."""
+    """What the counts and the iPhone topic hold, when each day is one micro-batch.
+
+    `sink` tells the two apart. A count has `window_start` and `n`; a forwarded message has `msg_id`
+    and its JSON in `out_value`.
+    """
     counts, topic = replay_by_day(spark, data_dir, count_and_route, "device_messages")
     renamed = {"topic": "sink", "key": "user_id", "value": "out_value"}
     return (

@@ -77,7 +77,11 @@ DESTINATIONS = {
 def route_by_type(
     job: Job, messages: DataFrame, destinations: Mapping[str, Destination] = DESTINATIONS
 ) -> list[BatchTable]:
-    """Copy each message to its device type's partition of `by_type`, or to `dead_letters`."""
+    """Copy each message to its device type's partition of `by_type`, or to `dead_letters`.
+
+    Types need not be known in advance and compare exactly. A message without a readable, non-empty
+    type is a dead letter.
+    """
     device_type = F.nullif(F.col("device_type"), F.lit("")).alias("device_type")
     typed = device_fields(messages).select(*messages.columns, device_type)
     return fan_out(job, "routing", typed, destinations)

@@ -1,4 +1,8 @@
-"""Batch reports on device events."""
+"""Batch reports on device events.
+
+An event is a message with a user id and a readable time. Retries count again, and a missing device
+type or version forms a group of its own.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,8 @@
-"""Routing, merging and checking roster messages."""
+"""Routing, merging and checking roster messages.
+
+Payloads are UTF-8 JSON. An integer field that holds anything but a 32-bit integer reads as null and
+leaves the rest of its record usable. Of a key's messages the one that arrived last counts.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

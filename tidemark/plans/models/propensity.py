@@ -1,4 +1,8 @@
-"""How likely an impression is to be clicked, and a visit to end in an order."""
+"""How likely an impression is to be clicked, and a visit to end in an order.
+
+Both models are trained in batch and saved as tables. Their queries train on the time before a cut
+and score the time after it, so the result shows how a model does on outcomes it has not seen.
+"""
 
 from datetime import datetime
 from functools import partial

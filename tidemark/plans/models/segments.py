@@ -18,6 +18,7 @@ SHARES = ("search_share", "category_share", "product_share", "cart_share")
 
 
 def usage_shares(events: DataFrame) -> DataFrame:
+    """The fraction of each user's events that falls on each kind of page."""
     resource = F.col("resource")
     kinds = (
         resource.startswith(SEARCH_PREFIX),
@@ -32,7 +33,11 @@ def usage_shares(events: DataFrame) -> DataFrame:
 def user_segments(
     spark: SparkSession, data_dir: str, segments: int = 4, seed: int = 1
 ) -> DataFrame:
-    """Each user's shares of searches, categories, products and cart adds, and k-means segment."""
+    """Each user's shares of searches, categories, products and cart adds, and k-means segment.
+
+    Shares rather than counts are clustered, so that a segment stands for a habit and not for a
+    volume. Segment numbers mean nothing beyond one run.
+    """
     shares = materialize(usage_shares(read_device_events(spark, data_dir)))
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))

@@ -38,6 +38,7 @@ _STORED_SESSION = f"""
 
 
 def activity_sessions(lines: DataFrame, gap: timedelta = GAP) -> DataFrame:
+    """The sessions in raw lines, leaving out those that cannot be read."""
     return sessions(activity_records(lines), ["event_id"], "event_time", gap)
 
 

@@ -1,4 +1,8 @@
-"""Sessions of the users in the device stream."""
+"""Sessions of the users in the device stream.
+
+A session ends one gap after its last event, and an event at that very instant still extends it. On
+the stream a session is final once the watermark reaches its end, and is never reopened.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

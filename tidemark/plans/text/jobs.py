@@ -1,4 +1,9 @@
-"""Running word counts: exact with growing state, or approximate with bounded state."""
+"""Running word counts: exact with growing state, or approximate with bounded state.
+
+Words are the pieces between spaces, with case and punctuation kept; see `split_words`. The exact
+count holds and rewrites the whole vocabulary in every micro-batch, so an endless stream of open
+text is better served by the summary.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

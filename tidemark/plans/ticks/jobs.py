@@ -22,7 +22,11 @@ def append_multiples(job: Job, ticks: DataFrame) -> AppendTable:
 
 
 def fan_out_multiples(job: Job, ticks: DataFrame) -> tuple[AppendTable, AppendTable | None]:
-    """Append doubled values to the table `doubles` and publish tripled ones to a topic."""
+    """Append doubled values to the table `doubles` and publish tripled ones to a topic.
+
+    Each output has its own stream and position, so a slow one does not hold the other back. The job
+    ends when either fails.
+    """
     doubles = ticks.select("tick_no", _times(2).alias("double_value"))
     triples = ticks.select(
         F.lit(TRIPLES_TOPIC).alias("topic"),

@@ -1,4 +1,8 @@
-"""Subscribers that begin at a topic's latest offsets."""
+"""Subscribers that begin at a topic's latest offsets.
+
+Only the very first start skips what is already there. Every later one goes on from its saved
+position, so messages that arrive during downtime are not lost.
+"""
 
 from datetime import datetime
 

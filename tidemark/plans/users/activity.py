@@ -37,7 +37,10 @@ def user_latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the users first seen on one day who are active on each later day."""
+    """The share of the users first seen on one day who are active on each later day.
+
+    Users form a cohort by the UTC date of their earliest event; `day_no` counts the days since.
+    """
     events = read_device_events(spark, data_dir)
     active_days = events.select("user_id", utc_date("event_time").alias("day")).distinct()
     cohort_date = F.min("day").over(Window.partitionBy("user_id"))

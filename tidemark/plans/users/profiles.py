@@ -15,12 +15,14 @@ PRECEDENCE = ("loaded_at", "user_location", "user_name")
 
 
 def current_profiles(users: DataFrame) -> DataFrame:
+    """Each user's latest row and when they were first exported, from a batch or a stream."""
     identified = users.where(F.col("user_id").isNotNull())
     latest = latest_per_key(identified, ["user_id"], PRECEDENCE, first_loaded_at=F.min("loaded_at"))
     return latest.select("user_id", "user_name", "user_location", "loaded_at", "first_loaded_at")
 
 
 def current_locations(users: DataFrame) -> DataFrame:
+    """One location per user, so that a join to it multiplies nothing."""
     latest = latest_per_key(users, ["user_id"], ["loaded_at", "user_location"])
     return latest.select("user_id", "user_location")
 

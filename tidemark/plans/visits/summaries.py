@@ -40,6 +40,7 @@ def visit_events(events: DataFrame) -> DataFrame:
 
 
 def summarise_visits(events: DataFrame) -> DataFrame:
+    """A row per visit; entry and exit are its first and last event's resource, even if null."""
     first, last = F.min(position("resource")), F.max(position("resource"))
     return (
         visit_events(events)

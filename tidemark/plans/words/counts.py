@@ -29,6 +29,7 @@ _STATE = "key struct<window: struct<start: timestamp>>, value struct<count: bigi
 
 
 def readable_records(job: Job, messages: DataFrame) -> DataFrame:
+    """The stream's records. Also declares the stream that sets the other messages aside."""
     lines = decode_words(messages)
     job.append("rejects", rejected_messages(lines))
     return accepted(lines)

@@ -52,7 +52,10 @@ def spikes(
 
 
 def word_top_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most frequent words of every 10-minute window."""
+    """The three most frequent words of every 10-minute window.
+
+    Equal counts are ordered by word, so no place is shared.
+    """
     return replay(spark, data_dir, keep_leaderboard, "word_messages").read()
 
 

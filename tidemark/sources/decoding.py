@@ -27,14 +27,17 @@ def mentioning(rows: DataFrame, column: str, text: str) -> DataFrame:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """The usable rows."""
     return decoded.where(F.col("reason").isNull())
 
 
 def rejected(decoded: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of the unusable rows, and their `reason`."""
     return decoded.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """The unusable messages with what it takes to trace and resend them."""
     return rejected(decoded, "msg_id", "arrived_at", "payload")
 
 
@@ -59,6 +62,7 @@ def _expanded_once(rows: DataFrame, names: Sequence[str], struct: Column) -> Dat
 
 
 def with_time(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the instant that `text` names, or null if it is unreadable."""
     return _computed_once(rows, name, parse_time(text))
 
 

@@ -9,6 +9,8 @@ from tidemark.sources import schemas
 
 
 class Recording(NamedTuple):
+    """A source's columns, and the one that says when a row reached it."""
+
     schema: str
     arrival_column: str
 
@@ -32,6 +34,7 @@ def recording_path(data_dir: str, name: str) -> str:
 
 
 def read_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a recording in batch, with its declared schema."""
     return spark.read.schema(RECORDINGS[name].schema).parquet(recording_path(data_dir, name))
 
 

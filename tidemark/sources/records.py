@@ -1,4 +1,8 @@
-"""The record type of each topic and folder, and its usable records."""
+"""The record type of each topic and folder, and its usable records.
+
+Each `decode_*` function keeps every row and says why it is unusable, if it is. `device_events` and
+the `*_records` functions keep only usable rows, and `read_*` applies those to a recording.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -20,6 +20,8 @@ _MAX_LISTED_PERIODS = 10_000
 
 
 class Destination(NamedTuple):
+    """Which rows and columns of a micro-batch go to a table, and how it is partitioned."""
+
     select: Transform
     partition_by: Sequence[str] = ()
 
@@ -52,6 +54,8 @@ def fan_out(
 
 
 class SortedMessages(NamedTuple):
+    """Two tables that together hold every message exactly once."""
+
     accepted: BatchTable
     rejected: BatchTable
 
