@@ -12,7 +12,7 @@ from tests.support import at, device, frame, rows_of, sql_rows, word
 from tidemark.cli import build_parser
 from tidemark.commands import COMMANDS
 from tidemark.sources.recordings import RECORDINGS
-from tidemark.streaming.tables import AppendTable, UpsertTable
+from tidemark.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 FOLDER_OF_INPUT = {
     "activity": "session_lines",
@@ -117,6 +117,23 @@ def test_window_options(spark, inbox, tmp_path):
     ]
 
 
+def test_text_files_as_a_topic_and_as_lines(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/words.csv").write_text(f"{word('12:01', 'fern')}\n\n" * 2)
+    source = f"{tmp_path}/lines?format=text"
+
+    output = run(spark, "word_tumbling_counts", tmp_path / "windows", "--once", source=source)
+    counts = UpsertTable(spark, f"{output}/counts", keys=["window_start", "word"])
+    assert rows_of(counts.read()) == [(at("12:00"), at("12:10"), "fern", 2)]
+
+    output = run(spark, "running_word_count", tmp_path / "running", "--once", source=source)
+    counts = SnapshotTable(spark, f"{output}/counts")
+    assert rows_of(counts.read()) == [("", 2), ("12:01:00,fern", 2), ("2025-03-06", 2)]
+
+    with pytest.raises(ValueError, match="got csv"):
+        run(spark, "running_word_count", tmp_path, source=f"{tmp_path}/lines?format=csv")
+
+
 def test_enrichment_from_a_json_user_list(spark, inbox, tmp_path):
     source = inbox("device_messages")
     source.add(device("u1", "12:00"), device("stranger", "12:00"))

@@ -61,9 +61,9 @@ def _days(listed: str) -> list[date]:
     return [date.fromisoformat(day) for day in listed.split(",")]
 
 
-TOPIC = Input(live.topic_stream, "kafka://host:port/topic, or a folder of Parquet messages")
+TOPIC = Input(live.topic_stream, "kafka://host:port/topic, a Parquet folder, or FOLDER?format=text")
 BINARY_TOPIC = TOPIC._replace(open=partial(live.topic_stream, binary=True))
-TEXT = Input(live.text_stream, "socket://host:port, or a folder of Parquet lines")
+TEXT = Input(live.text_stream, "socket://host:port, a Parquet folder, or FOLDER?format=text")
 TICKS = Input(live.tick_stream, "rate://rows-per-second, or a folder of Parquet ticks")
 FILES = Input(live.file_lines, "a folder of text or JSON-lines files")
 NEW_FILES = FILES._replace(open=partial(live.file_lines, streaming=True))

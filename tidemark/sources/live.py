@@ -2,6 +2,7 @@
 
 An address is `kafka://host:port/topic`, `socket://host:port`, `rate://rows-per-second` or a folder.
 A query string passes options on to the Spark source, as in `/data/in?maxFilesPerTrigger=100`.
+Its option `format` says that a folder holds something other than Parquet.
 """
 
 from urllib.parse import parse_qsl
@@ -22,6 +23,14 @@ def _split_options(address: str) -> tuple[str, dict[str, str]]:
     return location, dict(parse_qsl(query))
 
 
+def _has_format(address: str, alternative: str) -> bool:
+    """Whether a folder holds the one format that its source accepts besides Parquet."""
+    given = _split_options(address)[1].get("format", "parquet")
+    if given not in ("parquet", alternative):
+        raise ValueError(f"expected format=parquet or format={alternative}, got {given}")
+    return given == alternative
+
+
 def _parquet_stream(spark: SparkSession, address: str, schema: str) -> DataFrame:
     folder, options = _split_options(address)
     return spark.readStream.schema(schema).options(**options).parquet(folder)
@@ -54,17 +63,34 @@ def from_kafka_records(records: DataFrame, binary: bool = False) -> DataFrame:
     )
 
 
+def _as_messages(lines: DataFrame, binary: bool) -> DataFrame:
+    """Lines have no position, so identical ones in one file get the same `msg_id`."""
+    return lines.select(
+        F.xxhash64("file_name", "line_text").alias("msg_id"),
+        F.lit(None).cast("int").alias("partition_no"),
+        F.lit(None).cast("bigint").alias("offset_no"),
+        F.col("landed_at").alias("arrived_at"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.col("line_text").cast("binary" if binary else "string").alias("payload"),
+    )
+
+
 def topic_stream(spark: SparkSession, address: str, binary: bool = False) -> DataFrame:
-    """Messages from a Kafka topic or from a growing folder of Parquet files."""
+    """Messages from Kafka, a Parquet folder, or with `?format=text` files of a payload per line."""
     if address.startswith(_KAFKA):
         records = spark.readStream.format("kafka").options(**kafka_options(address)).load()
         return from_kafka_records(records, binary)
+    if _has_format(address, "text"):
+        return _as_messages(file_lines(spark, address, streaming=True), binary)
     schema = schemas.BINARY_MESSAGE if binary else schemas.TEXT_MESSAGE
     return _parquet_stream(spark, address, schema)
 
 
 def text_stream(spark: SparkSession, address: str) -> DataFrame:
-    """Lines of text from a socket, which cannot be replayed after a stop, or a Parquet folder."""
+    """Lines from a Parquet or `?format=text` folder, or from a socket, which cannot be replayed."""
+    if _has_format(address, "text"):
+        lines = file_lines(spark, address, streaming=True)
+        return lines.select(F.col("landed_at").alias("arrived_at"), "line_text")
     if not address.startswith(_SOCKET):
         return _parquet_stream(spark, address, schemas.TEXT_LINE)
     host, _, port = address.removeprefix(_SOCKET).rpartition(":")
@@ -99,9 +125,8 @@ def file_lines(spark: SparkSession, address: str, streaming: bool = False) -> Da
 def user_exports(spark: SparkSession, address: str, streaming: bool = False) -> DataFrame:
     """A folder of user exports: Parquet, or with `?format=json` lines of id, name and location."""
     folder, options = _split_options(address)
-    is_json = options.pop("format", "parquet") == "json"
     reader = (spark.readStream if streaming else spark.read).options(**options)
-    if not is_json:
+    if not _has_format(address, "json"):
         return reader.schema(schemas.USER_DETAIL).parquet(folder)
     return reader.json(folder, schema="id string, name string, location string").select(
         F.col("id").alias("user_id"),

@@ -14,6 +14,8 @@ EVERY_STREAM = {
     _COUNTED_STATE: "false",
     # Compressed payloads are slow to decode for their size, so small files are split too.
     "spark.sql.files.openCostInBytes": "256k",
+    # A cached micro-batch is read twice and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the default INT96, this type has statistics by which readers can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # To allow for chains of stateful steps, Spark judges lateness by the watermark of the batch
