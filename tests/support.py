@@ -68,6 +68,14 @@ def messages(payloads, first_id: int = 0) -> list[tuple]:
     ]
 
 
+def messages_on(days, payloads) -> list[tuple]:
+    """Wrap payloads in messages that arrive at noon, so many days after START."""
+    return [
+        (n, 0, n, at("12:00", day), None, payload)
+        for n, (day, payload) in enumerate(zip(days, payloads, strict=True))
+    ]
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     return pa.table(

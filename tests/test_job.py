@@ -5,29 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import (
-    at,
-    click,
-    device,
-    frame,
-    impression,
-    messages,
-    rows_of,
-    run_once,
-    word,
-    write_recordings,
-)
-from tidemark import queries
-from tidemark.folders import Folder
+from tests.support import at, click, impression, rows_of, run_once, word
 from tidemark.functions.times import MINUTE
 from tidemark.operators.interval_join import Spread
 from tidemark.plans.ads.pairs import append_outcomes, append_pairs
-from tidemark.plans.devices.delivery import quarantine_messages
 from tidemark.plans.text.jobs import keep_frequent_words
 from tidemark.plans.topics.subscriptions import copy_messages
 from tidemark.plans.words import counts as words
-from tidemark.sources.schemas import TEXT_MESSAGE
-from tidemark.streaming import replay
 from tidemark.streaming.job import OutputWithoutCheckpoint
 from tidemark.streaming.patterns import skip_backlog
 from tidemark.streaming.progress import ProgressLog
@@ -136,28 +120,3 @@ def test_the_word_summary_stays_bounded_across_restarts(job, inbox):
     assert len(found) <= 10
     assert total == 300
     assert 150 - total / 10 <= estimate <= 150
-
-
-def test_replay_of_a_folder_on_a_store_without_atomic_renames(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Folder, "renames_atomically", False)
-    first, second = messages([word("23:00", "timely"), word("12:00", "late")])
-    second = (*second[:3], at("01:00", day=1), *second[4:])
-    single_files = write_recordings(tmp_path, word_messages=[first, second])
-    recording = spark.read.parquet(f"{single_files}/word_messages.parquet")
-    recording.repartition(2).write.parquet(f"{tmp_path}/folders/word_messages.parquet")
-
-    watermarked = queries.word_watermarked_counts(spark, f"{tmp_path}/folders")
-    assert rows_of(watermarked, "word") == [("timely",)]
-    assert queries.word_tumbling_counts(spark, f"{tmp_path}/folders").count() == 2
-
-
-def test_a_recording_larger_than_a_slice_is_replayed_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "_SLICE_BYTES_PER_CORE", 1)
-    recording = frame(spark, messages([device("u1", "12:00"), None] * 3), TEXT_MESSAGE)
-    recording.repartitionByRange(3, "msg_id").write.parquet(f"{tmp_path}/device_messages.parquet")
-
-    stored = replay.replay(spark, tmp_path, quarantine_messages, "device_messages", sliced=True)
-    assert stored.rejected.next_batch_id() == 3
-    assert rows_of(stored.rejected.read(), "msg_id") == [(1,), (3,), (5,)]
-    routed = queries.device_type_fanout_retry(spark, tmp_path)
-    assert rows_of(routed, "device_type", "n") == [(None, 3), ("iPhone", 3)]

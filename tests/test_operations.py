@@ -10,6 +10,7 @@ from tests.support import (
     frame,
     impression,
     messages,
+    messages_on,
     rows_of,
     run_once,
     word,
@@ -30,13 +31,6 @@ from tidemark.sources.schemas import TEXT_MESSAGE
 from tidemark.streaming.progress import ProgressLog
 
 
-def _on_days(payloads, days) -> list[tuple]:
-    return [
-        (n, 0, n, at("12:00", day), None, payload)
-        for n, (payload, day) in enumerate(zip(payloads, days, strict=True))
-    ]
-
-
 def test_a_running_stream_picks_up_a_new_export(spark, job, inbox):
     users, source = inbox("user_details"), inbox("device_messages")
     load_users = partial(user_exports, spark, str(users.folder))
@@ -122,7 +116,7 @@ def test_a_batch_that_outlasts_its_trigger_is_flagged(job, inbox):
 
 
 def test_the_monitor_reports_input_backlog_and_state(spark, tmp_path):
-    lines = _on_days([word("12:00", name) for name in ("fern", "moss", "fern")], days=[0, 0, 1])
+    lines = messages_on([0, 0, 1], [word("12:00", name) for name in ("fern", "moss", "fern")])
     report = queries.stream_progress_monitor(spark, write_recordings(tmp_path, word_messages=lines))
     columns = "batch_no", "input_rows", "backlog_rows", "state_rows", "trigger_ms"
     counting = report.where("stream_name = 'counts'")
@@ -132,8 +126,8 @@ def test_the_monitor_reports_input_backlog_and_state(spark, tmp_path):
 def test_the_relay_publishes_only_what_arrives_after_it_subscribes(spark, tmp_path):
     data_dir = write_recordings(
         tmp_path,
-        hero_messages=_on_days([b'{"Id": "h1", "DeptName": "DC"}'] * 2, days=[0, 1]),
-        device_messages=_on_days([device("u1", "12:00")] * 2, days=[2, 0]),
+        hero_messages=messages_on([0, 1], [b'{"Id": "h1", "DeptName": "DC"}'] * 2),
+        device_messages=messages_on([2, 0], [device("u1", "12:00")] * 2),
     )
     published = queries.broker_topic_relay(spark, data_dir)
     assert rows_of(published, "topic", "msg_id", "out_key") == [

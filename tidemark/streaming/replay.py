@@ -14,6 +14,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.folders import Folder
 from tidemark.functions.times import utc_date
 from tidemark.sources.recordings import (
     RECORDINGS,
@@ -80,9 +81,9 @@ def replay_by_day(
 class Deliveries:
     """Recordings split by arrival time into numbered deliveries, which reach a job one by one.
 
-    One pass without a shuffle sorts the rows into a folder per delivery. Delivering renames that
-    folder into the inbox that the streams watch. Recordings that are played together share the
-    inbox, so a delivery reaches all their streams in the same micro-batch.
+    One pass without a shuffle sorts the rows into a folder per delivery. Delivering makes all its
+    files appear at once in the inbox that the streams watch. Recordings that are played together
+    share the inbox, so a delivery reaches all their streams in the same micro-batch.
     """
 
     def __init__(
@@ -109,9 +110,8 @@ class Deliveries:
         writer.parquet(self._waiting.path)
         self.numbers = sorted(int(name.split("=")[1]) for name in self._waiting.find("delivery=*"))
 
-        inbox = spark.readStream.schema(rows.drop("delivery").schema).parquet(
-            self._inbox.path, recursiveFileLookup=True
-        )
+        self._schema = rows.drop("delivery").schema
+        inbox = self._stream_of(self._inbox)
         self.streams = [
             inbox.where(F.col("recording") == name).drop("recording") for name in recordings
         ]
@@ -140,8 +140,17 @@ class Deliveries:
         self._copies.remove()
 
     def deliver(self, number: int) -> None:
-        if number in self.numbers:
-            (self._waiting / f"delivery={number}").move_to(self._inbox / str(number))
+        """Put a delivery into the inbox, unless no row has its number."""
+        if number not in self.numbers:
+            return
+        delivery = self._waiting / f"delivery={number}"
+        if self._inbox.renames_atomically:
+            delivery.move_to(self._inbox / str(number))
+            return
+        # Object stores move file by file. Readers of a file sink go by its log and see all or none.
+        courier = Job(self._job.spark, self._copies.path, f"{self._copies.path}/courier")
+        courier.append("inbox", self._stream_of(delivery))
+        courier.catch_up()
 
     def job(self) -> Job:
         """A fresh job on the same output and checkpoint as all before it."""
@@ -164,12 +173,6 @@ class Deliveries:
         """Feed the plan every delivery in order, each as one micro-batch."""
         job = self.job()
         result = plan(job, *self.streams)
-        if not self._inbox.renames_atomically:
-            # A running stream could see half a delivery, so it is stopped in between.
-            for number in self.numbers:
-                self.deliver(number)
-                job.catch_up()
-            return result
         with job.started(processingTime=AS_FAST_AS_POSSIBLE) as queries:
             for number in self.numbers:
                 self.deliver(number)
@@ -183,6 +186,10 @@ class Deliveries:
         days = F.lit(self.numbers).cast("array<int>")
         return F.date_from_unix_date(F.get(days, batch_id))
 
+    def _stream_of(self, folder: Folder) -> DataFrame:
+        reader = folder.spark.readStream.schema(self._schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True)
+
 
 def _row_group_bytes(spark: SparkSession, total_bytes: int) -> int:
     share = total_bytes // (spark.sparkContext.defaultParallelism * _ROW_GROUPS_PER_CORE)
