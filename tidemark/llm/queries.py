@@ -4,17 +4,52 @@ A query takes a session and the folder, which holds the Parquet tables `document
 `benchmark`, `embeddings` and `pages`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_documents
+from tidemark.llm.corpus import in_fold, read_documents, read_table
+from tidemark.llm.decontamination import contamination_report, find_overlaps
 from tidemark.llm.jaccard import jaccard_components
+from tidemark.llm.language_model import score_texts, train_language_model
 from tidemark.llm.packing import cut_pieces, pack_pieces
+from tidemark.llm.secret_scan import PATTERNS, find_secrets, fit_discovery_limits
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizing import tokenizer_file
+from tidemark.llm.top_k import quantize, top_inner_products
+from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+from tidemark.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
 from tidemark.workspace import scratch_path
 
+TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def _held_out_label() -> Column:
+    return in_fold("doc_id", 3, 1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thirds of `labels` that toxicity is learned from; the rest measure it."""
+    return read_table(spark, data_dir, "labels").where(~_held_out_label())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the resulting decision, and its toxic passages."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out_label().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "passages",
+    )
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -31,11 +66,64 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by 75% of their five-word shingles."""
-    return jaccard_components(read_documents(spark, data_dir))
+    return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back."""
     path = scratch_path(spark)
-    write_token_files(read_documents(spark, data_dir), path, tokenizer_file(), end_id=0)
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(), end_id=0)
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest inner product, in 256ths."""
+    rows = quantize(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    nearest = top_inner_products(rows.where(F.col("id") % 50 == 0), rows, k=5)
+    return nearest.withColumnRenamed("id", "vec_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold("doc_id", 7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by `URL_RULES`, or else by the spam under its template."""
+    return judge_urls(read_table(spark, data_dir, "pages"), looks_like_spam("html"), URL_RULES)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it repeats a benchmark passage, and how much of which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    overlaps = find_overlaps(read_documents(spark, data_dir), benchmark)
+    return contamination_report(read_table(spark, data_dir, "documents"), overlaps)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`; those of known patterns counted and hashed."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    docs = read_documents(spark, data_dir)
+    return find_secrets(docs, fit_discovery_limits(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )

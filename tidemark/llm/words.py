@@ -59,9 +59,13 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + lengths[word]])
         return hashes
 
+    def text_of(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the text in which each byte position lies."""
+        return np.searchsorted(self.text_starts, positions, "right") - 1
+
     def code_points(self, positions: np.ndarray) -> np.ndarray:
         """Byte positions in `data` as offsets in code points from the start of their text."""
-        origins = self.text_starts[np.searchsorted(self.text_starts, positions, "right") - 1]
+        origins = self.text_starts[self.text_of(positions)]
         trailing = np.flatnonzero((self.data & 0xC0) == 0x80)
         extra = np.searchsorted(trailing, positions) - np.searchsorted(trailing, origins)
         return positions - origins - extra
@@ -85,6 +89,13 @@ def split_at_punctuation(texts: pa.Array) -> Words:
     return _words(data, text_starts, inside)
 
 
+def split_into_runs(texts: pa.Array, alphabet: str) -> Words:
+    """Runs of the characters of an ASCII `alphabet` that has no space. Case is kept."""
+    data, text_starts = _spaced_out(texts)
+    is_member = bytes(chr(byte) in alphabet for byte in range(256))
+    return _words(data, text_starts, np.frombuffer(data.tobytes().translate(is_member), bool))
+
+
 def _spaced_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes with a space before each, and enough behind to read eight at any word."""
     data, bounds = unpack(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "))
