@@ -8,7 +8,7 @@ and Altschul, 1993). A short insult is thus found in a long text, but length alo
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,15 +24,15 @@ from tidemark.llm.corpus import clean_text, id_and_text, stage
 from tidemark.llm.words import Words, distinct_per_row, shingle_sets, split_at_punctuation
 from tidemark.workspace import scratch_scope
 
-# A word that the lexicon lacks is looked up by its first bytes, which covers unseen inflections.
-_STEM_BYTES = 4
+# A word is also looked up by its first bytes, which covers inflections that no example has.
+_STEM_BYTES = (4, 6, 8)
 
 _FOLDS = 4
-_PRIOR_COUNT = 2.0
+_PRIOR_COUNT = 1.0
 
 # A token enters the lexicon if it is this much likelier in toxic text, and if its counts are that
 # much likelier (as a natural logarithm) under their own rate than under the common one.
-_MIN_ODDS = 8.0
+_MIN_ODDS = 16.0
 _MIN_SURPRISE = 7.5
 
 _MIN_BACKGROUND_COST = 0.005
@@ -71,7 +71,7 @@ def maximal_segments(totals: Iterable[tuple[float, float]]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive log-odds of some hashed words and stems; all others score `background`."""
+    """Positive log-odds of hashed words and stems. A word scores its best, or `background`."""
 
     tokens: pd.Index
     scores: np.ndarray
@@ -80,10 +80,13 @@ class Lexicon:
     def scan(self, texts: pa.Array) -> pa.Array:
         """Each text's `n_words` and its maximal `segments`, in code points."""
         words = split_at_punctuation(texts)
-        whole, stem = (self.tokens.get_indexer(tokens) for tokens in _tokens(words))
-        entries = np.where(whole >= 0, whole, stem)
-        hits = np.flatnonzero(entries >= 0)
-        scores, texts_hit = self.scores[entries[hits]], words.text_of(words.starts[hits])
+        best = np.zeros(len(words.starts))
+        for places, tokens in _tokens(words):
+            entries = self.tokens.get_indexer(tokens)
+            known = np.flatnonzero(entries >= 0)
+            np.maximum.at(best, places[known], self.scores[entries[known]])
+        hits = np.flatnonzero(best)
+        scores, texts_hit = best[hits], words.text_of(words.starts[hits])
 
         firsts, lasts, totals = [], [], []
         for start, end in pairwise(run_bounds(texts_hit).tolist()):
@@ -188,7 +191,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score under `threshold`, with all their columns and without a shuffle."""
-    return docs.where(model.calibration.probability(_scan(model)) < threshold)
+    scanned = docs.select(F.struct("*").alias("row"), _scan(model).alias("scan"))
+    return scanned.where(model.calibration.probability(F.col("scan")) < threshold).select("row.*")
 
 
 def _scan(model: ToxicityModel) -> Column:
@@ -204,8 +208,14 @@ def _scan_by_fold(lexicons: list[Lexicon]) -> Column:
     return text_function(scan, _SCAN)("text", "fold")
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes().view(np.int64), ~words.hashes(_STEM_BYTES).view(np.int64)
+def _tokens(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words, and of each length of stem, with the words that they belong to."""
+    lengths = words.ends - words.starts
+    yield np.arange(len(lengths)), words.hashes().view(np.int64)
+    for size in _STEM_BYTES:
+        places = np.flatnonzero(lengths >= size)
+        stems = replace(words, starts=words.starts[places], ends=words.starts[places] + size)
+        yield places, ~stems.hashes().view(np.int64)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -238,8 +248,10 @@ def _suspects(examples: DataFrame, n_texts: np.ndarray, limit: int):
 
     def distinct_tokens(texts: pa.Array) -> pa.Array:
         words = split_at_punctuation(texts)
-        both = np.column_stack(_tokens(words)).ravel()
-        return as_lists(*distinct_per_row(both, 2 * words.bounds))
+        places, tokens = map(np.concatenate, zip(*_tokens(words)))
+        order = np.argsort(places, kind="stable")
+        bounds = np.searchsorted(places[order], words.bounds)
+        return as_lists(*distinct_per_row(tokens[order], bounds))
 
     token = F.explode(text_function(distinct_tokens, "array<long>")("text"))
     cell = 2 * F.col("fold") + F.col("toxic")
@@ -281,8 +293,11 @@ def _calibrate(scans: DataFrame, significance: float) -> Calibration:
     sums = F.size(scores), F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), "scan.n_words"
     clean = scans.where(F.col("toxic") == 0).agg(*(F.zeroifnull(F.sum(x)) for x in sums))
     n_segments, total, n_words = clean.first()
-    # One imagined segment keeps the fit defined; true log-odds would decay at a rate of 1.
-    rate, decay = (n_segments + 1) / (n_words + 1), (n_segments + 1) / (total + 1)
+    # No segment scores under the least token, so the law is fitted to the excess over that. One
+    # imagined segment keeps the fit defined: true log-odds decay at a rate of 1, and no faster.
+    least = math.log(_MIN_ODDS)
+    decay = min((n_segments + 1) / (total - n_segments * least + 1), 1.0)
+    rate = (n_segments + 1) / (n_words + 1) * math.exp(decay * least)
     law = Calibration(rate, decay, significance)
 
     level = F.round(F.log1p(law.evidence(F.col("scan"))), 2)

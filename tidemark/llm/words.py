@@ -41,11 +41,9 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of no more than its `first_bytes`."""
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, taken eight bytes at a time."""
         lengths = self.ends - self.starts
-        if first_bytes is not None:
-            lengths = np.minimum(lengths, first_bytes)
         octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         hashes = scramble(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         hashes += lengths.view(np.uint64) * STEP
