@@ -40,7 +40,10 @@ _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 # The feature under which transitions are counted, and the value that stands for all rare ones.
 _PREVIOUS = "previous"
 _OTHER = ""
-_SMOOTHING = 0.1
+_PRIOR_OPENINGS = 0.125
+
+# The share of every state's emissions that is spread evenly, so that unseen values favour none.
+_NOISE = 0.001
 
 
 class Line(NamedTuple):
@@ -48,6 +51,7 @@ class Line(NamedTuple):
 
     whole: str
     body: str
+    is_code: bool
     features: dict[str, str]
 
 
@@ -60,7 +64,7 @@ def read_lines(transcript: str) -> list[Line]:
         marker = None if in_code else _MARKER.match(text)
         body = text[marker.end() :] if marker else text
         is_blank = not text.strip()
-        style = marker.lastgroup if marker else "code" if in_code else "blank" * is_blank
+        style = marker.lastgroup if marker else "blank" if is_blank else "text"
         features = {"layout": f"{style} after {before}"}
         if marker:
             speaker = marker[marker.lastgroup].lower()
@@ -69,7 +73,7 @@ def read_lines(transcript: str) -> list[Line]:
         if body.strip():
             features["length"] = str(min(len(body).bit_length(), 10))
             features["ending"] = ending if (ending := body.rstrip()[-1]) in ".?!:" else "none"
-        lines.append(Line(text, body, features))
+        lines.append(Line(text, body, in_code, features))
 
         if body.startswith(_FENCE):
             fences_left -= marker is None
@@ -110,6 +114,8 @@ class TranscriptModel:
             for feature, value in line.features.items():
                 if table := self.emissions.get(feature):
                     emission += table.get(value, table[_OTHER])
+            if line.is_code:
+                emission[0::2] = -np.inf
         turns = []
         for line, state in zip(lines, viterbi(self.start, self.moves, emissions)):
             if state % 2:
@@ -211,14 +217,16 @@ def _estimate(counts: list[tuple], roles: Sequence[str]) -> TranscriptModel:
     transitions = tables.pop(_PREVIOUS, {})
 
     def next_states(previous: str, continuation: int | None) -> np.ndarray:
-        prior = _SMOOTHING * (states % 2 == 0) + (states == continuation)
+        prior = _PRIOR_OPENINGS * (states % 2 == 0) + (states == continuation)
         weights = prior + transitions.get(previous, 0)
         with np.errstate(divide="ignore"):
             return np.log(weights / weights.sum())
 
     def normalised(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        total = sum(table.values()) + _SMOOTHING * len(table)
-        return {value: np.log((n + _SMOOTHING) / total) for value, n in table.items()}
+        total = sum(table.values())
+        noise = np.where(total > 0, _NOISE, 1.0)
+        shares = {value: n / np.maximum(total, 1) for value, n in table.items()}
+        return {value: np.log((1 - noise) * p + noise / len(table)) for value, p in shares.items()}
 
     moves = np.stack([next_states(str(state), state | 1) for state in states])
     emissions = {feature: normalised(table) for feature, table in tables.items()}
