@@ -28,6 +28,11 @@ _KINDS = (ascii_lowercase, ascii_uppercase, digits, "+/-_")
 _ORDINARY_SHARES = np.array([0.72, 0.13, 0.10, 0.05])
 _KIND_OF = np.array([np.argmax([chr(byte) in kind for kind in _KINDS]) for byte in range(256)])
 
+# A short string is too sparse for a test on single symbols, so they are also pooled: by kind, and
+# by whether they are among the letters that make up most text in the Latin script.
+_COMMON_LETTERS = "aeinorst"
+_POOL_OF = 2 * _KIND_OF + [chr(byte).lower() in _COMMON_LETTERS for byte in range(256)]
+
 # Misfits are compared in grades of a quarter. Only about one random string in 10,000 reaches 24.
 GRADES_PER_UNIT = 4
 NOT_RANDOM = 24 * GRADES_PER_UNIT
@@ -52,13 +57,13 @@ def z_scores(values: np.ndarray, encoding: str) -> dict[str, np.ndarray]:
     alphabet = np.frombuffer(_ALPHABETS[encoding], np.uint8)
     size, length = len(alphabet), values.shape[1]
     symbols = np.searchsorted(alphabet, values)
-    kind_shares = np.bincount(_KIND_OF[alphabet]) / size
+    pool_shares = np.bincount(_POOL_OF[alphabet]) / size
     is_high = symbols >= size / 2
     changes = (is_high[:, 1:] != is_high[:, :-1]).sum(axis=1)
     standard = (symbols - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12)
     return {
         "symbol_uniformity": _chi_squared(symbols, np.full(size, 1 / size)),
-        "kind_uniformity": _chi_squared(_KIND_OF[values], kind_shares),
+        "pool_uniformity": _chi_squared(_POOL_OF[values], pool_shares),
         "runs": (2 * changes - (length - 1)) / math.sqrt(length - 1),
         "serial_correlation": (standard[:, 1:] * standard[:, :-1]).sum(1) / math.sqrt(length - 1),
     }
@@ -73,7 +78,9 @@ def misfit_grades(values: np.ndarray, encoding: str) -> np.ndarray:
 def decoy_grades(encoding: str, length: int, byte_counts: np.ndarray) -> np.ndarray:
     """The histogram of grades that ordinary strings get, if spelled like the corpus."""
     alphabet = np.frombuffer(_ALPHABETS[encoding], np.uint8)
-    counts, kinds = byte_counts[alphabet] + 1.0, _KIND_OF[alphabet]
+    other_case = np.frombuffer(_ALPHABETS[encoding].swapcase(), np.uint8)
+    counts = byte_counts[alphabet] + byte_counts[other_case] + 1.0
+    kinds = _KIND_OF[other_case if _ALPHABETS[encoding].isupper() else alphabet]
     weights = _ORDINARY_SHARES[kinds] * counts / np.bincount(kinds, counts)[kinds]
     decoys = np.random.default_rng(0).choice(alphabet, (_DECOYS, length), p=weights / weights.sum())
     return np.bincount(misfit_grades(decoys, encoding), minlength=NOT_RANDOM + 1)
