@@ -1,8 +1,11 @@
 """Token ids from a `tokenizers` vocabulary file, for whole batches of texts."""
 
+import codecs
 import json
 import os
+import re
 import string
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,14 +14,21 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemark.llm.arrays import as_binary, bounds_of, unpack
+from tidemark.llm.arrays import unpack
 
 ID_TYPE = np.dtype("<u4")
 
-# Remembered fragments take about 150 bytes each.
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 16 << 20
-_FRAGMENTS_PER_CALL = 4096
+# What a worker may spend on remembering fragments, and what each costs beyond its text and ids.
+_MEMORY_BYTES, _ENTRY_BYTES = 100 << 20, 120
+
+# A word of Latin letters, which the byte-level split pattern always leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+
+# Byte-level vocabularies spell the bytes that are not visible in Latin-1 from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
 
 
 def _byte_set(members) -> np.ndarray:
@@ -36,6 +46,28 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _FragmentIds(dict):
+    """The packed ids of fragments, which are tokenized when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, is_byte_level: bool):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._is_byte_level = is_byte_level
+        self._bytes = 0
+
+    def __missing__(self, fragment: str) -> bytes:
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(fragment):
+            spelled, _ = codecs.charmap_decode(fragment.encode(), "strict", _BYTE_SPELLING)
+            ids = [token.id for token in self._merge(spelled)]
+        else:
+            ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
+        if self._bytes > _MEMORY_BYTES:
+            self.clear()
+            self._bytes = 0
+        self[fragment] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._bytes += _ENTRY_BYTES + len(fragment) + len(packed)
+        return packed
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
@@ -45,12 +77,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._may_cut = _splits_at_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _FragmentIds(tokenizer, self._may_cut)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, and their bounds. Null reads as empty."""
@@ -65,26 +96,12 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         fragments = fragments.dictionary_encode()
-        distinct = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, fragment_bounds = unpack(distinct.take(fragments.indices), ID_TYPE)
+        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        ids, fragment_bounds = unpack(packed.take(fragments.indices), ID_TYPE)
         bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, fragments: list[str]) -> pa.Array:
-        known = self._known
-        if len(known) > _MAX_REMEMBERED or self._known_bytes > _MAX_REMEMBERED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        new = [fragment for fragment in fragments if fragment not in known]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            some = new[start : start + _FRAGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = np.array([token for encoding in encodings for token in encoding.ids], ID_TYPE)
-            packed = as_binary(ids, bounds_of([len(encoding) for encoding in encodings]))
-            known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
-            self._known_bytes += ids.nbytes
-        return pa.array([known[fragment] for fragment in fragments], pa.large_binary())
-
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast a vocabulary file. Tasks call the result to get their worker's own `Encoder`."""
@@ -128,10 +145,12 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(here == ord(" "))
     breaks = np.flatnonzero(here == ord("\n"))
     stops = np.flatnonzero((here == ord(".")) | (here == ord(",")))
+    breaks = breaks[_IS_VISIBLE[before[breaks]]]
     return 1 + np.concatenate(
         (
             spaces[_IS_VISIBLE[before[spaces]] | _OPENS_WORD[after[spaces]]],
-            breaks[_IS_VISIBLE[before[breaks]]],
+            breaks,
+            breaks[_OPENS_WORD[after[breaks]]] + 1,
             stops[_IS_LETTER[before[stops]]],
         )
     )
