@@ -84,6 +84,18 @@ def test_numbers_in_text_fields_stay_as_written(spark):
     assert _decoded(spark, records.device_fields, expected, "os_version") == expected
 
 
+def test_a_number_elsewhere_in_a_payload_changes_no_field(spark):
+    expected = {
+        '{"context":{"osVersion":6.1},"osVersion":"6.10"}': (None, "6.10"),
+        '{"context":{"osVersion":6.10},"osVersion":"6.1"}': (None, "6.1"),
+        '{"context":[{"osVersion":6.100}],"osVersion" : 6.10}': (None, "6.10"),
+        '{"paid":1.50,"id":"1.5"}': ("1.5", None),
+        """{"note": "'osVersion': 6.1", 'osVersion': 6.10, 'id': 2.50}""": ("2.50", "6.10"),
+        """{"osVersion": "'osVersion': 6.1"}""": (None, "'osVersion': 6.1"),
+    }
+    assert _decoded(spark, records.device_fields, expected, "user_id", "os_version") == expected
+
+
 def test_a_mistyped_integer_spoils_only_its_own_field(spark):
     def encoded_again(rows):
         decoded = records.decode_heroes(rows)

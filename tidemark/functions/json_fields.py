@@ -47,14 +47,15 @@ def field_value(document: Column, parsed: Column, field: JsonField) -> Column:
 
 
 def _as_written(document: Column, name: str, value: Column) -> Column:
-    """Undo the parser's respelling of unquoted fractions: version 6.10 is not version 6.1."""
-    number = F.regexp_extract(document, re.escape(name) + r"""["']\s*:\s*(-?\d[\d.eE+-]*)""", 1)
-    return (
-        F.when(~value.contains("."), value)
-        .when(number == "", value)
-        .when(number.try_cast("double") == value.try_cast("double"), number)
-        .otherwise(value)
-    )
+    """Undo the parser's respelling of unquoted fractions: version 6.10 is not version 6.1.
+
+    Numbers under this name are put in quotes wherever they stand, and the parser picks the one at
+    the top level. They get the name's own kind of quotes, so a match inside a string is harmless.
+    """
+    member = rf"""((["']){re.escape(name)}\2\s*:\s*)(-?\d[\d.eE+-]*)"""
+    quoted = F.regexp_replace(document, member, "$1$2$3$2")
+    may_differ = value.contains(".") & document.rlike(member) & value.try_cast("double").isNotNull()
+    return F.coalesce(F.when(may_differ, F.get_json_object(quoted, f"$['{name}']")), value)
 
 
 def as_integer(value: Column) -> Column:
