@@ -1,6 +1,7 @@
 """Models cover the right rows and hold their own against simple baselines on held-out data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
@@ -14,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     click,
     device,
+    frame,
     impression,
     messages,
     rows_of,
@@ -23,6 +25,7 @@ from tests.support import (
 from tidemark import queries
 from tidemark.plans.ads.sql import PAIRS
 from tidemark.plans.calendar import FORECAST_FROM, TRAIN_UNTIL
+from tidemark.plans.models.forecast import forecast_day
 from tidemark.plans.visits.sql import VISIT_EVENTS
 from tidemark.sources.sql import DEVICES, floor_to
 
@@ -153,6 +156,37 @@ def test_forecast_ignores_the_day_that_it_predicts(spark, tmp_path):
     assert [row[3] for row in forecast] == pytest.approx([float(hour == 9) for hour in range(24)])
 
 
+def _forecast(spark, count) -> list[tuple]:
+    """The forecast for events of which `count(kind, day, hour)` tells the number."""
+    cells = [
+        (kind, FORECAST_FROM + timedelta(days=day, hours=hour), count(kind, day, hour))
+        for kind in ("desk", "tv")
+        for day in range(-4, 1)
+        for hour in range(24)
+    ]
+    events = frame(spark, cells, "device_type string, event_time timestamp, n int")
+    events = events.selectExpr("*", "explode(array_repeat(0, n))")
+    return rows_of(forecast_day(events, FORECAST_FROM, 4))
+
+
+def test_forecast_keeps_different_rhythms_apart(spark):
+    def count(kind: str, day: int, hour: int) -> int:
+        usual = 180 if hour // 8 == (1 if kind == "desk" else 2) else 4
+        return max(round(random.Random(f"{kind}{day}/{hour}").gauss(usual, usual**0.5)), 0)
+
+    forecast = _forecast(spark, count)
+    baseline = mean(
+        abs(actual - mean(count(kind, day, start.hour) for day in range(-4, 0)))
+        for kind, start, actual, _ in forecast
+    )
+    assert mean(abs(row[2] - row[3]) for row in forecast) <= 1.1 * baseline
+
+
+def test_forecast_follows_steady_growth(spark):
+    forecast = _forecast(spark, lambda _kind, day, _hour: 320 >> -day)
+    assert [row[3] for row in forecast] == pytest.approx([320] * 48, rel=0.02)
+
+
 def test_recommendations(spark, data_dir):
     seen, later = defaultdict(set), defaultdict(set)
     views = sql_rows(

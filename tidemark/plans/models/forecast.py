@@ -1,6 +1,9 @@
 """A forecast of the next day's hourly traffic per device type."""
 
+import math
+from collections.abc import Sequence
 from datetime import datetime
+from statistics import fmean, linear_regression
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +15,16 @@ from tidemark.workspace import materialize
 
 _HOURS = DAY // HOUR
 
-# The daily rhythm of all traffic counts for this many events within each device type's own.
-_PRIOR_EVENTS = 2000
-
-# In the level of traffic, each day weighs this much of the day after it.
-_DECAY = 0.7
-
-# A few days cannot tell growth from a one-off surge, so the level stays this close to their mean.
-_GREATEST_CHANGE = 0.03
+# A few days can hardly tell growth from chance, so a trend counts from this many standard errors.
+_TREND_ERRORS = 4.0
 
 
 def forecast_day(events: DataFrame, day_start: datetime, training_days: int) -> DataFrame:
     """Forecast the 24 hours from `day_start` out of the days before, beside the actual counts.
 
-    A type's forecast is its mean daily volume, adjusted for the recent level of all traffic, and
-    spread over the hours by its own rhythm, which for a rare type leans on that of all traffic.
+    A type's forecast is its own mean for each hour, carried forward by the trend of all traffic.
+    It leans on the rhythm of all traffic only as far as its own differs from that by chance, judged
+    by how much its days differ from each other (the estimator of James and Stein).
     """
     hour_no = F.floor(seconds_between(F.lit(day_start), "event_time") / HOUR.total_seconds())
     counts = materialize(
@@ -41,42 +39,64 @@ def forecast_day(events: DataFrame, day_start: datetime, training_days: int) ->
         .count()
     )
     is_training = F.col("days_ago") > 0
-    mean_weight = sum(_DECAY**age for age in range(1, training_days + 1)) / training_days
-    rhythm, level = (
-        counts.where(is_training)
-        .agg(
-            _by_hour(is_training),
-            F.sum(F.col("count") * F.pow(_DECAY, "days_ago")) / F.sum("count") / mean_weight,
-        )
-        .first()
-    )
-    level = min(max(level or 1, 1 - _GREATEST_CHANGE), 1 + _GREATEST_CHANGE)
-    prior = F.lit([_PRIOR_EVENTS * n / max(sum(rhythm), 1) for n in rhythm])
+    days = [F.col("days_ago") == age for age in range(training_days, 0, -1)]
+    hours = [F.col("hour") == hour for hour in range(_HOURS)]
+    rhythm, daily = counts.where(is_training).agg(_totals(hours), _totals(days)).first()
+    common = F.lit([n / max(sum(rhythm), 1) for n in rhythm])
 
-    hour, volume = F.col("hour"), F.col("volume")
-    share = (F.col("trained")[hour] + prior[hour]) / (volume + _PRIOR_EVENTS)
+    volume, trained = F.col("volume"), F.col("trained")
+    own = F.transform(trained, lambda n: n / volume)
+    between_days = _sum(F.transform("by_day", lambda day: _misfit(day, own)))
+    by_chance = F.greatest(between_days / max(training_days - 1, 1), F.lit(_HOURS - 1))
+    leaning = by_chance / F.greatest(_misfit(trained, common), by_chance)
+    hour, lean = F.col("hour"), F.col("leaning")
+    expected = (1 - lean) * trained[hour] + lean * volume * common[hour]
     return (
         counts.groupBy("device_type")
         .agg(
             F.sum(F.when(is_training, F.col("count"))).alias("volume"),
-            _by_hour(is_training).alias("trained"),
-            _by_hour(~is_training).alias("actual"),
+            _totals(hours, is_training).alias("trained"),
+            F.array(*(_totals(hours, day) for day in days)).alias("by_day"),
+            _totals(hours, ~is_training).alias("actual"),
         )
         .where(volume > 0)
+        .withColumn("leaning", leaning)
         .select("*", F.posexplode("actual").alias("hour", "n_actual"))
         .select(
             "device_type",
             (F.lit(day_start) + hour * F.lit(HOUR)).alias("hour_start"),
             "n_actual",
-            (level * volume / training_days * share).alias("n_forecast"),
+            (_growth(daily) * expected / training_days).alias("n_forecast"),
         )
     )
 
 
-def _by_hour(condition: Column) -> Column:
-    """An aggregate: the array of the 24 hourly totals of the rows that meet the condition."""
-    in_hours = [condition & (F.col("hour") == hour) for hour in range(_HOURS)]
-    return F.array(*[F.zeroifnull(F.sum(F.when(in_hour, F.col("count")))) for in_hour in in_hours])
+def _growth(daily: Sequence[int]) -> float:
+    """The next day's traffic over the mean, by a steady rate shrunk by its standard error."""
+    if len(daily) < 3 or min(daily) == 0:
+        return 1.0
+    days, logs = range(-len(daily), 0), [math.log(n) for n in daily]
+    rate, level = linear_regression(days, logs)
+    scatter = sum((y - level - rate * x) ** 2 for x, y in zip(days, logs)) / (len(daily) - 2)
+    variance = max(scatter, 1 / fmean(daily)) / sum((x - fmean(days)) ** 2 for x in days)
+    doubt = _TREND_ERRORS**2 * variance
+    rate *= 1 - doubt / max(rate**2, doubt)
+    return 1 / fmean(math.exp(rate * x) for x in days)
+
+
+def _totals(cells: Sequence[Column], condition: Column | bool = True) -> Column:
+    """An aggregate: for each cell, the total of its rows that meet the condition."""
+    return F.array(*[F.zeroifnull(F.sum(F.when(x & condition, F.col("count")))) for x in cells])
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
+
+
+def _misfit(counts: Column, shares: Column) -> Column:
+    """Pearson's statistic of hourly counts against the shares that a rhythm gives the hours."""
+    expected = F.transform(shares, lambda share: share * _sum(counts))
+    return _sum(F.zip_with(counts, expected, lambda n, mean: F.try_divide((n - mean) ** 2, mean)))
 
 
 def traffic_forecast(
