@@ -86,7 +86,8 @@ def test_campaign_reach(spark, data_dir):
             assert abs(found - len(users)) <= _margin(len(users))
 
 
-def test_audience_overlap(spark, data_dir):
+def test_audience_overlap(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("tidemark.plans.ads.audiences._CAMPAIGNS_PER_BLOCK", 3)
     audiences = defaultdict(set)
     for (campaign, _), users in _audiences(data_dir).items():
         if campaign is not None:

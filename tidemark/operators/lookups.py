@@ -27,8 +27,10 @@ def as_of_join(
 
     Ties go to the greatest right row, compared by its other columns in order. With `within`, older
     right rows do not count. Both sides are reduced to distinct instants before anything is sorted,
-    so neither a busy key nor a flood of copies gathers in one task.
+    so neither a busy key nor a flood of copies gathers in one task. `left` is needed twice, so it
+    is stored first.
     """
+    left = materialize(left)
     carried = [name for name in right.columns if name not in (*keys, right_time)]
     offered = right.select(
         *keys, F.col(right_time).alias(left_time), F.struct(right_time, *carried).alias("_offer")

@@ -5,7 +5,7 @@ popularity (a mixture of multinomials, fitted by hard EM). A user gets the items
 ranks highest and that they have not viewed. No pairs of items or of users are ever formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import running, top_per_group
@@ -18,8 +18,8 @@ _PRIOR_VIEWS = 200.0
 # Candidates are generated in runs of this length, so that one user's are spread over tasks.
 _RUN_LENGTH = 10_000
 
-# Items that tie in a ranking are numbered in this many separate stretches.
-_TIE_STRETCHES = 16
+# Items that tie in a ranking are numbered in separate stretches of at most about this many.
+_STRETCH_ITEMS, _LEAST_STRETCHES = 100_000, 16
 
 
 def recommend(views: DataFrame, places: int, tastes: int = 24, refinements: int = 2) -> DataFrame:
@@ -78,6 +78,20 @@ def _reassign(views: DataFrame, members: DataFrame, popularity: DataFrame) -> Da
     )
 
 
+def _rank(lists: DataFrame, stretches: int, depth: Column) -> DataFrame:
+    """Number each `list`'s items from the best. Stretches beyond `depth` are never sorted."""
+    grade = -F.round(F.zeroifnull("liking") + F.col("prior"), 3)
+    stretch = F.struct(grade.alias("grade"), F.pmod(F.hash("item"), F.lit(stretches)).alias("tie"))
+    entries = lists.select(F.struct(F.col("taste").alias("list"), stretch).alias("part"), "item")
+    earlier = F.sum("count").over(Window.partitionBy("part.list").orderBy("part")) - F.col("count")
+    reached = entries.groupBy("part").count().withColumn("earlier", earlier)
+    entries = join_summary(entries, reached.where(F.col("earlier") < depth), "part", "left_semi")
+    order, block = F.struct("part", "item").alias("order"), F.col("order.part")
+    entries = entries.select("part.list", order, F.lit(1).alias("n"))
+    ranked = running(entries, F.sum, "n", keys=["list"], order="order", block=block, name="rank")
+    return ranked.select("list", "rank", "order.item")
+
+
 def _best_unseen(
     views: DataFrame, members: DataFrame, popularity: DataFrame, places: int
 ) -> DataFrame:
@@ -85,21 +99,11 @@ def _best_unseen(
 
     Someone who has viewed n items finds enough unseen ones among the first n + `places` of a list.
     """
+    depths = views.groupBy("user").agg((F.count("*") + places).alias("depth"))
     lists = _profiles(views, members, popularity).unionByName(popularity, allowMissingColumns=True)
-    grade = -F.round(F.zeroifnull("liking") + F.col("prior"), 3)
-    stretch = F.struct(
-        grade.alias("grade"), F.pmod(F.hash("item"), F.lit(_TIE_STRETCHES)).alias("tie")
-    )
-    entries = lists.select(
-        F.col("taste").alias("list"),
-        F.struct(stretch.alias("stretch"), "item").alias("order"),
-        F.lit(1).alias("one"),
-    )
-    block = F.col("order.stretch")
-    ranked = running(entries, F.sum, "one", keys=["list"], order="order", block=block, name="rank")
-    ranked = ranked.select("list", "rank", "order.item")
+    stretches = max(_LEAST_STRETCHES, popularity.count() // _STRETCH_ITEMS)
+    ranked = _rank(lists, stretches, depths.agg(F.max("depth")).scalar())
 
-    depths = views.groupBy("user").agg((F.count("*") + places).alias("depth"))
     run_end = F.least(F.col("run_start") + _RUN_LENGTH - 1, F.col("depth"))
     probes = (
         depths.join(members, "user", "left")

@@ -18,7 +18,10 @@ from tidemark.sources.records import (
     read_impressions,
 )
 from tidemark.streaming.tables import DayTable
-from tidemark.workspace import scratch_path
+from tidemark.workspace import materialize, scratch_path
+
+# Sketches take up to 256 KB, so a block of this many campaigns stays within 16 MB.
+_CAMPAIGNS_PER_BLOCK = 64
 
 
 def _audience(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -64,17 +67,31 @@ def audience_overlap(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Union and intersection of the audiences of every two campaigns.
 
     Clicks are reduced to one sketch per campaign first, so the only pairs ever formed are the rows
-    of the report itself.
+    of the report itself. Campaigns are paired block by block, so a sketch is shuffled once for each
+    block and not for each campaign.
     """
     named = impressions.where(F.col("campaign").isNotNull())
     sketches = _audience(named, clicks).groupBy("campaign").agg(set_sketch("user_id"))
     numbered = write_sorted(
         sketches.toDF("campaign", "sketch"), ["campaign"], scratch_path(clicks.sparkSession)
     )
-    later = numbered.toDF("no_b", "campaign_b", "b").where(F.col("no_b") > 1)
+    blocks = materialize(
+        numbered.groupBy(F.floor((F.col("row_no") - 1) / _CAMPAIGNS_PER_BLOCK).alias("block")).agg(
+            F.collect_list(F.struct("campaign", "sketch")).alias("members")
+        )
+    )
+    every_block = F.sequence(F.lit(0), F.lit(blocks.count() - 1))
+    meetings = blocks.withColumn("other", F.explode(every_block))
+    sides = [
+        F.any_value(F.when(is_side, F.col("members")), ignoreNulls=True)
+        for is_side in (F.col("block") <= F.col("other"), F.col("block") >= F.col("other"))
+    ]
     return (
-        later.withColumn("no_a", F.explode(F.sequence(F.lit(1), F.col("no_b") - 1)))
-        .join(numbered.toDF("no_a", "campaign_a", "a"), "no_a")
+        meetings.groupBy(F.least("block", "other"), F.greatest("block", "other"))
+        .agg(sides[0].alias("earlier"), sides[1].alias("later"))
+        .select(F.inline("earlier").alias("campaign_a", "a"), "later")
+        .select("campaign_a", "a", F.inline("later").alias("campaign_b", "b"))
+        .where(F.col("campaign_a") < F.col("campaign_b"))
         .select(
             "campaign_a",
             "campaign_b",

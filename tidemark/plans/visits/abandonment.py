@@ -5,7 +5,9 @@ unanswered, and only the first of the next period can answer it. The stream ther
 events per user and period, however busy the user is, and a late event simply revises them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import MINUTE, period_start, shift
@@ -17,10 +19,29 @@ from tidemark.workspace import cached
 
 WAIT = 30 * MINUTE
 
+_IDS = Decimal(2**64)
 _KEYS = ["user_id", "period"]
 _CART = "msg_id bigint, user_id string, cart_time timestamp, deadline timestamp, period timestamp"
 
 
+def _as_number(period: Column) -> Column:
+    """A cart event's time in its period, its id and its kind, as a number that sorts by them.
+
+    Unlike the greatest struct, the greatest number is found without sorting the rows.
+    """
+    elapsed = (F.unix_micros("event_time") - F.unix_micros(period)).cast("decimal(12)")
+    position = elapsed * _IDS + (F.col("msg_id") + _IDS // 2)
+    return position * 2 + (F.col("resource") == ADD_TO_CART).cast("int")
+
+
+def _from_number(number: Column, period: Column) -> tuple[Column, Column, Column]:
+    """The event's time and id, and whether it is an add."""
+    position = F.floor(number / 2)
+    elapsed = F.call_function("div", position, F.lit(_IDS))
+    msg_id = (position % _IDS - _IDS // 2).cast("bigint")
+    return F.timestamp_micros(F.unix_micros(period) + elapsed), msg_id, number % 2 == 1
+
+
 def _last_cart_events(events: DataFrame) -> DataFrame:
     """A row per user and period, and one without a user that has the `latest` time of all."""
     period = period_start("event_time", WAIT)
@@ -29,19 +50,20 @@ def _last_cart_events(events: DataFrame) -> DataFrame:
         F.col("resource").isin(ADD_TO_CART, PLACE_ORDER),
         F.array(no_period, period, shift(period, -WAIT)),
     ).otherwise(F.array(no_period))
-    last = F.max(F.when(period == F.col("period"), F.struct("event_time", "msg_id", "resource")))
+    last = F.max(F.when(period == F.col("period"), _as_number(period)))
+    cart_time, msg_id, is_add = _from_number(last, F.col("period"))
     answered_at = F.min(F.when(period > F.col("period"), F.col("event_time")))
-    deadline = shift(last["event_time"], WAIT)
+    deadline = shift(cart_time, WAIT)
     in_time = F.coalesce(answered_at <= deadline, F.lit(False))
     return (
         events.withColumn("period", F.explode(places))
         .withColumn("user_id", F.when(F.col("period").isNotNull(), F.col("user_id")))
         .groupBy(*_KEYS)
         .agg(
-            last["msg_id"].alias("msg_id"),
-            last["event_time"].alias("cart_time"),
+            msg_id.alias("msg_id"),
+            cart_time.alias("cart_time"),
             deadline.alias("deadline"),
-            ((last["resource"] == ADD_TO_CART) & ~in_time).alias("is_unanswered"),
+            (is_add & ~in_time).alias("is_unanswered"),
             F.max("event_time").alias("latest"),
         )
     )
