@@ -13,7 +13,7 @@ from tidemark.plans.calendar import RESTART_AT, SUBSCRIBE_AT
 from tidemark.plans.devices.counts import route_iphones
 from tidemark.plans.heroes.jobs import route_heroes
 from tidemark.streaming.job import Job
-from tidemark.streaming.replay import Deliveries
+from tidemark.streaming.replay import Deliveries, replay
 from tidemark.streaming.tables import AppendTable
 
 
@@ -47,17 +47,23 @@ def latest_offset_resume(
 
 
 def broker_topic_relay(
-    spark: SparkSession, data_dir: str, subscribe_at: datetime = SUBSCRIBE_AT
+    spark: SparkSession, data_dir: str, subscribe_at: datetime | None = None
 ) -> DataFrame:
     """A rehearsal of `relay_topics` without a broker: every message that it would publish.
 
-    Folders stand in for the topics. Each route subscribes at `subscribe_at` and skips the backlog.
+    Folders stand in for the topics. The routes subscribe before the first message, or else at
+    `subscribe_at`, and then skip what arrived earlier.
     """
 
-    def published(route, recording: str) -> DataFrame:
+    def relayed(route, recording: str) -> AppendTable:
+        if subscribe_at is None:
+            return replay(spark, data_dir, route, recording)
         with Deliveries.cut_at(spark, data_dir, [subscribe_at], recording) as parts:
             parts.skip(0, route)
-            topics = parts.run(1, route).read()
+            return parts.run(1, route)
+
+    def published(route, recording: str) -> DataFrame:
+        topics = relayed(route, recording).read()
         return topics.select(
             F.lit(recording).alias("source_topic"),
             "msg_id",

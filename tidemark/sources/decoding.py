@@ -19,6 +19,7 @@ from tidemark.functions.json_fields import (
 )
 from tidemark.functions.text import is_blank
 from tidemark.functions.times import parse_time
+from tidemark.workspace import materialize
 
 
 def mentioning(rows: DataFrame, column: str, text: str) -> DataFrame:
@@ -41,6 +42,12 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return rejected(decoded, "msg_id", "arrived_at", "payload")
 
 
+def stored_outcomes(decoded: DataFrame, line: str, *columns: str) -> DataFrame:
+    """Decode once for both `accepted` and `rejected`: store `columns`, and the unusable lines."""
+    unusable = F.when(F.col("reason").isNotNull(), F.col(line)).alias(line)
+    return materialize(decoded.select(*columns, unusable, "reason"))
+
+
 def reject_when(decoded: DataFrame, **faults: Column) -> DataFrame:
     """Give rows that have no reason yet the name of the first fault that applies."""
     reasons = [F.when(applies, name) for name, applies in faults.items()]

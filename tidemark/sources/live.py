@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.sources import schemas
 
@@ -17,6 +18,17 @@ _KAFKA, _SOCKET, _RATE = "kafka://", "socket://", "rate://"
 # A message id packs the partition above this many bits of offset.
 _OFFSET_BITS = 44
 
+_ANY_AGE = "365000d"
+
+
+def folder_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, where Spark's would skip those a week behind the newest.
+
+    A moved or restored file keeps its date. The price is that a stream remembers every file's name;
+    an address can set `maxFileAge` to bound that.
+    """
+    return spark.readStream.option("maxFileAge", _ANY_AGE)
+
 
 def _split_options(address: str) -> tuple[str, dict[str, str]]:
     location, _, query = address.partition("?")
@@ -33,7 +45,7 @@ def _has_format(address: str, alternative: str) -> bool:
 
 def _parquet_stream(spark: SparkSession, address: str, schema: str) -> DataFrame:
     folder, options = _split_options(address)
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return folder_reader(spark).schema(schema).options(**options).parquet(folder)
 
 
 def kafka_options(address: str) -> dict[str, str]:
@@ -110,7 +122,7 @@ def tick_stream(spark: SparkSession, address: str) -> DataFrame:
 def file_lines(spark: SparkSession, address: str, streaming: bool = False) -> DataFrame:
     """The lines of every file in a folder, whatever its extension, with the file's name."""
     folder, options = _split_options(address)
-    reader = spark.readStream if streaming else spark.read
+    reader = folder_reader(spark) if streaming else spark.read
     return (
         reader.options(**options)
         .text(folder)
@@ -125,7 +137,7 @@ def file_lines(spark: SparkSession, address: str, streaming: bool = False) -> Da
 def user_exports(spark: SparkSession, address: str, streaming: bool = False) -> DataFrame:
     """A folder of user exports: Parquet, or with `?format=json` lines of id, name and location."""
     folder, options = _split_options(address)
-    reader = (spark.readStream if streaming else spark.read).options(**options)
+    reader = (folder_reader(spark) if streaming else spark.read).options(**options)
     if not _has_format(address, "json"):
         return reader.schema(schemas.USER_DETAIL).parquet(folder)
     return reader.json(folder, schema="id string, name string, location string").select(

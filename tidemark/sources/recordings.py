@@ -1,11 +1,15 @@
 """Recorded sources: a folder that holds one Parquet table, `<name>.parquet`, per source."""
 
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.folders import Folder
 from tidemark.sources import schemas
+from tidemark.sources.live import folder_reader
 
 
 class Recording(NamedTuple):
@@ -26,7 +30,9 @@ RECORDINGS = {
     "user_details": Recording(schemas.USER_DETAIL, "loaded_at"),
     "text_lines": Recording(schemas.TEXT_LINE, "arrived_at"),
     "counter_ticks": Recording(schemas.TICK, "tick_time"),
+    "ingest_receipts": Recording(schemas.RECEIPT, "stored_at"),
 }
+TOPICS = tuple(name for name in RECORDINGS if name.endswith("_messages"))
 
 
 def recording_path(data_dir: str, name: str) -> str:
@@ -38,6 +44,17 @@ def read_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RECORDINGS[name].schema).parquet(recording_path(data_dir, name))
 
 
+def read_topics(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> DataFrame:
+    """The messages of several topics, each with its `topic` and with its payload as bytes."""
+    labelled = [
+        read_recording(spark, data_dir, topic).withColumns(
+            {"payload": F.col("payload").cast("binary"), "topic": F.lit(topic)}
+        )
+        for topic in topics
+    ]
+    return reduce(DataFrame.union, labelled)
+
+
 def recorded_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
     return sum(Folder(spark, recording_path(data_dir, name)).size_in_bytes() for name in names)
 
@@ -46,4 +63,4 @@ def stream_recording(spark: SparkSession, data_dir: str, name: str, **options) -
     """Stream a recording in place; `options` go to Spark's file source."""
     # A file stream wants a folder or a pattern; the pattern lets the table be a single file too.
     pattern = recording_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(RECORDINGS[name].schema).options(**options).parquet(pattern)
+    return folder_reader(spark).schema(RECORDINGS[name].schema).options(**options).parquet(pattern)

@@ -120,8 +120,8 @@ def activity_records(lines: DataFrame) -> DataFrame:
     return accepted(decode_activity(lines)).select("event_id", "event_time")
 
 
-def text_words(lines: DataFrame) -> DataFrame:
-    return lines.select(F.explode(split_words(F.col("line_text"))).alias("word"))
+def text_words(lines: DataFrame, *kept: str) -> DataFrame:
+    return lines.select(*kept, F.explode(split_words(F.col("line_text"))).alias("word"))
 
 
 def read_device_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ FILE_LINE = "file_name string, landed_at timestamp, line_text string"
 TEXT_LINE = "arrived_at timestamp, line_text string"
 TICK = "tick_no bigint, tick_time timestamp"
 USER_DETAIL = "user_id string, user_name string, user_location string, loaded_at timestamp"
+RECEIPT = (
+    "receipt_id bigint, topic string, partition_no int, offset_no bigint, stored_at timestamp, "
+    "payload_bytes bigint"
+)
 
 
 class SchemaMismatch(TypeError):
