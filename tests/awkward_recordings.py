@@ -97,6 +97,20 @@ class _Maker:
     def folder(self, size: int, make) -> list[tuple]:
         return [(f"{at:%d}.log", at, line or "") for at, line in self.timed(size, make)]
 
+    def receipts(self, **topics: list[tuple]) -> list[tuple]:
+        """None, one or several receipts per message, some of a wrong length or a wrong offset."""
+        made = []
+        for topic, messages in topics.items():
+            for _, partition, offset, arrival, _, payload in messages:
+                whole = payload.encode() if isinstance(payload, str) else payload
+                lengths = [None if whole is None else len(whole)] * 4 + [None, 0, 3]
+                for _ in range(self.pick([0, 1, 1, 1, 2, 3])):
+                    place = self.pick([offset] * 9 + [-offset])
+                    stored_at = arrival + self.pick([0, 1]) * _MILLISECOND
+                    made.append((topic, partition, place, stored_at, self.pick(lengths)))
+        self.random.shuffle(made)
+        return [(number, *receipt) for number, receipt in enumerate(made)]
+
     def hero(self, _time: str) -> bytes | None:
         payload = self.document(
             Id=["1", 2, None, MISSING],
@@ -138,8 +152,7 @@ def write_awkward_recordings(folder: Path, seed: int = 0) -> str:
     day_without_clicks = pick([6, 8])
     phrases = ["", " a b ", "a  b", "a\tb A a", "é é x", "owl " * 40]
     ticks = [0, 1, 5, -3, 2**62 - 1, 2**62, -(2**62), 2**63 - 1]
-    return write_recordings(
-        folder,
+    tables = dict(
         device_messages=make.topic(900, device),
         impression_messages=make.topic(200, impression),
         ad_click_messages=[m for m in make.topic(500, click) if m[3].day != day_without_clicks],
@@ -160,3 +173,6 @@ def write_awkward_recordings(folder: Path, seed: int = 0) -> str:
         + [(START + timedelta(days=day), "   ") for day in (0, 6)],
         counter_ticks=[(tick, make.instant()) for tick in ticks],
     )
+    keyed = [(*m[:4], pick(["u1", "", None]), m[5]) for m in tables.pop("device_messages")]
+    receipts = make.receipts(hero_messages=tables["hero_messages"], device_messages=keyed)
+    return write_recordings(folder, device_messages=keyed, ingest_receipts=receipts, **tables)

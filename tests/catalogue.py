@@ -23,7 +23,7 @@ def _statements() -> dict[str, str]:
         for module in modules
         if module.name.endswith(".sql")
         for name, statement in vars(importlib.import_module(module.name)).items()
-        if name.lower() in queries.__all__
+        if name.lower() in queries.BY_NAME
     }
 
 

@@ -18,6 +18,8 @@ def spark():
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.ui.showConsoleProgress": "false",
+        # Each of the many tiny state stores would otherwise reserve megabytes of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # A zone with an odd offset and daylight saving exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tests.awkward_recordings import write_awkward_recordings
 from tests.catalogue import STATEMENTS, side_by_side
-from tests.support import at, device, frame, rows_of, sql_rows, word
+from tests.support import assert_same_rows, at, device, frame, rows_of, run_sql, sql_rows, word
 from tidemark.cli import build_parser
 from tidemark.commands import COMMANDS
 from tidemark.sources.recordings import RECORDINGS
@@ -20,10 +20,44 @@ FOLDER_OF_INPUT = {
     "devices": "device_messages",
     "heroes": "hero_messages",
     "impressions": "impression_messages",
+    "joined": "work/ad_join_reconciliation/live/output",
     "model": "model",
+    "receipts": "ingest_receipts",
+    "state": "work/word_state_inventory/live/checkpoint",
+    "topics": "",
     "users": "user_details",
+    "web": "click_log_lines",
     "words": "word_messages",
 }
+# Commands that work on what another has left, and the folder below their own in which that runs.
+RUNS_AFTER = {
+    "ad_join_reconciliation": ("ad_click_interval_join", "live"),
+    "device_late_correction": ("device_counts_and_iphone_route", ""),
+    "device_quarantine_replay": ("device_event_store", ""),
+    "word_state_inventory": ("word_watermarked_counts", "live"),
+}
+# Where a command stores just what the query of its name returns: the table's folder and its keys.
+RESULT_TABLES = {
+    "ad_join_backfill": ("", None),
+    "cart_click_extract": ("", None),
+    "click_log_file_audit": ("", None),
+    "delimited_line_quarantine": ("quarantine", None),
+    "device_event_archive": ("archive", None),
+    "device_user_inner_join": ("enriched", None),
+    "device_user_left_join": ("enriched", None),
+    "tick_derived_columns": ("ticks", None),
+    "topic_ingest_repair": ("findings", None),
+    "visit_summaries": ("", None),
+    "campaign_hourly_click_rate": ("click_rates", ["campaign", "hour_start"]),
+    "hero_current_roster": ("roster", ["msg_key"]),
+    "location_window_counts": ("location_counts", ["window_start", "user_location"]),
+    "user_latest_activity": ("activity", ["user_id"]),
+    "user_profile_history": ("history", ["user_id", "version_no"]),
+    "user_profile_upsert": ("profiles", ["user_id"]),
+    "web_app_daily_activity": ("daily_activity", ["user_id", "event_date"]),
+    "word_sliding_counts": ("counts", ["window_start", "word"]),
+    "word_tumbling_counts": ("counts", ["window_start", "word"]),
+}
 # What `--source` is, by how the command's name begins. The first match counts.
 SOURCE_OF_COMMAND = {
     ("click_log", "cart_click"): "click_log_lines",
@@ -32,6 +66,7 @@ SOURCE_OF_COMMAND = {
     ("running_word", "word_count", "frequent_words"): "text_lines",
     ("word", "latest_offset"): "word_messages",
     ("session",): "session_lines",
+    ("user_profile",): "user_details",
     ("score",): "impression_messages",
     ("",): "device_messages",
 }
@@ -68,17 +103,28 @@ def folders(spark, tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folders):
-    def run_and_check(session, name: str) -> None:
+    def run_on_folders(session, name: str, work: Path) -> Path:
         source = next(folder for head, folder in SOURCE_OF_COMMAND.items() if name.startswith(head))
         command = COMMANDS[name]
         inputs = {given: folders / FOLDER_OF_INPUT.get(given, source) for given in command.inputs}
-        flags = ["--once"] if command.trigger else []
+        return run(session, name, work, *["--once"] if command.trigger else [], **inputs)
+
+    def run_and_check(session, name: str) -> None:
         work = folders / "work" / name
         session.conf.set("spark.sql.shuffle.partitions", "2")
-        if name == "device_late_correction":
-            run(session, "device_counts_and_iphone_route", work, "--once", **inputs)
-        files = run(session, name, work, *flags, **inputs).rglob("*.parquet")
-        assert sum(pq.read_metadata(file).num_rows for file in files) > 0
+        if name in RUNS_AFTER:
+            earlier, place = RUNS_AFTER[name]
+            run_on_folders(session, earlier, work / place)
+        output = run_on_folders(session, name, work)
+        n_rows = sum(pq.read_metadata(file).num_rows for file in output.rglob("*.parquet"))
+        # No ad in these recordings is busy enough to need lanes.
+        assert (n_rows > 0) == (name != "ad_join_lanes")
+        if name in RESULT_TABLES:
+            path, keys = f"{output}/{RESULT_TABLES[name][0]}", RESULT_TABLES[name][1]
+            table = keys and UpsertTable(session, path, keys=keys)
+            stored = table.read() if table else session.read.parquet(path)
+            columns, expected = run_sql(folders, STATEMENTS[name])
+            assert_same_rows(rows_of(stored, *columns), expected)
 
     with side_by_side(request, spark, run_and_check) as running:
         yield running
@@ -193,3 +239,24 @@ def test_a_query_is_shown_with_its_schema(spark, folders, capsys):
     printed = capsys.readouterr().out
     assert "n_mistyped: long" in printed
     assert "YearOfAdmission" in printed
+
+
+def test_a_batch_job_shows_its_first_rows_and_stores_all(spark, folders, tmp_path, capsys):
+    output = run(spark, "session_counts", tmp_path, "--show=2", source=folders / "session_lines")
+    printed = capsys.readouterr().out
+    assert "session_start: timestamp" in printed
+    assert "only showing top 2 rows" in printed
+    assert spark.read.parquet(f"{output}/sessions").count() > 2
+
+
+def test_a_stream_resumes_on_its_compacted_changelog(spark, inbox, tmp_path, capsys):
+    source = inbox("text_lines")
+    changelog = UpsertTable(spark, f"{tmp_path}/output/changes", keys=["word"])
+    for day, line in enumerate(["a b", "a", "c", "a"]):
+        if day == 3:
+            arguments = build_parser().parse_args(["compact", changelog.folder.path, "--keys=word"])
+            arguments.run(spark, arguments)
+        source.add_rows((at("12:00", day), line))
+        run(spark, "word_count_changelog", tmp_path, "--once", source=source.folder)
+    assert f"{changelog.folder.path}/batch_id=0\n" in capsys.readouterr().out
+    assert rows_of(changelog.history(), "word", "n") == [("a", 2), ("a", 3), ("b", 1), ("c", 1)]

@@ -1,18 +1,21 @@
 """Starting, stopping and guarding streams, and what the watermark does batch by batch."""
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, click, impression, rows_of, run_once, word
-from tidemark.functions.times import MINUTE
+from tests.support import at, click, forget_last_commits, impression, rows_of, run_once, word
+from tidemark.functions.times import DAY, MINUTE
 from tidemark.operators.interval_join import Spread
 from tidemark.plans.ads.pairs import append_outcomes, append_pairs
 from tidemark.plans.text.jobs import keep_frequent_words
 from tidemark.plans.topics.subscriptions import copy_messages
 from tidemark.plans.words import counts as words
-from tidemark.streaming.job import OutputWithoutCheckpoint
+from tidemark.sources.live import topic_stream
+from tidemark.streaming.job import OutputWithoutCheckpoint, read_state
 from tidemark.streaming.patterns import skip_backlog
 from tidemark.streaming.progress import ProgressLog
 from tidemark.streaming.tables import AppendTable
@@ -120,3 +123,74 @@ def test_the_word_summary_stays_bounded_across_restarts(job, inbox):
     assert len(found) <= 10
     assert total == 300
     assert 150 - total / 10 <= estimate <= 150
+
+
+@pytest.mark.parametrize("address", ["{}", "{}?format=text"])
+def test_a_file_dated_long_ago_is_read_after_a_restart(spark, job, inbox, address):
+    source = inbox("word_messages")
+    source.stream = topic_stream(spark, address.format(source.folder))
+    for number, age in enumerate([0 * DAY, DAY, 30 * DAY]):
+        file = source.folder / f"from-{number}.parquet"
+        source.add(f"line {number}")
+        if "text" in address:
+            file.write_text(f"line {number}")
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
+        if age != DAY:
+            copied = run_once(job, copy_messages, source)
+    assert rows_of(copied.read(), "payload") == [("line 0",), ("line 1",), ("line 2",)]
+
+
+def test_the_rollup_drops_a_late_record_between_batches_that_run_back_to_back(spark, job, inbox):
+    source = inbox("word_messages")
+    for number, clock in enumerate(["12:25", "12:05", "15:00"]):
+        source.add(word(clock, "fern"))
+        os.utime(source.folder / f"from-{number}.parquet", (number + 1, number + 1))
+    source.stream = topic_stream(spark, f"{source.folder}?maxFilesPerTrigger=1")
+    hours = run_once(job, words.append_closed_hours, source)
+    assert rows_of(hours.read()) == [(at("12:00"), "fern", 1, 1, 1)]
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_restarted_join_remembers_how_far_its_silent_side_had_come(job, inbox, crashes):
+    shown, clicked = inbox("impression_messages"), inbox("ad_click_messages")
+    for impressions, clicks in [
+        ([impression("a", "02:00")], [click("a", "02:30"), click("x", "22:00")]),
+        ([impression("b", "20:00", day=1)], []),
+        ([impression("late", "10:00")], [click("late", "10:30")]),
+    ]:
+        shown.add(*impressions)
+        if clicks:
+            clicked.add(*clicks)
+        if crashes:
+            forget_last_commits(job)
+        pairs = run_once(job, append_pairs, shown, clicked)
+    assert rows_of(pairs.read(), "ad_id") == [("a",)]
+
+
+def test_an_ad_that_turns_busy_is_spread_from_a_later_start_on(job, inbox):
+    shown, clicked = inbox("impression_messages"), inbox("ad_click_messages")
+    shown.add(impression("hot", "01:10"))
+    clicked.add(click("hot", "02:05"))
+    run_once(job, append_pairs, shown, clicked)
+
+    shown.add(impression("hot", "02:01"), impression("hot", "03:10"))
+    clicked.add(*[click("hot", clock) for clock in ("01:20", "03:20") for _ in range(12)])
+    run_once(job, append_pairs, shown, clicked, spread=Spread(["hot"], ["hot"], lanes=3))
+    clicked.add(*[click("hot", "03:30")] * 6)
+    pairs = run_once(job, append_pairs, shown, clicked)
+
+    expected = [(0, n) for n in range(13)] + [(1, 0)] + [(2, n) for n in range(13, 31)]
+    assert rows_of(pairs.read(), "impression_msg_id", "click_msg_id") == expected
+    waiting = read_state(job.checkpoint_of("pairs"), joinSide="left")
+    assert rows_of(waiting, "value.impression_msg_id") == [(0,), (1,), (2,), (2,), (2,)]
+
+
+def test_one_stream_is_printed_while_the_other_is_still_stored(job, inbox, capsys):
+    source = inbox("word_messages")
+    source.add(word("12:00", "fern"), "no comma")
+    counts = run_once(replace(job, console=["counts"]), words.keep_tumbling_counts, source)
+    assert "window_start: timestamp" in capsys.readouterr().out
+    assert rows_of(counts.read()) == []
+    assert AppendTable(job.spark, job.path("rejects")).read().count() == 1
+    with pytest.raises(ValueError, match="rejects, counts"):
+        run_once(replace(job, console=["cuonts"]), words.keep_tumbling_counts, source)

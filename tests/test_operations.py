@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import pytest
+
 from tests.support import (
     at,
     click,
@@ -17,18 +19,25 @@ from tests.support import (
     write_recordings,
 )
 from tidemark import queries
-from tidemark.functions.times import HOUR, MILLISECOND
+from tidemark.functions.times import HOUR, MILLISECOND, SECOND
+from tidemark.operators.watermarks import true_time
 from tidemark.plans.ads.pairs import rebuild_pairs
 from tidemark.plans.devices.counts import keep_user_counts, repair_counts
 from tidemark.plans.devices.delivery import remove_retries
+from tidemark.plans.devices.recovery import replay_quarantine, store_events
 from tidemark.plans.sessions.activity import keep_sessions
 from tidemark.plans.topics.audits import offset_audit
+from tidemark.plans.topics.health import judge_daily_batches
+from tidemark.plans.topics.repair import repair_ingest
 from tidemark.plans.topics.subscriptions import copy_messages
-from tidemark.plans.users.enrichment import enrich_as_of_arrival
+from tidemark.plans.users.enrichment import enrich_as_of_arrival, keep_location_counts
+from tidemark.plans.users.profiles import keep_profile_history
 from tidemark.plans.visits.abandonment import keep_abandoned_carts
 from tidemark.sources.live import user_exports
-from tidemark.sources.schemas import TEXT_MESSAGE
+from tidemark.sources.recordings import TOPICS, read_topics
+from tidemark.sources.schemas import RECEIPT, TEXT_MESSAGE
 from tidemark.streaming.progress import ProgressLog
+from tidemark.streaming.tables import UpsertTable
 
 
 def test_a_running_stream_picks_up_a_new_export(spark, job, inbox):
@@ -62,7 +71,7 @@ def test_a_late_line_bridges_stored_sessions_once_despite_crashes(job, inbox):
         source.add_rows(*[("a.txt", at("20:00"), f"7,2025-03-06 {clock}:00") for clock in clocks])
         forget_last_commits(job)
         table = run_once(job, keep_sessions, source)
-    assert rows_of(table.read()) == [
+    assert rows_of(table.read().drop("end_date")) == [
         ("7", at("12:00"), at("12:15"), 3),
         ("7", at("18:00"), at("18:05"), 1),
     ]
@@ -77,6 +86,7 @@ def test_a_second_repair_finds_nothing_and_the_stream_goes_on(spark, job, inbox)
     assert rows_of(repair_counts(counts, history)) == [(at("12:00"), "u1", 0, 1)]
     assert rows_of(repair_counts(counts, history)) == []
 
+    forget_last_commits(job)
     source.add(device("u1", "18:01"))
     counts = run_once(job, keep_user_counts, source)
     assert rows_of(counts.read()) == [(at("12:00"), "u1", 1), (at("18:00"), "u1", 2)]
@@ -87,9 +97,10 @@ def test_a_delay_bounds_what_the_removal_of_retries_remembers(job, inbox):
     for clocks in (["12:00", "18:00"], ["12:00", "18:00", "18:01"]):
         source.add(*[device("u1", clock) for clock in clocks])
         events = run_once(job, remove_retries, source, delay=HOUR)
-    assert rows_of(events.read(), "msg_id") == [(0,), (1,), (4,)]
+    kept = [(0, at("12:00")), (1, at("18:00")), (4, at("18:01"))]
+    assert rows_of(events.read(), "msg_id", "event_time") == kept
     state = job.state_of("events", "key struct<event_time: timestamp>")
-    assert rows_of(state, "key.event_time") == [(at("18:00"),), (at("18:01"),)]
+    assert rows_of(state.select(true_time("key.event_time"))) == [(at("18:00"),), (at("18:01"),)]
 
 
 def test_a_backfill_of_one_day_takes_clicks_from_after_midnight(spark, tmp_path):
@@ -115,27 +126,115 @@ def test_a_batch_that_outlasts_its_trigger_is_flagged(job, inbox):
     assert rows_of(log.table.read(), "batch_no", "is_behind") == [(0, False), (1, True), (2, False)]
 
 
-def test_the_monitor_reports_input_backlog_and_state(spark, tmp_path):
-    lines = messages_on([0, 0, 1], [word("12:00", name) for name in ("fern", "moss", "fern")])
-    report = queries.stream_progress_monitor(spark, write_recordings(tmp_path, word_messages=lines))
-    columns = "batch_no", "input_rows", "backlog_rows", "state_rows", "trigger_ms"
-    counting = report.where("stream_name = 'counts'")
-    assert rows_of(counting, *columns) == [(0, 2, 1, 2, 5000), (1, 1, 0, 2, 5000)]
+def test_the_monitor_reports_every_batch_however_few_spark_remembers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    lines = [word("12:00", name) for name in ("fern", "moss", "fern", "reed", "fern")]
+    data_dir = write_recordings(tmp_path, word_messages=messages_on([0, 0, 1, 2, 3], lines))
+    counting = queries.stream_progress_monitor(session, data_dir).where("stream_name = 'counts'")
+    columns = "batch_day", "input_rows", "backlog_rows", "state_rows", "trigger_ms"
+    assert [row[1:] for row in rows_of(counting, *columns)] == [
+        (2, 0, 2, 5000),
+        (1, 0, 2, 5000),
+        (1, 0, 3, 5000),
+        (1, 0, 3, 5000),
+    ]
+
+
+def test_a_replayed_stream_is_behind_only_if_messages_came_faster_than_it_works(spark):
+    times = [at("00:00", day) + n * SECOND for day in (0, 1) for n in range(100)]
+    arrivals = frame(spark, [(time,) for time in times], "arrived_at timestamp")
+    durations = [(at("00:00").date(), ms) for ms in (20_000, 100_000, 100_001)]
+    batches = frame(spark, durations, "batch_day date, duration_ms bigint")
+    judged = judge_daily_batches(batches, arrivals, 5 * SECOND)
+    assert rows_of(judged, "duration_ms", "backlog_rows", "is_behind") == [
+        (20_000, 20, False),
+        (100_000, 100, False),
+        (100_001, 100, True),
+    ]
 
 
-def test_the_relay_publishes_only_what_arrives_after_it_subscribes(spark, tmp_path):
+def test_the_relay_publishes_everything_unless_it_subscribes_later(spark, tmp_path):
     data_dir = write_recordings(
         tmp_path,
         hero_messages=messages_on([0, 1], [b'{"Id": "h1", "DeptName": "DC"}'] * 2),
         device_messages=messages_on([2, 0], [device("u1", "12:00")] * 2),
     )
-    published = queries.broker_topic_relay(spark, data_dir)
+    assert queries.broker_topic_relay(spark, data_dir).count() == 4
+    published = queries.broker_topic_relay(spark, data_dir, subscribe_at=at("00:00", day=1))
     assert rows_of(published, "topic", "msg_id", "out_key") == [
         ("DC_heroes", 1, "h1"),
         ("iPhone_devices", 0, "u1"),
     ]
 
 
+@pytest.mark.parametrize("audit", [queries.topic_offset_audit, queries.topic_key_skew])
+def test_the_audits_cover_all_five_topics(spark, tmp_path, audit):
+    data_dir = write_recordings(tmp_path, **dict.fromkeys(TOPICS, messages([None])))
+    topics = rows_of(audit(spark, data_dir), "topic")
+    assert len(topics) == 5
+    assert ("hero_messages",) in topics
+
+
+def test_a_user_who_moves_between_batches_counts_once(spark, job, inbox):
+    users, source = inbox("user_details"), inbox("device_messages")
+    load_users = partial(user_exports, spark, str(users.folder))
+    for day, location in [(-2, "North"), (-1, "South")]:
+        users.add_rows(("u1", None, location, at("00:00", day)))
+        source.add(device("u1", "12:00"))
+        counts = run_once(job, keep_location_counts, source, load_users=load_users)
+    assert rows_of(counts.read()) == [(at("12:00"), "South", 2, 1)]
+
+
+def test_exports_that_land_late_or_twice_give_the_same_history(job, inbox):
+    users = inbox("user_details")
+    for export in ([(0, "North"), (2, "North"), (3, "North")], [(0, "North"), (1, None)]):
+        users.add_rows(*[("u1", None, location, at("00:00", day)) for day, location in export])
+        history = run_once(job, keep_profile_history, users)
+    assert rows_of(history.read(), "version_no", "user_location", "valid_from", "valid_to") == [
+        (1, "North", at("00:00", 0), at("00:00", 1)),
+        (2, None, at("00:00", 1), at("00:00", 2)),
+        (3, "North", at("00:00", 2), None),
+    ]
+
+
+def test_an_interrupted_replay_of_the_quarantine_repeats_nothing(spark, job, inbox, monkeypatch):
+    source = inbox("device_messages")
+    payloads = device("u1", "12:00"), device(None, "12:00"), "{}", "{}"
+    keyed = zip(["u1", "u2", "u3", None], payloads)
+    source.add_rows(*[(n, 0, n, at("13:00"), *message) for n, message in enumerate(keyed)])
+    output = run_once(job, store_events, source)
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "amend", lambda _table, _rows: None)
+        replay_quarantine(spark, output)
+    for _again in range(2):
+        assert rows_of(replay_quarantine(spark, output)) == [
+            (1, "id_filled", "u2", at("12:00"), "home"),
+            (2, "both_filled", "u3", at("13:00"), None),
+            (3, "quarantined", None, None, None),
+        ]
+
+
+def test_a_repaired_ingest_has_one_sound_receipt_per_message(spark, tmp_path):
+    data_dir = write_recordings(tmp_path, word_messages=messages(["fine", "lost", "é", None]))
+    stored = [(0, 4), (2, 1), (3, 0), (3, None), (3, None), (-9, 7)]
+    rows = [(n, "word_messages", 0, row[0], at("12:00"), row[1]) for n, row in enumerate(stored)]
+    topics = read_topics(spark, data_dir)
+    findings = repair_ingest(topics, frame(spark, rows, RECEIPT), f"{tmp_path}/first")
+    assert rows_of(findings, "offset_no", "finding", "n_receipts", "kept_receipt_id") == [
+        (1, "lost", 0, None),
+        (2, "damaged", 1, None),
+        (3, "surplus", 3, 3),
+    ]
+    redelivery = spark.read.parquet(f"{tmp_path}/first/redelivery")
+    assert rows_of(redelivery, "payload") == [(b"lost",), ("é".encode(),)]
+    repaired = spark.read.parquet(f"{tmp_path}/first/receipts")
+    sizes = [(-9, 7), (0, 4), (1, 4), (2, 2), (3, None)]
+    assert rows_of(repaired, "offset_no", "payload_bytes") == sizes
+    assert repaired.select("receipt_id").distinct().count() == 5
+    assert repair_ingest(topics, repaired, f"{tmp_path}/second").isEmpty()
+
+
 def test_the_offset_audit_finds_holes_and_repeats(spark):
     rows = [("t", 0, offset) for offset in (0, 1, 1, 1, 32_768, 32_769)]
     audit = offset_audit(frame(spark, rows, "topic string, partition_no int, offset_no bigint"))

@@ -13,7 +13,6 @@ from tidemark.functions.times import MINUTE, SECOND, period_start
 from tidemark.operators import graphs, lookups, ordering
 from tidemark.operators.debounce import debounce
 from tidemark.operators.interval_join import (
-    NO_SPREAD,
     Side,
     Spread,
     interval_join,
@@ -22,6 +21,7 @@ from tidemark.operators.interval_join import (
 )
 from tidemark.operators.sessions import sessions
 from tidemark.operators.transitions import count_transitions
+from tidemark.workspace import materialize
 
 EVENT = "key string, time timestamp, id bigint"
 OTHER_EVENT = "key string, other_time timestamp, other_id bigint"
@@ -41,23 +41,23 @@ def test_sessions_equal_sparks_session_windows(spark):
     assert rows_of(sessions(events, ["key"], "time", MINUTE)) == expected
 
 
-@pytest.mark.parametrize("spread", [NO_SPREAD, Spread(["hot"], ["hot", "a"], lanes=3)])
+@pytest.mark.parametrize("spread", [None, Spread(["hot"], ["hot", "a"], lanes=3)])
 def test_outer_interval_join(spark, spread):
-    left, right = _events(2), _events(3)
+    left, right = _events(2) + 2 * _events(2)[::3], _events(3)
     joined = interval_join(
         Side(frame(spark, left, EVENT), "time"),
         Side(frame(spark, right, OTHER_EVENT), "other_time"),
         "key",
         MINUTE,
         "left_outer",
-        spread,
+        spread and spread.as_table(spark, "key"),
     )
 
     def partners(key, time):
         return [n for other, at, n in right if other == key and time <= at <= time + MINUTE]
 
     expected = [(n, other) for key, time, n in left for other in partners(key, time) or [None]]
-    settled = settle_unmatched(joined, "key", "other_id", spread)
+    settled = settle_unmatched(joined, "other_id")
     assert rows_of(settled, "id", "other_id") == in_order(expected)
 
 
@@ -67,12 +67,34 @@ def test_a_stream_cannot_be_joined_without_a_delay(inbox):
         interval_join(side, side, "msg_key", MINUTE)
 
 
-def test_only_a_key_that_crowds_one_period_needs_lanes(spark):
-    burst = [("burst", START, n) for n in range(95)]
-    steady = [("steady", START + n * MINUTE, n) for n in range(200)]
-    rows = frame(spark, burst + steady, EVENT)
-    assert lanes_needed(rows, lambda raw: raw, "key", "time", MINUTE, task_rows=20) == {"burst": 5}
-    assert lanes_needed(rows, lambda raw: raw, "key", "time", MINUTE) == {}
+def _burst(spark, **sizes: tuple[int, int]) -> list[Side]:
+    """Two sides with the given numbers of rows of each key, all at one instant."""
+    keys = frame(spark, [(key, *size) for key, size in sizes.items()], "key string, a int, b int")
+    return [
+        Side(keys.select("key", F.lit(START).alias(time), F.explode(ids).alias(f"{time}_id")), time)
+        for time, ids in (("left", F.sequence(F.lit(1), "a")), ("right", F.sequence(F.lit(1), "b")))
+    ]
+
+
+def test_lanes_follow_the_pairs_of_one_period_and_not_the_size_of_the_input(spark):
+    left, right = _burst(spark, both=(95_000, 95_000), clicked=(1, 600_000), fits=(5000, 5000))
+    hourly = spark.range(300_000).selectExpr("'steady'", "timestamp_seconds(3600 * id)", "id")
+    left, right = (side._replace(rows=side.rows.union(hourly)) for side in (left, right))
+    lanes = lanes_needed(left, right, "key", MINUTE)
+    assert rows_of(lanes, "key", "lanes.*") == [("both", 19, 19), ("clicked", 1, 3)]
+
+
+def test_no_partition_gets_much_more_than_a_tasks_pairs(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    sides = _burst(session, hot=(1000, 1000))
+    lanes = materialize(lanes_needed(*sides, "key", MINUTE, task_pairs=40_000))
+    joined = interval_join(*sides, "key", MINUTE, lanes=F.broadcast(lanes))
+    sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 4 * 40_000
 
 
 def _latest_ids(left, right, within: timedelta = timedelta(days=9)) -> list[tuple]:

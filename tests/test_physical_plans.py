@@ -1,15 +1,20 @@
 """Properties of the plans on which large runs depend."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import at, frame, plan_of, rows_of
 from tidemark import queries
 from tidemark.operators.skew import forget_partitioning, join_summary
+from tidemark.plans.sessions.activity import may_touch
 from tidemark.plans.users.enrichment import enrich_all_messages
 from tidemark.sources.recordings import read_recording, stream_recording
 from tidemark.sources.records import device_events
 from tidemark.streaming.job import Job
+from tidemark.streaming.tables import UpsertTable
 
 
 @pytest.fixture
@@ -62,3 +67,38 @@ def test_enrichment_splits_a_busy_user_if_the_list_is_too_large_to_broadcast(
     with job.started(availableNow=True) as streams:
         streams["enriched"].awaitTermination()
         assert "skew=true" in plan_of(streams["enriched"])
+
+
+def test_merging_sessions_reads_only_those_near_the_new_ones(spark, tmp_path):
+    def spans(*days: int):
+        rows = [("7", at("12:00", day), at("12:05", day), at("12:05", day).date()) for day in days]
+        columns = "event_id string, session_start timestamp, session_end timestamp, end_date date"
+        return frame(spark, rows, columns)
+
+    layout = {"keys": ["event_id", "session_start"], "partition_by": ["end_date"]}
+    table = UpsertTable(spark, tmp_path, spans().schema, **layout)
+    table.write(spans(0, 1, 2, 3), 0)
+    near = table.read(where=may_touch(spans(1, 3)))
+    assert rows_of(near) == rows_of(spans(1, 3))
+    assert re.search(r"PartitionFilters: \[[^]]*end_date#\d+ >= 2025-03-0", plan_of(near))
+    assert "GreaterThanOrEqual(session_end" in plan_of(near)
+
+
+def test_attribution_parses_the_impressions_once_and_the_stored_clicks_not_again(spark, data_root):
+    credits = queries.ad_click_last_touch(spark, f"{data_root}/sf0.001")
+    assert plan_of(credits).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "sources"), [(queries.session_counts, 1), (queries.delimited_line_quarantine, 2)]
+)
+def test_lines_are_parsed_once_for_all_their_tables(spark, data_root, monkeypatch, query, sources):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    query(spark, f"{data_root}/sf0.001")
+    assert len(plans) > sources == "".join(plans).count("split(")

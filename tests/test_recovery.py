@@ -2,7 +2,7 @@
 
 The job is stopped after each delivery and loses its last commit, so each restart repeats a
 micro-batch whose output has already been written. Where batch boundaries must not matter, the
-deliveries also come out of order. Tables merge their folders early, as they would in a long run.
+deliveries also come out of order. Tables are compacted between the runs.
 """
 
 import inspect
@@ -15,8 +15,8 @@ from tests.catalogue import assert_matches_statement, side_by_side
 from tests.support import at, forget_last_commits
 from tidemark import queries
 from tidemark.plans.devices.delivery import remove_retries
-from tidemark.streaming import tables
 from tidemark.streaming.replay import Deliveries
+from tidemark.streaming.tables import BatchTable
 
 IN_ANY_BATCHES = [
     "campaign_hourly_click_rate",
@@ -24,6 +24,7 @@ IN_ANY_BATCHES = [
     "click_log_stream_ingest",
     "device_event_archive",
     "device_message_quarantine",
+    "device_quarantine_replay",
     "device_refreshed_enrichment",
     "device_retry_dedup",
     "device_user_inner_join",
@@ -36,7 +37,9 @@ IN_ANY_BATCHES = [
     "tick_fanout",
     "topic_ingest_group",
     "user_latest_activity",
+    "user_profile_history",
     "user_profile_upsert",
+    "web_app_daily_activity",
     "word_sliding_counts",
     "word_top_per_window",
     "word_tumbling_counts",
@@ -45,7 +48,9 @@ IN_DAILY_BATCHES = [
     "ad_click_interval_join",
     "device_closed_sessions",
     "device_counts_and_iphone_route",
+    "device_event_resequencing",
     "device_late_correction",
+    "hero_department_headcount",
     "impression_outcomes",
     "word_closed_windows",
     "word_count_snapshots",
@@ -65,6 +70,8 @@ def _play_with_crashes(deliveries: Deliveries, plan, order=None):
         forget_last_commits(job)
         result = plan(job, *deliveries.streams)
         job.catch_up()
+        if order and isinstance(result, BatchTable):
+            result.compact()
     return result
 
 
@@ -80,7 +87,6 @@ def _replay_with_crashes(spark, data_dir, plan, *recordings, **_options):
 def comparisons(request, spark, tmp_path_factory):
     data_dir = write_awkward_recordings(tmp_path_factory.mktemp("awkward"), seed=1)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "_MERGE_EVERY", 2)
         patch.setattr(Deliveries, "play", _play_with_crashes)
         for module in {inspect.getmodule(getattr(queries, name)) for name in IN_ANY_BATCHES}:
             patch.setattr(module, "replay", _replay_with_crashes, raising=False)

@@ -1,7 +1,9 @@
-"""Output tables under repeated, unfinished and merged batches."""
+"""Output tables under repeated, unfinished and compacted batches."""
 
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from tests.support import frame, rows_of
 from tidemark.streaming import tables
 from tidemark.streaming.tables import BatchTable, DayTable, SnapshotTable, UpsertTable
@@ -15,7 +17,7 @@ def _write(table: BatchTable, batch_id: int, *rows: tuple, schema: str = COUNT)
 
 
 def test_upserts_keep_the_last_row_per_key_and_every_past_state(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, COUNT, keys=["key"], keep_history=True)
+    table = UpsertTable(spark, tmp_path, COUNT, keys=["key"])
     assert rows_of(table.read()) == []
     _write(table, 0, ("a", 1), (None, 1))
     _write(table, 1, (None, 2), ("b", 1))
@@ -32,39 +34,49 @@ def test_the_last_finished_attempt_at_a_batch_counts(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_merged_batches_keep_updates_and_deletes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+def test_compaction_keeps_updates_and_deletes_and_lets_the_last_batch_repeat(spark, tmp_path):
     schema = f"{COUNT}, is_deleted boolean"
     table = UpsertTable(spark, tmp_path, schema, keys=["key"])
     expected = {}
     for batch_id, change in enumerate(["+a", "+b", "-a", "+c", "-b", "+a", "+c"]):
         sign, key = change
-        for _attempt in range(1 + batch_id % 2):
-            _write(table, batch_id, (key, batch_id, sign == "-"), schema=schema)
+        if batch_id % 2:
+            _write(table, batch_id, ("first attempt", 0, False), schema=schema)
+            assert table.compact() == []
+        _write(table, batch_id, (key, batch_id, sign == "-"), schema=schema)
         expected[key] = batch_id
         if sign == "-":
             del expected[key]
         assert rows_of(table.read()) == sorted(expected.items())
+    assert table.folder.find("batch_id=[0-4]/*/*") == ["batch_id=4/since=0/attempt=1"]
 
 
-def test_only_small_batches_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+def test_compaction_of_another_runs_table_lists_what_it_supersedes(spark, tmp_path):
     table = BatchTable(spark, tmp_path, COUNT, partition_by=["key"])
-    for batch_id in range(4):
-        if batch_id == 2:
-            monkeypatch.setattr(tables, "_MERGE_BYTES_PER_CORE", 1)
+    for batch_id in range(3):
         _write(table, batch_id, ("007", batch_id))
-    assert table.folder.find("batch_id=[13]/*") == ["batch_id=1/since=0", "batch_id=3/since=3"]
-    assert rows_of(table.read()) == [("007", n) for n in range(4)]
-
-
-def test_an_amendment_leaves_the_next_batch_id_to_the_stream(spark, tmp_path):
+    expected = [("007", n) for n in range(3)]
+    for attempt in (1, 2):
+        superseded = BatchTable(spark, tmp_path).compact()
+        names = [path.removeprefix(f"{table.folder.path}/") for path in superseded]
+        assert names == ["batch_id=0", "batch_id=1/since=1/attempt=0"]
+        assert rows_of(table.history(), "batch_id") == [(1,), (1,), (2,)]
+        assert rows_of(table.read()) == expected
+        # Without its marker the compaction is one that was interrupted.
+        (tmp_path / f"batch_id=1/since=0/attempt={attempt}/_SUCCESS").unlink()
+        assert rows_of(table.read()) == expected
+
+
+def test_an_amendment_outlasts_a_repeated_batch_and_yields_to_the_next(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, COUNT, keys=["key"])
     _write(table, 0, ("a", 1), ("b", 1))
-    table.amend(frame(spark, [("a", 5)], COUNT))
+    table.amend(frame(spark, [("a", 5), ("b", 5)], COUNT))
+    _write(table, 0, ("a", 1), ("b", 1), ("c", 1))
     assert table.next_batch_id() == 1
     _write(table, 1, ("b", 2))
-    assert rows_of(table.read()) == [("a", 5), ("b", 2)]
+    assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1)]
+    table.compact()
+    assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1)]
 
 
 def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
@@ -85,6 +97,8 @@ def test_rebuilding_days_leaves_the_others(spark, tmp_path):
     for _again in range(2):
         table.rebuild(frame(spark, [(10, first), (20, second)], schema), [second, third])
         assert rows_of(table.read()) == [(1, first), (20, second)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, first), (20, second)]
+    assert sorted(pq.read_table(tmp_path)["n"].to_pylist()) == [1, 20]
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark, tmp_path):

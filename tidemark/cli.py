@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from tidemark import queries
 from tidemark.commands import COMMANDS, Command
 from tidemark.functions.times import parse_duration
+from tidemark.plans.previews import preview
 from tidemark.session import build_session
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import skip_backlog
 from tidemark.streaming.progress import ProgressLog
+from tidemark.streaming.tables import BatchTable, UpsertTable
 from tidemark.workspace import write_table
 
 
@@ -36,6 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     summary = "Run a query over a folder of recordings."
     _add_query_arguments(commands.add_parser("query", help=summary, parents=[session]))
+    summary = "Rewrite a streamed table's older batches as one folder, and list what it supersedes."
+    _add_compact_arguments(commands.add_parser("compact", help=summary, parents=[session]))
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.function)
         job_parser = commands.add_parser(
@@ -46,13 +50,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_query_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("name", choices=queries.__all__, metavar="NAME", help="one of %(choices)s")
+    parser.add_argument("name", choices=queries.BY_NAME, metavar="NAME", help="one of %(choices)s")
     parser.add_argument("--data", required=True, help="the folder that holds the recordings")
     parser.add_argument("--output", help="write the result here instead of showing its first rows")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     parser.set_defaults(run=_run_query)
 
 
+def _add_compact_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="the table's folder, such as OUTPUT/counts")
+    parser.add_argument("--keys", nargs="+", help="keep only the last row for each of these keys")
+    parser.add_argument("--before", type=int, help="keep the history from this batch on")
+    parser.set_defaults(run=_run_compaction)
+
+
 def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     for name, source in command.inputs.items():
         parser.add_argument(f"--{name}", required=True, help=source.help)
@@ -63,39 +74,57 @@ def _add_job_arguments(parser: argparse.ArgumentParser, command: Command) -> Non
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.set_defaults(run=partial(_run_job, command))
     if command.trigger is None:
+        parser.add_argument("--show", type=int, metavar="N", help="also print the first N rows")
         return
     parser.add_argument("--checkpoint", required=True, help="keep the same folder across restarts")
     parser.add_argument("--trigger", default=command.trigger, help="default: %(default)s")
     parser.add_argument("--broker", help="publish to Kafka at host:port instead of to tables")
     parser.add_argument("--stop-after", type=parse_duration, help="such as '8 hours'")
+    parser.add_argument(
+        "--console",
+        nargs="*",
+        metavar="STREAM",
+        help="print the schema and rows of these streams, or of all, instead of storing them",
+    )
     for flag, purpose in {
         "--once": "process what is there and stop",
         "--from-latest": "on the first start, skip the files that source folders already hold",
-        "--console": "print rows instead of storing them",
         "--progress": "record every micro-batch in the table `progress`",
     }.items():
         parser.add_argument(flag, action="store_true", help=purpose)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = getattr(queries, arguments.name)(spark, arguments.data)
+    result = queries.BY_NAME[arguments.name](spark, arguments.data)
     if arguments.output:
         write_table(result, arguments.output)
     else:
-        result.printSchema()
-        result.show(arguments.rows, truncate=False)
+        preview(result, arguments.rows)
+
+
+def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    kind = partial(UpsertTable, keys=arguments.keys) if arguments.keys else BatchTable
+    for path in kind(spark, arguments.table).compact(arguments.before):
+        print(path)
 
 
 def _run_job(command: Command, spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = vars(arguments)
     inputs = [source.open(spark, given[name]) for name, source in command.inputs.items()]
-    options = {name: given[name] for name, _, _ in command.options if given[name] is not None}
+    options = {
+        name: spark.read.parquet(given[name]) if is_table else given[name]
+        for name, _, _, is_table in command.options
+        if given[name] is not None
+    }
     function = partial(command.function, **options)
     if command.trigger is None:
-        function(*inputs, arguments.output)
+        result = function(*(inputs or [spark]), arguments.output)
+        if arguments.show is not None:
+            preview(result, arguments.show)
         return
 
-    job = Job(spark, arguments.output, arguments.checkpoint, arguments.broker, arguments.console)
+    console = arguments.console or arguments.console is not None
+    job = Job(spark, arguments.output, arguments.checkpoint, arguments.broker, console)
     if arguments.from_latest:
         skip_backlog(job, function, *inputs)
     if arguments.progress:

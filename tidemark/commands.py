@@ -12,20 +12,22 @@ from tidemark.operators.interval_join import Spread
 from tidemark.plans.ads import attribution, audiences, pairs
 from tidemark.plans.clicklog import jobs as clicklog
 from tidemark.plans.devices import counts as device_counts
-from tidemark.plans.devices import delivery
+from tidemark.plans.devices import delivery, recovery
+from tidemark.plans.heroes import headcount
 from tidemark.plans.heroes import jobs as heroes
 from tidemark.plans.models import propensity, recommendations
 from tidemark.plans.sessions import activity
 from tidemark.plans.sessions import devices as device_sessions
 from tidemark.plans.text import jobs as text
 from tidemark.plans.ticks import jobs as ticks
-from tidemark.plans.topics import ingest, subscriptions
+from tidemark.plans.topics import ingest, repair, subscriptions
 from tidemark.plans.users import activity as user_activity
 from tidemark.plans.users import enrichment, profiles
 from tidemark.plans.visits import abandonment, summaries
 from tidemark.plans.words import counts as word_counts
 from tidemark.plans.words import lateness, trends
 from tidemark.sources import live, schemas
+from tidemark.sources.recordings import read_topics
 from tidemark.streaming.job import AS_FAST_AS_POSSIBLE
 
 
@@ -37,15 +39,19 @@ class Input(NamedTuple):
 
 
 class Option(NamedTuple):
-    """A keyword argument of the job that may be given as text."""
+    """A keyword argument of the job that may be given as text, or as the path of a table."""
 
     name: str
     parse: Callable[[str], object]
     help: str
+    is_table: bool = False
 
 
 class Command(NamedTuple):
-    """A job and its inputs in the order of its arguments. Only streaming jobs have a trigger."""
+    """A job and its inputs in the order of its arguments. Only streaming jobs have a trigger.
+
+    A job without inputs works on an existing output, and is given the session in their place.
+    """
 
     function: Callable
     inputs: Mapping[str, Input]
@@ -74,8 +80,16 @@ NEW_USERS = Input(
 USERS = NEW_USERS._replace(open=lambda spark, folder: partial(live.user_exports, spark, folder))
 MESSAGES = Input(_stored_messages, "a Parquet table of messages")
 MODEL = Input(lambda spark, path: spark.read.parquet(path), "the table of a saved model")
+TOPIC_TABLES = Input(read_topics, "a folder with a Parquet table of messages for each topic")
+RECEIPTS = Input(
+    lambda spark, path: schemas.conform(spark.read.parquet(path), schemas.RECEIPT),
+    "a Parquet table of an ingest's receipts",
+)
+JOIN_OUTPUT = Input(pairs.stored_pairs, "the output folder of ad_click_interval_join")
+COUNT_STATE = Input(word_counts.stored_state, "the checkpoint folder of a watermarked count")
 
 SPREAD = Option("spread", Spread.parse, "busy ads to split, as lanes=16&left=AD&right=AD&right=AD")
+LANES = Option("lanes", str, "the table that ad_join_lanes wrote", is_table=True)
 DAYS = Option("days", _days, "the dates to replace, comma-separated (default: all)")
 WINDOW = Option("window", parse_duration, "the length of a window, such as '10 minutes'")
 SLIDE = Option("slide", parse_duration, "the time from the start of one window to the next")
@@ -98,6 +112,9 @@ COMMANDS = {
     "click_log_file_audit": Command(clicklog.write_file_audit, {"source": FILES}),
     "hero_department_routing": Command(heroes.route_heroes, {"source": BINARY_TOPIC}, "3 seconds"),
     "hero_current_roster": Command(heroes.keep_roster, {"source": BINARY_TOPIC}, "3 seconds"),
+    "hero_department_headcount": Command(
+        headcount.keep_headcounts, {"source": BINARY_TOPIC}, "1 minute"
+    ),
     "tick_derived_columns": Command(ticks.append_multiples, {"source": TICKS}, "5 seconds"),
     "tick_fanout": Command(ticks.fan_out_multiples, {"source": TICKS}, "3 seconds"),
     "word_tumbling_counts": Command(
@@ -116,11 +133,13 @@ COMMANDS = {
         word_counts.append_closed_windows, _ONE_TOPIC, "5 seconds", (WINDOW, DELAY)
     ),
     "word_hourly_rollup": Command(word_counts.append_closed_hours, _ONE_TOPIC, "5 seconds"),
+    "word_state_inventory": Command(word_counts.write_state_inventory, {"state": COUNT_STATE}),
     "word_late_records": Command(lateness.keep_late_records, _ONE_TOPIC, "5 seconds"),
     "word_watermark_progress": Command(lateness.keep_watermark_metrics, _ONE_TOPIC, "5 seconds"),
     "word_top_per_window": Command(trends.keep_leaderboard, _ONE_TOPIC, "5 seconds"),
     "running_word_count": Command(text.keep_running_count, {"source": TEXT}, AS_FAST_AS_POSSIBLE),
     "word_count_snapshots": Command(text.keep_snapshots, {"source": TEXT}, "1 hour"),
+    "word_count_changelog": Command(text.keep_count_changes, {"source": TEXT}, "5 seconds"),
     "frequent_words_estimate": Command(text.keep_frequent_words, {"source": TEXT}, "5 seconds"),
     "device_counts_and_iphone_route": Command(
         device_counts.count_and_route, _ONE_TOPIC, "3 seconds", (WINDOW, DELAY)
@@ -131,6 +150,11 @@ COMMANDS = {
     ),
     "active_users_estimate": Command(device_counts.keep_active_users, _ONE_TOPIC, "3 seconds"),
     "device_message_quarantine": Command(delivery.quarantine_messages, _ONE_TOPIC, "3 seconds"),
+    "device_event_store": Command(recovery.store_events, _ONE_TOPIC, "1 minute"),
+    "device_quarantine_replay": Command(recovery.replay_quarantine, {}),
+    "device_event_resequencing": Command(
+        recovery.resequence_events, _ONE_TOPIC, "1 minute", (DELAY,)
+    ),
     "device_event_archive": Command(delivery.archive_events, _ONE_TOPIC, "1 minute"),
     "device_retry_dedup": Command(delivery.remove_retries, _ONE_TOPIC, "3 seconds", (DELAY,)),
     "device_type_fanout_retry": Command(delivery.route_by_type, _ONE_TOPIC, "3 seconds"),
@@ -141,6 +165,12 @@ COMMANDS = {
     ),
     "location_window_counts": Command(enrichment.keep_location_counts, _WITH_USERS, "5 minutes"),
     "user_profile_upsert": Command(profiles.keep_profiles, {"source": NEW_USERS}, "1 minute"),
+    "user_profile_history": Command(
+        profiles.keep_profile_history, {"source": NEW_USERS}, "1 minute"
+    ),
+    "web_app_daily_activity": Command(
+        user_activity.keep_daily_activity, {"web": NEW_FILES, "devices": TOPIC}, "1 minute"
+    ),
     "user_latest_activity": Command(user_activity.keep_latest_activity, _ONE_TOPIC, "3 seconds"),
     "session_counts": Command(activity.write_sessions, {"source": FILES}, options=(GAP,)),
     "session_incremental_merge": Command(
@@ -152,9 +182,13 @@ COMMANDS = {
     "visit_summaries": Command(summaries.write_visits, {"source": MESSAGES}),
     "cart_abandonment_alerts": Command(abandonment.keep_abandoned_carts, _ONE_TOPIC, "1 minute"),
     "ad_click_interval_join": Command(
-        pairs.append_pairs, _AD_TOPICS, "3 seconds", (SPREAD, WITHIN)
+        pairs.append_pairs, _AD_TOPICS, "3 seconds", (SPREAD, LANES, WITHIN)
+    ),
+    "impression_outcomes": Command(pairs.append_outcomes, _AD_TOPICS, "3 seconds", (SPREAD, LANES)),
+    "ad_join_lanes": Command(pairs.write_lanes, _AD_MESSAGES),
+    "ad_join_reconciliation": Command(
+        pairs.write_reconciliation, {**_AD_MESSAGES, "joined": JOIN_OUTPUT}
     ),
-    "impression_outcomes": Command(pairs.append_outcomes, _AD_TOPICS, "3 seconds", (SPREAD,)),
     "ad_join_backfill": Command(pairs.rebuild_pairs, _AD_MESSAGES, options=(DAYS,)),
     "campaign_hourly_click_rate": Command(attribution.keep_click_rates, _AD_TOPICS, "5 minutes"),
     "store_daily_audiences": Command(
@@ -166,6 +200,9 @@ COMMANDS = {
     "delimited_line_quarantine": Command(
         ingest.sort_delimited_lines, {"words": MESSAGES, "activity": FILES}
     ),
+    "topic_ingest_repair": Command(
+        repair.repair_ingest, {"topics": TOPIC_TABLES, "receipts": RECEIPTS}
+    ),
     "latest_offset_resume": Command(subscriptions.copy_messages, _ONE_TOPIC, "5 seconds"),
     "broker_topic_relay": Command(
         subscriptions.relay_topics, {"heroes": BINARY_TOPIC, "devices": TOPIC}, "3 seconds"

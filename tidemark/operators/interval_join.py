@@ -1,36 +1,49 @@
-"""Pairing events of two batches or two streams that share a key and lie close in time."""
+"""Pairing events of two batches or two streams that share a key and lie close in time.
 
-from collections.abc import Callable, Sequence
+A join on the key alone compares all rows of a key in one task. Here a *period* of time is part of
+the key, and a right row looks in the two periods that can hold its partners. Where even one period
+of a key is too much for a task, it becomes a grid: each side's rows are dealt over that side's
+*lanes* and copied to every lane of the other, so that any two rows meet exactly once.
+
+A *lane table* has a row for each such key, with its `lanes` (`left` and `right`), and may have a
+map `exceptions` from periods to other lanes. It only places rows and never changes a pair.
+"""
+
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import parse_qs
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import interval, micros, period_start
+from tidemark.functions.times import micros, period_start
+from tidemark.operators.skew import join_summary
+from tidemark.operators.watermarks import true_time, with_watermark
 
-# One period of a key is too much for a task beyond this many rows and this share of its input.
-_TASK_ROWS, _TASK_SHARE = 100_000, 0.001
+PERIOD = "_period"
 
-# Busy keys are found in a sample in which a task's worth of rows leaves about this many.
-_SAMPLED_PER_TASK = 200
+# What a task may compare, and hold of either side. These do not grow with the input.
+TASK_PAIRS, TASK_ROWS = 25_000_000, 250_000
+
+_RIGHT_LANE, _RIGHT_LANES = "_right_lane", "_right_lanes"
 
 
 class Side(NamedTuple):
-    """One input of the join. A stream needs a watermark `delay`, which bounds its state."""
+    """One input of the join. A stream needs a watermark `delay`, which bounds its state.
+
+    `reminders` are times, in a column of the same name, that move the watermark but join nothing.
+    """
 
     rows: DataFrame
     time: str
     delay: timedelta | None = None
+    reminders: DataFrame | None = None
 
 
 class Spread(NamedTuple):
-    """Keys so busy on one side that a single period of them is too much for a task.
-
-    That side's rows are dealt out over `lanes`, and the other side's are copied to every lane. A
-    stream must keep its spread for as long as it keeps its checkpoint.
-    """
+    """A lane table written by hand: the keys whose left or right rows are dealt over `lanes`."""
 
     busy_left: Sequence[str] = ()
     busy_right: Sequence[str] = ()
@@ -40,40 +53,68 @@ class Spread(NamedTuple):
     def parse(cls, text: str) -> "Spread":
         """Read the form `lanes=16&left=a&right=b&right=c`."""
         parts = parse_qs(text, strict_parsing=True)
-        if "lanes" not in parts or set(parts) - {"lanes", "left", "right"}:
+        if int(parts.get("lanes", [0])[0]) < 1 or set(parts) - {"lanes", "left", "right"}:
             raise ValueError(f"expected lanes=N and any number of left=KEY and right=KEY: {text}")
         return cls(parts.get("left", ()), parts.get("right", ()), int(parts["lanes"][0]))
 
-
-NO_SPREAD = Spread()
+    def as_table(self, spark: SparkSession, key: str) -> DataFrame:
+        keys = F.lit(sorted({*self.busy_left, *self.busy_right})).cast("array<string>")
+        left, right = (
+            F.when(F.col(key).isin(list(busy)), self.lanes).otherwise(1)
+            for busy in (self.busy_left, self.busy_right)
+        )
+        listed = spark.range(1, numPartitions=1).select(F.explode(keys).alias(key))
+        return listed.withColumn("lanes", _lanes(left, right))
 
 
 def lanes_needed(
-    raw: DataFrame,
-    decode: Callable[[DataFrame], DataFrame],
+    left: Side,
+    right: Side,
     key: str,
-    time: str,
     within: timedelta,
-    task_rows: int = _TASK_ROWS,
-) -> dict[str, int]:
-    """The keys of one side that are too busy in some period, with the lanes that each would fill.
+    sampled: float = 1.0,
+    task_pairs: int = TASK_PAIRS,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """The lane table under which no cell of a grid exceeds a task's pairs or rows.
 
-    Only a sample of `raw` is decoded. It decides where rows are joined, never which pairs result.
-    A busy key holds over a thousandth of the rows, so there are a thousand at most.
+    The sides may be samples of the share `sampled`. A side that the sample missed in some period
+    is then taken to have as many rows there as could have escaped it.
     """
-    total = raw.count()
-    if total <= task_rows:
-        return {}
-    task_rows = max(task_rows, total * _TASK_SHARE)
-    fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
-    lanes = (
-        decode(raw.sample(fraction=fraction, seed=0))
-        .groupBy(key, period_start(time, within))
-        .count()
+    sides = [
+        _in_periods(side.rows, side.time, within, is_right).select(key, PERIOD, F.lit(is_right))
+        for side, is_right in ((left, False), (right, True))
+    ]
+    n_left, n_right = (
+        F.greatest(F.count_if(F.col("is_right") == is_right), F.lit(1)) / sampled
+        for is_right in (False, True)
+    )
+
+    def most_lanes(own: str, other: str) -> Column:
+        fitting = F.greatest(F.lit(math.sqrt(task_pairs)), task_pairs / F.col(other))
+        return F.max(F.ceil(F.col(own) / F.least(fitting, F.lit(task_rows))))
+
+    return (
+        sides[0]
+        .union(sides[1])
+        .toDF(key, PERIOD, "is_right")
+        .groupBy(key, PERIOD)
+        .agg(n_left.alias("lefts"), n_right.alias("rights"))
         .groupBy(key)
-        .agg(F.ceil(F.max("count") / (task_rows * fraction)).alias("lanes"))
+        .agg(_lanes(most_lanes("lefts", "rights"), most_lanes("rights", "lefts")).alias("lanes"))
+        .where(F.greatest("lanes.left", "lanes.right") > 1)
     )
-    return dict(lanes.where(F.col("lanes") > 1).collect())
+
+
+def lanes_in_force(table: DataFrame) -> Column:
+    """The lanes of a row that has a `PERIOD` and was left-joined to the lane `table`."""
+    special = [F.col("exceptions")[F.col(PERIOD)]] if "exceptions" in table.columns else []
+    return F.coalesce(*special, "lanes", _lanes(F.lit(1), F.lit(1)))
+
+
+def on_right(name: str) -> str:
+    """What the right side's key or period is called inside the join, and so in its state."""
+    return f"_other_{name}"
 
 
 def interval_join(
@@ -82,71 +123,85 @@ def interval_join(
     key: str,
     within: timedelta,
     how: str = "inner",
-    spread: Spread = NO_SPREAD,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key timed 0 to `within` later, inclusive.
 
-    A join on the key alone compares all rows of a key in one task. Here a period of time is part of
-    the key, and a right row looks in the two periods that can hold its partners. Pass the result of
-    a `left_outer` join through `settle_unmatched` if any key is busy on the right.
+    Pass the result of a `left_outer` join through `settle_unmatched`.
     """
-    left_period, right_period = (
-        F.unix_micros(period_start(side.time, within)) for side in (left, right)
-    )
-    left_rows = _watermarked(left).withColumn("_period", left_period)
-    right_rows = _watermarked(right).withColumn(
-        "_period", F.explode(F.array(right_period, right_period - micros(within)))
-    )
-    route = ["_period"]
-    if spread.busy_left:
-        lanes = _lanes(key, spread.busy_left, spread)
-        left_rows, right_rows = _deal_out(left_rows, right_rows, "_left_lane", lanes)
-        route.append("_left_lane")
-    if spread.busy_right:
-        lanes = _lanes(key, spread.busy_right, spread)
-        right_rows, left_rows = _deal_out(right_rows, left_rows, "_right_lane", lanes)
-        route.append("_right_lane")
-
-    renamed = {name: f"_right_{name}" for name in [key, *route]}
+    left_rows = _routed(left, key, within, lanes, is_right=False)
+    right_rows = _routed(right, key, within, lanes, is_right=True)
+    renamed = {name: on_right(name) for name in (key, PERIOD, "_left_lane", _RIGHT_LANE)}
     condition = F.col(right.time).between(F.col(left.time), F.col(left.time) + F.lit(within))
     for name, right_name in renamed.items():
         condition &= F.col(name) == F.col(right_name)
     joined = left_rows.join(right_rows.withColumnsRenamed(renamed), condition, how)
-    return joined.drop(*route, *renamed.values())
+    moved = {side.time: true_time(side.time) for side in (left, right) if side.rows.isStreaming}
+    columns = [*left.rows.columns, *right.rows.drop(key).columns]
+    if how == "left_outer":
+        columns += _RIGHT_LANE, _RIGHT_LANES
+    return joined.withColumns(moved).select(*columns)
 
 
-def settle_unmatched(joined: DataFrame, key: str, right_id: str, spread: Spread) -> DataFrame:
+def settle_unmatched(joined: DataFrame, right_id: str) -> DataFrame:
     """Keep one unmatched row for each left row that found a partner in none of its lanes.
 
-    The copies of a left row expire together, so on a stream this holds for each micro-batch. Left
-    rows must be distinct.
+    The copies of a left row expire together, so on a stream this holds for each micro-batch. Equal
+    left rows share their fate, and each keeps a row.
     """
-    unmatched = F.col(right_id).isNull()
+    columns = joined.drop(_RIGHT_LANE, _RIGHT_LANES).columns
+    in_doubt = F.col(right_id).isNull() & (F.col(_RIGHT_LANES) > 1)
+    copies = F.array_repeat(F.lit(0), F.count_if(F.col(_RIGHT_LANE) == 0).cast("int"))
     everywhere = (
-        joined.where(unmatched)
-        .groupBy(*joined.columns)
-        .count()
-        .where(F.col("count") == _lanes(key, spread.busy_right, spread))
+        joined.where(in_doubt)
+        .groupBy(*columns, _RIGHT_LANES)
+        .agg(F.count_distinct(_RIGHT_LANE).alias("_missed"), copies.alias("_copies"))
+        .where(F.col("_missed") == F.col(_RIGHT_LANES))
+        .withColumn("_copies", F.explode("_copies"))
     )
-    return joined.where(~unmatched).unionByName(everywhere.drop("count"))
+    return joined.where(~in_doubt).select(*columns).union(everywhere.select(*columns))
 
 
-def _watermarked(side: Side) -> DataFrame:
-    if not side.rows.isStreaming:
-        return side.rows
-    if side.delay is None:
-        raise ValueError(f"the stream timed by {side.time} needs a delay, or its state only grows")
-    return side.rows.withWatermark(side.time, interval(side.delay))
+def _lanes(left: Column, right: Column) -> Column:
+    return F.struct(left.cast("int").alias("left"), right.cast("int").alias("right"))
 
 
-def _lanes(key: str, busy: Sequence[str], spread: Spread) -> Column:
-    return F.when(F.col(key).isin(*busy), spread.lanes).otherwise(1)
+def _in_periods(rows: DataFrame, time: str, within: timedelta, is_right: bool) -> DataFrame:
+    own = F.unix_micros(period_start(time, within))
+    periods = F.explode(F.array(own, own - micros(within))) if is_right else own
+    return rows.withColumn(PERIOD, periods)
 
 
-def _deal_out(
-    dealt: DataFrame, copied: DataFrame, name: str, lanes: Column
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        dealt.withColumn(name, F.pmod(F.hash(*dealt.columns), lanes)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1))),
+def _routed(
+    side: Side, key: str, within: timedelta, table: DataFrame | None, is_right: bool
+) -> DataFrame:
+    """The side's rows, once for each period and cell in which they may find a partner."""
+    rows = _watermarked(side, key) if side.rows.isStreaming else side.rows
+    rows, lanes = _in_periods(rows, side.time, within, is_right), _lanes(F.lit(1), F.lit(1))
+    if table is not None:
+        rows, lanes = join_summary(rows, table, key, "left"), lanes_in_force(table)
+    own, other = ("right", "left") if is_right else ("left", "right")
+    # Saved state must have the same columns, never null, with and without a table.
+    dealt = F.zeroifnull(F.pmod(F.hash(*side.rows.columns), lanes[own]))
+    n_other = F.zeroifnull(lanes[other])
+    copied = F.posexplode(F.array_repeat(n_other, n_other))
+    return rows.select(
+        *side.rows.columns,
+        PERIOD,
+        dealt.alias(f"_{own}_lane"),
+        copied.alias(f"_{other}_lane", f"_{other}_lanes"),
     )
+
+
+def _watermarked(side: Side, key: str) -> DataFrame:
+    if side.delay is None:
+        raise ValueError(f"the stream timed by {side.time} needs a delay, or its state only grows")
+    if side.reminders is None:
+        return with_watermark(side.rows, side.time, side.delay)
+    # Spark applies any filter that does not read the time, such as the join's own on null keys,
+    # before the watermark sees a row. So reminders have a key, and are told apart by their time.
+    any_key = F.lit("0").cast(side.rows.schema[key].dataType)
+    reminders = side.reminders.withColumns({key: any_key, "_reminded": F.col(side.time)})
+    rows = side.rows.unionByName(reminders, allowMissingColumns=True)
+    is_reminder = true_time(side.time).eqNullSafe(F.col("_reminded"))
+    return with_watermark(rows, side.time, side.delay).where(~is_reminder).drop("_reminded")

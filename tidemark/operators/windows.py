@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import interval, period_end
+from tidemark.operators.watermarks import LEAD, true_time, with_watermark
 
 
 def window_counts(
@@ -22,9 +23,17 @@ def window_counts(
 
     With a `delay`, a stream drops events for windows behind the watermark and forgets those
     windows. Without one it accepts everything and its state only grows. `totals` names further
-    aggregates of the time.
+    aggregates of the time, which under a `delay` must read it through `true_time`.
     """
-    return flatten_window(_count(events, keys, time, length, slide, delay, **totals))
+    events, slide, lead = events.select(*keys, time), slide or length, timedelta()
+    if delay is not None:
+        events, lead = with_watermark(events, time, delay), LEAD
+    window = F.window(time, interval(length), interval(slide), interval(lead % slide))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    counts = flatten_window(events.groupBy(window, *keys).agg(F.count("*").alias("n"), *aggregates))
+    if delay is None:
+        return counts
+    return counts.withColumns({name: true_time(name) for name in ("window_start", "window_end")})
 
 
 def closed_window_counts(
@@ -36,25 +45,6 @@ def closed_window_counts(
     return window_counts(events, keys, time, length, delay=delay)
 
 
-def window_rollup(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    fine: timedelta,
-    coarse: timedelta,
-    delay: timedelta,
-) -> DataFrame:
-    """Roll fine counts up into coarse windows: total `n`, `n_windows` and the largest, `peak_n`."""
-    if coarse % fine:
-        raise ValueError("a coarse window must consist of whole fine windows")
-    rolled = (
-        _count(events, keys, time, fine, None, delay)
-        .groupBy(F.window("window", interval(coarse)), *keys)
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_windows"), F.max("n").alias("peak_n"))
-    )
-    return flatten_window(rolled)
-
-
 def is_late(time: Column | str, length: timedelta, watermark: Column) -> Column:
     """Whether a tumbling count drops the event: its window ends at or before the watermark."""
     return F.coalesce(period_end(time, length) <= watermark, F.lit(False))
@@ -64,20 +54,3 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     """Replace Spark's `window` struct with the columns `window_start` and `window_end`."""
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return rows.select(*bounds, *[name for name in rows.columns if name != "window"])
-
-
-def _count(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    length: timedelta,
-    slide: timedelta | None,
-    delay: timedelta | None,
-    **totals: Column,
-) -> DataFrame:
-    events = events.select(*keys, time)
-    if delay is not None:
-        events = events.withWatermark(time, interval(delay))
-    window = F.window(time, interval(length), interval(slide or length))
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return events.groupBy(window, *keys).agg(F.count("*").alias("n"), *aggregates)

@@ -12,15 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY, HOUR, MINUTE, utc_date
+from tidemark.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shift, utc_date
 from tidemark.operators.interval_join import (
-    NO_SPREAD,
+    TASK_PAIRS,
+    TASK_ROWS,
     Side,
     Spread,
     interval_join,
     lanes_needed,
     settle_unmatched,
 )
+from tidemark.operators.ordering import trailing_sum
 from tidemark.plans.calendar import RESTART_AT
 from tidemark.sources.decoding import rejected_messages
 from tidemark.sources.recordings import read_recording
@@ -31,10 +33,11 @@ from tidemark.sources.records import (
     impression_records,
 )
 from tidemark.streaming.job import Job
+from tidemark.streaming.joins import join_streams
 from tidemark.streaming.replay import Deliveries, replay_by_day
-from tidemark.streaming.settings import EMIT_ON_WATERMARK, JOINED
+from tidemark.streaming.settings import ACT_ON_WATERMARK, JOINED
 from tidemark.streaming.tables import BatchTable, DayTable
-from tidemark.workspace import cached, scratch_path
+from tidemark.workspace import cached, materialize, scratch_path, write_table
 
 CLICK_WINDOW = HOUR
 IMPRESSION_DELAY = 60 * MINUTE
@@ -42,50 +45,78 @@ CLICK_DELAY = 120 * MINUTE
 
 AD_RECORDINGS = ("impression_messages", "ad_click_messages")
 
+# Busy ads are found in this share of the messages, in which a task's worth leaves a hundred rows.
+_SAMPLED = 0.02
 
-def _pairs(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    how: str,
-    spread: Spread,
-    within: timedelta = CLICK_WINDOW,
-) -> DataFrame:
+_OUTCOME = "impression_msg_id bigint, click_msg_id bigint, ad_id string, impression_time timestamp"
+
+
+def _sides(impressions: DataFrame, clicks: DataFrame) -> tuple[Side, Side]:
     shown = Side(impressions, "impression_time", IMPRESSION_DELAY)
-    clicked = Side(clicks, "click_time", CLICK_DELAY)
-    return interval_join(shown, clicked, "ad_id", within, how, spread)
+    return shown, Side(clicks, "click_time", CLICK_DELAY)
+
+
+def measure_lanes(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The lane table for the ads of which a single hour, in stored messages, would hold up a join.
+
+    Only a sample is decoded. It decides where rows are joined, never which pairs result.
+    """
+    shown = impression_records(impressions.sample(_SAMPLED, seed=0))
+    clicked = ad_click_records(clicks.sample(_SAMPLED, seed=0))
+    return lanes_needed(*_sides(shown, clicked), "ad_id", CLICK_WINDOW, _SAMPLED)
+
 
+def write_lanes(impressions: DataFrame, clicks: DataFrame, output: str) -> DataFrame:
+    """Write how to split each ad that is too busy for one task; a live join takes it as `lanes`."""
+    return write_table(measure_lanes(impressions, clicks), output)
 
-def measure_spread(impressions: DataFrame, clicks: DataFrame) -> Spread:
-    """Find, in stored messages, the ads of which a single hour would hold up the join."""
-    shown = lanes_needed(impressions, impression_records, "ad_id", "impression_time", CLICK_WINDOW)
-    clicked = lanes_needed(clicks, ad_click_records, "ad_id", "click_time", CLICK_WINDOW)
-    return Spread(sorted(shown), sorted(clicked), max([1, *shown.values(), *clicked.values()]))
 
+def _lanes_if_large(impressions: DataFrame, clicks: DataFrame) -> DataFrame | None:
+    n_shown, n_clicked = impressions.count(), clicks.count()
+    if n_shown * n_clicked <= TASK_PAIRS and max(n_shown, n_clicked) <= TASK_ROWS:
+        return None
+    return materialize(measure_lanes(impressions, clicks))
 
-def _readable_streams(
-    job: Job, impressions: DataFrame, clicks: DataFrame, spread: Spread
-) -> tuple[DataFrame, DataFrame]:
-    job.pin("spread", (sorted(spread.busy_left), sorted(spread.busy_right), spread.lanes))
+
+def _live_join(
+    job: Job,
+    name: str,
+    sources: tuple[DataFrame, DataFrame],
+    how: str,
+    spread: Spread | None,
+    lanes: DataFrame | None,
+    within: timedelta = CLICK_WINDOW,
+) -> DataFrame:
+    """The joined stream. Also declares the stream that sets unreadable messages aside."""
+    if spread is not None and lanes is not None:
+        raise ValueError("give either a spread or a lane table, not both")
+    impressions, clicks = sources
     bad_impressions = rejected_messages(decode_impressions(impressions))
     bad_clicks = rejected_messages(decode_ad_clicks(clicks))
     rejects = bad_impressions.withColumn("source", F.lit("impressions")).unionByName(
         bad_clicks.withColumn("source", F.lit("clicks"))
     )
     job.append("rejects", rejects)
-    return impression_records(impressions), ad_click_records(clicks)
+    sides = _sides(impression_records(impressions), ad_click_records(clicks))
+    lanes = lanes if spread is None else spread.as_table(job.spark, "ad_id")
+    return join_streams(job, name, sides, sources, "ad_id", within, how, lanes)
 
 
 def append_pairs(
     job: Job,
     impressions: DataFrame,
     clicks: DataFrame,
-    spread: Spread = NO_SPREAD,
+    spread: Spread | None = None,
     within: timedelta = CLICK_WINDOW,
+    lanes: DataFrame | None = None,
 ) -> BatchTable:
-    """Append each matching impression and click to `pairs`, with the run that found them."""
+    """Append each matching impression and click to `pairs`, with the run that found them.
+
+    Busy ads are split as `spread` or `lanes` say, or else as at the last start. A change takes
+    effect for each ad with the first hour of which none of its messages is waiting yet.
+    """
     job.pin("within", within)
-    shown, clicked = _readable_streams(job, impressions, clicks, spread)
-    pairs = _pairs(shown, clicked, "inner", spread, within).select(
+    pairs = _live_join(job, "pairs", (impressions, clicks), "inner", spread, lanes, within).select(
         "impression_msg_id",
         "click_msg_id",
         "ad_id",
@@ -99,23 +130,22 @@ def append_pairs(
 
 
 def append_outcomes(
-    job: Job, impressions: DataFrame, clicks: DataFrame, spread: Spread = NO_SPREAD
+    job: Job,
+    impressions: DataFrame,
+    clicks: DataFrame,
+    spread: Spread | None = None,
+    lanes: DataFrame | None = None,
 ) -> BatchTable:
     """Append pairs to `outcomes`, and each unclicked impression once no click can come any more."""
-    shown, clicked = _readable_streams(job, impressions, clicks, spread)
-    outcomes = _pairs(shown.drop("campaign"), clicked.drop("user_id"), "left_outer", spread).select(
-        "impression_msg_id", "click_msg_id", "ad_id", "impression_time"
-    )
-    settings = {**JOINED, **EMIT_ON_WATERMARK}
-    if not spread.busy_right:
-        return job.append_watermarked("outcomes", outcomes, settings)
-    table = BatchTable(job.spark, job.path("outcomes"), outcomes.schema)
+    joined = _live_join(job, "outcomes", (impressions, clicks), "left_outer", spread, lanes)
+    table = BatchTable(job.spark, job.path("outcomes"), _OUTCOME)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            table.write(settle_unmatched(batch, "ad_id", "click_msg_id", spread), batch_id)
+            table.write(settle_unmatched(batch, "click_msg_id"), batch_id)
 
-    job.each_batch("outcomes", outcomes, settle, [table], settings=settings)
+    outcomes = joined.drop("campaign", "user_id", "click_time")
+    job.each_batch("outcomes", outcomes, settle, [table], settings={**JOINED, **ACT_ON_WATERMARK})
     return table
 
 
@@ -128,7 +158,8 @@ def rebuild_pairs(
     if days is not None:
         shown = shown.where(utc_date("impression_time").isin(list(days)))
         clicked = clicked.where(utc_date("click_time").isin([*days, *(day + DAY for day in days)]))
-    pairs = _pairs(shown, clicked, "inner", measure_spread(impressions, clicks)).select(
+    lanes = _lanes_if_large(impressions, clicks)
+    pairs = interval_join(*_sides(shown, clicked), "ad_id", CLICK_WINDOW, lanes=lanes).select(
         "impression_msg_id",
         "click_msg_id",
         "ad_id",
@@ -141,25 +172,62 @@ def rebuild_pairs(
     return table.read()
 
 
+def missed_pairs(impressions: DataFrame, clicks: DataFrame, found: DataFrame) -> DataFrame:
+    """Per impression date, the pairs in the raw messages and how many of them `found` lacks.
+
+    No pair is formed: an impression has as many as its ad has clicks in the hour that follows.
+    """
+    shown = impression_records(impressions)
+    closing = shown.select("ad_id", shift("impression_time", CLICK_WINDOW), F.lit(1), F.lit(0))
+    instants = (
+        closing.union(ad_click_records(clicks).select("ad_id", "click_time", F.lit(0), F.lit(1)))
+        .toDF("ad_id", "at", "closing", "clicks")
+        .groupBy("ad_id", "at")
+        .agg(F.sum("closing").alias("closing"), F.sum("clicks").alias("clicks"))
+    )
+    emitted = found.groupBy(utc_date("impression_time").alias("impression_date")).count()
+    return (
+        trailing_sum(instants, ["ad_id"], "at", "clicks", CLICK_WINDOW + MICROSECOND, "in_hour")
+        .groupBy(utc_date(shift("at", -CLICK_WINDOW)).alias("impression_date"))
+        .agg(F.sum(F.col("closing") * F.col("in_hour")).alias("n_pairs"))
+        .where(F.col("n_pairs") > 0)
+        .join(emitted, "impression_date", "left")
+        .withColumn("n_missed", F.col("n_pairs") - F.zeroifnull("count"))
+        .withColumn("missed_share", F.col("n_missed") / F.col("n_pairs"))
+        .drop("count")
+    )
+
+
+def stored_pairs(spark: SparkSession, job_output: str) -> DataFrame:
+    """The pairs in the output folder of a live join."""
+    return BatchTable(spark, f"{job_output}/pairs").read()
+
+
+def write_reconciliation(
+    impressions: DataFrame, clicks: DataFrame, found: DataFrame, output: str
+) -> DataFrame:
+    """Write how many of each day's pairs a live join missed, which tells the days to backfill."""
+    return write_table(missed_pairs(impressions, clicks, found), output)
+
+
 def recorded_ad_messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The raw impressions and the raw clicks."""
     return [read_recording(spark, data_dir, name) for name in AD_RECORDINGS]
 
 
-def _with_measured_spread(spark: SparkSession, data_dir: str, plan: Callable) -> Callable:
-    impressions, clicks = recorded_ad_messages(spark, data_dir)
-    return partial(plan, spread=measure_spread(impressions, clicks))
+def _with_measured_lanes(spark: SparkSession, data_dir: str, plan: Callable) -> Callable:
+    return partial(plan, lanes=_lanes_if_large(*recorded_ad_messages(spark, data_dir)))
 
 
 def ad_click_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the watermarked join finds, when each day is one micro-batch."""
-    plan = _with_measured_spread(spark, data_dir, append_pairs)
+    plan = _with_measured_lanes(spark, data_dir, append_pairs)
     return replay_by_day(spark, data_dir, plan, *AD_RECORDINGS).read().drop("run_no")
 
 
 def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and the impressions that expired unclicked, when each day is one micro-batch."""
-    plan = _with_measured_spread(spark, data_dir, append_outcomes)
+    plan = _with_measured_lanes(spark, data_dir, append_outcomes)
     return replay_by_day(spark, data_dir, plan, *AD_RECORDINGS).read()
 
 
@@ -167,7 +235,7 @@ def ad_join_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT
 ) -> DataFrame:
     """The pairs found by a join that was stopped and resumed, including those across the stop."""
-    plan = _with_measured_spread(spark, data_dir, append_pairs)
+    plan = _with_measured_lanes(spark, data_dir, append_pairs)
     with Deliveries.cut_at(spark, data_dir, [stop_at], *AD_RECORDINGS) as parts:
         parts.run(0, plan)
         pairs = parts.run(1, plan)
@@ -180,15 +248,15 @@ def ad_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_pairs(impressions, clicks, scratch_path(spark))
 
 
-def ad_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's pairs the live join missed, which tells the days worth a backfill."""
-    impression_date = utc_date("impression_time").alias("impression_date")
-    live = ad_click_interval_join(spark, data_dir).groupBy(impression_date).count()
-    rebuilt = ad_join_backfill(spark, data_dir).groupBy("impression_date")
-    return (
-        rebuilt.agg(F.count("*").alias("n_pairs"))
-        .join(live, "impression_date", "left")
-        .withColumn("n_missed", F.col("n_pairs") - F.zeroifnull("count"))
-        .withColumn("missed_share", F.col("n_missed") / F.col("n_pairs"))
-        .drop("count")
-    )
+def ad_join_reconciliation(
+    spark: SparkSession, data_dir: str, job_output: str | None = None
+) -> DataFrame:
+    """How many of each day's pairs the live join missed, which tells the days worth a backfill.
+
+    Without the `job_output` of a live join, one is replayed with a micro-batch per day.
+    """
+    if job_output is None:
+        found = ad_click_interval_join(spark, data_dir)
+    else:
+        found = stored_pairs(spark, job_output)
+    return missed_pairs(*recorded_ad_messages(spark, data_dir), found)

@@ -20,7 +20,7 @@ from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import DEVICE_FIELDS, decode_devices, device_events, device_fields
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries, replay, replay_by_day
-from tidemark.streaming.settings import MANY_SKETCHES
+from tidemark.streaming.settings import ACT_ON_WATERMARK, MANY_SKETCHES
 from tidemark.streaming.tables import AppendTable, UpsertTable
 from tidemark.workspace import materialize
 
@@ -43,7 +43,7 @@ def keep_user_counts(
 ) -> UpsertTable:
     """Upsert watermarked counts per user and window; messages without an id count as one user."""
     job.pin("window", window)
-    return job.upsert("counts", _user_counts(messages, window, delay), COUNT_KEYS)
+    return job.upsert("counts", _user_counts(messages, window, delay), COUNT_KEYS, ACT_ON_WATERMARK)
 
 
 def keep_event_counts(job: Job, messages: DataFrame) -> UpsertTable:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import folder_name
-from tidemark.functions.times import interval, utc_date
+from tidemark.functions.times import utc_date
 from tidemark.operators.deduplication import first_copies
+from tidemark.operators.watermarks import true_time, with_watermark
 from tidemark.sources.records import (
     DEVICE_EVENT_COLUMNS,
     decode_devices,
@@ -51,9 +52,11 @@ def remove_retries(job: Job, messages: DataFrame, delay: timedelta | None = None
     """
     copies = device_events(messages)
     if delay is not None:
-        copies = copies.withWatermark("event_time", interval(delay))
+        copies = with_watermark(copies, "event_time", delay)
     firsts = first_copies(copies, DEVICE_EVENT_COLUMNS, ["arrived_at", "msg_id"])
     firsts = firsts.select("msg_id", *DEVICE_EVENT_COLUMNS)
+    if delay is not None:
+        firsts = firsts.withColumn("event_time", true_time("event_time"))
     events = BatchTable(job.spark, job.path("events"), firsts.schema)
     job.each_batch("events", firsts, events.write, [events], mode="update")
     return events

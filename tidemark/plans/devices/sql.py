@@ -119,3 +119,30 @@ SELECT arrived_at::DATE AS arrival_day, device_type, count(*) AS n,
        count(*) FILTER (event_time > arrived_at + INTERVAL 15 MINUTES) AS n_beyond_delay,
        max(epoch_us(event_time) - epoch_us(arrived_at)) / 1e6 AS max_lead_seconds
 FROM device_events GROUP BY ALL HAVING n_ahead > 0"""
+
+DEVICE_EVENT_RESEQUENCING = f"""
+WITH {DEVICES},
+batches AS (
+    SELECT arrived_at::DATE AS batch_day,
+           max(max(event_time)) OVER (ORDER BY batch_day) - INTERVAL 15 MINUTES AS watermark
+    FROM device_events GROUP BY batch_day),
+passed AS (
+    SELECT *, (SELECT min(batch_day) FROM batches WHERE event_time <= watermark) AS release_day
+    FROM device_events)
+SELECT msg_id, user_id, event_time, resource, release_day,
+       row_number() OVER (PARTITION BY user_id ORDER BY event_time, msg_id) AS seq_no
+FROM passed WHERE release_day >= arrived_at::DATE"""
+
+DEVICE_QUARANTINE_REPLAY = f"""
+WITH {DEVICES},
+quarantined AS (
+    SELECT *, document IS NOT NULL AND coalesce(user_id, msg_key) IS NOT NULL AS is_recovered
+    FROM devices WHERE user_id IS NULL OR event_time IS NULL)
+SELECT msg_id,
+       CASE WHEN user_id IS NOT NULL THEN 'time_filled' WHEN event_time IS NOT NULL THEN 'id_filled'
+            ELSE 'both_filled' END AS outcome,
+       coalesce(user_id, msg_key) AS user_id, coalesce(event_time, arrived_at) AS event_time,
+       resource
+FROM quarantined WHERE is_recovered
+UNION ALL BY NAME
+SELECT msg_id, 'quarantined' AS outcome FROM quarantined WHERE NOT is_recovered"""

@@ -1,7 +1,7 @@
 """What the roster queries return, in DuckDB's SQL."""
 
 from tidemark.sources.records import HERO_FIELDS
-from tidemark.sources.sql import HEROES, encoded
+from tidemark.sources.sql import HEROES, encoded, utc
 
 HERO_DEPARTMENT_ROUTING = f"""
 WITH {HEROES}
@@ -31,3 +31,25 @@ SELECT field_name, count(*) FILTER (fits) AS n_ok,
        count(*) FILTER (kind = 'NULL') AS n_null,
        count(*) FILTER (kind <> 'NULL' AND NOT fits) AS n_mistyped
 FROM typed GROUP BY field_name"""
+
+HERO_DEPARTMENT_HEADCOUNT = f"""
+WITH {HEROES},
+batches AS (
+    SELECT {utc("arrived_at")}::DATE AS batch_day, lead(batch_day) OVER (ORDER BY batch_day) AS next
+    FROM heroes GROUP BY batch_day),
+members AS (
+    SELECT batch_day, next, msg_key, department, age
+    FROM batches JOIN heroes ON {utc("arrived_at")}::DATE <= batch_day
+    WHERE msg_key IS NOT NULL AND (payload IS NULL OR document IS NOT NULL)
+    QUALIFY payload IS NOT NULL AND row_number() OVER (
+        PARTITION BY batch_day, msg_key ORDER BY arrived_at DESC, msg_id DESC) = 1),
+around AS (
+    SELECT batch_day, department, max(age) AS age,
+           bool_or(after) AS is_in, bool_or(NOT after) AS was_in
+    FROM (SELECT batch_day, msg_key, department, age, true AS after FROM members
+          UNION ALL SELECT next, msg_key, department, NULL, false FROM members WHERE next NOTNULL)
+    GROUP BY batch_day, department, msg_key)
+SELECT batch_day, department, count(*) FILTER (is_in) AS n_members,
+       count(*) FILTER (NOT was_in) AS n_joined, count(*) FILTER (NOT is_in) AS n_left,
+       avg(age) AS mean_age
+FROM around GROUP BY ALL"""

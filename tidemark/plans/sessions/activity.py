@@ -22,19 +22,24 @@ from tidemark.operators.ordering import running
 from tidemark.operators.sessions import merge_spans, session_changes, sessions
 from tidemark.operators.skew import forget_partitioning, join_summary
 from tidemark.plans.calendar import RESTART_AT
-from tidemark.sources.decoding import rejected
+from tidemark.sources.decoding import accepted, rejected, stored_outcomes
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import activity_records, decode_activity
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries
-from tidemark.streaming.tables import DELETED, UpsertTable
+from tidemark.streaming.tables import DELETED, BatchTable, UpsertTable
 from tidemark.workspace import cached, scratch_path, write_table
 
 GAP = 5 * MINUTE
 
 _STORED_SESSION = f"""
-    event_id string, session_start timestamp, session_end timestamp, n bigint, {DELETED} boolean
+    event_id string, session_start timestamp, session_end timestamp, n bigint, {DELETED} boolean,
+    end_date date
 """
+_REJECT = "file_name string, line_text string, reason string"
+
+# New sessions on more days than this are looked for in the one range that spans them all.
+_MAX_RANGES = 32
 
 
 def activity_sessions(lines: DataFrame, gap: timedelta = GAP) -> DataFrame:
@@ -42,33 +47,59 @@ def activity_sessions(lines: DataFrame, gap: timedelta = GAP) -> DataFrame:
     return sessions(activity_records(lines), ["event_id"], "event_time", gap)
 
 
-def _unreadable(lines: DataFrame) -> DataFrame:
-    return rejected(decode_activity(lines), "file_name", "line_text")
-
-
 def write_sessions(lines: DataFrame, output: str, gap: timedelta = GAP) -> DataFrame:
     """Write each source's sessions to `sessions`, and the unreadable lines to `rejects`."""
-    write_table(_unreadable(lines), f"{output}/rejects")
-    return write_table(activity_sessions(lines, gap), f"{output}/sessions")
+    unreadable, found = _sort_lines(lines, gap)
+    write_table(unreadable, f"{output}/rejects")
+    return write_table(found, f"{output}/sessions")
 
 
 def keep_sessions(job: Job, lines: DataFrame, gap: timedelta = GAP) -> UpsertTable:
     """Merge newly landed files into `sessions`, extending and joining the stored ones.
 
-    A stored session stands in for its lines, so no file is read twice and no line is too late.
+    A stored session stands in for its lines, so no file is read twice and no line is too late. The
+    table is partitioned by `end_date`, and a micro-batch reads only sessions near its own times.
     """
     job.pin("gap", gap)
-    keys = ["event_id", "session_start"]
-    table = UpsertTable(job.spark, job.path("sessions"), _STORED_SESSION, keys=keys)
+    layout = {"keys": ["event_id", "session_start"], "partition_by": ["end_date"]}
+    table = UpsertTable(job.spark, job.path("sessions"), _STORED_SESSION, **layout)
+    rejects = BatchTable(job.spark, job.path("rejects"), _REJECT)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        unreadable, found = _sort_lines(batch, gap)
+        rejects.write(unreadable, batch_id)
+        with cached(found) as new:
+            stored = table.read(batch_id, matching=new.select("event_id"), where=may_touch(new))
+            revised = session_changes(stored.drop("end_date"), new, ["event_id"], DELETED)
+            table.write(revised.withColumn("end_date", utc_date("session_end")), batch_id)
+
+    job.each_batch("sessions", lines, merge, [table, rejects])
+    return table
 
-    def merge(records: DataFrame, batch_id: int) -> None:
-        with cached(sessions(records, ["event_id"], "event_time", gap)) as new:
-            stored = table.read(before=batch_id, matching=new.select("event_id"))
-            table.write(session_changes(stored, new, ["event_id"], DELETED), batch_id)
 
-    job.append("rejects", _unreadable(lines))
-    job.each_batch("sessions", activity_records(lines), merge, [table])
-    return table
+def may_touch(new: DataFrame) -> Column:
+    """A condition of literals that holds for every stored session that a `new` one overlaps.
+
+    A session's end only ever moves later, so it then holds for that session's replacements too.
+    """
+    bounds = F.unix_micros(F.min("session_start")), F.unix_micros(F.max("session_end"))
+    ranges = new.groupBy(utc_date("session_start")).agg(*bounds).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = new.agg(*bounds).collect()
+    condition = F.lit(False)
+    for *_, first, last in ranges:
+        first, last = (F.timestamp_micros(F.lit(position)) for position in (first, last))
+        ends_after = (F.col("end_date") >= utc_date(first)) & (F.col("session_end") >= first)
+        condition |= ends_after & (F.col("session_start") <= last)
+    return condition
+
+
+def _sort_lines(lines: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The unreadable lines and the sessions of the others, from a single parse."""
+    kept = "file_name", "event_id", "event_time"
+    outcomes = stored_outcomes(decode_activity(lines), "line_text", *kept)
+    found = sessions(accepted(outcomes), ["event_id"], "event_time", gap)
+    return rejected(outcomes, "file_name", "line_text"), found
 
 
 def daily_stats(spans: DataFrame) -> DataFrame:

@@ -5,14 +5,19 @@ count holds and rewrites the whole vocabulary in every micro-batch, so an endles
 text is better served by the summary.
 """
 
+from bisect import bisect_left
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import DAY, utc_date
 from tidemark.operators.frequent_items import add_to_summary
+from tidemark.plans.calendar import COMPACT_AT, HISTORY_FROM
 from tidemark.sources.records import text_words
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries, replay
-from tidemark.streaming.tables import SnapshotTable
+from tidemark.streaming.tables import SnapshotTable, UpsertTable
 
 # Estimates are at most 0.025% of all words too low, and words estimated at 0.1% are reported.
 SUMMARY_CAPACITY = 4000
@@ -32,6 +37,13 @@ def keep_snapshots(job: Job, lines: DataFrame) -> SnapshotTable:
     return keep_running_count(job, lines, keep_history=True)
 
 
+def keep_count_changes(job: Job, lines: DataFrame) -> UpsertTable:
+    """Log in `changes` the running count of each word that a micro-batch holds, with its day."""
+    totals = utc_date(F.max("arrived_at")).alias("batch_day"), F.count("*").alias("n")
+    counts = text_words(lines, "arrived_at").groupBy("word").agg(*totals)
+    return job.upsert("changes", counts.select("batch_day", "word", "n"), keys=["word"])
+
+
 def keep_frequent_words(
     job: Job, lines: DataFrame, capacity: int = SUMMARY_CAPACITY
 ) -> SnapshotTable:
@@ -59,6 +71,26 @@ def word_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.history().select(batch_day.alias("batch_day"), "word", "n")
 
 
+def word_changelog_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    history_from: datetime = HISTORY_FROM,
+    compact_at: datetime = COMPACT_AT,
+) -> DataFrame:
+    """The daily changelog of the running count, after a compaction between two runs of the stream.
+
+    Of the days before `history_from` only each word's last row is left.
+    """
+    with Deliveries.by_day(spark, data_dir, "text_lines") as days:
+        n_old, n_first = (
+            bisect_left(days.numbers, instant.timestamp() / DAY.total_seconds())
+            for instant in (history_from, compact_at)
+        )
+        days.play(keep_count_changes, days.numbers[:n_first]).compact(n_old, is_settled=True)
+        changelog = days.play(keep_count_changes, days.numbers[n_first:])
+    return changelog.history().drop("batch_id")
+
+
 def frequent_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about 0.1% of the stream or more, found in bounded memory."""
     summary = replay(spark, data_dir, keep_frequent_words, "text_lines").read()

@@ -9,3 +9,9 @@ WITH {TEXT_WORDS},
 batches AS (SELECT DISTINCT {utc("arrived_at")}::DATE AS batch_day FROM text_lines)
 SELECT batch_day, word, count(*) AS n
 FROM batches JOIN text_words ON arrived_at::DATE <= batch_day GROUP BY ALL"""
+
+WORD_CHANGELOG_COMPACTION = f"""
+WITH {TEXT_WORDS}
+SELECT arrived_at::DATE AS batch_day, word, (sum(count(*)) OVER changes)::BIGINT AS n
+FROM text_words GROUP BY batch_day, word WINDOW changes AS (PARTITION BY word ORDER BY batch_day)
+QUALIFY coalesce(lead(batch_day) OVER changes >= '2025-03-09', true)"""

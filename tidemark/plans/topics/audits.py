@@ -1,22 +1,10 @@
 """Audits of stored topics that need only the envelopes, so no payload is read."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import join_summary
-from tidemark.plans.topics.ingest import EVENT_TOPICS
-from tidemark.sources.recordings import read_recording
-
-
-def recorded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of all event topics, each with its `topic`."""
-    topics = [
-        read_recording(spark, data_dir, topic).withColumn("topic", F.lit(topic))
-        for topic in EVENT_TOPICS
-    ]
-    return reduce(DataFrame.union, topics)
+from tidemark.sources.recordings import read_topics
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
@@ -59,7 +47,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Compacted and transactional topics skip offsets by design, so there `n_missing` is no loss.
     """
-    return offset_audit(recorded_messages(spark, data_dir))
+    return offset_audit(read_topics(spark, data_dir))
 
 
 def topic_key_skew(spark: SparkSession, data_dir: str, least_percent: float = 1) -> DataFrame:
@@ -67,4 +55,4 @@ def topic_key_skew(spark: SparkSession, data_dir: str, least_percent: float = 1)
 
     Such keys overload a broker partition and every join or state that is keyed alike.
     """
-    return heavy_keys(recorded_messages(spark, data_dir), least_percent)
+    return heavy_keys(read_topics(spark, data_dir), least_percent)

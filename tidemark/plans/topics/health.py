@@ -6,15 +6,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import MINUTE, SECOND, period_start, shift
+from tidemark.functions.times import (
+    DAY,
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    period_start,
+    seconds_between,
+    shift,
+    utc_date,
+    utc_midnight,
+)
 from tidemark.operators.ordering import running
+from tidemark.operators.skew import join_summary
 from tidemark.plans.devices.counts import keep_user_counts
-from tidemark.plans.topics.audits import recorded_messages
+from tidemark.plans.topics.ingest import EVENT_TOPICS
 from tidemark.plans.words.counts import keep_watermarked_counts
-from tidemark.sources.recordings import read_recording
+from tidemark.sources.recordings import read_recording, read_topics
 from tidemark.streaming.job import Job
 from tidemark.streaming.progress import ProgressLog
-from tidemark.streaming.replay import replay_by_day
+from tidemark.streaming.replay import Deliveries
 from tidemark.workspace import materialize
 
 SILENCE = 15 * MINUTE
@@ -63,21 +74,54 @@ def _counts_through(arrivals: DataFrame, bounds: DataFrame) -> DataFrame:
     return through.join(bounds, ["topic", "at"], "left_semi")
 
 
+def judge_daily_batches(batches: DataFrame, arrivals: DataFrame, trigger: timedelta) -> DataFrame:
+    """Hold the `duration_ms` of each `batch_day`'s micro-batch against when messages really came.
+
+    A stream `is_behind` if it worked more slowly than they arrived in that day's busiest `trigger`
+    interval. `backlog_rows` are those that arrive while the batch runs, if it starts at midnight.
+    """
+    day, begins = F.col("batch_day"), utc_midnight(F.date_add("batch_day", 1))
+    slices = arrivals.groupBy(period_start("arrived_at", trigger).alias("slice")).count()
+    days = slices.groupBy(utc_date("slice").alias("batch_day")).agg(
+        F.sum("count").alias("n"), (F.max("count") / trigger.total_seconds()).alias("peak")
+    )
+    whole_days = (F.col("duration_ms") / (DAY // MILLISECOND)).cast("int")
+    runs = batches.select("batch_day", "duration_ms").distinct()
+    runs = runs.withColumn("later", F.explode(F.sequence(F.lit(1), whole_days + 1)))
+    meanwhile = (utc_date("arrived_at") == F.date_add(day, F.col("later"))) & (
+        seconds_between(begins, "arrived_at") * 1000 < F.col("duration_ms")
+    )
+    backlogs = join_summary(arrivals, runs, meanwhile).groupBy("batch_day", "duration_ms").count()
+    return (
+        batches.join(days, "batch_day")
+        .join(backlogs, ["batch_day", "duration_ms"], "left")
+        .select(
+            *batches.columns,
+            F.col("peak").alias("peak_arrivals_per_second"),
+            F.zeroifnull("count").alias("backlog_rows"),
+            F.lit(trigger // MILLISECOND).cast("bigint").alias("trigger_ms"),
+            (F.col("peak") * F.col("duration_ms") > F.col("n") * 1000).alias("is_behind"),
+        )
+    )
+
+
 def _monitor(
     spark: SparkSession, data_dir: str, plan: Callable, recording: str, trigger: timedelta
 ) -> DataFrame:
-    """The progress of a replay. Without a broker to report it, the backlog is the unread rows."""
-
     def watched(job: Job, messages: DataFrame) -> ProgressLog:
         plan(job, messages)
-        return ProgressLog(job, trigger)
-
-    progress = replay_by_day(spark, data_dir, watched, recording).table.read()
-    read_so_far = F.sum("input_rows").over(Window.partitionBy("stream_name").orderBy("batch_no"))
-    backlog = read_recording(spark, data_dir, recording).count() - read_so_far
-    return progress.drop("offsets_behind").select(
-        F.lit(recording).alias("topic"), "*", backlog.alias("backlog_rows")
+        return ProgressLog(job)
+
+    with Deliveries.by_day(spark, data_dir, recording) as days:
+        progress = days.play(watched).table.read()
+    delivery = F.row_number().over(Window.partitionBy("stream_name").orderBy("batch_no")) - 1
+    batches = (
+        progress.where(F.col("input_rows") > 0)
+        .drop("input_rows_per_second", "offsets_behind", "trigger_ms", "is_behind")
+        .select(F.lit(recording).alias("topic"), "*")
+        .withColumn("batch_day", days.day_of_batch(delivery))
     )
+    return judge_daily_batches(batches, read_recording(spark, data_dir, recording), trigger)
 
 
 def topic_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +130,14 @@ def topic_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     `n_elsewhere` counts what the topic's other partitions delivered meanwhile: many messages point
     to a stalled partition, none to a quiet topic.
     """
-    return silence_gaps(recorded_messages(spark, data_dir))
+    return silence_gaps(read_topics(spark, data_dir, EVENT_TOPICS))
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates, duration, backlog and state of each micro-batch of the device and word counts.
 
-    Each day is one micro-batch. The timings are measured, so they differ from run to run.
+    Each day is one micro-batch, and its speed is held against the recorded arrivals. The timings
+    are measured, so they differ from run to run.
     """
     devices = _monitor(spark, data_dir, keep_user_counts, "device_messages", 3 * SECOND)
     words = _monitor(spark, data_dir, keep_watermarked_counts, "word_messages", 5 * SECOND)

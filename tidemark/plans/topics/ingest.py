@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.sources import records
-from tidemark.sources.decoding import rejected
+from tidemark.sources.decoding import accepted, rejected, stored_outcomes
 from tidemark.sources.recordings import read_recording
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import SortedMessages, sort_messages
@@ -66,10 +66,14 @@ def sort_delimited_lines(words: DataFrame, activity: DataFrame, output: str) ->
         faulty = rejected(decoded, line).select(F.lit(source), "*")
         return faulty.toDF("source_table", "line_text", "reason")
 
-    write_table(records.word_records(words), f"{output}/words")
-    write_table(records.activity_records(activity), f"{output}/activity")
-    quarantine = unusable("word_messages", records.decode_words(words), "payload").union(
-        unusable("session_lines", records.decode_activity(activity), "line_text")
+    word_columns = "msg_id", "arrived_at", "word", "event_time"
+    activity_columns = "event_id", "event_time"
+    words = stored_outcomes(records.decode_words(words), "payload", *word_columns)
+    activity = stored_outcomes(records.decode_activity(activity), "line_text", *activity_columns)
+    write_table(accepted(words).select(*word_columns), f"{output}/words")
+    write_table(accepted(activity).select(*activity_columns), f"{output}/activity")
+    quarantine = unusable("word_messages", words, "payload").union(
+        unusable("session_lines", activity, "line_text")
     )
     return write_table(quarantine, f"{output}/quarantine")
 

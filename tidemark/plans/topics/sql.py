@@ -1,13 +1,16 @@
 """What the exact topic queries return, in DuckDB's SQL."""
 
 from tidemark.plans.topics.ingest import EVENT_TOPICS
+from tidemark.sources.recordings import TOPICS
 from tidemark.sources.sql import ACTIVITY, AD_CLICKS, DEVICES, IMPRESSIONS, WORDS, is_blank, utc
 
-_ARRIVALS = " UNION ALL ".join(
-    f"""SELECT '{topic}' AS topic, msg_id, partition_no, offset_no, msg_key,
-               {utc("arrived_at")} AS arrival FROM {topic}"""
-    for topic in EVENT_TOPICS
-)
+_ENVELOPES = {
+    topic: f"""SELECT '{topic}' AS topic, msg_id, partition_no, offset_no, msg_key,
+                      {utc("arrived_at")} AS arrival FROM {topic}"""
+    for topic in TOPICS
+}
+_ARRIVALS = " UNION ALL ".join(_ENVELOPES[topic] for topic in EVENT_TOPICS)
+_ALL_ARRIVALS = " UNION ALL ".join(_ENVELOPES.values())
 
 TOPIC_INGEST_GROUP = f"""
 WITH {DEVICES}, {IMPRESSIONS}, {AD_CLICKS}, {WORDS},
@@ -54,10 +57,32 @@ SELECT topic, partition_no, count(*) AS n_messages,
        min(offset_no) AS first_offset, max(offset_no) AS last_offset,
        last_offset - first_offset + 1 - count(DISTINCT offset_no) AS n_missing,
        n_messages - count(DISTINCT offset_no) AS n_repeated
-FROM ({_ARRIVALS}) GROUP BY topic, partition_no"""
+FROM ({_ALL_ARRIVALS}) GROUP BY topic, partition_no"""
 
 TOPIC_KEY_SKEW = f"""
 SELECT *, n / sum(n) OVER (PARTITION BY topic) AS key_share FROM (
     SELECT topic, msg_key, count(*) AS n, count(DISTINCT partition_no) AS n_partitions
-    FROM ({_ARRIVALS}) GROUP BY ALL)
+    FROM ({_ALL_ARRIVALS}) GROUP BY ALL)
 QUALIFY n * 100 >= sum(n) OVER (PARTITION BY topic)"""
+
+_LENGTHS = " UNION ALL ".join(
+    f"""SELECT '{topic}' AS topic, partition_no, offset_no, msg_id,
+               {"octet_length" if topic == "hero_messages" else "strlen"}(payload) AS length
+        FROM {topic}"""
+    for topic in TOPICS
+)
+
+TOPIC_INGEST_REPAIR = f"""
+WITH positions AS (
+    SELECT * FROM ({_LENGTHS})
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no, offset_no ORDER BY msg_id) = 1),
+checked AS (
+    SELECT topic, partition_no, offset_no, msg_id, count(receipt_id) AS n_receipts,
+           first(receipt_id ORDER BY stored_at, receipt_id)
+               FILTER (payload_bytes IS NOT DISTINCT FROM length) AS kept_receipt_id
+    FROM positions LEFT JOIN ingest_receipts USING (topic, partition_no, offset_no) GROUP BY ALL)
+SELECT topic, partition_no, offset_no,
+       CASE WHEN n_receipts = 0 THEN 'lost' WHEN kept_receipt_id IS NULL THEN 'damaged'
+            WHEN n_receipts > 1 THEN 'surplus' END AS finding,
+       msg_id, n_receipts, kept_receipt_id
+FROM checked WHERE finding IS NOT NULL"""

@@ -1,11 +1,17 @@
-"""When users were last seen, and whether they come back."""
+"""When users were last seen, what they do each day on the web and in the app, and who returns."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_date
 from tidemark.operators.deduplication import latest_per_key
-from tidemark.sources.records import device_events, read_device_events
+from tidemark.sources.decoding import accepted, rejected
+from tidemark.sources.records import (
+    ADD_TO_CART,
+    decode_web_clicks,
+    device_events,
+    read_device_events,
+)
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import replay
 from tidemark.streaming.tables import UpsertTable
@@ -31,6 +37,34 @@ def keep_latest_activity(job: Job, messages: DataFrame) -> UpsertTable:
     return job.upsert("activity", activity, keys=["user_id"])
 
 
+def keep_daily_activity(job: Job, web_lines: DataFrame, app_messages: DataFrame) -> UpsertTable:
+    """Merge web and app clicks into `events`, and stream that table on into `daily_activity`.
+
+    An event needs a user, a time and a resource; other input goes to `rejects`. Copies are
+    recognised however far apart they arrive, so the state holds every event.
+    """
+    web = web_lines.select(F.lit("web").alias("channel"), "line_text")
+    decoded = decode_web_clicks(web.union(app_messages.select(F.lit("app"), "payload")))
+    job.append("rejects", rejected(decoded, "channel", "line_text"))
+    copies = accepted(decoded).select("channel", "user_id", "event_time", "resource")
+    events = job.stream_of(job.append("events", copies.dropDuplicates()))
+
+    on_web = F.col("channel") == "web"
+    app_is_first = F.min(F.when(~on_web, F.col("event_time"))) == F.min("event_time")
+    days = events.groupBy("user_id", utc_date("event_time").alias("event_date")).agg(
+        F.count_if(on_web).alias("n_web"),
+        F.count_if(~on_web).alias("n_app"),
+        F.count_if(F.col("resource") == ADD_TO_CART).alias("n_cart_adds"),
+        F.when(app_is_first, "app").otherwise("web").alias("first_channel"),
+    )
+    return job.upsert("daily_activity", days, keys=["user_id", "event_date"])
+
+
+def web_app_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's distinct web and app events per day, their adds to cart, and where they began."""
+    return replay(spark, data_dir, keep_daily_activity, "click_log_lines", "device_messages").read()
+
+
 def user_latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of events, first and last time, and last resource and device."""
     return replay(spark, data_dir, keep_latest_activity, "device_messages").read()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import period_start
 from tidemark.operators.lookups import version_join
+from tidemark.operators.skew import join_summary
 from tidemark.plans.devices.counts import WINDOW
 from tidemark.plans.users.profiles import PRECEDENCE, current_locations
 from tidemark.sources.recordings import read_recording
@@ -65,15 +66,18 @@ def enrich_as_of_arrival(job: Job, messages: DataFrame, load_users: UserLoader)
 
 
 def keep_location_counts(job: Job, messages: DataFrame, load_users: UserLoader) -> UpsertTable:
-    """Upsert events and exact users per 15-minute window and location into `location_counts`."""
+    """Upsert events and exact users per 15-minute window and location into `location_counts`.
+
+    Whenever a window gets events, all its users are placed anew by the list as it then stands.
+    """
 
     def per_user(events: DataFrame) -> DataFrame:
         window_start = period_start("event_time", WINDOW).alias("window_start")
-        counts = events.groupBy(window_start, "user_id").agg(F.count("*").alias("n"))
-        return counts.join(current_locations(load_users()), "user_id", "left")
+        return events.groupBy(window_start, "user_id").agg(F.count("*").alias("n"))
 
     def per_location(user_counts: DataFrame) -> DataFrame:
-        return user_counts.groupBy("window_start", "user_location").agg(
+        located = join_summary(user_counts, current_locations(load_users()), "user_id", "left")
+        return located.groupBy("window_start", "user_location").agg(
             F.sum("n").alias("n"), F.count_distinct("user_id").alias("n_users")
         )
 
@@ -85,6 +89,7 @@ def keep_location_counts(job: Job, messages: DataFrame, load_users: UserLoader)
         summarise=per_location,
         period="window_start",
         keys=["window_start", "user_location"],
+        groups_vanish=True,
     )
 
 

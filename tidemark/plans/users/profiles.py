@@ -1,18 +1,27 @@
-"""The user list: one current row per user, and how well it matches the device events."""
+"""The user list: each user's current row and past ones, and how it matches the device events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.deduplication import latest_per_key
 from tidemark.sources.recordings import read_recording
 from tidemark.sources.records import read_device_events
+from tidemark.sources.schemas import USER_DETAIL
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import Deliveries
-from tidemark.streaming.tables import UpsertTable
+from tidemark.streaming.tables import DELETED, BatchTable, UpsertTable, changes
+from tidemark.workspace import cached, materialize
 
 # Of a user's rows the latest counts; the other columns settle ties.
 PRECEDENCE = ("loaded_at", "user_location", "user_name")
 
+_VERSION = f"""
+    user_id string, version_no bigint, user_name string, user_location string,
+    valid_from timestamp, valid_to timestamp, {DELETED} boolean
+"""
+
 
 def current_profiles(users: DataFrame) -> DataFrame:
     """Each user's latest row and when they were first exported, from a batch or a stream."""
@@ -33,14 +42,67 @@ def keep_profiles(job: Job, exports: DataFrame) -> UpsertTable:
     return job.upsert("profiles", current_profiles(exports), keys=["user_id"])
 
 
-def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per user, after the later exports were merged into the first."""
+def profile_versions(users: DataFrame) -> DataFrame:
+    """Each stretch of exports in which a user's name and location stay the same, numbered."""
+    in_order = Window.partitionBy("user_id").orderBy("loaded_at")
+    profile = F.struct("user_name", "user_location")
+    return (
+        latest_per_key(users, ["user_id", "loaded_at"], PRECEDENCE[1:])
+        .withColumn("is_unchanged", profile.eqNullSafe(F.lag(profile).over(in_order)))
+        .where(~F.col("is_unchanged"))
+        .select(
+            "user_id",
+            F.row_number().over(in_order).cast("bigint").alias("version_no"),
+            "user_name",
+            "user_location",
+            F.col("loaded_at").alias("valid_from"),
+            F.lead("loaded_at").over(in_order).alias("valid_to"),
+        )
+    )
+
+
+def keep_profile_history(job: Job, exports: DataFrame) -> UpsertTable:
+    """Merge each export into the `history` of versions; rows without an id go to `rejects`.
+
+    Exports may land twice or out of order: the versions of the users in one are derived anew from
+    their rows in `exports`, and only those that differ are written.
+    """
+    seen = BatchTable(job.spark, job.path("exports"), USER_DETAIL)
+    rejects = BatchTable(job.spark, job.path("rejects"), USER_DETAIL)
+    history = UpsertTable(job.spark, job.path("history"), _VERSION, keys=["user_id", "version_no"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            rejects.write(batch.where(F.col("user_id").isNull()), batch_id)
+            seen.write(batch.dropna(subset="user_id").distinct(), batch_id)
+            users = batch.select("user_id").distinct()
+            old = materialize(history.read(batch_id, matching=users))
+            new = profile_versions(seen.read(batch_id + 1).join(users, "user_id", "left_semi"))
+            unchanged = old.withColumn(DELETED, F.lit(False))
+            history.write(changes(old, new, history.keys).subtract(unchanged), batch_id)
+
+    job.each_batch("history", exports, merge, [seen, rejects, history])
+    return history
+
+
+def _merge_exports(spark: SparkSession, data_dir: str, plan: Callable) -> DataFrame:
+    """A plan's table after it got the first export, and then all later ones."""
     users = read_recording(spark, data_dir, "user_details")
     first_export = users.agg(F.min("loaded_at")).scalar()
     with Deliveries(
         spark, data_dir, ["user_details"], lambda loaded_at: (loaded_at > first_export).cast("int")
     ) as exports:
-        return exports.play(keep_profiles).read()
+        return exports.play(plan).read()
+
+
+def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per user, after the later exports were merged into the first."""
+    return _merge_exports(spark, data_dir, keep_profiles)
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's name and location, with the period in which it was valid."""
+    return _merge_exports(spark, data_dir, keep_profile_history)
 
 
 def user_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

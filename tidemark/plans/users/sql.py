@@ -1,6 +1,6 @@
 """What the user queries return, in DuckDB's SQL."""
 
-from tidemark.sources.sql import DEVICES, floor_to, utc
+from tidemark.sources.sql import DEVICES, WEB_CLICKS, floor_to, utc
 
 _BEST_FIRST = "loaded_at DESC, user_location DESC NULLS LAST, user_name DESC NULLS LAST"
 
@@ -61,3 +61,29 @@ members AS (
 SELECT cohort_date, (event_time::DATE - cohort_date)::INTEGER AS day_no,
        count(DISTINCT user_id) AS n_users, cohort_size, n_users / cohort_size AS retention
 FROM device_events JOIN members USING (user_id) GROUP BY cohort_date, day_no, cohort_size"""
+
+USER_PROFILE_HISTORY = f"""
+WITH {PROFILES},
+counted AS (
+    SELECT * FROM versions WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, loaded_at ORDER BY {_BEST_FIRST}) = 1),
+starts AS (
+    SELECT * FROM counted WINDOW in_order AS (PARTITION BY user_id ORDER BY loaded_at)
+    QUALIFY row_number() OVER in_order = 1
+        OR user_name IS DISTINCT FROM lag(user_name) OVER in_order
+        OR user_location IS DISTINCT FROM lag(user_location) OVER in_order)
+SELECT user_id, row_number() OVER in_order AS version_no, user_name, user_location,
+       loaded_at AS valid_from, lead(loaded_at) OVER in_order AS valid_to
+FROM starts WINDOW in_order AS (PARTITION BY user_id ORDER BY loaded_at)"""
+
+WEB_APP_DAILY_ACTIVITY = f"""
+WITH {DEVICES}, {WEB_CLICKS},
+clicks AS (
+    SELECT 'web' AS channel, user_id, event_time, resource FROM web_clicks
+    UNION SELECT 'app', user_id, event_time, resource FROM devices)
+SELECT user_id, event_time::DATE AS event_date, count(*) FILTER (channel = 'web') AS n_web,
+       count(*) FILTER (channel = 'app') AS n_app,
+       count(*) FILTER (resource = 'addToCart') AS n_cart_adds,
+       first(channel ORDER BY event_time, channel) AS first_channel
+FROM clicks WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND resource IS NOT NULL
+GROUP BY ALL"""

@@ -10,14 +10,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import HOUR, MINUTE
-from tidemark.operators.windows import closed_window_counts, window_counts, window_rollup
+from tidemark.folders import Folder
+from tidemark.functions.times import HOUR, MINUTE, period_start, shift
+from tidemark.operators.watermarks import true_time
+from tidemark.operators.windows import closed_window_counts, window_counts
 from tidemark.sources.decoding import accepted, rejected_messages
 from tidemark.sources.records import decode_words
-from tidemark.streaming.job import Job
+from tidemark.streaming.job import Job, read_state
 from tidemark.streaming.replay import Deliveries, replay, replay_by_day
-from tidemark.streaming.settings import CHAINED, EMIT_ON_WATERMARK
-from tidemark.streaming.tables import BatchTable, UpsertTable
+from tidemark.streaming.settings import ACT_ON_WATERMARK
+from tidemark.streaming.tables import BatchTable, SnapshotTable, UpsertTable
+from tidemark.workspace import cached, write_table
 
 WINDOW = 10 * MINUTE
 SLIDE = 5 * MINUTE
@@ -26,6 +29,7 @@ DELAY = 10 * MINUTE
 COUNT_KEYS = ("window_start", "word")
 
 _STATE = "key struct<window: struct<start: timestamp>>, value struct<count: bigint>"
+_HOUR = "hour_start timestamp, word string, n bigint, n_windows bigint, peak_n bigint"
 
 
 def readable_records(job: Job, messages: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def keep_tumbling_counts(job: Job, messages: DataFrame, window: timedelta = WIND
 
 def keep_changelog(job: Job, messages: DataFrame, window: timedelta = WINDOW) -> UpsertTable:
     """Store every change to the tumbling counts in `counts`, so any past state can be read."""
-    return job.upsert("counts", _word_counts(job, messages, window), COUNT_KEYS, keep_history=True)
+    return keep_tumbling_counts(job, messages, window)
 
 
 def keep_sliding_counts(
@@ -68,7 +72,8 @@ def keep_watermarked_counts(
     job: Job, messages: DataFrame, window: timedelta = WINDOW, delay: timedelta = DELAY
 ) -> UpsertTable:
     """Upsert counts into `counts` with bounded state, dropping records behind the watermark."""
-    return job.upsert("counts", _word_counts(job, messages, window, delay=delay), COUNT_KEYS)
+    counts = _word_counts(job, messages, window, delay=delay)
+    return job.upsert("counts", counts, COUNT_KEYS, ACT_ON_WATERMARK)
 
 
 def append_closed_windows(
@@ -81,15 +86,62 @@ def append_closed_windows(
     job.pin("window", window)
     records = readable_records(job, messages)
     counts = closed_window_counts(records, ["word"], "event_time", window, delay)
-    return job.append_watermarked("closed_windows", counts, settings=EMIT_ON_WATERMARK)
+    return job.append_watermarked("closed_windows", counts, settings=ACT_ON_WATERMARK)
 
 
 def append_closed_hours(job: Job, messages: DataFrame) -> BatchTable:
-    """Roll closed 10-minute counts up within the stream and append each hour to `closed_hours`."""
-    records = readable_records(job, messages)
-    hours = window_rollup(records, ["word"], "event_time", WINDOW, HOUR, DELAY)
-    hours = hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
-    return job.append_watermarked("closed_hours", hours, settings=CHAINED)
+    """Roll 10-minute counts up, and append each hour to `closed_hours` once it is final.
+
+    The stream has a single stateful step, so it drops exactly what the other watermarked counts
+    drop. It upserts into `windows`, which is read only when the watermark passes a full hour.
+    """
+    counts = _word_counts(job, messages, WINDOW, delay=DELAY)
+    windows = UpsertTable(job.spark, job.path("windows"), counts.schema, keys=COUNT_KEYS)
+    frontier = SnapshotTable(job.spark, job.path("frontier"), "closed_until timestamp")
+    hours = BatchTable(job.spark, job.path("closed_hours"), _HOUR)
+    start = F.col("window_start")
+    # The delay is a whole number of windows, so a window's start tells which hours it closes.
+    closes = period_start(shift(start, -DELAY), HOUR)
+
+    def closed_until(before: int) -> int | None:
+        return frontier.read(before).agg(F.unix_micros(F.max("closed_until"))).first()[0]
+
+    def roll_up(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            windows.write(changed, batch_id)
+            reached = frontier.read(batch_id).union(changed.select(closes))
+            frontier.write(reached.agg(F.max("closed_until").alias("closed_until")), batch_id)
+        since, until = closed_until(batch_id), closed_until(batch_id + 1)
+        if since == until:
+            return
+        is_due = start < F.timestamp_micros(F.lit(until))
+        if since is not None:
+            is_due &= start >= F.timestamp_micros(F.lit(since))
+        totals = F.sum("n"), F.count("*"), F.max("n")
+        due = windows.read(batch_id + 1, where=is_due).groupBy(period_start(start, HOUR), "word")
+        hours.write(due.agg(*totals).toDF(*hours.schema.names), batch_id)
+
+    job.each_batch("closed_hours", counts, roll_up, [windows, frontier, hours], mode="update")
+    return hours
+
+
+def stored_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The state in the checkpoint of a watermarked count, which may be running."""
+    state = read_state(Folder(spark, checkpoint) / "counts")
+    if state is None:
+        raise FileNotFoundError(f"no count has committed a micro-batch in {checkpoint}")
+    return state
+
+
+def _inventory(state: DataFrame) -> DataFrame:
+    return state.groupBy(true_time("key.window.start").alias("window_start")).agg(
+        F.count("*").alias("n_state_rows"), F.sum("value.count").alias("n_records")
+    )
+
+
+def write_state_inventory(state: DataFrame, output: str) -> DataFrame:
+    """Write how many rows of state, and counted records, a watermarked count holds per window."""
+    return write_table(_inventory(state), output)
 
 
 def word_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +163,16 @@ def word_state_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the watermarked count still holds in its checkpoint, when each day is one micro-batch.
 
     A row per window gives its `n_state_rows`, one per word, and the `n_records` counted in them.
-    Windows behind the last batch's watermark are gone, so the sum is the state to plan memory for.
+    Windows behind the watermark are gone, so the sum is the state to plan memory for. For a live
+    job's checkpoint, see `stored_state` and `write_state_inventory`.
     """
 
     def counting(job: Job, messages: DataFrame) -> Job:
         keep_watermarked_counts(job, messages)
         return job
 
-    state = replay_by_day(spark, data_dir, counting, "word_messages").state_of("counts", _STATE)
-    return state.groupBy(F.col("key.window.start").alias("window_start")).agg(
-        F.count("*").alias("n_state_rows"), F.sum("value.count").alias("n_records")
-    )
+    job = replay_by_day(spark, data_dir, counting, "word_messages")
+    return _inventory(job.state_of("counts", _STATE))
 
 
 def word_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

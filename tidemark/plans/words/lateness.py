@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import MINUTE, SECOND, period_end, period_start, shift, utc_date
 from tidemark.operators.ordering import running
+from tidemark.operators.watermarks import true_time
 from tidemark.operators.windows import is_late, window_counts
 from tidemark.plans.words.counts import COUNT_KEYS, DELAY, WINDOW
 from tidemark.sources.decoding import accepted
@@ -35,8 +36,9 @@ _METRICS = """
 def _counts_and_lines(messages: DataFrame) -> DataFrame:
     """Counts have `n` and their `latest` time; lines have `msg_id`, and records `event_time`."""
     lines = decode_words(messages)
+    latest = true_time(F.max("event_time"))
     counts = window_counts(
-        accepted(lines), ["word"], "event_time", WINDOW, delay=DELAY, latest=F.max("event_time")
+        accepted(lines), ["word"], "event_time", WINDOW, delay=DELAY, latest=latest
     )
     record_time = F.when(F.col("reason").isNull(), F.col("event_time")).alias("event_time")
     return counts.unionByName(

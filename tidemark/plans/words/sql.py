@@ -38,7 +38,7 @@ WORD_WATERMARKED_COUNTS = f"WITH {_JUDGED} SELECT * FROM timely_counts"
 WORD_STATE_INVENTORY = f"""
 WITH {_JUDGED}
 SELECT window_start, count(*) AS n_state_rows, sum(n)::BIGINT AS n_records FROM timely_counts
-WHERE coalesce(window_end > (SELECT max(watermark_time) FROM batches), true) GROUP BY ALL"""
+WHERE window_end > (SELECT max(watermark_after) FROM batches) GROUP BY ALL"""
 
 WORD_CLOSED_WINDOWS = f"""
 WITH {_JUDGED}

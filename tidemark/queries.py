@@ -1,194 +1,40 @@
-"""Every query by name. Each takes a session and a folder of recordings and returns a DataFrame."""
+"""Every query by name. Each takes a session and a folder of recordings and returns a DataFrame.
 
-from tidemark.plans.ads.abuse import ad_click_debounce, ad_click_rings
-from tidemark.plans.ads.attribution import (
-    ad_click_delay_curve,
-    ad_click_last_touch,
-    campaign_cart_conversions,
-    campaign_hourly_click_rate,
-    campaign_location_clicks,
-    unmatched_ad_clicks,
-)
-from tidemark.plans.ads.audiences import campaign_audience_overlap, campaign_reach_estimate
-from tidemark.plans.ads.pairs import (
-    ad_click_interval_join,
-    ad_join_backfill,
-    ad_join_reconciliation,
-    ad_join_restart,
-    impression_outcomes,
-)
-from tidemark.plans.clicklog.jobs import (
-    cart_click_extract,
-    click_log_batch_report,
-    click_log_file_audit,
-    click_log_sorted_export,
-    click_log_stream_ingest,
-)
-from tidemark.plans.devices.counts import (
-    active_users_estimate,
-    device_counts_and_iphone_route,
-    device_counts_restart,
-    device_late_correction,
-)
-from tidemark.plans.devices.delivery import (
-    device_event_archive,
-    device_message_quarantine,
-    device_retry_dedup,
-    device_type_fanout_retry,
-)
-from tidemark.plans.devices.reports import (
-    arrival_delay_quantiles,
-    device_burst_alerts,
-    device_clock_skew,
-    device_field_drift,
-    device_local_day_counts,
-    device_platform_rollup,
-    device_traffic_series,
-)
-from tidemark.plans.heroes.jobs import (
-    hero_current_roster,
-    hero_department_routing,
-    hero_schema_conformance,
-)
-from tidemark.plans.models.forecast import traffic_forecast
-from tidemark.plans.models.propensity import ad_click_model, visit_order_model
-from tidemark.plans.models.recommendations import product_recommendations
-from tidemark.plans.models.segments import user_segments
-from tidemark.plans.sessions.activity import (
-    session_concurrency,
-    session_counts,
-    session_daily_stats,
-    session_incremental_merge,
-)
-from tidemark.plans.sessions.devices import device_closed_sessions, device_dynamic_gap_sessions
-from tidemark.plans.text.jobs import (
-    frequent_words_estimate,
-    running_word_count,
-    word_count_snapshots,
-)
-from tidemark.plans.ticks.jobs import tick_derived_columns, tick_fanout
-from tidemark.plans.topics.audits import topic_key_skew, topic_offset_audit
-from tidemark.plans.topics.health import stream_progress_monitor, topic_silence_gaps
-from tidemark.plans.topics.ingest import delimited_line_quarantine, topic_ingest_group
-from tidemark.plans.topics.subscriptions import broker_topic_relay, latest_offset_resume
-from tidemark.plans.users.activity import user_latest_activity, user_retention
-from tidemark.plans.users.enrichment import (
-    device_refreshed_enrichment,
-    device_user_inner_join,
-    device_user_left_join,
-    location_window_counts,
-)
-from tidemark.plans.users.profiles import user_match_audit, user_profile_upsert
-from tidemark.plans.visits.abandonment import cart_abandonment_alerts
-from tidemark.plans.visits.navigation import (
-    order_reach_probability,
-    resource_rank,
-    resource_transitions,
-)
-from tidemark.plans.visits.summaries import cart_funnel, visit_summaries
-from tidemark.plans.words.counts import (
-    word_closed_windows,
-    word_hourly_rollup,
-    word_sliding_counts,
-    word_state_inventory,
-    word_tumbling_counts,
-    word_update_changelog,
-    word_watermarked_counts,
-)
-from tidemark.plans.words.lateness import (
-    watermark_delay_tradeoff,
-    word_late_records,
-    word_watermark_progress,
-)
-from tidemark.plans.words.trends import word_spike_alerts, word_top_per_window
+A public function of that shape in any module of `tidemark.plans` is a query.
+"""
 
-__all__ = [
-    "active_users_estimate",
-    "ad_click_debounce",
-    "ad_click_delay_curve",
-    "ad_click_interval_join",
-    "ad_click_last_touch",
-    "ad_click_model",
-    "ad_click_rings",
-    "ad_join_backfill",
-    "ad_join_reconciliation",
-    "ad_join_restart",
-    "arrival_delay_quantiles",
-    "broker_topic_relay",
-    "campaign_audience_overlap",
-    "campaign_cart_conversions",
-    "campaign_hourly_click_rate",
-    "campaign_location_clicks",
-    "campaign_reach_estimate",
-    "cart_abandonment_alerts",
-    "cart_click_extract",
-    "cart_funnel",
-    "click_log_batch_report",
-    "click_log_file_audit",
-    "click_log_sorted_export",
-    "click_log_stream_ingest",
-    "delimited_line_quarantine",
-    "device_burst_alerts",
-    "device_clock_skew",
-    "device_closed_sessions",
-    "device_counts_and_iphone_route",
-    "device_counts_restart",
-    "device_dynamic_gap_sessions",
-    "device_event_archive",
-    "device_field_drift",
-    "device_late_correction",
-    "device_local_day_counts",
-    "device_message_quarantine",
-    "device_platform_rollup",
-    "device_refreshed_enrichment",
-    "device_retry_dedup",
-    "device_traffic_series",
-    "device_type_fanout_retry",
-    "device_user_inner_join",
-    "device_user_left_join",
-    "frequent_words_estimate",
-    "hero_current_roster",
-    "hero_department_routing",
-    "hero_schema_conformance",
-    "impression_outcomes",
-    "latest_offset_resume",
-    "location_window_counts",
-    "order_reach_probability",
-    "product_recommendations",
-    "resource_rank",
-    "resource_transitions",
-    "running_word_count",
-    "session_concurrency",
-    "session_counts",
-    "session_daily_stats",
-    "session_incremental_merge",
-    "stream_progress_monitor",
-    "tick_derived_columns",
-    "tick_fanout",
-    "topic_ingest_group",
-    "topic_key_skew",
-    "topic_offset_audit",
-    "topic_silence_gaps",
-    "traffic_forecast",
-    "unmatched_ad_clicks",
-    "user_latest_activity",
-    "user_match_audit",
-    "user_profile_upsert",
-    "user_retention",
-    "user_segments",
-    "visit_order_model",
-    "visit_summaries",
-    "watermark_delay_tradeoff",
-    "word_closed_windows",
-    "word_count_snapshots",
-    "word_hourly_rollup",
-    "word_late_records",
-    "word_sliding_counts",
-    "word_spike_alerts",
-    "word_state_inventory",
-    "word_top_per_window",
-    "word_tumbling_counts",
-    "word_update_changelog",
-    "word_watermark_progress",
-    "word_watermarked_counts",
-]
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+
+from tidemark import plans
+
+
+def _queries() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            if (
+                function.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(signature.parameters)[:2] == ["spark", "data_dir"]
+                and signature.return_annotation is DataFrame
+            ):
+                yield name, function
+
+
+BY_NAME = dict(sorted(_queries()))
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in BY_NAME:
+        raise AttributeError(f"there is no query called {name}")
+    return BY_NAME[name]
+
+
+def __dir__() -> list[str]:
+    return ["BY_NAME", *BY_NAME]

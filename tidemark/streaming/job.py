@@ -5,12 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder
 from tidemark.session import temporary_settings
+from tidemark.sources.live import folder_reader
 from tidemark.streaming.settings import EVERY_STREAM, MOUNTED_CHECKPOINT
 from tidemark.streaming.tables import (
     AppendTable,
@@ -34,7 +35,16 @@ AS_FAST_AS_POSSIBLE = "0 seconds"
 _POLL_SECONDS = 0.2
 
 BatchHandler = Callable[[DataFrame, int], None]
-Watcher = Callable[[Mapping[str, StreamingQuery]], None]
+
+
+class Watcher(Protocol):
+    """Something that follows a job's streams while they run."""
+
+    def watching(self, queries: Mapping[str, StreamingQuery]) -> AbstractContextManager:
+        """Entered before the first stream is added to `queries`, and left when all have stopped."""
+
+    def poll(self) -> None:
+        """Called now and then in between."""
 
 
 class OutputWithoutCheckpoint(RuntimeError):
@@ -45,6 +55,14 @@ class _Stream(NamedTuple):
     writer: DataStreamWriter
     tables: Sequence[Table]
     settings: Mapping[str, str]
+    stage: int
+
+
+def read_state(checkpoint: Folder, **options: str) -> DataFrame | None:
+    """The `key` and `value` of each row of state in a stream's checkpoint, if it has a commit."""
+    if not checkpoint.find("commits/[0-9]*"):
+        return None
+    return checkpoint.spark.read.load(checkpoint.path, "statestore", **options)
 
 
 @dataclass
@@ -52,31 +70,32 @@ class Job:
     """Collects the streams that a plan declares, then runs them.
 
     A stream called `name` writes to `output/name` and keeps its position and state in
-    `checkpoint/name`. With `broker`, published messages go to Kafka. With `console`, streams print
-    their rows instead of storing them, from a checkpoint of their own.
+    `checkpoint/name`. With `broker`, published messages go to Kafka. The streams that `console`
+    names, or all if it is true, print their schema and rows instead of storing or publishing them,
+    from a checkpoint of their own.
     """
 
     spark: SparkSession
     output: str
     checkpoint: str
     broker: str | None = None
-    console: bool = False
+    console: bool | Collection[str] = False
     settings: Mapping[str, str] = field(default_factory=dict)
     watchers: list[Watcher] = field(default_factory=list)
     _streams: dict[str, _Stream] = field(default_factory=dict, init=False, repr=False)
+    _stage: int = field(default=0, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
     def checkpoint_of(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.checkpoint}/{'console/' if self.console else ''}{name}")
+        place = f"console/{name}" if self._prints(name) else name
+        return Folder(self.spark, f"{self.checkpoint}/{place}")
 
     def state_of(self, name: str, schema_if_empty: str) -> DataFrame:
         """The `key` and `value` of each row that a stream's aggregate has saved so far."""
-        checkpoint = self.checkpoint_of(name)
-        if not checkpoint.find("commits/[0-9]*"):
-            return no_rows(self.spark, StructType.fromDDL(schema_if_empty))
-        return self.spark.read.format("statestore").load(checkpoint.path)
+        state = read_state(self.checkpoint_of(name))
+        return no_rows(self.spark, StructType.fromDDL(schema_if_empty)) if state is None else state
 
     def again(self) -> Job:
         """A job without streams on the same folders, for another run."""
@@ -125,13 +144,10 @@ class Job:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
-        keep_history: bool = False,
         settings: Mapping[str, str] | None = None,
     ) -> UpsertTable:
         """Store the rows of an aggregate that each micro-batch changes."""
-        table = UpsertTable(
-            self.spark, self.path(name), rows.schema, keys=keys, keep_history=keep_history
-        )
+        table = UpsertTable(self.spark, self.path(name), rows.schema, keys=keys)
         self.each_batch(name, rows, table.write, [table], mode="update", settings=settings)
         return table
 
@@ -175,6 +191,11 @@ class Job:
 
         self._declare(name, rows, mode, rows.writeStream.foreachBatch(handle), tables, settings)
 
+    def stream_of(self, table: AppendTable) -> DataFrame:
+        """The rows that an earlier stream appends. Streams declared from now on catch up later."""
+        self._stage += 1
+        return folder_reader(self.spark).schema(table.schema).parquet(table.folder.create().path)
+
     def run(self, interval: str = AS_FAST_AS_POSSIBLE, stop_after: timedelta | None = None) -> None:
         """Run until one stream ends or the time is up; then stop all and raise any error."""
         deadline = math.inf if stop_after is None else time.monotonic() + stop_after.total_seconds()
@@ -183,22 +204,30 @@ class Job:
 
     def catch_up(self) -> None:
         """Process what the sources hold now, then stop. A failure stops every stream."""
-        with self.started(availableNow=True) as queries:
-            self._supervise(queries, until=all)
+        for stage in range(self._stage + 1):
+            with self.started(stage, availableNow=True) as queries:
+                self._supervise(queries, until=all)
 
     @contextmanager
-    def started(self, **trigger) -> Iterator[dict[str, StreamingQuery]]:
-        """Keep the streams running inside the block; see `DataStreamWriter.trigger`."""
-        for name in self._streams:
+    def started(self, stage: int | None = None, **trigger) -> Iterator[dict[str, StreamingQuery]]:
+        """Run all streams, or one stage's, inside the block; see `DataStreamWriter.trigger`."""
+        if not isinstance(self.console, bool) and not set(self.console) <= set(self._streams):
+            raise ValueError(f"the job can print only its streams: {', '.join(self._streams)}")
+        names = [name for name, stream in self._streams.items() if stage in (None, stream.stage)]
+        for name in names:
             self._refuse_output_without_checkpoint(name)
         queries: dict[str, StreamingQuery] = {}
         with ExitStack() as on_exit:
-            on_exit.callback(self._notify_watchers, queries)
-            for name in self._streams:
+            for watcher in self.watchers:
+                on_exit.enter_context(watcher.watching(queries))
+            for name in names:
                 queries[name] = self._start(name, trigger)
                 on_exit.callback(queries[name].stop)
             yield queries
 
+    def _prints(self, name: str) -> bool:
+        return self.console if isinstance(self.console, bool) else name in self.console
+
     def _declare(
         self,
         name: str,
@@ -210,9 +239,10 @@ class Job:
     ) -> None:
         if name in self._streams:
             raise ValueError(f"the job already has a stream called {name}")
-        if self.console:
+        if self._prints(name):
+            print(f"{name}: {rows.schema.treeString()}", flush=True)
             writer, tables = rows.writeStream.format("console").option("truncate", False), []
-        self._streams[name] = _Stream(writer.outputMode(mode), tables, settings or {})
+        self._streams[name] = _Stream(writer.outputMode(mode), tables, settings or {}, self._stage)
 
     def _refuse_output_without_checkpoint(self, name: str) -> None:
         checkpoint = self.checkpoint_of(name)
@@ -236,8 +266,5 @@ class Job:
         self, queries: Mapping[str, StreamingQuery], until: Callable[[list[bool]], bool]
     ) -> None:
         while not until([query.awaitTermination(_POLL_SECONDS) for query in queries.values()]):
-            self._notify_watchers(queries)
-
-    def _notify_watchers(self, queries: Mapping[str, StreamingQuery]) -> None:
-        for watcher in self.watchers:
-            watcher(queries)
+            for watcher in self.watchers:
+                watcher.poll()

@@ -4,13 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.times import DAY, micros, utc_date
 from tidemark.sources.decoding import accepted, rejected_messages
 from tidemark.streaming.job import Job
-from tidemark.streaming.tables import BatchTable, UpsertTable
+from tidemark.streaming.tables import DELETED, BatchTable, UpsertTable, changes
 from tidemark.workspace import cached, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -84,6 +85,7 @@ def keep_summary(
     period: str,
     keys: Sequence[str],
     reads_twice: bool = False,
+    groups_vanish: bool = False,
 ) -> UpsertTable:
     """Keep a per-period summary that cannot be added up batch by batch. No data is too late.
 
@@ -92,6 +94,7 @@ def keep_summary(
     the periods it touched are summarised again and upserted. That suits triggers of minutes.
 
     If `to_facts` `reads_twice`, the micro-batch is stored first, so that it is decoded only once.
+    If `groups_vanish`, those that a period no longer has are deleted; `period` must then be a key.
     """
 
     def dated_facts(batch: DataFrame) -> DataFrame:
@@ -101,28 +104,32 @@ def keep_summary(
     facts = BatchTable(
         job.spark, job.path(f"{name}_facts"), dated_facts(rows).schema, partition_by=["period_date"]
     )
-    summary = UpsertTable(job.spark, job.path(name), summarise(facts.read()).schema, keys=keys)
+    schema = summarise(facts.read()).schema
+    if groups_vanish:
+        schema = StructType([*schema]).add(DELETED, "boolean")
+    summary = UpsertTable(job.spark, job.path(name), schema, keys=keys)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(dated_facts(materialize(batch) if reads_twice else batch)) as new_facts:
             facts.write(new_facts.sortWithinPartitions("period_date", "period_micros"), batch_id)
-            touched = _same_periods(facts.read(), new_facts)
-        summary.write(summarise(touched), batch_id)
+            listed = new_facts.select("period_micros").distinct().take(_MAX_LISTED_PERIODS + 1)
+        starts = [start for (start,) in listed]
+        on_day = _among("unix_date(period_date)", [start // micros(DAY) for start in starts])
+        revised = summarise(facts.read().where(on_day & _among("period_micros", starts)))
+        if groups_vanish:
+            stored = summary.read(batch_id, where=_among(f"unix_micros({period})", starts))
+            revised = changes(stored, revised, keys)
+        summary.write(revised, batch_id)
 
     job.each_batch(name, rows, refresh, [facts, summary])
     return summary
 
 
-def _same_periods(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """Filter by literals, which unlike a join lets the scan skip partitions and row groups."""
-    listed = new_facts.select("period_micros").distinct().take(_MAX_LISTED_PERIODS + 1)
-    if len(listed) > _MAX_LISTED_PERIODS:
-        return facts
-    if not listed:
-        return facts.limit(0)
-    starts = ", ".join(str(start) for (start,) in listed)
-    days = ", ".join({str(start // micros(DAY)) for (start,) in listed})
-    return facts.where(f"unix_date(period_date) IN ({days}) AND period_micros IN ({starts})")
+def _among(expression: str, values: list[int]) -> Column:
+    """A filter by literals, which unlike a join lets the scan skip partitions and row groups."""
+    if not 0 < len(values) <= _MAX_LISTED_PERIODS:
+        return F.lit(bool(values))
+    return F.expr(f"{expression} IN ({', '.join(map(str, set(values)))})")
 
 
 def skip_backlog(job: Job, plan: Callable[..., object], *inputs: object) -> None:

@@ -1,12 +1,14 @@
 """A table of what every micro-batch of a job did."""
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from threading import Condition
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tidemark.functions.times import MILLISECOND
@@ -21,6 +23,39 @@ PROGRESS = """
     trigger_ms bigint, is_behind boolean
 """
 
+# How long a job that has stopped waits for Spark to report its last micro-batches.
+_PATIENCE_SECONDS = 60
+
+
+class _Reports(StreamingQueryListener):
+    """Collects each micro-batch's report as it ends, however few of them Spark itself keeps."""
+
+    def __init__(self):
+        self._changed = Condition()
+        self._waiting: list[StreamingQueryProgress] = []
+        self._ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self._changed:
+            self._waiting.append(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def await_end(self, run_ids: set[str]) -> None:
+        with self._changed:
+            self._changed.wait_for(lambda: run_ids <= self._ended, _PATIENCE_SECONDS)
+
+    def take(self) -> list[StreamingQueryProgress]:
+        with self._changed:
+            taken, self._waiting = self._waiting, []
+        return taken
+
 
 class ProgressLog:
     """Watches a job and appends its streams' progress to the table `progress` in its output.
@@ -33,29 +68,38 @@ class ProgressLog:
         self._trigger_ms = trigger // MILLISECOND if trigger else None
         self._flush_seconds = flush_seconds
         self._flushed_at = time.monotonic()
-        self._last_recorded: dict[str, int] = {}
+        self._reports = _Reports()
+        self._queries: Mapping[str, StreamingQuery] = {}
         job.settings = {**job.settings, **MONITORED}
-        job.watchers.append(self._watch)
+        job.watchers.append(self)
+
+    @contextmanager
+    def watching(self, queries: Mapping[str, StreamingQuery]) -> Iterator[None]:
+        self._queries = queries
+        self.table.spark.streams.addListener(self._reports)
+        try:
+            yield
+        finally:
+            self._reports.await_end({query.runId for query in queries.values()})
+            self.table.spark.streams.removeListener(self._reports)
+            self._flush()
 
-    def _watch(self, queries: Mapping[str, StreamingQuery]) -> None:
-        is_due = time.monotonic() - self._flushed_at >= self._flush_seconds
-        if is_due or not any(query.isActive for query in queries.values()):
-            self._flush(queries)
+    def poll(self) -> None:
+        if time.monotonic() - self._flushed_at >= self._flush_seconds:
+            self._flush()
 
-    def _flush(self, queries: Mapping[str, StreamingQuery]) -> None:
+    def _flush(self) -> None:
         self._flushed_at = time.monotonic()
+        names = {query.runId: name for name, query in self._queries.items()}
         records = [
-            _record(name, progress, self._trigger_ms)
-            for name, query in queries.items()
-            for progress in query.recentProgress
-            if "addBatch" in progress.durationMs
-            and progress.batchId > self._last_recorded.get(name, -1)
+            _record(names[str(progress.runId)], progress, self._trigger_ms)
+            for progress in self._reports.take()
+            if str(progress.runId) in names and "addBatch" in progress.durationMs
         ]
         if records:
             batch = pa.Table.from_pylist(records, to_arrow_schema(self.table.schema))
             rows = self.table.spark.createDataFrame(batch, self.table.schema)
             self.table.write(rows.coalesce(1), self.table.next_batch_id())
-            self._last_recorded.update((row["stream_name"], row["batch_no"]) for row in records)
 
 
 def _record(name: str, progress: StreamingQueryProgress, trigger_ms: int | None) -> dict:

@@ -6,6 +6,7 @@ live sources; only the rows come from elsewhere, unchanged, and the output goes
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
@@ -13,9 +14,11 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.folders import Folder
 from tidemark.functions.times import utc_date
+from tidemark.sources.live import folder_reader
 from tidemark.sources.recordings import (
     RECORDINGS,
     read_recording,
@@ -30,6 +33,7 @@ Result = TypeVar("Result")
 
 _BYTES_PER_STATE_PARTITION = 1 << 30
 _SLICE_BYTES_PER_CORE = 32 << 20
+_POLL_SECONDS = 0.02
 
 # A row group is the least that a task can read, so each delivery needs some for every core.
 _ROW_GROUPS_PER_CORE = 16
@@ -97,6 +101,7 @@ class Deliveries:
         self._copies = scratch_folder(spark)
         self._waiting = self._copies / "waiting"
         self._inbox = (self._copies / "inbox").create()
+        self._n_delivered = 0
 
         numbered = [
             read_recording(spark, data_dir, name)
@@ -143,6 +148,7 @@ class Deliveries:
         """Put a delivery into the inbox, unless no row has its number."""
         if number not in self.numbers:
             return
+        self._n_delivered += 1
         delivery = self._waiting / f"delivery={number}"
         if self._inbox.renames_atomically:
             delivery.move_to(self._inbox / str(number))
@@ -169,28 +175,41 @@ class Deliveries:
         job.catch_up()
         return result
 
-    def play(self, plan: Callable[..., Result]) -> Result:
-        """Feed the plan every delivery in order, each as one micro-batch."""
+    def play(self, plan: Callable[..., Result], numbers: Sequence[int] | None = None) -> Result:
+        """Feed the plan every delivery, or the given ones, in order and each as one micro-batch."""
         job = self.job()
         result = plan(job, *self.streams)
         with job.started(processingTime=AS_FAST_AS_POSSIBLE) as queries:
-            for number in self.numbers:
+            for number in self.numbers if numbers is None else numbers:
                 self.deliver(number)
-                # The first wait may be ended by a look at the inbox that preceded the delivery.
-                for query in 2 * list(queries.values()):
-                    query.processAllAvailable()
+                for name, query in queries.items():
+                    _await_pickup(query, job.checkpoint_of(name), self._n_delivered - 1)
+            # The first wait may be ended by a look at the inbox that preceded the last delivery.
+            for query in 2 * list(queries.values()):
+                query.processAllAvailable()
         return result
 
     def day_of_batch(self, batch_id: Column) -> Column:
-        """The day that a batch held, for a stream played by day that runs no idle batches."""
+        """The day that a batch held, if played by day; idle batches must not be counted."""
         days = F.lit(self.numbers).cast("array<int>")
         return F.date_from_unix_date(F.get(days, batch_id))
 
     def _stream_of(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.readStream.schema(self._schema)
+        reader = folder_reader(folder.spark).schema(self._schema)
         return reader.parquet(folder.path, recursiveFileLookup=True)
 
 
+def _await_pickup(query: StreamingQuery, checkpoint: Folder, pickup_no: int) -> None:
+    """Wait until a stream has logged the files of its next micro-batch.
+
+    The following delivery can then be made while that batch runs, so the stream never stands idle.
+    """
+    while not checkpoint.find(f"sources/0/{{{pickup_no},{pickup_no}.compact}}"):
+        if not query.isActive:
+            raise query.exception() or RuntimeError("a stream was stopped during its replay")
+        time.sleep(_POLL_SECONDS)
+
+
 def _row_group_bytes(spark: SparkSession, total_bytes: int) -> int:
     share = total_bytes // (spark.sparkContext.defaultParallelism * _ROW_GROUPS_PER_CORE)
     return min(max(share, _LEAST_ROW_GROUP_BYTES), _GREATEST_ROW_GROUP_BYTES)

@@ -25,14 +25,15 @@ EVERY_STREAM = {
     _IDLE_BATCHES: "false",
 }
 
-# For streams that emit a row when the watermark passes it, even if no more input comes.
-EMIT_ON_WATERMARK = {_IDLE_BATCHES: "true"}
-
-# For streams that feed one stateful step into another.
-CHAINED = {**EMIT_ON_WATERMARK, _CHAINED_STATE: "true"}
-
-# For joins of two streams, which otherwise open four state stores per partition instead of one.
-JOINED = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+# For streams that emit or forget a row when the watermark passes it, even if no more input comes.
+ACT_ON_WATERMARK = {_IDLE_BATCHES: "true"}
+
+JOINED = {
+    # A join of two streams otherwise opens four state stores per partition instead of one.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # An input that is switched off is not read at all.
+    "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true",
+}
 
 # For streams whose progress is recorded.
 MONITORED = {_COUNTED_STATE: "true"}

@@ -1,33 +1,31 @@
 """Parquet outputs that stay right when a micro-batch fails half-way or runs twice.
 
-Spark's file sink can only append (`AppendTable`). The other tables are written from `foreachBatch`:
-each write goes to a new folder, `batch_id=N/since=M/attempt=K`, and counts once Spark has marked it
-with `_SUCCESS`. It stands for the batches M to N, and the last attempt at a batch wins. Nothing is
-changed in place, so a write costs as much as its rows and not as much as the table.
+Spark's file sink can only append (`AppendTable`). The other streamed tables are changelogs written
+from `foreachBatch`: each write goes to a new folder, `batch_id=N/since=M/attempt=K`, and counts
+once Spark has marked it with `_SUCCESS`. It stands for the batches M to N, and the last attempt at
+a batch wins. Nothing is changed in place, so a write costs as much as its rows.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder, OwnFolder
+from tidemark.session import temporary_settings
 
 DELETED = "is_deleted"
 
-# Merged folders outlive their replacement by this many batches, for readers that are under way.
+# A snapshot outlives its replacement by this many batches, for readers that are under way.
 _GRACE_BATCHES = 16
 
-# This many folders are merged into one. No row is rewritten more often than there are levels.
-_MERGE_EVERY, _MERGE_LEVELS = 16, 3
-
-# A larger merge would hold up the stream, and folders of that size do not need it.
-_MERGE_BYTES_PER_CORE = 32 << 20
+_PLACE = ("batch_id", "since", "attempt")
+_FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,6 +43,11 @@ class _Write(NamedTuple):
     def name(self) -> str:
         return f"batch_id={self.batch_id}/since={self.since}/attempt={self.attempt}"
 
+    @property
+    def is_amendment(self) -> bool:
+        """An amendment follows a batch and stands for none, so no attempt replaces it."""
+        return self.since > self.batch_id
+
 
 class Table:
     """A folder of Parquet files. Readers may leave out `schema` once the table has been written."""
@@ -59,24 +62,55 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return no_rows(self.spark, self.schema)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names) if self.schema else rows
+
+    def _plain_rows(self) -> DataFrame:
+        return self._own_columns(self.spark.read.load(self.folder.path, "parquet", self.schema))
+
 
 class AppendTable(Table):
     """The output of Spark's exactly-once file sink."""
 
     def read(self) -> DataFrame:
-        if not self.folder.find("_spark_metadata/[0-9]*"):
-            return self._no_rows()
-        rows = self.spark.read.load(self.folder.path, "parquet", self.schema)
-        return rows.select(*self.schema.names) if self.schema else rows
+        return self._plain_rows() if self.folder.find("_spark_metadata/[0-9]*") else self._no_rows()
 
 
-class BatchTable(Table):
-    """Holds the rows of all its batches.
+class DayTable(Table):
+    """Plain Parquet partitioned by a date, for batch jobs that rebuild some days and keep the rest.
 
-    To keep folders few, runs of small batches are merged, and runs of those again.
-    With `keep_history` nothing is merged and every past state stays readable.
+    A day that is replaced is kept under `_replaced`, which readers skip, so a bad rebuild can be
+    undone. A rebuild that was interrupted must be run again.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, day: str
+    ):
+        super().__init__(spark, path, schema)
+        self.day = day
+
+    def rebuild(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
+        """Replace the given days, even with nothing, or the whole table if none are given."""
+        if days is not None:
+            rows = rows.where(F.col(self.day).isin(list(days)))
+        build = uuid.uuid4().hex
+        draft = OwnFolder(self.spark, f"{self.folder.path}/_draft-{build}")
+        new, kept = draft / "rows", self.folder / f"_replaced/{build}"
+        rows.write.partitionBy(self.day).parquet(new.path)
+        for day in ["*"] if days is None else set(days):
+            for partition in self.folder.find(f"{self.day}={day}"):
+                (self.folder / partition).move_to(kept.create() / partition)
+            for partition in new.find(f"{self.day}={day}"):
+                (new / partition).move_to(self.folder / partition)
+        draft.remove()
+
+    def read(self) -> DataFrame:
+        return self._plain_rows() if self.folder.find(f"{self.day}=*") else self._no_rows()
+
+
+class BatchTable(Table):
+    """Holds the rows of all its batches. `compact` rewrites the older ones as one folder."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -84,27 +118,29 @@ class BatchTable(Table):
         schema: StructType | str | None = None,
         *,
         partition_by: Sequence[str] = (),
-        keep_history: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.partition_by = list(partition_by)
-        self.keep_history = keep_history
-        self._own_folders: dict[int, OwnFolder] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of any earlier attempt. Columns beyond the schema are ignored."""
-        if earlier := self._due_for_merging(batch_id):
-            self._store(self._merged(earlier, rows, batch_id), batch_id, earlier[-1].since)
-        else:
-            self._store(rows, batch_id, since=batch_id)
+        self._store(rows, batch_id, since=batch_id)
+
+    def amend(self, rows: DataFrame) -> None:
+        """Write from outside the stream. The rows stay even if it repeats its last batch."""
+        following = self.next_batch_id()
+        if following == 0:
+            raise FileNotFoundError(f"there is no batch to amend in {self.folder.path}")
+        self._store(rows, following - 1, since=following)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
-        return self._load(self._in_force(before)).drop("batch_id")
+        """The table as it stands, or as it stood before a batch that has not been compacted."""
+        return self._load(self._in_force(before)).drop(*_PLACE)
 
     def history(self) -> DataFrame:
-        """What each batch wrote, with its `batch_id`. Complete only with `keep_history`."""
-        return self._load(self._finished())
+        """What each batch wrote, with its `batch_id`; compacted batches appear as their last."""
+        return self._load(self._in_force()).drop("since", "attempt")
 
     def has_batch(self, batch_id: int) -> bool:
         return bool(self.folder.find(f"batch_id={batch_id}/since=*/attempt=*/_SUCCESS"))
@@ -112,38 +148,37 @@ class BatchTable(Table):
     def next_batch_id(self) -> int:
         return max((write.batch_id + 1 for write in self._finished()), default=0)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce the rows of several batches to those that one folder has to keep."""
-        return rows
-
-    def _merged(self, earlier: list[_Write], rows: DataFrame, batch_id: int) -> DataFrame:
-        newest = self._own_columns(rows).withColumn("batch_id", F.lit(batch_id))
-        return self._combine(newest.unionByName(self._load(earlier))).drop("batch_id")
+    def compact(self, before: int | None = None, is_settled: bool = False) -> list[str]:
+        """Rewrite the batches `before` an id as one folder of well-sized files, in one Spark job.
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names) if self.schema else rows
+        The newest batch is left alone, since its stream may yet repeat it, unless the caller knows
+        that it `is_settled`. The stream may keep running, and an interrupted compaction changes
+        nothing. Superseded folders that this object wrote are removed; the paths of the others are
+        returned, and may be deleted.
+        """
+        limit = self.next_batch_id() - (not is_settled)
+        writes = self._in_force(limit if before is None else min(before, limit))
+        if len(writes) > 1:
+            # Partitions are found from their folders, whose names must be written back unchanged.
+            with temporary_settings(self.spark, _FOLDER_NAMES_AS_TEXT):
+                stored = self._load(writes)
+            if self.schema is None:
+                self.partition_by = stored.columns[stored.columns.index("attempt") + 1 :]
+            rows = self._combine(stored.withColumns({n: F.col(n).cast("int") for n in _PLACE}))
+            rows = rows.drop(*_PLACE).hint("rebalance", *self.partition_by)
+            self._store(rows, writes[0].batch_id, since=0)
+        return self._release(before=None)
 
-    def _due_for_merging(self, batch_id: int) -> list[_Write]:
-        """The earlier writes of the longest run that ends with this batch and is small enough."""
-        spans = [_MERGE_EVERY**level for level in range(_MERGE_LEVELS, 0, -1)]
-        starts = [batch_id + 1 - span for span in spans if (batch_id + 1) % span == 0]
-        if self.keep_history or not starts:
-            return []
-        limit = self.spark.sparkContext.defaultParallelism * _MERGE_BYTES_PER_CORE
-        in_force = self._in_force(batch_id)
-        for start in starts:
-            run = [write for write in in_force if write.batch_id >= start]
-            sizes = ((self.folder / write.name).size_in_bytes() for write in run)
-            if all(total <= limit for total in accumulate(sizes)):
-                return run
-        return []
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce all writes so far to the rows that they amount to."""
+        return rows
 
     def _finished(self) -> list[_Write]:
-        """The last finished attempt at each batch, oldest batch first."""
+        """The last finished attempt at each batch, and its amendments, oldest first."""
         markers = self.folder.find("batch_id=*/since=*/attempt=*/_SUCCESS")
         writes = [_Write(*map(int, re.findall(r"=(\d+)", marker))) for marker in markers]
-        writes.sort(key=lambda write: (write.batch_id, write.attempt))
-        return list({write.batch_id: write for write in writes}.values())
+        writes.sort(key=lambda write: (write.batch_id, write.is_amendment, write.attempt))
+        return list({w if w.is_amendment else w.batch_id: w for w in writes}.values())
 
     def _in_force(self, before: int | None = None) -> list[_Write]:
         """The writes that no later one stands for, newest first."""
@@ -155,51 +190,78 @@ class BatchTable(Table):
         return writes
 
     def _load(self, writes: list[_Write]) -> DataFrame:
-        return self._scan([write.name for write in writes])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows().withColumn("batch_id", F.lit(0))
-        paths = [f"{self.folder.path}/{name}" for name in folders]
+        if not writes:
+            return self._no_rows().withColumns(dict.fromkeys(_PLACE, F.lit(0)))
+        paths = [f"{self.folder.path}/{write.name}" for write in writes]
         reader = self.spark.read.option("basePath", self.folder.path)
         if self.schema is None:
-            return reader.parquet(*paths).drop("since", "attempt")
-        schema = StructType([*self.schema]).add("batch_id", "integer")
+            return reader.parquet(*paths)
+        schema = StructType([*self.schema])
+        for name in _PLACE:
+            schema.add(name, "integer")
         return reader.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _store(self, rows: DataFrame, batch_id: int, since: int) -> _Write:
+    def _store(self, rows: DataFrame, batch_id: int, since: int) -> None:
         batch = self.folder / f"batch_id={batch_id}"
-        if not self.keep_history and not batch.exists():
-            self._own_folders[batch_id] = OwnFolder(self.spark, batch.path)
-        write = _Write(batch_id, since, attempt=len(batch.find("since=*/attempt=*")))
+        attempts = [int(name.rpartition("=")[2]) for name in batch.find("since=*/attempt=*")]
+        target = self.folder / _Write(batch_id, since, max(attempts, default=-1) + 1).name
+        for folder in (batch, target):
+            if not folder.exists():
+                self._own_folders[folder.path] = OwnFolder(self.spark, folder.path)
         (
             self._own_columns(rows)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.folder.path}/{write.name}")
+            .parquet(target.path, "append", self.partition_by)
         )
-        if batch_id > _GRACE_BATCHES and batch_id % _GRACE_BATCHES == 0:
-            self._remove_own_replaced(before=batch_id - _GRACE_BATCHES)
-        return write
 
-    def _remove_own_replaced(self, before: int) -> None:
-        """Remove the folders that this run wrote and has since replaced; leave all others."""
-        needed = {write.batch_id for write in self._in_force(before)}
-        for batch_id in [n for n in self._own_folders if n < before and n not in needed]:
-            self._own_folders.pop(batch_id).remove()
+    def _release(self, before: int | None) -> list[str]:
+        """Remove this object's own folders that were superseded by then, and list the others."""
+        in_force = self._in_force(before)
+        if not in_force:
+            return []
+        oldest, needed = in_force[-1].batch_id, {write.name for write in in_force}
+        batches = [n for n in self.folder.find("batch_id=*") if int(n.split("=")[1]) < oldest]
+        markers = self.folder.find(f"batch_id={oldest}/since=*/attempt=*/_SUCCESS")
+        attempts = sorted({marker.removesuffix("/_SUCCESS") for marker in markers} - needed)
+        paths = [f"{self.folder.path}/{name}" for name in (*batches, *attempts)]
+        others = [path for path in paths if path not in self._own_folders]
+        prefixes = tuple(f"{path}/" for path in paths)
+        for own in [own for own in self._own_folders if f"{own}/".startswith(prefixes)]:
+            self._own_folders.pop(own).remove()
+        return others
 
 
 class SnapshotTable(BatchTable):
-    """Each batch replaces the whole table, as a stream in complete mode needs."""
+    """Each batch replaces the whole table, as a stream in complete mode needs.
+
+    A run removes the snapshots that it has itself written and replaced, unless told to
+    `keep_history`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        *,
+        keep_history: bool = False,
+    ):
+        super().__init__(spark, path, schema)
+        self.keep_history = keep_history
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._store(rows, batch_id, since=0)
+        if not self.keep_history and batch_id > _GRACE_BATCHES and batch_id % _GRACE_BATCHES == 0:
+            self._release(before=batch_id - _GRACE_BATCHES)
+
+    def history(self) -> DataFrame:
+        return self._load(self._finished()).drop("since", "attempt")
 
 
 class UpsertTable(BatchTable):
     """Holds the last row written for each key, as a stream in update mode needs.
 
-    A batch has at most one row per key. If there is a boolean column `is_deleted`, rows in which
+    A write has at most one row per key. If there is a boolean column `is_deleted`, rows in which
     it is true remove their key.
     """
 
@@ -210,60 +272,43 @@ class UpsertTable(BatchTable):
         schema: StructType | str | None = None,
         *,
         keys: Sequence[str],
-        **layout,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, **layout)
+        super().__init__(spark, path, schema, partition_by=partition_by)
         self.keys = list(keys)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, which holds some key columns, only those it names."""
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """The current rows; with `matching`, which holds some key columns, only those it names.
+
+        `where` is pushed into the scan, so if it holds for a row it must hold for that row's
+        replacements too.
+        """
         writes = self._in_force(before)
         rows = self._load(writes)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(writes) > 1:
-            rows = self._combine(rows)
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED))
-        return rows.drop("batch_id", DELETED)
-
-    def amend(self, rows: DataFrame) -> None:
-        """Upsert from outside the stream, without using up the id of its next batch."""
-        newest = self._in_force()[:1]
-        if not newest:
-            raise FileNotFoundError(f"there is no batch to amend in {self.folder.path}")
-        batch_id, since, _ = newest[0]
-        self._store(self._merged(newest, rows, batch_id + 1), batch_id, since)
+        rows = self._combine(rows) if len(writes) > 1 else _undeleted(rows)
+        return rows.drop(*_PLACE, DELETED)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, _PLACE))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where(F.col("_age") == 1).drop("_age")
+        return _undeleted(aged.where(F.col("_age") == 1).drop("_age"))
 
 
-class DayTable(BatchTable):
-    """A table partitioned by a date, for batch jobs that rebuild some days and keep the rest."""
+def changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What to upsert to turn `old` rows into `new`: all new ones, and deletes of the rest."""
+    both = new.withColumn(DELETED, F.lit(False)).unionByName(old.withColumn(DELETED, F.lit(True)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(DELETED))
+    return both.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, *, day: str
-    ):
-        super().__init__(spark, path, schema, partition_by=[day], keep_history=True)
-        self.day = day
 
-    def rebuild(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Replace the given days, even with nothing, or the whole table if none are given."""
-        build = self.next_batch_id()
-        if days is None:
-            self._store(rows, build, since=0)
-            return
-        write = self._store(rows.where(F.col(self.day).isin(list(days))), build, since=build)
-        for day in days:
-            (self.folder / f"{write.name}/{self.day}={day}").create()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        newest_of_day = {
-            partition: f"{write.name}/{partition}"
-            for write in reversed(self._in_force(before))
-            for partition in (self.folder / write.name).find(f"{self.day}=*")
-        }
-        return self._scan(list(newest_of_day.values())).drop("batch_id")
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
