@@ -71,6 +71,12 @@ def test_components_and_link_counts_across_many_shards_and_blocks(spark, size, t
     assert rows_of(found) == _brute_force(texts, size, threshold)
 
 
+def test_components_without_counts_need_no_more_than_spanning_links(spark):
+    texts = _awkward_texts()
+    found = jaccard_components(documents(spark, texts), count_links=False, block_shingles=1200)
+    assert rows_of(found) == [row[:3] for row in _brute_force(texts, 5, 0.75)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     kept = [(None, "same"), (1, "same"), (2, None), (3, None), (4, "a"), (4, "b")]
     docs = documents(spark, [*kept, (1, "same"), (9, "SAME"), (9, "SAME"), (2, None)])

@@ -4,13 +4,8 @@
    too many shingles of its own cannot reach the required overlap, which settles most documents.
 2. The others are collapsed into *classes* of equal size and equal shared shingles. Exact copies,
    and copies that differ only in words that nobody else has, are thus searched once.
-3. Classes are dealt into blocks of bounded size, mostly beside their near copies. A class visits
-   another block only if their shortest lists meet, as those of any two similar sets must.
-4. Each block, and each meeting of two, is one bounded T-occurrence search (`divide_skip`). It
-   returns link counts and a spanning forest, never pairs; Spark joins the forests into components.
-
-Shuffled rows grow with the corpus. Only the comparisons inside a group of near copies that all
-differ in shared words grow with its square, and they are spread over many tasks.
+3. The classes are searched for the required overlap by DivideSkip (`divide_skip`), in blocks of
+   bounded size (`block_search`), and Spark joins what the blocks find into components.
 """
 
 import math
@@ -24,15 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_binary, run_bounds, unpack
+from tidemark.llm.block_search import BlockSearch, roots_of
 from tidemark.llm.corpus import drop_documents, id_and_text, parts_for, stage, without_repeats
-from tidemark.llm.divide_skip import InvertedLists, required_overlap
+from tidemark.llm.divide_skip import required_overlap
 from tidemark.llm.words import shingle_sets, split_at_spaces
-from tidemark.operators.graphs import connected_components
 from tidemark.operators.skew import join_summary
-from tidemark.session import shuffle_partitions
-
-# What a class costs a search beyond its shingles; it keeps blocks of short texts to few rows.
-_ROW_WEIGHT = 500
 
 _PROFILE = pa.struct(
     {
@@ -54,6 +45,7 @@ def jaccard_components(
     *,
     shingle_words: int = 5,
     threshold: float = 0.75,
+    count_links: bool = True,
     shard_bytes: int = 6 << 20,
     block_shingles: int = 300_000,
 ) -> DataFrame:
@@ -61,8 +53,10 @@ def jaccard_components(
 
     Words lie between ASCII white space, with A-Z in lower case. Two documents link when their sets
     of shingles have a Jaccard similarity of `threshold` or more. `component_id` is the least id
-    that links lead to, and `n_links` counts the documents linked directly. `shard_bytes` and
-    `block_shingles` size the work that a task holds at once and never change the result.
+    that links lead to, and `n_links` counts the documents linked directly. Counting takes time
+    that grows with the square of a group of distinct near copies; without `count_links` that column
+    is left out, and what is already connected is not compared. `shard_bytes` and `block_shingles`
+    size the work that a task holds at once and never change the result.
 
     A text shorter than a shingle is one shingle; a null or blank one has none and links to nothing.
     Rows with the same id and text are one document. Different texts under one id each get a row,
@@ -74,31 +68,32 @@ def jaccard_components(
     texts = without_repeats(id_and_text(docs))
     profiles = stage(_profiles(texts, shingle_words, exact, shard_bytes))
     classes = stage(_classes(profiles))
-    found = stage(_search(classes, _meetings(classes, block_shingles), exact))
+    search = BlockSearch(classes, exact, block_shingles)
+    found = search.every_link() if count_links else search.spanning_links()
 
-    roots = connected_components(found.select(F.col("first_id").alias("source"), "target"))
     links = found.groupBy("class_no").agg(F.sum("n_links").alias("outside"))
     outcomes = (
         classes.select("class_key", "class_no", "first_id", "n_members")
         .join(links, "class_no", "left")
-        .join(roots.toDF("first_id", "root"), "first_id", "left")
+        .join(roots_of(found), "first_id", "left")
     )
     is_linked = F.col("self_linked") | F.col("outside").isNotNull()
     component = F.when(is_linked, F.coalesce("root", "first_id")).otherwise(F.col("doc_id"))
     inside = F.when(F.col("self_linked"), F.col("n_members") - 1).otherwise(0)
     searched = join_summary(profiles.where(F.col("class_key").isNotNull()), outcomes, "class_key")
     settled = profiles.where(F.col("class_key").isNull())
-    return searched.select(
+    components = searched.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
         (inside + F.zeroifnull("outside")).alias("n_links"),
     ).union(settled.select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents with the least id of their component, once each, with all their columns."""
-    components = jaccard_components(docs, **options)
+    components = jaccard_components(docs, count_links=False, **options)
     copies = components.where(F.col("doc_id") != F.col("component_id"))
     return drop_documents(without_repeats(docs), copies)
 
@@ -181,71 +176,6 @@ def _classes(profiles: DataFrame) -> DataFrame:
         profiles.where(F.col("class_key").isNotNull())
         .groupBy("class_key")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_members"), *alike)
+        .withColumn("n_shared", (F.octet_length("shared") / 8).cast("long"))
         .withColumn("class_no", F.monotonically_increasing_id())
     )
-
-
-def _meetings(classes: DataFrame, block_shingles: int) -> DataFrame:
-    """For each class, its own `block` and every block (`other`) in which it may have a link.
-
-    Similar sets mostly have the same least shingle, which therefore picks a cell. A cell that
-    outgrows a block is split by hash.
-    """
-    weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT)
-    n_cells = parts_for(classes.agg(weight).first()[0], parts_for(block_shingles, 2))
-    cells = classes.withColumn("cell", F.pmod(F.xxhash64("least_shingle"), F.lit(n_cells)))
-    splits = cells.groupBy("cell").agg(F.ceil(weight / block_shingles).alias("parts"))
-    block = F.col("cell") + n_cells * F.pmod(F.xxhash64("class_key"), F.col("parts"))
-    placed = stage(
-        join_summary(cells, splits, "cell").select("class_no", block.alias("block"), "rarest")
-    )
-
-    short_lists = (
-        placed.select(F.explode("rarest").alias("shingle"), "block", "class_no")
-        .groupBy("shingle", "block")
-        .agg(F.sort_array(F.collect_list("class_no")).alias("members"))
-    )
-    elsewhere = placed.select(F.explode("rarest").alias("shingle"), F.col("block").alias("other"))
-    visits = (
-        short_lists.join(elsewhere.distinct(), "shingle")
-        .where(F.col("block") != F.col("other"))
-        .groupBy("block", "other")
-        .agg(F.array_distinct(F.flatten(F.collect_set("members"))).alias("members"))
-        .select(F.explode("members").alias("class_no"), "block", "other")
-    )
-    return visits.union(placed.select("class_no", "block", "block"))
-
-
-def _search(classes: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per meeting and linked class: its `n_links` there, and the id that it is connected to."""
-
-    def search_meeting(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("block", "ascending"), ("first_id", "ascending")])
-        blocks, members = rows["block"].to_numpy(), rows["n_members"].to_numpy()
-        lists = InvertedLists(*unpack(rows["shared"], np.int64), rows["n_shingles"].to_numpy())
-        hosts = np.count_nonzero(blocks == blocks[0])
-        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        # Within one block a class searches those before it; otherwise visitors search the hosts.
-        for query in range(1 if hosts == len(rows) else hosts, len(rows)):
-            partners = lists.similar(query, min(query, hosts), threshold)
-            if len(partners):
-                links[query] += members[partners].sum()
-                links[partners] += members[query]
-                is_joined = np.zeros(len(rows), bool)
-                is_joined[roots[partners]] = True
-                roots[is_joined[roots]] = query
-        first_ids = rows["first_id"].to_numpy()
-        least = first_ids.copy()
-        np.minimum.at(least, roots, first_ids)
-        found = {"class_no": rows["class_no"], "first_id": first_ids, "target": least[roots]}
-        return pa.table({**found, "n_links": links}).filter(links > 0)
-
-    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return (
-        classes.select("class_no", "first_id", "n_members", "n_shingles", "shared")
-        .join(meetings.withColumns(pair), "class_no")
-        # A search is slow for its bytes, so its partitions must not be merged by size.
-        .repartition(shuffle_partitions(classes.sparkSession), *pair)
-        .groupBy(*pair)
-        .applyInArrow(search_meeting, "class_no long, first_id long, target long, n_links long")
-    )
