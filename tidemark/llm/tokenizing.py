@@ -3,32 +3,36 @@
 import codecs
 import json
 import os
-import re
 import string
-import struct
 from collections.abc import Callable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemark.llm.arrays import unpack
+from tidemark.llm.arrays import as_binary, bounds_of, unpack
+from tidemark.llm.words import STEP, read_octets
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembering fragments, and what each costs beyond its text and ids.
-_MEMORY_BYTES, _ENTRY_BYTES = 100 << 20, 120
+# A worker remembers up to this many fragments and ids, in about 100 MB.
+_SLOT_BITS, _REMEMBERED_IDS = 21, 10_000_000
+_KEY_BYTES = 15
 
 # A word of Latin letters, which the byte-level split pattern always leaves in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+$"
+_WORDS_PER_CALL = 64
 
 # Byte-level vocabularies spell the bytes that are not visible in Latin-1 from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = "".join(
     chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
 )
+_ZERO_BYTE = _BYTE_SPELLING[0]
 
 
 def _byte_set(members) -> np.ndarray:
@@ -37,6 +41,8 @@ def _byte_set(members) -> np.ndarray:
 
 _IS_LETTER = _byte_set(string.ascii_letters.encode())
 _IS_VISIBLE = _byte_set(range(0x21, 0x7F))
+# After the byte C3, all but the signs for multiplication and division are letters.
+_ENDS_LETTER = _byte_set(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 # Every white-space character beyond ASCII begins with one of the bytes left out here.
 _OPENS_WORD = _IS_LETTER | _byte_set(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3})
 
@@ -46,62 +52,102 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _FragmentIds(dict):
-    """The packed ids of fragments, which are tokenized when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer, is_byte_level: bool):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._is_byte_level = is_byte_level
-        self._bytes = 0
-
-    def __missing__(self, fragment: str) -> bytes:
-        if self._is_byte_level and _PLAIN_WORD.fullmatch(fragment):
-            spelled, _ = codecs.charmap_decode(fragment.encode(), "strict", _BYTE_SPELLING)
-            ids = [token.id for token in self._merge(spelled)]
-        else:
-            ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
-        if self._bytes > _MEMORY_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[fragment] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        self._bytes += _ENTRY_BYTES + len(fragment) + len(packed)
-        return packed
+class _Memo:
+    """The ids of short fragments. A slot holds a fragment's exact bytes and where its ids are."""
+
+    def __init__(self, tokenize: Callable[[pa.Array], pa.Array]):
+        self._tokenize = tokenize
+        self._slots = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        self._ids = np.empty(0, np.uint8)
+        self._bounds = np.zeros(1, np.int64)
+        self._count = 0
+
+    def look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the fragments of `data` between `cuts`, and their bounds."""
+        # No fragment has more ids than bytes.
+        if self._bounds[self._count] + ID_TYPE.itemsize * len(data) > len(self._ids):
+            self._forget(room=_REMEMBERED_IDS + len(data))
+        lengths, padded = np.diff(cuts), np.concatenate((data, np.zeros(8, np.uint8)))
+        head = read_octets(padded, cuts[:-1], lengths)
+        tail = np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        tail[longer] |= read_octets(padded, cuts[longer] + 8, lengths[longer] - 8) << 8
+        slots = ((head * STEP >> 32 ^ head ^ tail * STEP) * STEP >> 64 - _SLOT_BITS).view(np.int64)
+        known_head, known_tail, entries = self._slots.take(slots, axis=0).T
+
+        missed = np.flatnonzero((known_head != head) | (known_tail != tail))
+        new = as_binary(data, cuts).take(missed).dictionary_encode()
+        first = self._add(*unpack(self._tokenize(new.dictionary.view(pa.string()))))
+        entries[missed] = first + new.indices.to_numpy()
+        kept = missed[lengths[missed] <= _KEY_BYTES]
+        kept = kept[np.unique(slots[kept], return_index=True)[1]]
+        self._slots[slots[kept]] = np.column_stack((head[kept], tail[kept], entries[kept]))
+
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._ids)]
+        stored = pa.Array.from_buffers(pa.large_binary(), self._count, buffers)
+        return unpack(stored.take(np.ascontiguousarray(entries)), ID_TYPE)
+
+    def _add(self, ids: np.ndarray, bounds: np.ndarray) -> int:
+        first, used = self._count, self._bounds[self._count]
+        self._ids[used : used + len(ids)] = ids
+        self._bounds[first : first + len(bounds)] = used + bounds
+        self._count += len(bounds) - 1
+        return first
+
+    def _forget(self, room: int) -> None:
+        self._slots = np.zeros(self._slots.shape, np.uint64)
+        self._ids = np.empty(ID_TYPE.itemsize * room, np.uint8)
+        self._bounds = np.zeros(room + 1, np.int64)
+        self._count = 0
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     A byte-level tokenizer never merges across certain places, such as the space after a word. Texts
-    are cut there, and only fragments not met before go to the tokenizer. Any other kind of
+    are cut there, and only fragments not met lately go to the tokenizer. Any other kind of
     tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._may_cut = _splits_at_words(json.loads(definition))
-        self._known = _FragmentIds(tokenizer, self._may_cut)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._memo = _Memo(self._tokenize) if _splits_at_words(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, and their bounds. Null reads as empty."""
-        data, text_bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[_safe_cuts(data)] = True
-            # What follows a text's last byte belongs to another text and vouches for nothing.
-            is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        fragments = fragments.dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        ids, fragment_bounds = unpack(packed.take(fragments.indices), ID_TYPE)
-        bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
+        if self._memo is None:
+            ids, bounds = _run(self._tokenizer, texts.fill_null("").to_pylist())
+        else:
+            data, text_bounds = unpack(texts)
+            cuts = _safe_cuts(data, text_bounds)
+            ids, fragment_bounds = self._memo.look_up(data, cuts)
+            bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._merge(fragments.filter(is_plain))
+        others = as_binary(*_run(self._tokenizer, fragments.filter(~is_plain).to_pylist()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Plain words need only the model's merges, and share calls by ending in a zero byte."""
+        data, bounds = unpack(pc.binary_join_element_wise(words, "", "\0"))
+        joined, _ = codecs.charmap_decode(data.tobytes(), "strict", _BYTE_SPELLING)
+        edges = [*bounds[:-1:_WORDS_PER_CALL].tolist(), len(data)]
+        ids, _ = _run(self._merger, [joined[start:end] for start, end in pairwise(edges)])
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_ZERO_BYTE))
+        return as_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _run(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
+
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast a vocabulary file. Tasks call the result to get their worker's own `Encoder`."""
@@ -122,13 +168,17 @@ def vocabulary_size(path: str) -> int:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variants = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(map(_is_self_contained, definition.get("added_tokens", ())))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, variants))
+        and [token for token in model["vocab"] if _ZERO_BYTE in token] == [_ZERO_BYTE]
     )
 
 
@@ -139,18 +189,24 @@ def _is_self_contained(added: dict) -> bool:
     return content[0] == "<" and content.strip("<|/>").isidentifier() and not reaches_out
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Positions at which the byte-level split pattern starts a piece, whatever surrounds them."""
-    before, here, after = data[:-2], data[1:-1], data[2:]
-    spaces = np.flatnonzero(here == ord(" "))
-    breaks = np.flatnonzero(here == ord("\n"))
-    stops = np.flatnonzero((here == ord(".")) | (here == ord(",")))
-    breaks = breaks[_IS_VISIBLE[before[breaks]]]
-    return 1 + np.concatenate(
-        (
-            spaces[_IS_VISIBLE[before[spaces]] | _OPENS_WORD[after[spaces]]],
-            breaks,
-            breaks[_OPENS_WORD[after[breaks]]] + 1,
-            stops[_IS_LETTER[before[stops]]],
-        )
+def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and where the byte-level split pattern is sure to start a piece."""
+    # The bytes below the slash are control characters, the space and common punctuation.
+    places = np.flatnonzero(data[1:-1] < ord("/"))
+    before, here, after = (data[shift:].take(places) for shift in range(3))
+    is_safe = _IS_LETTER.take(before)
+    other = np.flatnonzero(~is_safe)
+    follows_visible, opens_word = _IS_VISIBLE[before[other]], _OPENS_WORD[after[other]]
+    is_safe[other] = (
+        (_ENDS_LETTER[before[other]] & (data[places[other] - 1] == 0xC3))
+        | ((here[other] == ord(" ")) & (follows_visible | opens_word))
+        | ((here[other] == ord("\n")) & follows_visible)
     )
+    breaks = np.flatnonzero(is_safe & (here == ord("\n")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:][places] = is_safe
+    is_cut[places[breaks[_OPENS_WORD[after[breaks]]]] + 2] = True
+    # What follows a text's last byte belongs to another text and vouches for nothing.
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)

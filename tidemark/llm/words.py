@@ -31,6 +31,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def read_octets(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes, or fewer, of each range as one number. `data` must be padded."""
+    at_any_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return at_any_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch, as byte ranges of `data`; `bounds` assigns them to their texts."""
@@ -44,13 +50,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of each word, taken eight bytes at a time."""
         lengths = self.ends - self.starts
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes = scramble(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = scramble(read_octets(self.data, self.starts, lengths))
         hashes += lengths.view(np.uint64) * STEP
         longer = np.flatnonzero(lengths > 8)
         for done in (8, 16, 24):
             left = lengths[longer] - done
-            octet = octets[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            octet = read_octets(self.data, self.starts[longer] + done, left)
             hashes[longer] = scramble(hashes[longer] ^ octet)
             longer = longer[left > 8]
         for word, start in zip(longer, self.starts[longer]):
