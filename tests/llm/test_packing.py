@@ -65,7 +65,7 @@ def test_impossible_lengths_get_no_place_and_other_columns_are_carried(spark):
     placed = pack_pieces(pieces, capacity=8)
     assert [offset for _, offset in rows_of(placed, "length", "offset")] == [None, None, 0, 0, None]
     assert set(rows_of(placed, "serial", "row")) == {("kept", "kept")}
-    assert queries.packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(queries.training_pieces(documents(spark, [])), capacity=8).isEmpty()
 
 
 def test_the_corpus_is_packed_nearly_as_tightly_as_can_be(spark, corpus_dir, corpus_texts):

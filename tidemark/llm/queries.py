@@ -52,16 +52,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that `docs` are cut into for training, each with its ids and their checksum."""
     pieces = cut_pieces(docs, tokenizer_file(), capacity=SEQUENCE_TOKENS, end_id=2)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, capacity=SEQUENCE_TOKENS)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing of all documents into sequences of 1,024 tokens, one row per piece."""
-    return packing_plan(read_documents(spark, data_dir))
+    digests = training_pieces(read_documents(spark, data_dir)).drop("ids")
+    return pack_pieces(digests, capacity=SEQUENCE_TOKENS)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
