@@ -1,4 +1,4 @@
-"""From raw documents to a packing of clean training sequences.
+"""From raw documents to the token ids of clean, packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return documents with the columns that they were given. The operators that they
@@ -8,12 +8,14 @@ call state what becomes of null, empty and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_documents, read_table, stage
+from tidemark.llm.corpus import read_documents, read_table
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.jaccard import drop_near_duplicates
-from tidemark.llm.queries import TOXIC_SCORE, packing_plan, training_labels
+from tidemark.llm.packing import pack_pieces
+from tidemark.llm.queries import SEQUENCE_TOKENS, TOXIC_SCORE, training_labels, training_pieces
 from tidemark.llm.secret_scan import fit_discovery_limits, redact_secrets
 from tidemark.llm.toxicity import drop_toxic, fit_toxicity
+from tidemark.workspace import scratch_folder, scratch_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +35,18 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker, and update `n_chars` if there is one. Every row stays."""
-    masked = redact_secrets(docs, fit_discovery_limits(docs))
+    """Replace each secret by a marker, and adjust `n_chars` if there is one. Every row stays."""
+    limits = fit_discovery_limits(docs)
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+        return redact_secrets(docs, limits)
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    masked = redact_secrets(docs.withColumn("n_chars", n_chars - length), limits)
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024. A null text is its end id alone."""
-    return packing_plan(docs)
+    """Every document's token ids, in pieces placed in sequences of 1,024. Null is an empty text."""
+    return pack_pieces(training_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,8 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's documents, storing each result in the shared folder."""
-    rows = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
+    """Apply `STAGES` to the folder's documents.
+
+    Each result is stored in the cluster's shared folder until the next has been written.
+    """
+    rows, previous = read_documents(spark, sf_dir), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            rows = write_table(apply(spark, rows, sf_dir), f"{folder.path}/{name}")
+        if previous is not None:
+            previous.remove()
+        previous = folder
     return rows
