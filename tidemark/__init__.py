@@ -1,3 +1,3 @@
 """Event-time streaming jobs and reports on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
