@@ -24,6 +24,7 @@ from tidemark.llm.arrays import as_binary, as_lists, sliced, unpack
 from tidemark.llm.corpus import id_and_text, parts_for, stage
 from tidemark.llm.maxent import INERTIA, N_SYMBOLS, WIDTH, MaxEnt
 from tidemark.llm.words import STEP, split_at_spaces
+from tidemark.session import shuffle_partitions
 from tidemark.workspace import scratch_scope
 
 # The low byte of a token's hash comes from its first two bytes, and names its shared symbol.
@@ -71,10 +72,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count and train on every row of `docs` once. A null text is an empty one.
 
-    The weights are `2 ** row_bits` rows of 32. Up to `max_frequent` counts are sent to every task,
-    to spare most tokens a join; that bound does not change which tokens are known.
+    The weights are `2 ** row_bits` rows of 32, and a task learns from about `tokens_per_task` or
+    more. Up to `max_frequent` counts are sent to every task, to spare most tokens a join; that
+    bound does not change which tokens are known.
     """
-    texts = id_and_text(docs)
+    spark, texts = docs.sparkSession, id_and_text(docs)
     vocabulary = stage(_count_tokens(texts))
     frequent, rare = _split_vocabulary(vocabulary, max_frequent)
     masses, n_types = _symbol_masses(frequent, rare)
@@ -91,7 +93,9 @@ def train_language_model(
     with scratch_scope():
         lot = F.xxhash64(F.monotonically_increasing_id())
         corpus = stage(texts.mapInArrow(to_symbols, "symbols binary").withColumn("lot", lot))
-        n_tasks = parts_for(n_tokens, waves * tokens_per_task)
+        # Every task sends back all weights, so their number follows the cluster and not the corpus.
+        most_tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        n_tasks = min(parts_for(n_tokens, waves * tokens_per_task), most_tasks)
         for wave in range(waves):
             share = corpus.where(F.pmod("lot", F.lit(waves)) == wave)
             shuffled = share.repartition(n_tasks).sortWithinPartitions("lot")
