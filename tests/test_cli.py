@@ -254,7 +254,7 @@ def test_a_stream_resumes_on_its_compacted_changelog(spark, inbox, tmp_path, cap
     changelog = UpsertTable(spark, f"{tmp_path}/output/changes", keys=["word"])
     for day, line in enumerate(["a b", "a", "c", "a"]):
         if day == 3:
-            arguments = build_parser().parse_args(["compact", changelog.folder.path, "--keys=word"])
+            arguments = build_parser().parse_args(["compact", changelog.folder.path])
             arguments.run(spark, arguments)
         source.add_rows((at("12:00", day), line))
         run(spark, "word_count_changelog", tmp_path, "--once", source=source.folder)

@@ -57,7 +57,7 @@ def test_compaction_of_another_runs_table_lists_what_it_supersedes(spark, tmp_pa
         _write(table, batch_id, ("007", batch_id))
     expected = [("007", n) for n in range(3)]
     for attempt in (1, 2):
-        superseded = BatchTable(spark, tmp_path).compact()
+        superseded = tables.open_changelog(spark, tmp_path).compact()
         names = [path.removeprefix(f"{table.folder.path}/") for path in superseded]
         assert names == ["batch_id=0", "batch_id=1/since=1/attempt=0"]
         assert rows_of(table.history(), "batch_id") == [(1,), (1,), (2,)]

@@ -16,7 +16,7 @@ from tidemark.session import build_session
 from tidemark.streaming.job import Job
 from tidemark.streaming.patterns import skip_backlog
 from tidemark.streaming.progress import ProgressLog
-from tidemark.streaming.tables import BatchTable, UpsertTable
+from tidemark.streaming.tables import open_changelog
 from tidemark.workspace import write_table
 
 
@@ -59,7 +59,6 @@ def _add_query_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _add_compact_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table", help="the table's folder, such as OUTPUT/counts")
-    parser.add_argument("--keys", nargs="+", help="keep only the last row for each of these keys")
     parser.add_argument("--before", type=int, help="keep the history from this batch on")
     parser.set_defaults(run=_run_compaction)
 
@@ -103,8 +102,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    kind = partial(UpsertTable, keys=arguments.keys) if arguments.keys else BatchTable
-    for path in kind(spark, arguments.table).compact(arguments.before):
+    for path in open_changelog(spark, arguments.table).compact(arguments.before):
         print(path)
 
 

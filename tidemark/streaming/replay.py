@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,7 +109,7 @@ class Deliveries:
             .withColumn("delivery", delivery_no(F.col(RECORDINGS[name].arrival_column)))
             for name in recordings
         ]
-        rows = reduce(DataFrame.unionByName, numbered)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
         row_group = _row_group_bytes(spark, recorded_bytes(spark, data_dir, *recordings))
         writer = rows.write.option("parquet.block.size", row_group).partitionBy("delivery")
         writer.parquet(self._waiting.path)
@@ -118,7 +118,8 @@ class Deliveries:
         self._schema = rows.drop("delivery").schema
         inbox = self._stream_of(self._inbox)
         self.streams = [
-            inbox.where(F.col("recording") == name).drop("recording") for name in recordings
+            inbox.where(F.col("recording") == name).select(own.columns[:-2])
+            for name, own in zip(recordings, numbered)
         ]
 
     @classmethod

@@ -24,6 +24,9 @@ DELETED = "is_deleted"
 # A snapshot outlives its replacement by this many batches, for readers that are under way.
 _GRACE_BATCHES = 16
 
+# A changelog notes its keys as the name of an empty folder, so it is never merged without them.
+_KEYS, _NO_KEYS = "_keys", "-"
+
 _PLACE = ("batch_id", "since", "attempt")
 _FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
@@ -125,6 +128,7 @@ class BatchTable(Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, in place of any earlier attempt. Columns beyond the schema are ignored."""
+        (self.folder / f"{_KEYS}/{self._keys_note()}").create()
         self._store(rows, batch_id, since=batch_id)
 
     def amend(self, rows: DataFrame) -> None:
@@ -169,6 +173,9 @@ class BatchTable(Table):
             self._store(rows, writes[0].batch_id, since=0)
         return self._release(before=None)
 
+    def _keys_note(self) -> str:
+        return _NO_KEYS
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce all writes so far to the rows that they amount to."""
         return rows
@@ -297,12 +304,25 @@ class UpsertTable(BatchTable):
         rows = self._combine(rows) if len(writes) > 1 else _undeleted(rows)
         return rows.drop(*_PLACE, DELETED)
 
+    def _keys_note(self) -> str:
+        return ",".join(self.keys)
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, _PLACE))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))
         return _undeleted(aged.where(F.col("_age") == 1).drop("_age"))
 
 
+def open_changelog(spark: SparkSession, path: str) -> BatchTable:
+    """The `BatchTable` or `UpsertTable` that a job has written, with the keys that it used."""
+    notes = (Folder(spark, path) / _KEYS).find("*")
+    if len(notes) != 1:
+        raise FileNotFoundError(f"{path} is not a changelog that a job has written")
+    if notes == [_NO_KEYS]:
+        return BatchTable(spark, path)
+    return UpsertTable(spark, path, keys=notes[0].split(","))
+
+
 def changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What to upsert to turn `old` rows into `new`: all new ones, and deletes of the rest."""
     both = new.withColumn(DELETED, F.lit(False)).unionByName(old.withColumn(DELETED, F.lit(True)))
