@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
-from tidemark.llm import divide_skip, queries, sql
+from tidemark.llm import block_search, divide_skip, queries, sql
 from tidemark.llm.arrays import bounds_of
 from tidemark.llm.jaccard import drop_near_duplicates, jaccard_components
 
@@ -71,7 +71,8 @@ def test_components_and_link_counts_across_many_shards_and_blocks(spark, size, t
     assert rows_of(found) == _brute_force(texts, size, threshold)
 
 
-def test_components_without_counts_need_no_more_than_spanning_links(spark):
+def test_components_without_counts_need_no_more_than_spanning_links(spark, monkeypatch):
+    monkeypatch.setattr(block_search, "_FIRST_HOSTS", 1)
     texts = _awkward_texts()
     found = jaccard_components(documents(spark, texts), count_links=False, block_shingles=1200)
     assert rows_of(found) == [row[:3] for row in _brute_force(texts, 5, 0.75)]

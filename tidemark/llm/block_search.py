@@ -25,6 +25,11 @@ from tidemark.session import shuffle_partitions
 # What a class costs a search beyond its shingles; it keeps blocks of short texts to few rows.
 _ROW_WEIGHT = 500
 
+# Classes outside a huge component first meet this many of its blocks, then this many times more.
+_FIRST_HOSTS, _WIDENING = 2, 8
+
+_OUTLINE = ("class_no", "n_shingles", "n_shared", "rarest")
+
 
 def roots_of(found: DataFrame) -> DataFrame:
     """For each `first_id` that a search connected to another, the least (`root`) it reaches."""
@@ -47,8 +52,9 @@ class BlockSearch:
     def spanning_links(self) -> DataFrame:
         """Find enough links to connect all that is connected, even in a huge group of near copies.
 
-        First the blocks that share a shingle meet only the first of them, which is linear and
-        joins nearly everything. Then they meet only where their classes are still apart.
+        First the blocks that share a shingle meet only one of them, which joins most of a group.
+        What is still apart then meets ever more of the group's blocks, and at last everything. Only
+        a class that resembles a huge group without linking to it is compared with all of it.
         """
         placed = self._place(self.classes, "least_shingle")
         lists = _short_lists(placed.withColumn("group", F.col("block")))
@@ -63,27 +69,40 @@ class BlockSearch:
             return found
         holders = lists.join(unsettled, "shingle", "left_semi")
         involved = holders.select(F.explode("members").alias("class_no")).distinct()
-        grouped = stage(
-            self.classes.select("class_no", "first_id", "n_shingles", "n_shared", "rarest")
-            .join(involved, "class_no")
-            .join(roots_of(found), "first_id", "left")
-            .withColumn("group", F.coalesce("root", "first_id"))
+        outlines = stage(self.classes.select(*_OUTLINE, "first_id").join(involved, "class_no"))
+        n_hosts, is_complete = _FIRST_HOSTS, False
+        while not is_complete:
+            grouped = outlines.join(roots_of(found), "first_id", "left")
+            grouped = grouped.withColumn("group", F.coalesce("root", "first_id"))
+            meetings, is_complete = self._meet_the_rest(self._place(grouped, "group"), n_hosts)
+            found = found.union(self._search(_visitors(meetings)))
+            n_hosts *= _WIDENING
+        return found
+
+    def _meet_the_rest(self, placed: DataFrame, n_hosts: int) -> tuple[DataFrame, bool]:
+        """Meetings for the lists outside each shingle's largest group, and whether they are all."""
+        lists = hosts = _short_lists(placed)
+        largest = stage(
+            lists.groupBy("shingle").agg(F.max_by("group", F.size("members")).alias("group"))
         )
-        lists = _short_lists(self._place(grouped, "group"))
-        largest = lists.groupBy("shingle").agg(F.max_by("group", F.size("members")).alias("group"))
-        apart = stage(join_summary(lists, largest, ["shingle", "group"], "left_anti"))
-        meetings = self._meet(apart, lists).union(self._meet(lists, apart))
-        return found.union(self._search(_visitors(meetings)))
+        apart = lists.join(largest, ["shingle", "group"], "left_anti")
+        is_complete = placed.where(F.col("part") >= n_hosts * _WIDENING).isEmpty()
+        if not is_complete:
+            first_parts = lists.where(F.col("part") < n_hosts)
+            hosts = first_parts.join(largest, ["shingle", "group"], "left_semi")
+        return self._meet(apart, hosts).union(self._meet(hosts, apart)), is_complete
 
     def _place(self, classes: DataFrame, key: str) -> DataFrame:
-        """Add a `block`: `key` picks a cell, and a cell that outgrows a block is split by hash."""
-        weight = F.sum(F.col("n_shared") + _ROW_WEIGHT)
-        n_cells = parts_for(classes.agg(weight).first()[0], parts_for(self.block_shingles, 2))
-        cells = classes.withColumn("cell", F.pmod(F.xxhash64(key), F.lit(n_cells)))
-        splits = cells.groupBy("cell").agg(F.ceil(weight / self.block_shingles).alias("parts"))
-        block = F.col("cell") + n_cells * F.pmod(F.xxhash64("class_no"), F.col("parts"))
-        kept = "class_no", "n_shingles", "n_shared", "rarest", key
-        return stage(join_summary(cells, splits, "cell").select(*kept, block.alias("block")))
+        """Add a `block`. Light values of `key` share blocks; a heavy one is split into `part`s."""
+        weight, half = F.col("weight"), parts_for(self.block_shingles, 2)
+        weights = classes.groupBy(key).agg(F.sum(F.col("n_shared") + _ROW_WEIGHT).alias("weight"))
+        n_blocks = parts_for(weights.where(weight <= half).agg(F.sum(weight)).first()[0], half)
+        part = F.pmod(F.xxhash64("class_no"), F.ceil(weight / self.block_shingles))
+        block = F.when(weight > half, F.xxhash64(key, part)).otherwise(
+            F.pmod(F.xxhash64(key), F.lit(n_blocks))
+        )
+        weighed = join_summary(classes, weights, key)
+        return stage(weighed.select(*_OUTLINE, key, part.alias("part"), block.alias("block")))
 
     def _meet(self, visitors: DataFrame, hosts: DataFrame) -> DataFrame:
         """The visitors' lists, each with the `other` blocks in which another group may match it."""
@@ -121,7 +140,7 @@ def _short_lists(placed: DataFrame) -> DataFrame:
     """
     return stage(
         placed.select("*", F.posexplode("rarest").alias("rank", "shingle"))
-        .groupBy("shingle", "block", "group")
+        .groupBy("shingle", "block", "part", "group")
         .agg(
             F.sort_array(F.collect_list("class_no")).alias("members"),
             F.min("n_shingles").alias("size"),
