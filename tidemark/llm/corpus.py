@@ -14,13 +14,20 @@ from tidemark.workspace import materialize
 _SMALL_BYTES_PER_CORE = 4 << 20
 _MAX_BROADCAST_IDS = 1_000_000
 
+# Spark hands Python up to 64 MB at once, and both sides keep several buffers of that size.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 _STAGING = {
+    _BATCH_BYTES: _SMALL_BATCH,
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table. Also gives the session small Arrow batches, unless it names their size."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
