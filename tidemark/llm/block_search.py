@@ -155,8 +155,11 @@ def _at_home(placed: DataFrame) -> DataFrame:
 
 def _visitors(meetings: DataFrame) -> DataFrame:
     """Each class once for every block that it visits, however many shingles lead it there."""
-    classes = F.explode("members").alias("class_no")
-    return meetings.distinct().select(classes, "block", "other").distinct()
+    return (
+        meetings.groupBy("block", "other")
+        .agg(F.array_distinct(F.flatten(F.collect_set("members"))).alias("members"))
+        .select(F.explode("members").alias("class_no"), "block", "other")
+    )
 
 
 def _search_meeting(rows: pa.Table, threshold: Fraction) -> pa.Table:
