@@ -77,7 +77,8 @@ def find_overlaps(
     """
     tests = stage(_seeds(id_and_text(benchmark, "item_id").distinct(), matching, _OFF_ITEM))
     bitmap = _bitmap(tests)
-    trained = _seeds(id_and_text(docs), matching, _OFF_DOCUMENT, bitmap).drop("n_words")
+    # Stored apart from the verification, or each task would keep two Python workers alive.
+    trained = stage(_seeds(id_and_text(docs), matching, _OFF_DOCUMENT, bitmap).drop("n_words"))
     hits = trained.toDF("seed", "doc_id", "doc_at", "doc_context").join(
         tests.toDF("seed", "item_id", "item_at", "item_words", "item_context"), "seed"
     )
