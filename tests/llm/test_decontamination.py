@@ -5,7 +5,7 @@ import re
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, rows_of
-from tidemark.llm import queries
+from tidemark.llm import decontamination, queries
 from tidemark.llm.decontamination import (
     Matching,
     contamination_report,
@@ -68,6 +68,32 @@ def test_odd_rows_are_reported_and_filtered(spark):
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, clean))
 
 
+def test_the_filter_does_not_pair_all_documents_with_all_items_of_one_header(spark, monkeypatch):
+    header = prose(1, 20)
+    leaks = [" ".join(header + prose(500 + n, 10)) for n in range(50)]
+    docs = documents(spark, [*leaks, " ".join(prose(2, 40))])
+    verify, n_hits = decontamination._verify, []
+
+    def counting(hits, matching):
+        n_hits.append(hits.count())
+        return verify(hits, matching)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    items = [(n, " ".join(header + prose(100 + n, 10))) for n in range(200)]
+    assert rows_of(drop_contaminated(docs, _benchmark(spark, items)), "doc_id") == [(50,)]
+    assert 0 < sum(n_hits) <= len(leaks) * len(header) * len(Matching().masks)
+
+
+def test_the_filter_finds_an_item_whose_only_intact_seeds_an_earlier_item_shares(spark):
+    opening = prose(1, 8)
+    first, second = opening + prose(2, 8), opening + prose(3, 8)
+    altered = ["changed" if n in (8, 10, 12, 14) else word for n, word in enumerate(second)]
+    docs = documents(spark, [" ".join(altered), " ".join(opening + prose(4, 8))])
+    benchmark = _benchmark(spark, [(0, " ".join(first)), (1, " ".join(second))])
+    assert rows_of(find_overlaps(docs, benchmark), "doc_id", "item_id") == [(0, 1)]
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(1,)]
+
+
 def test_an_empty_table_overlaps_nothing(spark):
     text = " ".join(prose(1, 20))
     assert find_overlaps(documents(spark, []), _benchmark(spark, [(0, text)])).isEmpty()

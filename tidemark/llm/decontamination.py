@@ -30,6 +30,9 @@ _OFF_DOCUMENT, _OFF_ITEM = 0, 1
 
 _SEEDS_PER_BATCH = 20_000
 
+_DOCUMENT_PLACE = ("doc_id", "doc_at", "doc_context")
+_ITEM_PLACE = ("item_id", "item_at", "item_words", "item_context")
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -75,17 +78,11 @@ def find_overlaps(
     changed. Null and empty texts overlap nothing. Repeated rows of either table count once, and
     rows without an id are reported under null.
     """
-    tests = stage(_seeds(id_and_text(benchmark, "item_id").distinct(), matching, _OFF_ITEM))
-    bitmap = _bitmap(tests)
-    # Stored apart from the verification, or each task would keep two Python workers alive.
-    trained = stage(_seeds(id_and_text(docs), matching, _OFF_DOCUMENT, bitmap).drop("n_words"))
-    hits = trained.toDF("seed", "doc_id", "doc_at", "doc_context").join(
-        tests.toDF("seed", "item_id", "item_at", "item_words", "item_context"), "seed"
-    )
+    trained, tests = _seed_tables(docs, benchmark, matching)
     matched = F.array_distinct(F.flatten(F.collect_set("matched")))
     first, last = F.array_min("matched"), F.array_max("matched")
     return (
-        _verify(hits, matching)
+        _verify(trained.join(tests, "seed"), matching)
         .groupBy("doc_id", "item_id", "shift", "item_words")
         .agg(matched.alias("matched"))
         .select(
@@ -122,8 +119,33 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows that `contamination_report` would not flag, with all their columns."""
-    return drop_documents(docs, find_overlaps(docs, benchmark, matching))
+    """The rows that `contamination_report` would not flag, with all their columns.
+
+    One overlap settles a document, so each seed first tries just one of the items that hold it.
+    Only documents still unflagged meet the others. A text that repeats the instructions of
+    thousands of items thus costs no more than one that repeats a single item.
+    """
+    trained, tests = _seed_tables(docs, benchmark, matching)
+    place = F.struct(*_ITEM_PLACE)
+    holders = tests.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first_hits = join_summary(trained, holders.select("seed", "first.*"), "seed")
+    flagged = stage(_verify(first_hits, matching).select("doc_id").distinct())
+
+    shared = holders.where(F.col("n") > 1).select("seed")
+    unsettled = join_summary(trained, shared, "seed").join(flagged, "doc_id", "left_anti")
+    others = _verify(unsettled.join(tests, "seed"), matching).select("doc_id")
+    return drop_documents(docs, flagged.union(others))
+
+
+def _seed_tables(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that the benchmark may hold too, and all of the benchmark's."""
+    tests = stage(_seeds(id_and_text(benchmark, "item_id").distinct(), matching, _OFF_ITEM))
+    bitmap = _bitmap(tests)
+    # Stored apart from the verification, or each task would keep two Python workers alive.
+    trained = stage(_seeds(id_and_text(docs), matching, _OFF_DOCUMENT, bitmap).drop("n_words"))
+    return trained.toDF("seed", *_DOCUMENT_PLACE), tests.toDF("seed", *_ITEM_PLACE)
 
 
 def _seeds(
