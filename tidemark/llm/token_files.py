@@ -206,8 +206,13 @@ def _publish(path: str, blocks: Iterable[bytes]) -> int:
     """Write a file that appears whole or not at all; a repeated task writes the same bytes."""
     system, target = _locate(path)
     draft = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as sink:
-        size = sum(map(sink.write, blocks))
+    sink = system.open_output_stream(draft)
+    try:
+        with sink:
+            size = sum(map(sink.write, blocks))
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, target)
     return size
 
