@@ -3,18 +3,24 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return documents with the columns that they were given. The operators that they
 call state what becomes of null, empty and repeated rows.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_documents, read_table
+from tidemark.folders import Folder
+from tidemark.llm.corpus import prefer_small_batches, read_documents, read_table, stored_once
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.jaccard import drop_near_duplicates
 from tidemark.llm.packing import pack_pieces
 from tidemark.llm.queries import SEQUENCE_TOKENS, TOXIC_SCORE, training_labels, training_pieces
 from tidemark.llm.secret_scan import fit_discovery_limits, redact_secrets
 from tidemark.llm.toxicity import drop_toxic, fit_toxicity
+from tidemark.session import build_session
 from tidemark.workspace import scratch_folder, scratch_scope, write_table
 
 
@@ -72,3 +78,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return rows
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep each stage's table under `output` and go on after the last finished one.
+
+    The corpus must not change between attempts. An `output` begun for another folder is refused.
+    """
+    prefer_small_batches(spark)
+    corpus = Folder(spark, sf_dir).path
+    record = spark.range(1).select(F.lit(corpus).alias("corpus"))
+    (begun_for,) = stored_once(spark, f"{output}/source", lambda: record).first()
+    if begun_for != corpus:
+        raise ValueError(f"{output} holds the results of {begun_for}")
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_documents(spark, sf_dir)
+        name, apply = STAGES[n_stages - 1]
+        return stored_once(
+            spark, f"{output}/{name}", lambda: apply(spark, after(n_stages - 1), sf_dir)
+        )
+
+    return after(len(STAGES))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a shared folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    pieces = run_resumably(build_session("corpus pipeline"), arguments.corpus, arguments.output)
+    print(pieces.inputFiles()[0].rpartition("/")[0])
+
+
+if __name__ == "__main__":
+    main()

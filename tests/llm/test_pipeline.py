@@ -1,5 +1,7 @@
 """The stages in a row, on a corpus with planted faults. Its insults and keys are made up."""
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,3 +47,28 @@ def test_each_stage_deals_with_its_own_fault_and_keeps_the_rest(spark, tmp_path)
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    rows = [(n, " ".join(prose(n % 5, 60))) for n in range(8)]
+    folder, output = _write_corpus(spark, tmp_path, rows, [], []), f"{tmp_path}/output"
+    stages = corpus_pipeline.STAGES
+
+    def broken(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "interrupted").isNull())
+
+    def break_stages(*names: str) -> None:
+        patched = [(name, broken if name in names else apply) for name, apply in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", patched)
+
+    break_stages("secrets")
+    with pytest.raises(PySparkException, match="interrupted"):
+        corpus_pipeline.run_resumably(spark, folder, output)
+
+    break_stages("toxicity", "near_duplicates", "decontamination")
+    pieces = corpus_pipeline.run_resumably(spark, folder, output)
+    expected = [(n, len(token_ids(text, 2))) for n, text in rows[:5]]
+    assert rows_of(pieces, "doc_id", "length") == expected
+    assert (tmp_path / "output/secrets/attempt-1/_SUCCESS").exists()
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.run_resumably(spark, f"{tmp_path}/another", output)

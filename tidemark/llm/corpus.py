@@ -4,12 +4,15 @@
 columns, so no other column can clash with the names that they use.
 """
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.folders import Folder
 from tidemark.session import temporary_settings
-from tidemark.workspace import materialize
+from tidemark.workspace import materialize, scratch_scope, write_table
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 _MAX_BROADCAST_IDS = 1_000_000
@@ -24,10 +27,15 @@ _STAGING = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table. Also gives the session small Arrow batches, unless it names their size."""
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it names their size."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table. Also calls `prefer_small_batches`."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -65,6 +73,20 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table under `folder`; `compute` is called only if there is none yet.
+
+    Each attempt writes a new `attempt-<n>`, so what an interrupted one left is never read.
+    """
+    for attempt in count():
+        path = f"{folder}/attempt-{attempt}"
+        if Folder(spark, f"{path}/_SUCCESS").exists():
+            return spark.read.parquet(path)
+        if not Folder(spark, path).exists():
+            with scratch_scope():
+                return write_table(compute(), path)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """One row for each id and text. The texts are shuffled only if some id does repeat."""
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
