@@ -70,6 +70,34 @@ def test_keys_without_a_pattern_are_found_among_long_words_and_names(spark):
     assert sum(spans != [] for _, spans in found[len(keys) :]) <= 2
 
 
+def test_a_handful_of_keys_is_found_among_many_ordinary_strings_of_their_stratum(spark):
+    keys = [key for key in _keys("base64url", 64, 20) if not key.isalnum()][:5]
+    slugs = sorted({"-".join(["Post", *prose(n, 20)])[:64] for n in range(100_000)})
+    assert len(slugs) == 100_000
+    pages = [" ".join(slugs[n::100]) for n in range(100)]
+    docs = documents(spark, keys + pages)
+    limits = fit_discovery_limits(docs)
+    assert {randomness.infer_encoding(value.encode()) for value in keys + slugs} == {"base64url"}
+    whole_key = [{"kind": "random", "start": 0, "end": 64}]
+    found = [spans for _, spans in rows_of(find_secrets(docs, limits))]
+    assert found == [whole_key] * len(keys) + [[]] * len(pages)
+
+
+def test_tail_chances_agree_with_a_large_plain_sample_and_keep_falling_with_length():
+    letters = np.frombuffer(b"etaoinshrdlcumwfgypbvkjxqz", np.uint8)
+    spelling = np.zeros(256)
+    spelling[letters] = 1e6 * 0.87 ** np.arange(26)
+
+    def chances(length: int) -> np.ndarray:
+        decoys = randomness.decoy_grades("lower", length, spelling)
+        return np.cumsum(decoys) / decoys.sum()
+
+    # How many of ten million strings, drawn plainly in this spelling, had at most each grade.
+    for grade, count in {8: 34, 16: 273, 48: 24_660}.items():
+        assert chances(51)[grade] == pytest.approx(count / 1e7, rel=0.25)
+    assert 0 < chances(256)[16] < 1e-6 * chances(128)[16] < 1e-12
+
+
 def _by_patterns(text: str | None) -> tuple:
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     kinds = {

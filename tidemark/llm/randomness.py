@@ -1,6 +1,7 @@
 """Tests of whether a string was drawn at random from its alphabet, as keys and tokens are."""
 
 import math
+from itertools import product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -39,7 +40,13 @@ NOT_RANDOM = 24 * GRADES_PER_UNIT
 
 _BANDS_PER_DOUBLING = 3
 _LAST_BAND = 256
-_DECOYS = 4000
+
+# Histograms of decoys are expected counts among so many strings, and may be any small fraction.
+_HISTOGRAM_TOTAL = 4000
+
+# Powers that flatten a spelling: 1 leaves it as it is, and 0 makes it uniform.
+_TILTS = (1, 0.7, 0.45, 0.2, 0)
+_DECOYS_PER_TILT = 1000
 
 
 def infer_encoding(value: bytes) -> str:
@@ -76,14 +83,26 @@ def misfit_grades(values: np.ndarray, encoding: str) -> np.ndarray:
 
 
 def decoy_grades(encoding: str, length: int, byte_counts: np.ndarray) -> np.ndarray:
-    """The histogram of grades that ordinary strings get, if spelled like the corpus."""
+    """The histogram of grades that ordinary strings can expect, if spelled like the corpus.
+
+    A long ordinary string looks random too seldom for a plain sample to show how often. So decoys
+    also come from flatter spellings, and each is weighted by its chance in the corpus's spelling
+    over its mean chance in all of them (importance sampling; Veach and Guibas, 1995).
+    """
     alphabet = np.frombuffer(_ALPHABETS[encoding], np.uint8)
     other_case = np.frombuffer(_ALPHABETS[encoding].swapcase(), np.uint8)
     counts = byte_counts[alphabet] + byte_counts[other_case] + 1.0
     kinds = _KIND_OF[other_case if _ALPHABETS[encoding].isupper() else alphabet]
     weights = _ORDINARY_SHARES[kinds] * counts / np.bincount(kinds, counts)[kinds]
-    decoys = np.random.default_rng(0).choice(alphabet, (_DECOYS, length), p=weights / weights.sum())
-    return np.bincount(misfit_grades(decoys, encoding), minlength=NOT_RANDOM + 1)
+    spellings = _tilted(weights, _POOL_OF[alphabet])
+    draw, histogram = np.random.default_rng(0), np.zeros(NOT_RANDOM + 1)
+    for spelling in spellings:
+        decoys = draw.choice(len(alphabet), (_DECOYS_PER_TILT, length), p=spelling)
+        log_chances = np.einsum("ds,ts->td", _counts(decoys, len(alphabet)), np.log(spellings))
+        importance = np.exp(log_chances[0] - np.logaddexp.reduce(log_chances))
+        grades = misfit_grades(alphabet[decoys], encoding)
+        histogram += np.bincount(grades, importance, NOT_RANDOM + 1)
+    return histogram * _HISTOGRAM_TOTAL / histogram.sum()
 
 
 def discovery_limit(found: np.ndarray, decoys: np.ndarray, rate: float) -> int:
@@ -92,21 +111,34 @@ def discovery_limit(found: np.ndarray, decoys: np.ndarray, rate: float) -> int:
     Both arguments are histograms of grades. This is the Benjamini-Hochberg rule, with p-values from
     the decoys and Storey's estimate of how many of the strings `found` are ordinary.
     """
-    p_values = (np.cumsum(decoys) + 1) / (decoys.sum() + 1)
+    p_values = np.cumsum(decoys) / decoys.sum()
     middle = np.searchsorted(p_values, 0.5)
     ordinary = min(found.sum(), (found[middle:].sum() + 1) * decoys.sum() / decoys[middle:].sum())
     holds = (ordinary * p_values <= rate * np.cumsum(found)) & (np.cumsum(found) > 0)
     return int(np.flatnonzero(holds[:NOT_RANDOM]).max(initial=-1))
 
 
+def _tilted(weights: np.ndarray, pools: np.ndarray) -> np.ndarray:
+    """Spellings from `weights`, the first, to uniform, flattened between and within the pools."""
+    pool_means = np.bincount(pools, weights)[pools] / np.bincount(pools)[pools]
+    powers = product(_TILTS, _TILTS)
+    tilted = np.array([pool_means**a * (weights / pool_means) ** b for a, b in powers])
+    return tilted / tilted.sum(axis=1, keepdims=True)
+
+
+def _counts(cells: np.ndarray, size: int) -> np.ndarray:
+    """How often each row holds each of the numbers below `size`."""
+    flat = (cells + size * np.arange(len(cells))[:, None]).ravel()
+    return np.bincount(flat, minlength=len(cells) * size).reshape(len(cells), -1)
+
+
 def _chi_squared(cells: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Pearson's test of each row against `shares`, as a one-sided score (Wilson and Hilferty)."""
     rows, length = cells.shape
     freedom = np.count_nonzero(shares) - 1
     if freedom == 0:
         return np.zeros(rows)
-    flat = (cells + len(shares) * np.arange(rows)[:, None]).ravel()
-    counts = np.bincount(flat, minlength=rows * len(shares)).reshape(rows, -1)[:, shares > 0]
+    counts = _counts(cells, len(shares))[:, shares > 0]
     statistic = (counts**2 / (length * shares[shares > 0])).sum(axis=1) - length
     variance = 2 / (9 * freedom)
     return np.maximum((np.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance), 0)
