@@ -94,6 +94,33 @@ def test_the_filter_finds_an_item_whose_only_intact_seeds_an_earlier_item_shares
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(1,)]
 
 
+def test_short_items_match_whole_and_unchanged_unless_they_are_generic(spark):
+    # The questions and documents are made up for the test.
+    question = "Which enzyme phosphorylates cytosolic glucose?"
+    word, seven = "Donaudampfschifffahrtskapitän", "name the seven oldest harbours of Zembla"
+    generic = [(3, "it is so, is it not"), (4, "")]
+    benchmark = _benchmark(spark, [*enumerate([question, word, seven]), *generic])
+    leaks = [f"Quiz: {question.upper()} Answer below.", word, f"Please {seven}"]
+    clean = [seven.replace("Zembla", "Oz"), "which enzyme phosphorylates", "cytosolic glucose"]
+    docs = documents(spark, [*leaks, *clean, generic[0][1]])
+    expected = [(0, 0, 1, 0, 5, 5, 5), (1, 1, 0, 0, 1, 1, 1), (2, 2, 1, 0, 7, 7, 7)]
+    assert rows_of(find_overlaps(docs, benchmark)) == expected
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(3,), (4,), (5,), (6,)]
+    assert rows_of(decontamination.generic_items(benchmark)) == generic
+
+
+def test_scripts_without_spaces_are_matched_letter_by_letter(spark):
+    # The questions and documents are made up for the test.
+    chinese, japanese = "小明有3个苹果，吃了一个以后还剩下几个？", "𠮷田さんは毎朝どの駅で電車に乗りますか"
+    thai = "แมวตัวนี้กินปลาวันละกี่ตัว"
+    benchmark = _benchmark(spark, list(enumerate([chinese, japanese, thai])))
+    altered = chinese.replace("明", "红").replace("，", ",")
+    docs = documents(spark, [f"请问{altered}", f"問{japanese}と聞く", f"ถาม{thai}นะ", "小明今天没有去学校上课"])
+    expected = [(0, 0, 2, 0, 18, 17, 18), (1, 1, 1, 0, 19, 19, 19), (2, 2, 3, 0, 18, 18, 18)]
+    assert rows_of(find_overlaps(docs, benchmark)) == expected
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(3,)]
+
+
 def test_an_empty_table_overlaps_nothing(spark):
     text = " ".join(prose(1, 20))
     assert find_overlaps(documents(spark, []), _benchmark(spark, [(0, text)])).isEmpty()

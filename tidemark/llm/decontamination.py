@@ -4,9 +4,10 @@ A *spaced seed* (Ma, Tromp and Li, 2002) hashes only the words under the ones of
 blind to changes under the zeros. Both sides are hashed at every position with every mask and joined
 on the hash. Each side brings the words around its seed, so a hit is verified without fetching any
 text. A bitmap of the benchmark's seeds keeps nearly all other training seeds out of the shuffle.
+An item too short for the masks has one seed of all its words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_binary, as_lists, bounds_of, sliced, unpack
 from tidemark.llm.corpus import drop_documents, id_and_text, stage
-from tidemark.llm.words import STEP, split_at_punctuation, window_hashes
+from tidemark.llm.words import STEP, Words, split_words_or_letters, window_hashes
 from tidemark.operators.skew import join_summary
 
 # The bitmap has up to 2^26 slots. A larger benchmark only lets more seeds through to the join.
@@ -38,7 +39,9 @@ _ITEM_PLACE = ("item_id", "item_at", "item_words", "item_context")
 class Matching:
     """What counts as an overlap: `window` words of an item, at most a quarter of them changed.
 
-    An item of fewer words is one window; one of fewer than `min_words` is too generic to count.
+    An item of fewer words is one window. One of fewer than `min_words` must be repeated whole and
+    unchanged, and is too generic to count if its words have fewer than `min_characters` in all;
+    `generic_items` lists those. In scripts without spaces, each letter counts as a word.
     Fewer changes are allowed where `masks` could miss that many, so no overlap is ever missed. The
     default masks allow 4 in 16 words.
     """
@@ -46,9 +49,10 @@ class Matching:
     masks: tuple[str, ...] = ("101111", "11010011", "10101000011")
     window: int = 16
     min_words: int = 8
+    min_characters: int = 24
 
     def tolerance(self, length: int) -> int:
-        """The substitutions allowed in a window of `length` words; negative if it cannot count."""
+        """The substitutions allowed in `length` words; negative if too few for the masks."""
         if length < self.min_words:
             return -1
         placed = [
@@ -62,6 +66,11 @@ class Matching:
                     return changes - 1
         return length // 4
 
+    @property
+    def tolerances(self) -> np.ndarray:
+        """The `tolerance` of every length from 0 to `window`."""
+        return np.array([self.tolerance(length) for length in range(self.window + 1)])
+
     @property
     def context(self) -> np.ndarray:
         """The offsets from a seed's first word that some window around the seed may cover."""
@@ -137,28 +146,64 @@ def drop_contaminated(
     return drop_documents(docs, flagged.union(others))
 
 
+def generic_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and `text` of the rows too short to be looked for. A null text is empty."""
+    is_short = matching.tolerances < 0
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = split_words_or_letters(batch["text"])
+            few_words = is_short.take(np.diff(words.bounds), mode="clip")
+            yield batch.filter(few_words & (words.n_characters() < matching.min_characters))
+
+    return id_and_text(benchmark, "item_id").mapInArrow(pick, "item_id long, text string")
+
+
 def _seed_tables(
     docs: DataFrame, benchmark: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame]:
     """The documents' seeds that the benchmark may hold too, and all of the benchmark's."""
-    tests = stage(_seeds(id_and_text(benchmark, "item_id").distinct(), matching, _OFF_ITEM))
-    bitmap = _bitmap(tests)
+    short = [length for length in np.flatnonzero(matching.tolerances < 0).tolist() if length]
+    tests = stage(_seeds(id_and_text(benchmark, "item_id").distinct(), matching, short, _OFF_ITEM))
+    present = tests.select("n_words").where(F.col("n_words").isin(short)).distinct().collect()
+    lengths = sorted(length for (length,) in present)
+    seeds = _seeds(id_and_text(docs), matching, lengths, _OFF_DOCUMENT, _bitmap(tests))
     # Stored apart from the verification, or each task would keep two Python workers alive.
-    trained = stage(_seeds(id_and_text(docs), matching, _OFF_DOCUMENT, bitmap).drop("n_words"))
+    trained = stage(seeds.drop("n_words"))
     return trained.toDF("seed", *_DOCUMENT_PLACE), tests.toDF("seed", *_ITEM_PLACE)
 
 
 def _seeds(
-    texts: DataFrame, matching: Matching, beyond_ends: int, bitmap: np.ndarray | None = None
+    texts: DataFrame,
+    matching: Matching,
+    short_lengths: Sequence[int],
+    beyond_ends: int,
+    bitmap: np.ndarray | None = None,
 ) -> DataFrame:
-    """Every seed that `bitmap` lets through, with its text's id and length and its context."""
+    """Every seed that `bitmap` lets through, with its text's id and length and its context.
+
+    Each of `short_lengths` adds a mask without gaps, which finds whole items of so many words.
+    """
+    # Masks without gaps get negative numbers.
+    masks = [*enumerate(matching.masks), *((-length, "1" * length) for length in short_lengths)]
+    is_short = matching.tolerances < 0
+
+    def wanted(words: Words, number: int) -> np.ndarray:
+        """Which texts need the seeds of this mask."""
+        n_words = np.diff(words.bounds)
+        if beyond_ends == _OFF_DOCUMENT:
+            return n_words > 0
+        if number >= 0:
+            return ~is_short.take(n_words, mode="clip")
+        return (n_words == -number) & (words.n_characters() >= matching.min_characters)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = None if bitmap is None else np.unpackbits(bitmap, bitorder="little").view(bool)
         for batch in sliced(batches):
-            words = split_at_punctuation(batch["text"])
+            words = split_words_or_letters(batch["text"])
             hashes = words.hashes()
-            for number, mask in enumerate(matching.masks):
+            for number, mask in masks:
+                is_wanted = wanted(words, number)
                 seeds = window_hashes(hashes, [at for at, bit in enumerate(mask) if bit == "1"])
                 seeds ^= np.uint64(number * int(STEP) % (1 << 64))
                 seeds = seeds.view(np.int64)
@@ -177,7 +222,7 @@ def _seeds(
                         "n_words": end - first,
                         "context": as_binary(context, np.arange(len(at) + 1) * around.shape[1]),
                     }
-                    yield pa.record_batch(rows).filter(at + len(mask) <= end)
+                    yield pa.record_batch(rows).filter((at + len(mask) <= end) & is_wanted[text])
 
     return texts.mapInArrow(hash_texts, "seed long, id long, at long, n_words long, context binary")
 
@@ -205,8 +250,7 @@ def _passing(seeds: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def _verify(hits: DataFrame, matching: Matching) -> DataFrame:
     """For each hit near a window that passes, the item's words that are `matched` in such ones."""
-    lengths = np.arange(matching.window + 1)
-    needed = lengths - [matching.tolerance(length) for length in lengths]
+    needed = np.arange(matching.window + 1) - np.maximum(matching.tolerances, 0)
     offsets = matching.context
     columns = np.arange(len(offsets))
 

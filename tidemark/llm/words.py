@@ -4,6 +4,7 @@ Words and shingles are compared by 64-bit hashes: two different ones are taken f
 chance of about one in 10^19.
 """
 
+import unicodedata
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +22,37 @@ _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SPACE = 0x20
 
+# Scripts written without spaces: Thai, Lao, Tibetan and Myanmar; Khmer; kana and Bopomofo;
+# Han and Yi; compatibility ideographs; half-width kana.
+_UNSPACED = (
+    range(0x0E00, 0x10A0),
+    range(0x1780, 0x1800),
+    range(0x3040, 0x3130),
+    range(0x3400, 0xA4D0),
+    range(0xF900, 0xFB00),
+    range(0xFF61, 0xFFA0),
+)
+_FULL_WIDTH = range(0xFF01, 0xFF61)
+_LETTER, _MARK, _SIGN = 1, 2, 3
+
+
+def _unspaced_roles() -> np.ndarray:
+    """Per code point below 2^16: its role in text without spaces, or 0 if it has none."""
+    roles = np.zeros(1 << 16, np.uint8)
+    for block in (*_UNSPACED, _FULL_WIDTH):
+        for point in block:
+            category = unicodedata.category(chr(point))[0]
+            if category in "PS":
+                roles[point] = _SIGN
+            elif category == "M":
+                roles[point] = _MARK
+            elif category == "L" and block != _FULL_WIDTH:
+                roles[point] = _LETTER
+    return roles
+
+
+_ROLES = _unspaced_roles()
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values."""
@@ -62,6 +94,11 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + lengths[word]])
         return hashes
 
+    def n_characters(self) -> np.ndarray:
+        """For each text, the number of code points in its words."""
+        before = bounds_of((self.data & 0xC0) != 0x80)
+        return np.diff(bounds_of(before[self.ends] - before[self.starts])[self.bounds])
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each byte position lies."""
         return np.searchsorted(self.text_starts, positions, "right") - 1
@@ -83,13 +120,37 @@ def split_at_spaces(texts: pa.Array) -> Words:
 def split_at_punctuation(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script, in lower case."""
     data, text_starts = _spaced_out(pc.utf8_lower(texts))
+    return _words(data, text_starts, _in_words(data))
+
+
+def split_words_or_letters(texts: pa.Array) -> Words:
+    """As `split_at_punctuation`, but in scripts without spaces a word is a letter and its marks."""
+    data, text_starts = _spaced_out(pc.utf8_lower(texts))
+    inside = _in_words(data)
+    wide = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[wide + n].astype(np.int64) for n in range(3))
+    roles = _ROLES[(first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F] * (first < 0xF0)
+    # The rarer ideographs, from U+20000 to U+3FFFF, take four bytes.
+    is_letter = (roles == _LETTER) | (first == 0xF0) & (second >= 0xA0)
+    inside[wide[roles == _SIGN, None] + np.arange(3)] = False
+    cuts = np.zeros(len(data), bool)
+    cuts[(wide + 3 + (first >= 0xF0))[is_letter | (roles == _MARK)]] = True
+    cuts[wide[roles == _MARK]] = False
+    cuts[wide[is_letter]] = True
+    cuts[1:] |= inside[1:] != inside[:-1]
+    edges = np.flatnonzero(cuts)
+    starts, ends = edges[inside[edges]], edges[inside[edges - 1]]
+    return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+
+
+def _in_words(data: np.ndarray) -> np.ndarray:
     inside = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     # In UTF-8, Latin-1 signs begin with C2, general punctuation with E2 80 and CJK's with E3 80.
     signs = np.flatnonzero(data == 0xC2)
     marks = np.flatnonzero((data | 1) == 0xE3)
     marks = marks[data[marks + 1] == 0x80]
     inside[np.concatenate((signs, signs + 1, marks, marks + 1, marks + 2))] = False
-    return _words(data, text_starts, inside)
+    return inside
 
 
 def split_into_runs(texts: pa.Array, alphabet: str) -> Words:
