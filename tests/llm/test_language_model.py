@@ -66,6 +66,16 @@ def test_counts_are_exact_beyond_the_frequent_words_and_order_matters(spark):
     assert by_id[0] > 0.7 * by_id[1]
 
 
+def test_words_that_share_a_symbol_are_told_apart_as_history(spark):
+    commoner = " ".join(f"w{n}" for n in range(N_SYMBOLS))
+    training = [commoner] * 110 + ["zebra runs", "zenith shines", "runs", "shines"] * 100
+    model = train_language_model(documents(spark, training))
+    probes = documents(spark, ["zebra runs", "zenith runs", "zenith shines", "zebra shines"])
+    score = dict(rows_of(score_texts(probes, model), "doc_id", "score"))
+    assert score[0] > score[1] + 0.5
+    assert score[2] > score[3] + 0.5
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = train_language_model(documents(spark, []), row_bits=4, waves=1)
     assert rows_of(score_texts(documents(spark, ["a b"]), model), *BASE) == [(0, 3, 0, 0.0)]

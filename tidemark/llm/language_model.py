@@ -2,9 +2,9 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text.
 The most frequent tokens are symbols of their own, and the others share symbols by their first
-letters. `maxent` predicts the symbol from n-gram and skip features, and the tokens of one symbol
-divide its probability by their exact counts plus one. So the vocabulary is unlimited, and stays a
-table on the cluster, while the weights have a fixed size.
+letters. `maxent` predicts the symbol from n-gram and skip features of the whole tokens before it,
+however rare, and the tokens of one symbol divide its probability by their exact counts plus one. So
+the vocabulary is unlimited, and stays a table on the cluster, while the weights have a fixed size.
 
 Training mixes parameters (McDonald, Hall and Mann, 2010): in each of several waves, tasks descend
 from the same weights on their own share of the texts, and Spark averages what they changed.
@@ -85,21 +85,16 @@ def train_language_model(
     prior = np.maximum(masses + (np.arange(N_SYMBOLS) < _SHARED_SYMBOLS), 1e-9)
     context = MaxEnt(prior, np.zeros((1 << row_bits, WIDTH), np.float32))
 
-    def to_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            tokens, bounds = _tokens(batch["text"])
-            yield pa.record_batch({"symbols": as_binary(frequent.look_up(tokens)[1], bounds)})
-
     with scratch_scope():
         lot = F.xxhash64(F.monotonically_increasing_id())
-        corpus = stage(texts.mapInArrow(to_symbols, "symbols binary").withColumn("lot", lot))
+        corpus = stage(texts.select("text", lot.alias("lot")))
         # Every task sends back all weights, so their number follows the cluster and not the corpus.
         most_tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         n_tasks = min(parts_for(n_tokens, waves * tokens_per_task), most_tasks)
         for wave in range(waves):
             share = corpus.where(F.pmod("lot", F.lit(waves)) == wave)
             shuffled = share.repartition(n_tasks).sortWithinPartitions("lot")
-            context = _descend(shuffled, context, rate / (wave + 1))
+            context = _descend(shuffled, frequent, context, rate / (wave + 1))
     return LanguageModel(n_tokens, n_types, frequent, rare, context)
 
 
@@ -118,12 +113,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             tokens, bounds = _tokens(batch["text"])
             ranks, symbols = frequent.look_up(tokens)
             others = np.flatnonzero(ranks < 0)
+            gains = context.log_ratios(symbols, bounds, tokens)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(bounds),
                     "log_counts": np.add.reduceat(log_counts[ranks], bounds[:-1]),
-                    "gain": np.add.reduceat(context.log_ratios(symbols, bounds), bounds[:-1]),
+                    "gain": np.add.reduceat(gains, bounds[:-1]),
                     "others": as_lists(tokens[others], np.searchsorted(others, bounds)),
                 }
             )
@@ -207,7 +203,7 @@ def _symbol_masses(frequent: Frequent, rare: DataFrame) -> tuple[np.ndarray, int
     return masses, n_types
 
 
-def _descend(corpus: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
+def _descend(corpus: DataFrame, frequent: Frequent, start: MaxEnt, rate: float) -> MaxEnt:
     """One wave: every partition learns from `start`, and the changes are averaged by block."""
     n_blocks = min(_WEIGHT_BLOCKS, len(start.weights))
     block_bounds = np.arange(n_blocks + 1) * (start.weights.size // n_blocks)
@@ -215,10 +211,10 @@ def _descend(corpus: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n_tokens = MaxEnt(start.prior, start.weights.copy()), 0
         squares = np.full_like(model.weights, INERTIA)
-        for batch in sliced(batches, "symbols"):
-            symbols, bounds = unpack(batch["symbols"], np.uint16)
-            model.learn(symbols, bounds, rate, squares)
-            n_tokens += len(symbols)
+        for batch in sliced(batches):
+            tokens, bounds = _tokens(batch["text"])
+            model.learn(frequent.look_up(tokens)[1], bounds, rate, squares, tokens)
+            n_tokens += len(tokens)
         if n_tokens:
             change = as_binary((model.weights - start.weights).astype(np.float16), block_bounds)
             yield pa.record_batch(

@@ -3,15 +3,17 @@
 A symbol is predicted in two steps, its class and then its place in the class, so that a token costs
 two small softmaxes instead of one large one (Goodman, 2001). Each feature of the history is hashed
 to a row of one weight table, and the rows of a token's features add up to its logits (Mikolov et
-al., 2011).
+al., 2011). Given `words`, 64-bit hashes that tell apart the tokens of one symbol, every feature is
+taken twice: of the words, and of their symbols, which stand in where words were seldom seen.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-from tidemark.llm.words import STEP
+from tidemark.llm.words import STEP, scramble
 
 WIDTH = 32
 N_SYMBOLS = WIDTH * WIDTH
@@ -20,7 +22,7 @@ N_SYMBOLS = WIDTH * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _REACH = max(map(max, FEATURES))
-_BEFORE_TEXT = N_SYMBOLS
+_BEFORE_TEXT = np.iinfo(np.uint64).max
 
 # Tokens whose logits fit the processor's cache, and tokens that share one gradient step.
 _BATCH = 4096
@@ -37,20 +39,29 @@ class MaxEnt:
     prior: np.ndarray
     weights: np.ndarray
 
-    def log_ratios(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_ratios(
+        self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """For each symbol, the log10 of its probability in context over its prior share."""
         ratios = -np.log10(self.prior / self.prior.sum())[symbols]
-        for tokens, steps in self._predict(symbols, bounds):
+        for tokens, steps in self._predict(symbols, bounds, words):
             for _, chances, outcome in steps:
                 ratios[tokens] += np.log10(chances.ravel()[outcome])
         return ratios
 
-    def learn(self, symbols: np.ndarray, bounds: np.ndarray, rate: float, squares: np.ndarray):
+    def learn(
+        self,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        rate: float,
+        squares: np.ndarray,
+        words: np.ndarray | None = None,
+    ):
         """Take AdaGrad steps on the log-likelihood of these texts, updating `squares` as well."""
         gradient = np.zeros_like(self.weights)
         # Seen as complex numbers, two neighbouring weights are scattered at the cost of one.
         pairs, columns = gradient.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for tokens, steps in self._predict(symbols, bounds):
+        for tokens, steps in self._predict(symbols, bounds, words):
             for rows, errors, outcome in steps:
                 errors.ravel()[outcome] -= 1
                 for row in rows:
@@ -63,13 +74,17 @@ class MaxEnt:
                 self.weights -= gradient
                 gradient.fill(0)
 
-    def _predict(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, list]]:
+    def _predict(
+        self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[tuple[slice, list]]:
         """Per batch and softmax: the features' rows, the chances, and where the outcome's lies."""
         masses = self.prior.reshape(WIDTH, WIDTH)
         class_bias = np.log(masses.sum(1) / masses.sum()).astype(np.float32)
         place_bias = np.log(masses / masses.sum(1, keepdims=True)).astype(np.float32)
-        padded = np.insert(symbols, np.repeat(bounds[:-1], _REACH), _BEFORE_TEXT).astype(np.uint64)
-        positions = np.flatnonzero(padded != _BEFORE_TEXT)
+        views = np.array([view.astype(np.uint64) for view in (symbols, words) if view is not None])
+        openings = np.repeat(bounds[:-1], _REACH)
+        padded = scramble(np.insert(views, openings, _BEFORE_TEXT, axis=1) + STEP)
+        positions = np.flatnonzero(np.insert(np.ones(len(symbols), bool), openings, False))
         for start in range(0, len(symbols), _BATCH):
             tokens = slice(start, start + _BATCH)
             classes, places = np.divmod(symbols[tokens], WIDTH)
@@ -93,11 +108,11 @@ class MaxEnt:
 
 
 def _features(padded: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A distinct number for each feature and its symbols, with room to add a class to it."""
-    features = np.empty((len(FEATURES), len(positions)), np.uint64)
-    for number, distances in enumerate(FEATURES):
+    """A hash of each feature in each view of the text, with room to add a class to it."""
+    features = np.empty((len(padded) * len(FEATURES), len(positions)), np.uint64)
+    for number, (view, distances) in enumerate(product(padded, FEATURES)):
         history = np.zeros(len(positions), np.uint64)
         for distance in distances:
-            history = history * (N_SYMBOLS + 1) + padded[positions - distance]
-        features[number] = (history * len(FEATURES) + number) * (WIDTH + 1)
+            history = history * STEP + view[positions - distance]
+        features[number] = (history * len(features) + number) * (WIDTH + 1)
     return features
