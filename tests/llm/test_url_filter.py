@@ -1,5 +1,7 @@
 """Rules and learned templates. Every address and page here is made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose
@@ -56,6 +58,31 @@ def test_templates_generalise_pool_their_labels_and_stay_with_their_host(spark):
     assert set(judged) == {(number, *outcome) for number, outcome in enumerate(groups)}
 
 
+def test_branches_that_part_deep_in_the_path_get_their_own_verdicts(spark):
+    stems = [("a.test", "/x" * 7), ("b.test", "/x" * 300)]
+    branches = [(host, f"{stem}/{area}") for host, stem in stems for area in ("ads", "news")]
+    rows = [
+        (number, f"http://{host}{path}/{slug}", path.endswith("ads"))
+        for number, (host, path) in enumerate(branches)
+        for slug in set(prose(1, 20))
+    ]
+    judged = rows_of(_judge(spark, rows), "page_id", "template", "verdict")
+    assert len(judged) == len(rows)
+    assert set(judged) == {
+        (number, f"{path}/*", "block" if path.endswith("ads") else "allow")
+        for number, (_, path) in enumerate(branches)
+    }
+
+
+def test_the_depth_at_which_long_paths_go_on_alone_changes_no_result(spark):
+    pick = random.Random(4)
+    levels = [["a", "b"], ["c"], ["ads", "news", "blog", ""], prose(1, 30), ["d", "e"]]
+    paths = ["/".join(map(pick.choice, levels[: pick.randint(0, 5)])) for _ in range(400)]
+    rows = [(n, f"http://a.test/{path}", "ads" in path) for n, path in enumerate(paths)]
+    early = _judge(spark, rows, (), TemplateSettings(max_depth=1))
+    assert rows_of(early) == rows_of(_judge(spark, rows))
+
+
 def test_an_empty_table_gets_no_verdicts(spark):
     assert rows_of(_judge(spark, [])) == []
 

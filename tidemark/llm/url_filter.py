@@ -12,6 +12,7 @@ step, and no host is ever gathered in one task.
 import re
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +44,9 @@ class TemplateSettings(NamedTuple):
 
     A branch with fewer than `min_pages` pages is rare, and `min_variants` rare siblings make a
     wildcard. Branches with `min_labelled` labels merge if they lie within `max_z` standard errors
-    of their pooled rate. What follows `max_depth` segments is treated as one. A template borrows
-    `prior_weight` labels from its host, which borrows as many from the corpus, and is rejected at
-    a purity of `max_purity`.
+    of their pooled rate. A template borrows `prior_weight` labels from its host, which borrows as
+    many from the corpus, and is rejected at a purity of `max_purity`. All paths descend together
+    for `max_depth` levels and longer ones go on alone, which changes the cost but no template.
     """
 
     min_pages: int = 3
@@ -124,11 +125,14 @@ def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
         urls.groupBy("host", "shape")
         .agg(F.count("*"), F.count("is_bad"), F.count_if("is_bad"))
         .toDF("host", "shape", *_COUNTS)
-        .withColumn("segments", F.split("shape", "/", settings.max_depth + 1))
+        .withColumn("segments", F.split("shape", "/"))
         .withColumn("template", F.lit(""))
     )
     n_segments, _, n_labelled, n_bad = shapes.agg(F.max(F.size("segments")), *_sums()).first()
     for level in range(1, n_segments or 0):
+        if level > settings.max_depth:
+            shapes = stage(_descend_to_leaves(shapes.withColumn("level", F.lit(level)), settings))
+            break
         shapes = stage(_descend(shapes, level, settings))
 
     def smoothed(prior: Column) -> Column:
@@ -142,7 +146,38 @@ def _templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return join_summary(shapes.select("host", "shape", "template"), leaves, ["host", "template"])
 
 
-def _descend(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
+def _descend_to_leaves(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Finish each template from its `level` on, copying the segments at which nothing can merge."""
+    level, n_segments = F.col("level"), F.size("segments")
+    goes_on, stop = level < n_segments, F.least("fork", n_segments)
+    copied = F.concat_ws("/", "template", F.slice("segments", level + 1, stop - level))
+    finished = [shapes.where(~goes_on)]
+    while not (shapes := shapes.where(goes_on)).isEmpty():
+        at_forks = join_summary(shapes, _next_forks(shapes, settings), ["host", "template"], "left")
+        at_forks = stage(at_forks.withColumn("template", copied).withColumn("level", stop))
+        shapes = _descend(at_forks.drop("fork"), level, settings)
+        shapes = stage(shapes.withColumn("level", level + 1))
+        finished.append(shapes.where(~goes_on))
+    return reduce(lambda done, more: done.unionByName(more), finished).drop("level")
+
+
+def _next_forks(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Per node, the first level below it with enough segments for a wildcard or a merge."""
+    node = ["host", "template"]
+    return (
+        shapes.select(*node, "level", "n_pages", F.posexplode("segments").alias("fork", "segment"))
+        .where(F.col("fork") >= F.col("level"))
+        .groupBy(*node, "fork", "segment")
+        .agg((F.sum("n_pages") >= settings.min_pages).alias("is_common"))
+        .groupBy(*node, "fork")
+        .agg(F.count("*").alias("n_variants"), F.count_if("is_common").alias("n_common"))
+        .where((F.col("n_variants") >= settings.min_variants) | (F.col("n_common") > 1))
+        .groupBy(*node)
+        .agg(F.min("fork").alias("fork"))
+    )
+
+
+def _descend(shapes: DataFrame, level: int | Column, settings: TemplateSettings) -> DataFrame:
     """Extend each template by its segment at `level`, or by what that segment is merged into."""
     node, labelled, bad = ["host", "template"], F.col("n_labelled"), F.col("n_bad")
     shapes = shapes.withColumn("segment", F.get("segments", level))
