@@ -106,7 +106,7 @@ def _by_patterns(text: str | None) -> tuple:
         "hex": ("[0-9a-f]+", 0, 24),
     }
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(kinds.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -125,10 +125,19 @@ def test_patterns_give_the_same_spans_as_plain_matching(spark, tmp_path, corpus_
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = rows_of(queries.secret_findings(spark, str(tmp_path)))
     assert [row[:5] for row in found] == [(n, *_by_patterns(text)) for n, text in enumerate(texts)]
-    assert found[0][5] == "assign:14:34,access:14:34"
+    assert found[0][5] == "assign:2:34,access:14:34"
     assert not any("random" in row[5] for row in found)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_masked(spark):
+    docs = documents(spark, [f"é my_token = '{'ab' * 12}' secret=short"])
+    assert [tuple(span.values()) for span in rows_of(find_secrets(docs, {}))[0][1]] == [
+        ("assign", 5, 38),
+        ("hex", 14, 38),
+    ]
+    assert rows_of(redact_secrets(docs, {}), "text") == [("é my_token = '[SECRET]' secret=short",)]
+
+
 def test_masking_merges_overlaps_and_leaves_other_rows_alone(spark):
     untouched = [*enumerate(ODD_TEXTS), (3, "one")]
     leaky = f"é token={'ab' * 15}.x and password: 'hunter22'!"

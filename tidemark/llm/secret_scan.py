@@ -102,9 +102,10 @@ def fit_discovery_limits(docs: DataFrame, false_discovery_rate: float = 0.01) ->
 def find_secrets(docs: DataFrame, limits: Limits) -> DataFrame:
     """Per row: `doc_id` and its `secrets`, each a `kind`, `start` and exclusive `end`.
 
-    Offsets are in code points, and secrets are ordered by start, then as in `KINDS`. Those of
-    different patterns may overlap; a `random` one is added only where it covers more. A null or
-    empty text has none. Rows that repeat or lack an id are scanned too.
+    A pattern's span is its whole match, so that of an assignment begins at its keyword. Offsets are
+    in code points, and secrets are ordered by start, then as in `KINDS`. Those of different
+    patterns may overlap; a `random` one is added only where it covers more. A null or empty text
+    has none. Rows that repeat or lack an id are scanned too.
     """
     scan = text_function(
         lambda texts: pa.array(_spans(texts, limits), _SPANS),
@@ -116,11 +117,12 @@ def find_secrets(docs: DataFrame, limits: Limits) -> DataFrame:
 def redact_secrets(docs: DataFrame, limits: Limits, marker: str = "[SECRET]") -> DataFrame:
     """Every row, with each stretch that `find_secrets` reports replaced by one `marker`.
 
-    Other texts, null ones included, and all other columns stay as they are.
+    Of an assignment only the value is replaced. Other texts, null ones included, and all other
+    columns stay as they are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        pairs = zip(texts, _spans(texts, limits))
+        pairs = zip(texts, _spans(texts, limits, values_only=True))
         changed = [_splice(text.as_py(), spans, marker) if spans else None for text, spans in pairs]
         return pa.array(changed, pa.string())
 
@@ -143,14 +145,16 @@ def _candidates(runs: Words) -> Iterator[_Candidate]:
             yield _Candidate(at, value, encoding, length_band(length), grade)
 
 
-def _spans(texts: pa.Array, limits: Limits) -> list[list[tuple[str, int, int]]]:
-    spans = [[] for _ in range(len(texts))]
+def _spans(
+    texts: pa.Array, limits: Limits, values_only: bool = False
+) -> list[list[tuple[str, int, int]]]:
+    spans, part = [[] for _ in range(len(texts))], 1 if values_only else 0
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist():
         text = texts[row].as_py()
         for kind, (pattern, least) in PATTERNS.items():
             matches = re.finditer(pattern, text, re.ASCII)
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            spans[row] += [(kind, *match.span(part)) for match in matches if len(match[1]) >= least]
 
     runs = split_into_runs(texts, ENCODINGS["mixed"])
     accepted = [c for c in _candidates(runs) if c.grade <= limits.get((c.encoding, c.band), -1)]
