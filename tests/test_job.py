@@ -1,6 +1,7 @@
 """Starting, stopping and guarding streams, and what the watermark does batch by batch."""
 
 import os
+import re
 import time
 from dataclasses import replace
 
@@ -194,3 +195,31 @@ def test_one_stream_is_printed_while_the_other_is_still_stored(job, inbox, capsy
     assert AppendTable(job.spark, job.path("rejects")).read().count() == 1
     with pytest.raises(ValueError, match="rejects, counts"):
         run_once(replace(job, console=["cuonts"]), words.keep_tumbling_counts, source)
+
+
+def test_a_printed_stream_shows_its_first_rows_but_counts_them_all(job, inbox, capsys):
+    source, names = inbox("word_messages"), [f"fern{n}" for n in range(60)]
+
+    def printed(batch: list[str]) -> str:
+        source.add(*[word("12:00", name) for name in batch])
+        run_once(replace(job, console=["counts"]), words.keep_tumbling_counts, source)
+        return capsys.readouterr().out
+
+    first = printed(names)
+    assert first.count("|fern") == 20
+    assert "Batch: 0" in first and "only showing top 20 rows" in first
+    later = "".join(printed(names[start::3]) for start in range(3))
+    assert dict(re.findall(r"(fern\d+) *\|(\d+)", later)) == dict.fromkeys(names, "2")
+    assert "only showing" not in later
+
+
+def test_a_printed_stream_is_read_once_and_not_collected_by_the_console_sink(job, inbox, capsys):
+    source, job = inbox("word_messages"), replace(job, console=True)
+    source.add(*[f"fern{n}" for n in range(500)])
+    job.append("copies", source.stream)
+    with job.started(availableNow=True) as queries:
+        queries["copies"].awaitTermination()
+        progress = queries["copies"].lastProgress
+    assert "Console" not in progress.sink.description
+    assert progress.numInputRows == 500
+    assert re.findall(r"fern\d+", capsys.readouterr().out) == [f"fern{n}" for n in range(20)]

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.folders import Folder
 from tidemark.session import temporary_settings
 from tidemark.sources.live import folder_reader
+from tidemark.streaming.console import print_batch
 from tidemark.streaming.settings import EVERY_STREAM, MOUNTED_CHECKPOINT
 from tidemark.streaming.tables import (
     AppendTable,
@@ -241,7 +242,7 @@ class Job:
             raise ValueError(f"the job already has a stream called {name}")
         if self._prints(name):
             print(f"{name}: {rows.schema.treeString()}", flush=True)
-            writer, tables = rows.writeStream.format("console").option("truncate", False), []
+            writer, tables = rows.writeStream.foreachBatch(print_batch), []
         self._streams[name] = _Stream(writer.outputMode(mode), tables, settings or {}, self._stage)
 
     def _refuse_output_without_checkpoint(self, name: str) -> None:
