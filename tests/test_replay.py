@@ -15,7 +15,7 @@ from tests.support import (
 )
 from tidemark import queries
 from tidemark.folders import Folder
-from tidemark.plans.devices.delivery import quarantine_messages
+from tidemark.plans.devices.delivery import quarantine_messages, remove_retries
 from tidemark.sources.schemas import TEXT_MESSAGE
 from tidemark.streaming import replay
 
@@ -61,3 +61,24 @@ def test_a_recording_larger_than_a_slice_is_replayed_whole(spark, tmp_path, monk
     assert rows_of(stored.rejected.read(), "msg_id") == [(1,), (3,), (5,)]
     routed = queries.device_type_fanout_retry(spark, tmp_path)
     assert rows_of(routed, "device_type", "n") == [(None, 3), ("iPhone", 3)]
+
+
+def test_a_large_recording_gets_more_state_partitions_instead_of_larger_ones(spark, monkeypatch):
+    for size in (3 << 30, 300 << 30):
+        monkeypatch.setattr(replay, "recorded_bytes", lambda *_, size=size: size)
+        settings = replay.scratch_job(spark, "unread", "device_messages").settings
+        assert size / int(settings["spark.sql.shuffle.partitions"]) <= 16 << 20
+
+
+def test_retries_are_recognised_across_batches_that_run_in_waves(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "recorded_bytes", lambda *_: cores * (32 << 20))
+    sent = [device(f"u{n}", "12:00") for n in [*range(40), *range(50), *range(50)]]
+    days = [0] * 40 + [1] * 50 + [2] * 50
+    data_dir = write_recordings(tmp_path, device_messages=messages_on(days, sent))
+    with replay.Deliveries.by_day(spark, data_dir, "device_messages") as deliveries:
+        deliveries.play(remove_retries, deliveries.numbers[:2])
+        events = deliveries.run(deliveries.numbers[2], remove_retries)
+        stores = deliveries.job().checkpoint_of("events").find("state/0/[0-9]*")
+    assert len(stores) == 2 * cores
+    assert rows_of(events.read(), "msg_id") == [(n,) for n in [*range(40), *range(80, 90)]]

@@ -6,6 +6,7 @@ live sources; only the rows come from elsewhere, unchanged, and the output goes
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -27,11 +28,14 @@ from tidemark.sources.recordings import (
 )
 from tidemark.streaming.job import AS_FAST_AS_POSSIBLE, Job
 from tidemark.streaming.patterns import skip_backlog
+from tidemark.streaming.settings import IN_WAVES
 from tidemark.workspace import scratch_folder
 
 Result = TypeVar("Result")
 
-_BYTES_PER_STATE_PARTITION = 1 << 30
+# Decoded and sorted, a task's rows take some thirty times their compressed size.
+_BYTES_PER_STATE_PARTITION = 16 << 20
+
 _SLICE_BYTES_PER_CORE = 32 << 20
 _POLL_SECONDS = 0.02
 
@@ -41,11 +45,17 @@ _LEAST_ROW_GROUP_BYTES, _GREATEST_ROW_GROUP_BYTES = 1 << 20, 32 << 20
 
 
 def scratch_job(spark: SparkSession, data_dir: str, *recordings: str) -> Job:
-    """A job in a scratch folder. Spark cannot adapt state partitions, so they fit the input."""
+    """A job in a scratch folder. Spark cannot adapt state partitions, so they fit the input.
+
+    A larger input gets more tasks instead of larger ones, in waves that keep every core busy.
+    """
     size = recorded_bytes(spark, data_dir, *recordings)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(size / (cores * _BYTES_PER_STATE_PARTITION)))
+    settings = {"spark.sql.shuffle.partitions": str(waves * cores)}
+    if waves > 1:
+        settings |= IN_WAVES
     folder = scratch_folder(spark).path
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
     return Job(spark, f"{folder}/output", f"{folder}/checkpoint", settings=settings)
 
 

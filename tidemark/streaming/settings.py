@@ -3,13 +3,14 @@
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 _COUNTED_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_LOGGED_STATE = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 EVERY_STREAM = {
     # State lives off the heap, and a micro-batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _LOGGED_STATE: "true",
     # Counting the rows in state costs a lookup before every write.
     _COUNTED_STATE: "false",
     # Compressed payloads are slow to decode for their size, so small files are split too.
@@ -35,6 +36,16 @@ JOINED = {
     "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true",
 }
 
+# For replays with more state partitions than cores, where only running tasks should hold memory.
+IN_WAVES = {
+    # A task may sort all the rows that it reads before it combines them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Every store that stays open keeps its own buffers outside the heap.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # A closed store is opened again from its files, instead of redoing every logged change.
+    _LOGGED_STATE: "false",
+}
+
 # For streams whose progress is recorded.
 MONITORED = {_COUNTED_STATE: "true"}
 
