@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, in_order, rows_of
-from tidemark.llm import queries
+from tidemark.llm import maxent, queries
 from tidemark.llm.language_model import score_texts, train_language_model
 from tidemark.llm.maxent import INERTIA, N_SYMBOLS, WIDTH, MaxEnt
 
@@ -37,6 +37,30 @@ def test_a_skip_feature_learns_what_lies_three_back_but_not_across_texts():
     assert list(again) == list(right)
 
 
+def test_a_gradient_is_exactly_its_errors_added_one_by_one():
+    draw, gradient = np.random.default_rng(3), maxent._Gradient(512)
+    for sizes in ([4096, 4096, 4096, 77], [1]):
+        expected = np.zeros((512, WIDTH), np.float32)
+        for size in sizes:
+            rows = draw.zipf(1.5, (8, size)) % 500
+            errors = draw.normal(size=(size, WIDTH)).astype(np.float32)
+            gradient.room_for(rows)[:] = errors
+            for feature in rows:
+                np.add.at(expected, feature, errors)
+        assert np.array_equal(gradient.drain(), expected)
+
+
+def test_a_copy_scores_alike_and_learns_without_changing_the_original():
+    draw = np.random.default_rng(4)
+    model = MaxEnt(np.ones(N_SYMBOLS), draw.normal(0, 30, (64, WIDTH)).astype(np.float32))
+    text = draw.integers(0, N_SYMBOLS, 5000).astype(np.uint16), np.array([0, 1, 5000])
+    before, copy = model.log_ratios(*text), model.copy()
+    assert np.isfinite(before).all() and np.array_equal(copy.log_ratios(*text), before)
+    copy.learn(*text, 0.5, np.full_like(copy.weights, INERTIA))
+    assert copy.log_ratios(*text).sum() > before.sum()
+    assert np.array_equal(model.log_ratios(*text), before)
+
+
 def _add_one_scores(training: list, rows: list[tuple]) -> list[tuple]:
     counts = Counter(token for text in training for token in [*words_of(text), None])
     total = counts.total() + len(counts) + 1

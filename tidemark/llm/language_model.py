@@ -29,6 +29,7 @@ from tidemark.workspace import scratch_scope
 
 # The low byte of a token's hash comes from its first two bytes, and names its shared symbol.
 _SHARED_SYMBOLS = 256
+_OWN_SYMBOLS = N_SYMBOLS - _SHARED_SYMBOLS
 _END = 0
 
 _COUNTS_PER_FLUSH = 2_000_000
@@ -45,7 +46,7 @@ class Frequent:
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank, or -1 if it is not among these, and its symbol."""
         ranks = self.tokens.get_indexer(tokens)
-        has_own = (ranks >= 0) & (ranks < N_SYMBOLS - _SHARED_SYMBOLS)
+        has_own = (ranks >= 0) & (ranks < _OWN_SYMBOLS)
         symbols = np.where(has_own, ranks + _SHARED_SYMBOLS, tokens & _SHARED_SYMBOLS - 1)
         return ranks, symbols.astype(np.uint16)
 
@@ -108,12 +109,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     frequent, context = model.frequent, model.context
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = np.log10(np.append(frequent.counts, 0) + 1.0)
+        log_counts, own = np.log10(np.append(frequent.counts, 0) + 1.0), context.copy()
         for batch in sliced(batches):
             tokens, bounds = _tokens(batch["text"])
             ranks, symbols = frequent.look_up(tokens)
             others = np.flatnonzero(ranks < 0)
-            gains = context.log_ratios(symbols, bounds, tokens)
+            gains = own.log_ratios(symbols, bounds, tokens)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -207,13 +208,15 @@ def _descend(corpus: DataFrame, frequent: Frequent, start: MaxEnt, rate: float)
     """One wave: every partition learns from `start`, and the changes are averaged by block."""
     n_blocks = min(_WEIGHT_BLOCKS, len(start.weights))
     block_bounds = np.arange(n_blocks + 1) * (start.weights.size // n_blocks)
+    # Learning needs no counts, and all other tokens get their symbol from their spelling.
+    commonest = Frequent(frequent.tokens[:_OWN_SYMBOLS], frequent.counts[:_OWN_SYMBOLS])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, n_tokens = MaxEnt(start.prior, start.weights.copy()), 0
+        model, n_tokens = start.copy(), 0
         squares = np.full_like(model.weights, INERTIA)
         for batch in sliced(batches):
             tokens, bounds = _tokens(batch["text"])
-            model.learn(frequent.look_up(tokens)[1], bounds, rate, squares, tokens)
+            model.learn(commonest.look_up(tokens)[1], bounds, rate, squares, tokens)
             n_tokens += len(tokens)
         if n_tokens:
             change = as_binary((model.weights - start.weights).astype(np.float16), block_bounds)

@@ -9,10 +9,12 @@ taken twice: of the words, and of their symbols, which stand in where words were
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
+from tidemark.llm.arrays import run_bounds
 from tidemark.llm.words import STEP, scramble
 
 WIDTH = 32
@@ -23,15 +25,72 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _REACH = max(map(max, FEATURES))
 _BEFORE_TEXT = np.iinfo(np.uint64).max
+_MAX_LOGIT = 40
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
-# Tokens whose logits fit the processor's cache, and tokens that share one gradient step.
+# Tokens whose features fit the processor's cache, and tokens that share one gradient step.
 _BATCH = 4096
-_TOKENS_PER_STEP = 48 * _BATCH
+_BATCHES_PER_STEP = 48
+_TOKENS_PER_STEP = _BATCHES_PER_STEP * _BATCH
+
+# Rows that are fetched at once, so that they are still in the cache when they are added up.
+_FETCHED = 8192
 
 # AdaGrad's starting sum of squares, which keeps one chance occurrence from moving a weight far.
 INERTIA = 24.0
 
 
+class _Gradient:
+    """The errors of one step's predictions, summed for each row of weights that took part in them.
+
+    Adding errors to scattered rows costs numpy an operation per weight. So each use of a row is
+    only noted, as one number made of the row, its turn and the prediction. Sorting those numbers
+    lines up every row's errors, in the order in which they came, to be added as whole vectors.
+    """
+
+    _PREDICTION_BITS = (2 * _TOKENS_PER_STEP).bit_length()
+    _ROW_SHIFT = _PREDICTION_BITS + (2 * _BATCHES_PER_STEP * 2 * len(FEATURES)).bit_length()
+
+    def __init__(self, n_rows: int):
+        self._errors, self._sums = _table(2 * _TOKENS_PER_STEP), _table(n_rows)
+        self._uses = np.empty(2 * len(FEATURES) * len(self._errors), np.int64)
+        self._n_errors = self._n_uses = self._n_turns = 0
+
+    def room_for(self, rows: np.ndarray) -> np.ndarray:
+        """Note the predictions that use each column of `rows`; their errors go into the result."""
+        predictions = np.arange(self._n_errors, self._n_errors + rows.shape[1])
+        turns = np.arange(self._n_turns, self._n_turns + len(rows))
+        uses = self._uses[self._n_uses : self._n_uses + rows.size].reshape(rows.shape)
+        np.left_shift(rows, self._ROW_SHIFT, out=uses)
+        uses += turns[:, None] << self._PREDICTION_BITS
+        uses += predictions
+        self._n_errors += len(predictions)
+        self._n_turns += len(turns)
+        self._n_uses += rows.size
+        return self._errors[predictions[0] : self._n_errors]
+
+    def drain(self) -> np.ndarray:
+        """The sum of each row's errors, which are then forgotten."""
+        uses = self._uses[: self._n_uses]
+        self._n_errors = self._n_uses = self._n_turns = 0
+        uses.sort()
+        owners = np.right_shift(uses, self._ROW_SHIFT, out=np.empty(len(uses), np.int32))
+        bounds = run_bounds(owners)
+        # Rows that were used equally often make a rectangle, which one call adds up.
+        by_count = np.sort(np.diff(bounds) << 32 | bounds[:-1])
+        counts, starts = by_count >> 32, by_count & 0xFFFFFFFF
+        rows, fetched = owners.take(starts), _table(_FETCHED + max(_FETCHED, counts[-1]))
+        self._sums.fill(0)
+        for first, last in pairwise(run_bounds(counts).tolist()):
+            offsets = np.arange(counts[first])[:, None]
+            for some in _cut(first, last, max(1, _FETCHED // len(offsets))):
+                predictions = uses.take(starts[some] + offsets)
+                predictions &= (1 << self._PREDICTION_BITS) - 1
+                sums = _add_rows(self._errors, predictions, fetched)
+                self._sums.view(_WHOLE_ROW).put(rows[some], sums.view(_WHOLE_ROW))
+        return self._sums
+
+
 @dataclass
 class MaxEnt:
     """`prior` is the mass of each symbol, which the model returns while its `weights` are zero."""
@@ -39,14 +98,22 @@ class MaxEnt:
     prior: np.ndarray
     weights: np.ndarray
 
+    def copy(self) -> "MaxEnt":
+        """The same model with weights of its own, laid out to be read quickly."""
+        weights = _table(len(self.weights))
+        weights[:] = self.weights
+        return MaxEnt(self.prior, weights)
+
     def log_ratios(
         self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray | None = None
     ) -> np.ndarray:
         """For each symbol, the log10 of its probability in context over its prior share."""
-        ratios = -np.log10(self.prior / self.prior.sum())[symbols]
-        for tokens, steps in self._predict(symbols, bounds, words):
-            for _, chances, outcome in steps:
-                ratios[tokens] += np.log10(chances.ravel()[outcome])
+        ratios, room = -np.log10(self.prior / self.prior.sum())[symbols], _table(_BATCH)
+        for tokens, choices in self._choices(symbols, bounds, words):
+            for rows, bias, outcome in choices:
+                odds = room[: len(outcome)]
+                scale = self._weigh(rows, bias, odds)
+                ratios[tokens] += np.log10(odds.take(outcome) * scale)
         return ratios
 
     def learn(
@@ -58,61 +125,93 @@ class MaxEnt:
         words: np.ndarray | None = None,
     ):
         """Take AdaGrad steps on the log-likelihood of these texts, updating `squares` as well."""
-        gradient = np.zeros_like(self.weights)
-        # Seen as complex numbers, two neighbouring weights are scattered at the cost of one.
-        pairs, columns = gradient.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for tokens, steps in self._predict(symbols, bounds, words):
-            for rows, errors, outcome in steps:
+        for tokens, choices in self._choices(symbols, bounds, words):
+            for rows, bias, outcome in choices:
+                errors = self._gradient.room_for(rows)
+                errors *= self._weigh(rows, bias, errors)[:, None]
                 errors.ravel()[outcome] -= 1
-                for row in rows:
-                    cells = (row * len(columns))[:, None] + columns
-                    np.add.at(pairs, cells.ravel(), errors.view(np.complex64).ravel())
             if tokens.stop % _TOKENS_PER_STEP == 0 or tokens.stop >= len(symbols):
-                squares += np.square(gradient)
-                gradient /= np.sqrt(squares)
-                gradient *= rate
-                self.weights -= gradient
-                gradient.fill(0)
+                self._step(self._gradient.drain(), rate, squares)
+
+    @cached_property
+    def _gradient(self) -> _Gradient:
+        return _Gradient(len(self.weights))
+
+    def _step(self, gradient: np.ndarray, rate: float, squares: np.ndarray) -> None:
+        for rows in _cut(0, len(gradient), _FETCHED // 8):
+            change = gradient[rows]
+            squares[rows] += np.square(change)
+            change /= np.sqrt(squares[rows])
+            change *= rate
+            self.weights[rows] -= change
 
-    def _predict(
+    def _choices(
         self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray | None
     ) -> Iterator[tuple[slice, list]]:
-        """Per batch and softmax: the features' rows, the chances, and where the outcome's lies."""
+        """Per batch and softmax: the features' rows, the biases, and where the outcome lies."""
         masses = self.prior.reshape(WIDTH, WIDTH)
-        class_bias = np.log(masses.sum(1) / masses.sum()).astype(np.float32)
+        class_bias = np.tile(np.log(masses.sum(1) / masses.sum()).astype(np.float32), (_BATCH, 1))
         place_bias = np.log(masses / masses.sum(1, keepdims=True)).astype(np.float32)
-        views = np.array([view.astype(np.uint64) for view in (symbols, words) if view is not None])
+        views = [view.astype(np.uint64) for view in (symbols, words) if view is not None]
         openings = np.repeat(bounds[:-1], _REACH)
-        padded = scramble(np.insert(views, openings, _BEFORE_TEXT, axis=1) + STEP)
+        padded = np.array([np.insert(view, openings, _BEFORE_TEXT) for view in views])
         positions = np.flatnonzero(np.insert(np.ones(len(symbols), bool), openings, False))
-        for start in range(0, len(symbols), _BATCH):
-            tokens = slice(start, start + _BATCH)
-            classes, places = np.divmod(symbols[tokens], WIDTH)
-            features = _features(padded, positions[tokens])
-            in_class = features + classes + np.uint64(1)
+        shift, cells = 65 - len(self.weights).bit_length(), np.arange(_BATCH) * WIDTH
+        for tokens in _cut(0, len(symbols), _BATCH):
+            classes, places = symbols[tokens] // WIDTH, symbols[tokens] & WIDTH - 1
+            features, n = _features(padded, positions[tokens]), len(classes)
+            in_class = features + (classes + np.uint64(1)) * STEP
+            features >>= shift
+            in_class >>= shift
             yield tokens, [
-                self._softmax(features, class_bias, classes),
-                self._softmax(in_class, place_bias.take(classes, axis=0), places),
+                (features.view(np.int64), class_bias[:n], cells[:n] + classes),
+                (in_class.view(np.int64), place_bias.take(classes, axis=0), cells[:n] + places),
             ]
 
-    def _softmax(self, features: np.ndarray, bias: np.ndarray, outcomes: np.ndarray) -> tuple:
-        row_bits = len(self.weights).bit_length() - 1
-        rows = (features * STEP >> 64 - row_bits).view(np.int64)
-        logits = self.weights.take(rows[0], axis=0)
-        for row in rows[1:]:
-            logits += self.weights.take(row, axis=0)
-        logits += bias
-        chances = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-        chances *= 1 / np.einsum("ij->i", chances)[:, None]
-        return rows, chances, np.arange(len(outcomes)) * WIDTH + outcomes
+    def _weigh(self, rows: np.ndarray, bias: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Fill in each prediction's `odds`, and return the factors that turn them into chances."""
+        fetched = _table(2 * _FETCHED)
+        for some in _cut(0, len(odds), _FETCHED // len(rows)):
+            logits = _add_rows(self.weights, rows[:, some], fetched)
+            logits += bias[some]
+            if logits.min() < -_MAX_LOGIT or logits.max() > _MAX_LOGIT:
+                logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            np.exp(logits, out=odds[some])
+        return 1 / np.einsum("ij->i", odds)
 
 
 def _features(padded: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A hash of each feature in each view of the text, with room to add a class to it."""
-    features = np.empty((len(padded) * len(FEATURES), len(positions)), np.uint64)
-    for number, (view, distances) in enumerate(product(padded, FEATURES)):
-        history = np.zeros(len(positions), np.uint64)
-        for distance in distances:
-            history = history * STEP + view[positions - distance]
-        features[number] = (history * len(features) + number) * (WIDTH + 1)
+    """A hash of each feature in each view of the text, with room to add a class times `STEP`."""
+    first = positions[0] - _REACH
+    nearby = scramble(padded[:, first : positions[-1]] + STEP)
+    back = {n: nearby.take(positions - (first + n), axis=1) for n in range(1, _REACH + 1)}
+    features = np.empty((len(padded), len(FEATURES), len(positions)), np.uint64)
+    for number, (nearest, *others) in enumerate(FEATURES):
+        history = back[nearest]
+        for distance in others:
+            history = history * STEP + back[distance]
+        np.multiply(history, len(padded) * len(FEATURES), out=features[:, number])
+    features = features.reshape(-1, len(positions))
+    features += np.arange(len(features), dtype=np.uint64)[:, None]
+    features *= np.multiply(STEP, WIDTH + 1)
     return features
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For each column of `rows`, the sum of those rows of `table`. `room` must hold both."""
+    sums = room[: rows.shape[1]]
+    fetched = room[len(sums) : len(sums) + rows.size].reshape(*rows.shape, WIDTH)
+    # In its default mode, `take` would fill a buffer of its own first.
+    table.take(rows, axis=0, out=fetched, mode="wrap")
+    return np.add.reduce(fetched, out=sums, initial=None)
+
+
+def _table(n_rows: int) -> np.ndarray:
+    """Unfilled rows that each begin at a cache line, so that reading one touches no third line."""
+    flat = np.empty((n_rows + 1) * WIDTH, np.float32)
+    start = -flat.ctypes.data // flat.itemsize % WIDTH
+    return flat[start : start + n_rows * WIDTH].reshape(n_rows, WIDTH)
+
+
+def _cut(start: int, stop: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
