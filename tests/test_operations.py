@@ -24,7 +24,7 @@ from tidemark.operators.watermarks import true_time
 from tidemark.plans.ads.pairs import rebuild_pairs
 from tidemark.plans.devices.counts import keep_user_counts, repair_counts
 from tidemark.plans.devices.delivery import remove_retries
-from tidemark.plans.devices.recovery import replay_quarantine, store_events
+from tidemark.plans.devices.recovery import replay_quarantine, resequence_events, store_events
 from tidemark.plans.sessions.activity import keep_sessions
 from tidemark.plans.topics.audits import offset_audit
 from tidemark.plans.topics.health import judge_daily_batches
@@ -37,7 +37,7 @@ from tidemark.sources.live import user_exports
 from tidemark.sources.recordings import TOPICS, read_topics
 from tidemark.sources.schemas import RECEIPT, TEXT_MESSAGE
 from tidemark.streaming.progress import ProgressLog
-from tidemark.streaming.tables import UpsertTable
+from tidemark.streaming.tables import SnapshotTable, UpsertTable, open_changelog
 
 
 def test_a_running_stream_picks_up_a_new_export(spark, job, inbox):
@@ -198,6 +198,32 @@ def test_exports_that_land_late_or_twice_give_the_same_history(job, inbox):
     ]
 
 
+def test_resequencing_accounts_for_copies_nulls_and_batches_without_events(spark, job, inbox):
+    source = inbox("device_messages")
+    # The damaged payloads are made up for the test.
+    unusable = [None, "", "{", device(None, "23:00")]
+    first = messages([device("u", "09:00", None), device("", "09:45"), device("u", "10:00")], 10)
+    for batch in (
+        messages(unusable),
+        [first[0], *first],
+        messages(unusable, 20),
+        2 * messages([device("u", "09:45")], 30),
+        messages([device("u", "09:45:00.001"), device("v", "10:15")], 40),
+    ):
+        source.add_rows(*batch)
+        released = run_once(job, resequence_events, source)
+    assert rows_of(released.read(), "user_id", "seq_no", "msg_id", "resource") == [
+        ("", 1, 11, "home"),
+        ("u", 2, 10, None),
+        ("u", 2, 10, None),
+        ("u", 3, 40, "home"),
+        ("u", 4, 12, "home"),
+    ]
+    assert rows_of(open_changelog(spark, job.path("late")).read(), "msg_id") == [(30,), (30,)]
+    assert rows_of(open_changelog(spark, job.path("numbers")).read()) == [("", 1), ("u", 4)]
+    assert rows_of(SnapshotTable(spark, job.path("waiting")).read(), "msg_id") == [(41,)]
+
+
 def test_an_interrupted_replay_of_the_quarantine_repeats_nothing(spark, job, inbox, monkeypatch):
     source = inbox("device_messages")
     payloads = device("u1", "12:00"), device(None, "12:00"), "{}", "{}"

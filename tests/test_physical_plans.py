@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, plan_of, rows_of
+from tests.support import at, device, frame, plan_of, rows_of, run_once
 from tidemark import queries
 from tidemark.operators.skew import forget_partitioning, join_summary
+from tidemark.plans.devices.recovery import resequence_events
 from tidemark.plans.sessions.activity import may_touch
 from tidemark.plans.users.enrichment import enrich_all_messages
 from tidemark.sources.recordings import read_recording, stream_recording
@@ -102,3 +103,25 @@ def test_lines_are_parsed_once_for_all_their_tables(spark, data_root, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     query(spark, f"{data_root}/sf0.001")
     assert len(plans) > sources == "".join(plans).count("split(")
+
+
+def test_resequencing_stores_a_batch_once_and_scans_only_what_it_needs(job, inbox, monkeypatch):
+    source = inbox("device_messages")
+    source.add(device("u", "09:00"), device("u", "10:00"))
+    run_once(job, resequence_events, source)
+    plans, scratch, write = {}, [], DataFrameWriter.parquet
+
+    def recording_write(writer, path, *arguments):
+        if table := re.search(r"/output/(\w+)/batch_id=", path):
+            plans[table[1]] = plan_of(writer._df)
+        else:
+            scratch.append((writer._df.columns, plan_of(writer._df)))
+        write(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    source.add(device("u", "09:30"), device("u", "11:00"))
+    run_once(job, resequence_events, source)
+    assert sum("msg_id" in columns for columns, _ in scratch) == 1
+    assert sum(plan.count("LessThanOrEqual(event_time") for _, plan in scratch) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*is_late", plans["late"])
+    assert "GreaterThan(event_time" in plans["waiting"]

device_event_resequencing: stop rereading each micro-batch

Symptom: Putting events in order read almost eleven rows for every message.
Evidence: Each stored batch was scanned in full for its watermark, its late events, its waiting events and twice for the counts per user, then copied again for numbering; 1,729,750 messages cost 18,582,747 rows read.
Fix: Store a batch once with the waiting events, split by lateness, and take the watermark during that write; count per user once, let the time filter reach the scan and number straight from the stored rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1076 -> 1149 s, shuffle 1.66 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.20 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3756 -> 3639 s, shuffle 13.36 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 12.20 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1216 -> 1092 s, shuffle 1.66 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.21 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -35,14 +35,17 @@ def running(
     block: Column,
     name: str,
     exclusive: bool = False,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add the running sum or maximum of `value` per key, over the rows up to this one's `order`.
 
     `block` cuts each key into stretches and must never fall as `order` rises. Each stretch runs on
     its own, seeded with the aggregate of all earlier ones. `exclusive` leaves out the rows of the
     same `order`, which must then be an integer.
+
+    `rows` is needed twice, so it is stored first, unless the caller knows that it `is_stored`.
     """
-    rows = materialize(rows).withColumn("_block", block)
+    rows = (rows if is_stored else materialize(rows)).withColumn("_block", block)
     by_block = Window.partitionBy(*keys).orderBy("_block")
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     seeds = (

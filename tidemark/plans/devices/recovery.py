@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import SECOND, period_start, shift, utc_date
@@ -13,8 +13,9 @@ from tidemark.sources.decoding import accepted, rejected, stored_outcomes
 from tidemark.sources.records import DEVICE_EVENT_COLUMNS, decode_devices, device_events
 from tidemark.streaming.job import Job
 from tidemark.streaming.replay import replay, replay_by_day
+from tidemark.streaming.settings import SPLIT_IN_TWO
 from tidemark.streaming.tables import DELETED, BatchTable, SnapshotTable, UpsertTable
-from tidemark.workspace import materialize
+from tidemark.workspace import materialize, scratch_path, write_table
 
 _WAITING = "msg_id bigint, user_id string, event_time timestamp, resource string"
 _EVENT = f"{_WAITING}, device_type string, os_version string, arrived_at timestamp, outcome string"
@@ -36,21 +37,26 @@ def resequence_events(job: Job, messages: DataFrame, delay: timedelta = DELAY) -
     late = BatchTable(spark, job.path("late"), f"{_WAITING}, arrived_at timestamp")
     waiting = SnapshotTable(spark, job.path("waiting"), _WAITING)
     numbers = UpsertTable(spark, job.path("numbers"), "user_id string, last long", keys=["user_id"])
-    time = F.unix_micros("event_time")
-    watermark = F.unix_micros(shift(F.max("event_time"), -delay))
+    time, is_late = F.col("event_time"), F.col("is_late")
+    watermark = F.unix_micros(shift(F.max(time), -delay)).alias("watermark")
 
     def advance(events: DataFrame, batch_id: int) -> None:
-        events, held = materialize(events), waiting.read(batch_id)
+        held, reached = waiting.read(batch_id), Observation()
         (old,) = held.agg(watermark).first()
-        advanced = F.greatest(watermark, F.lit(old))
-        new, day = events.agg(advanced, utc_date(F.max("arrived_at"))).first()
-        is_late = F.coalesce(time <= F.lit(old), F.lit(False))
-        late.write(events.where(is_late), batch_id)
-        pool = held.union(events.where(~is_late).select(*held.columns))
-        waiting.write(pool.where(time > F.lit(new)), batch_id)
-
-        due = pool.where(time <= F.lit(new))
-        counts = due.groupBy("user_id").count()
+        marked = (
+            events.unionByName(held, allowMissingColumns=True)
+            .withColumn("is_late", F.coalesce(F.unix_micros(time) <= F.lit(old), F.lit(False)))
+            .observe(reached, watermark, utc_date(F.max("arrived_at")).alias("day"))
+        )
+        stored = write_table(marked, scratch_path(spark), partition_by=["is_late"])
+        # Comparing the bare column with a timestamp lets a scan skip pages by their statistics.
+        new, day = F.timestamp_micros(F.lit(reached.get["watermark"])), reached.get["day"]
+        late.write(stored.where(is_late), batch_id)
+        pool = stored.where(~is_late).select(*held.columns)
+        waiting.write(pool.where(time > new), batch_id)
+
+        due = pool.where(time <= new)
+        counts = materialize(due.groupBy("user_id").count())
         known = numbers.read(batch_id, matching=counts.select("user_id"))
         users = materialize(counts.join(known, "user_id", "left").fillna({"last": 0}))
         numbers.write(users.withColumn("last", F.col("last") + F.col("count")), batch_id)
@@ -58,15 +64,23 @@ def resequence_events(job: Job, messages: DataFrame, delay: timedelta = DELAY) -
         released.write(join_summary(_in_order(due), users, "user_id").withColumns(stamps), batch_id)
 
     events = device_events(messages).select(*late.schema.names)
-    job.each_batch("released", events, advance, [released, late, waiting, numbers])
+    tables = [released, late, waiting, numbers]
+    job.each_batch("released", events, advance, tables, settings=SPLIT_IN_TWO)
     return released
 
 
-def _in_order(events: DataFrame) -> DataFrame:
+def _in_order(stored: DataFrame) -> DataFrame:
     """Add each event's `place` among its user's. A task sorts only single seconds of a user."""
-    keyed = events.withColumns({"order": F.struct("event_time", "msg_id"), "one": F.lit(1)})
-    second = period_start("event_time", SECOND)
-    return running(keyed, F.sum, "one", keys=["user_id"], order="order", block=second, name="place")
+    return running(
+        stored.withColumns({"order": F.struct("event_time", "msg_id"), "one": F.lit(1)}),
+        F.sum,
+        "one",
+        keys=["user_id"],
+        order="order",
+        block=period_start("event_time", SECOND),
+        name="place",
+        is_stored=True,
+    )
 
 
 def _tables(spark: SparkSession, output: str) -> tuple[BatchTable, UpsertTable]:

@@ -52,6 +52,9 @@ MONITORED = {_COUNTED_STATE: "true"}
 # For aggregates of small sketches, which Spark would otherwise sort for beyond 128 groups a task.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
+# For micro-batches written to two partitions. A task sorts its rows once this many files are open.
+SPLIT_IN_TWO = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 # For checkpoints on a mounted disk, where the default manager starts a process for each rename.
 MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
