@@ -28,6 +28,7 @@ from tidemark.plans.devices.recovery import replay_quarantine, resequence_events
 from tidemark.plans.sessions.activity import keep_sessions
 from tidemark.plans.topics.audits import offset_audit
 from tidemark.plans.topics.health import judge_daily_batches
+from tidemark.plans.topics.ingest import EVENT_TOPICS, ingest_topics, reconcile
 from tidemark.plans.topics.repair import repair_ingest
 from tidemark.plans.topics.subscriptions import copy_messages
 from tidemark.plans.users.enrichment import enrich_as_of_arrival, keep_location_counts
@@ -36,6 +37,7 @@ from tidemark.plans.visits.abandonment import keep_abandoned_carts
 from tidemark.sources.live import user_exports
 from tidemark.sources.recordings import TOPICS, read_topics
 from tidemark.sources.schemas import RECEIPT, TEXT_MESSAGE
+from tidemark.streaming.patterns import sort_messages
 from tidemark.streaming.progress import ProgressLog
 from tidemark.streaming.tables import SnapshotTable, UpsertTable, open_changelog
 
@@ -241,6 +243,35 @@ def test_an_interrupted_replay_of_the_quarantine_repeats_nothing(spark, job, inb
         ]
 
 
+def test_a_resumed_ingest_reconciles_to_what_its_tables_hold(job, inbox):
+    devices, _impressions, clicks, words = sources = [inbox(topic) for topic in EVENT_TOPICS]
+    decode, columns = EVENT_TOPICS["word_messages"]
+
+    def without_a_tally(run, stream):
+        return sort_messages(run, "word_messages", decode(stream), columns)
+
+    # The damaged payloads are made up for the test.
+    words.add(word("12:00", "a"), "12:00,", None)
+    run_once(job, without_a_tally, words)
+    words.add(word("12:01", "b"))
+    devices.add_rows(*2 * messages_on([0, 0, 1], [device("u", "12:00"), None, "{"]))
+    clicks.add_rows((0, 0, 0, None, None, click("ad", "12:00")))
+    run_once(job, ingest_topics, *sources)
+    forget_last_commits(job)
+    devices.add(device("u", "12:01"))
+    tables = run_once(job, ingest_topics, *sources)
+
+    first, second = at("12:00").date(), at("12:00", 1).date()
+    expected = [
+        ("ad_click_messages", None, 1, 1, 0),
+        ("device_messages", first, 5, 3, 2),
+        ("device_messages", second, 2, 0, 2),
+        ("word_messages", first, 4, 2, 2),
+    ]
+    recounted = {topic: own._replace(tally=None) for topic, own in tables.items()}
+    assert rows_of(reconcile(tables)) == rows_of(reconcile(recounted)) == expected
+
+
 def test_a_repaired_ingest_has_one_sound_receipt_per_message(spark, tmp_path):
     data_dir = write_recordings(tmp_path, word_messages=messages(["fine", "lost", "é", None]))
     stored = [(0, 4), (2, 1), (3, 0), (3, None), (3, None), (-9, 7)]

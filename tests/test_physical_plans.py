@@ -125,3 +125,8 @@ def test_resequencing_stores_a_batch_once_and_scans_only_what_it_needs(job, inbo
     assert sum(plan.count("LessThanOrEqual(event_time") for _, plan in scratch) == 1
     assert re.search(r"PartitionFilters: \[[^]]*is_late", plans["late"])
     assert "GreaterThan(event_time" in plans["waiting"]
+
+
+def test_reconciling_an_ingest_reads_no_message_again(spark, data_root):
+    files = queries.topic_ingest_group(spark, f"{data_root}/sf0.001").inputFiles()
+    assert {re.search(r"/(\w+)/batch_id=", file)[1] for file in files} == {"tally"}

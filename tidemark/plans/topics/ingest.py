@@ -26,34 +26,38 @@ EVENT_TOPICS = {
 def ingest_topics(
     job: Job, devices: DataFrame, impressions: DataFrame, clicks: DataFrame, words: DataFrame
 ) -> dict[str, SortedMessages]:
-    """Sort each of the four topics into an accepted and a rejected table, in its own stream."""
+    """Sort each of the four topics into an accepted and a rejected table, in its own stream.
+
+    Each topic's `tally` gets the counts of every micro-batch, per day of arrival.
+    """
     streams = devices, impressions, clicks, words
     return {
-        topic: sort_messages(job, topic, decode(messages), columns)
+        topic: sort_messages(job, topic, decode(messages), columns, tally=_daily_counts)
         for (topic, (decode, columns)), messages in zip(EVENT_TOPICS.items(), streams, strict=True)
     }
 
 
+def _daily_counts(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(utc_date("arrived_at").alias("arrival_day")).agg(
+        F.count("*").alias("n_read"),
+        F.count_if(F.col("reason").isNull()).alias("n_accepted"),
+        F.count("reason").alias("n_rejected"),
+    )
+
+
+def _stored_counts(tables: SortedMessages) -> DataFrame:
+    """A topic's tally or, if that does not go back to its first batch, a count of its messages."""
+    if tables.tally is not None and tables.tally.has_batch(0):
+        return tables.tally.read()
+    messages = tables.accepted.read().unionByName(tables.rejected.read(), allowMissingColumns=True)
+    return _daily_counts(messages)
+
+
 def reconcile(tables: dict[str, SortedMessages]) -> DataFrame:
     """Count what each topic's tables hold per day of arrival."""
-    stored = [
-        table.read().select(
-            F.lit(topic).alias("topic"),
-            utc_date("arrived_at").alias("arrival_day"),
-            F.lit(table is pair.accepted).alias("is_accepted"),
-        )
-        for topic, pair in tables.items()
-        for table in pair
-    ]
-    return (
-        reduce(DataFrame.union, stored)
-        .groupBy("topic", "arrival_day")
-        .agg(
-            F.count("*").alias("n_read"),
-            F.count_if("is_accepted").alias("n_accepted"),
-            F.count_if(~F.col("is_accepted")).alias("n_rejected"),
-        )
-    )
+    counts = [_stored_counts(own).withColumn("topic", F.lit(name)) for name, own in tables.items()]
+    totals = [F.sum(name).alias(name) for name in ("n_read", "n_accepted", "n_rejected")]
+    return reduce(DataFrame.union, counts).groupBy("topic", "arrival_day").agg(*totals)
 
 
 def sort_delimited_lines(words: DataFrame, activity: DataFrame, output: str) -> DataFrame:

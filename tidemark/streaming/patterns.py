@@ -55,22 +55,28 @@ def fan_out(
 
 
 class SortedMessages(NamedTuple):
-    """Two tables that together hold every message exactly once."""
+    """Two tables that together hold every message exactly once, and their tally if one is kept."""
 
     accepted: BatchTable
     rejected: BatchTable
+    tally: BatchTable | None = None
 
 
 def sort_messages(
-    job: Job, name: str, decoded: DataFrame, columns: Sequence[str]
+    job: Job, name: str, decoded: DataFrame, columns: Sequence[str], tally: Transform | None = None
 ) -> SortedMessages:
-    """Store each message's `columns` in `name/accepted`, or else its payload in `name/rejected`."""
+    """Store each message's `columns` in `name/accepted`, or else its payload in `name/rejected`.
+
+    Once both hold a micro-batch, what `tally` makes of its messages is added to `name/tally`.
+    """
     kept = "msg_id", "arrived_at", *columns
     bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     destinations = {
         f"{name}/accepted": Destination(lambda batch: accepted(batch).select(*kept)),
         f"{name}/rejected": Destination(rejected_messages),
     }
+    if tally is not None:
+        destinations[f"{name}/tally"] = Destination(tally)
     rows = decoded.select(*kept, bad_payload, "reason")
     return SortedMessages(*fan_out(job, name, rows, destinations))
 
