@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, frame, in_order, rows_of
-from tidemark.functions.times import MINUTE, SECOND, period_start
+from tidemark.functions.times import MICROSECOND, MINUTE, SECOND, period_start
 from tidemark.operators import graphs, lookups, ordering
 from tidemark.operators.debounce import debounce
 from tidemark.operators.interval_join import (
@@ -134,6 +134,25 @@ def test_running_and_trailing_sums(spark):
     assert rows_of(rows, "id", "near", "all") == in_order((n, *sums(k, t)) for k, t, n in events)
 
 
+def test_trailing_sums_keep_nulls_copies_and_exact_times_at_the_edges_of_blocks(spark):
+    midnights = [START, datetime(1970, 1, 1, tzinfo=UTC), datetime(1901, 1, 1, tzinfo=UTC)]
+    offsets = [m * MINUTE + n * MICROSECOND for m in (-1, 0, 1) for n in (-1, 0, 1)]
+    times = [midnight + offset for midnight in midnights for offset in offsets]
+    timed = [(key, time, n) for key in (None, "", "a", "a") for n, time in enumerate(times)]
+    untimed = [("a", None, 5), (None, None, 7)]
+
+    def near(key, time):
+        return sum(n for other, at, n in timed if other == key and time - MINUTE < at <= time)
+
+    def summed(rows):
+        events = frame(spark, rows, EVENT)
+        return rows_of(ordering.trailing_sum(events, ["key"], "time", "id", MINUTE, "near"))
+
+    expected = [(*row, near(*row[:2])) for row in timed] + [(*row, 0) for row in untimed]
+    assert summed(timed + untimed) == in_order(expected)
+    assert summed([]) == []
+
+
 @pytest.mark.parametrize("fold_limit", [2000, 50])
 def test_debounce_of_quiet_and_busy_keys(spark, fold_limit):
     events, wait, kept = _events(9, seconds=250), 10 * SECOND, []

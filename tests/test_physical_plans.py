@@ -130,3 +130,11 @@ def test_resequencing_stores_a_batch_once_and_scans_only_what_it_needs(job, inbo
 def test_reconciling_an_ingest_reads_no_message_again(spark, data_root):
     files = queries.topic_ingest_group(spark, f"{data_root}/sf0.001").inputFiles()
     assert {re.search(r"/(\w+)/batch_id=", file)[1] for file in files} == {"tally"}
+
+
+def test_burst_alerts_combine_copies_and_shuffle_each_time_once(spark, data_root):
+    plan = plan_of(queries.device_burst_alerts(spark, f"{data_root}/sf0.001"))
+    to_window, to_count = re.findall(r"Exchange .*\n(.*)", plan)
+    columns = re.findall(r"(\w+)#\d+L?[,\]]", to_window)
+    assert columns == ["user_id", "count", "_block", "_position"]
+    assert "partial_count" in to_count

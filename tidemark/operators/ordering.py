@@ -79,17 +79,22 @@ def look_back(
 
     The window is ordered in microseconds and is sure to reach `span` back, but no further: keys are
     cut into blocks of time, and the rows near the end of a block are lent to the next.
+
+    To keep the shuffle narrow, a row's time travels only as its block and its position from that
+    block's start, which is negative if the row is lent.
     """
     length = _SPANS_PER_BLOCK * span
     home, ahead = period_start(time, length), period_start(shift(time, span), length)
-    blocks = F.when(home == ahead, F.array(home)).otherwise(F.array(home, ahead))
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_position")
+    blocks = F.when(home != ahead, F.array(home, ahead)).otherwise(F.array(home))
+    start, position = F.unix_micros("_block"), F.col("_position")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     return (
-        rows.select("*", F.posexplode(blocks).alias("_lent", "_block"))
-        .withColumn("_position", F.unix_micros(time))
+        rows.withColumn("_block", F.explode(blocks))
+        .withColumn("_position", F.unix_micros(time) - start)
         .withColumn(name, compute(in_block))
-        .where(F.col("_lent") == 0)
-        .drop("_lent", "_block", "_position")
+        .where(position.isNull() | (position >= 0))
+        .withColumn(time, F.timestamp_micros(start + position))
+        .drop("_block", "_position")
     )
 
 
