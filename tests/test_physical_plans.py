@@ -12,6 +12,7 @@ from tidemark.operators.skew import forget_partitioning, join_summary
 from tidemark.plans.devices.recovery import resequence_events
 from tidemark.plans.sessions.activity import may_touch
 from tidemark.plans.users.enrichment import enrich_all_messages
+from tidemark.session import shuffle_partitions
 from tidemark.sources.recordings import read_recording, stream_recording
 from tidemark.sources.records import device_events
 from tidemark.streaming.job import Job
@@ -125,6 +126,8 @@ def test_resequencing_stores_a_batch_once_and_scans_only_what_it_needs(job, inbo
     assert sum(plan.count("LessThanOrEqual(event_time") for _, plan in scratch) == 1
     assert re.search(r"PartitionFilters: \[[^]]*is_late", plans["late"])
     assert "GreaterThan(event_time" in plans["waiting"]
+    partitions = re.findall(r"hashpartitioning\(.*, (\d+)\)", plans["released"])
+    assert set(map(int, partitions)) == {shuffle_partitions(job.spark)}
 
 
 def test_reconciling_an_ingest_reads_no_message_again(spark, data_root):

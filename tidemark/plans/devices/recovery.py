@@ -48,11 +48,14 @@ def resequence_events(job: Job, messages: DataFrame, delay: timedelta = DELAY) -
             .withColumn("is_late", F.coalesce(F.unix_micros(time) <= F.lit(old), F.lit(False)))
             .observe(reached, watermark, utc_date(F.max("arrived_at")).alias("day"))
         )
-        stored = write_table(marked, scratch_path(spark), partition_by=["is_late"])
+        path = scratch_path(spark)
+        stored = write_table(marked, path, partition_by=["is_late"])
+        late.write(stored.where(is_late), batch_id)
+
+        # Read in the job's session, the rows get its shuffle partitions instead of the stream's.
+        pool = spark.read.schema(stored.schema).parquet(path).where(~is_late).select(*held.columns)
         # Comparing the bare column with a timestamp lets a scan skip pages by their statistics.
         new, day = F.timestamp_micros(F.lit(reached.get["watermark"])), reached.get["day"]
-        late.write(stored.where(is_late), batch_id)
-        pool = stored.where(~is_late).select(*held.columns)
         waiting.write(pool.where(time > new), batch_id)
 
         due = pool.where(time <= new)
